@@ -1,0 +1,143 @@
+"""Windows that are emitted once and never revised, at the price of ignoring messages that are not on time."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from rackpulse.functions.clock import MICROS, arrival_delay_micros
+from rackpulse.functions.rules import net_disk_alert
+from rackpulse.model import CLOCK_LEAD_SEC, LATENESS_SEC, LIMITS, NET, NET_DISK_GROUP, WINDOW, Limits, SlidingWindow
+from rackpulse.operators.cleaning import stack
+from rackpulse.operators.messages import POSITION, feed_samples, message_readings
+from rackpulse.operators.windows import START, assign_windows
+from rackpulse.plans.reports.net_disk import WATCHED_METRICS, has_both_feeds, peaks_and_presence
+from rackpulse.session import cached
+from rackpulse.sources.archive import SCHEMAS
+from rackpulse.sources.tables import AppendTable
+from rackpulse.sources.topics import Topics
+from rackpulse.streaming.job import StreamJob
+from rackpulse.streaming.replay import replay_log
+
+# An on-time sample can be older than one logged before it by at most this much.
+DISORDER_SEC = LATENESS_SEC + CLOCK_LEAD_SEC
+
+
+def with_timeliness(samples: DataFrame) -> DataFrame:
+    """Add `on_time`, and `sampled_at`: the sample's time of day on the date that lies nearest its arrival."""
+    delay = arrival_delay_micros(F.col("logged_at"), F.col("sec"))
+    return samples.withColumns(
+        {
+            "on_time": delay.between(-CLOCK_LEAD_SEC * MICROS, LATENESS_SEC * MICROS),
+            "sampled_at": F.timestamp_micros(F.unix_micros("logged_at") - delay),
+        }
+    )
+
+
+def on_time_with_watermark(samples: DataFrame) -> DataFrame:
+    """The on-time samples of a stream. Filtering first keeps a wrong clock from dragging the watermark ahead."""
+    return with_timeliness(samples).where("on_time").withWatermark("sampled_at", f"{DISORDER_SEC} seconds")
+
+
+def final_alert_table(job: StreamJob) -> AppendTable:
+    schema = (
+        "server_id string, window_start timestamp, window_end timestamp, max_net_in double, max_disk_io double, alert string"
+    )
+    return job.append_table("final_net_disk_alerts", schema)
+
+
+def start_final_net_disk_alerts(
+    topics: Topics, job: StreamJob, limits: Limits = LIMITS, window: SlidingWindow = WINDOW
+) -> StreamingQuery:
+    """Append each two-sided window when the watermark passes it. State holds about a minute of the fleet."""
+    feeds = NET_DISK_GROUP.feeds
+    samples = on_time_with_watermark(feed_samples(topics.subscribe(job.spark, feeds), feeds, WATCHED_METRICS))
+    windows = samples.groupBy("server_id", F.window("sampled_at", f"{window.size} seconds", f"{window.slide} seconds"))
+    peaks = windows.agg(*(F.max(value).alias(name) for name, value in peaks_and_presence().items()))
+    alerts = peaks.where(has_both_feeds()).select(
+        "server_id",
+        F.col("window.start").alias("window_start"),
+        F.col("window.end").alias("window_end"),
+        "max_net_in",
+        "max_disk_io",
+        net_disk_alert(limits),
+    )
+    return job.start_appending(alerts, final_alert_table(job))
+
+
+def stream_final_net_disk_alerts(spark: SparkSession, archive: str) -> DataFrame:
+    """Dated network and disk alerts that are never taken back, for paging from a stream that runs for weeks."""
+    return final_alert_table(replay_log(spark, archive, start_final_net_disk_alerts, feeds=NET_DISK_GROUP.feeds)).read()
+
+
+def closed_window_table(job: StreamJob) -> AppendTable:
+    schema = f"server_id string, {START} bigint, messages bigint, max_net_in double, avg_net_in double"
+    return job.append_table("closed_net_windows", schema)
+
+
+def off_time_table(job: StreamJob) -> AppendTable:
+    return job.append_table("off_time_messages", SCHEMAS["topic_messages"])
+
+
+def _open_window_table(job: StreamJob) -> AppendTable:
+    schema = (
+        f"server_id string, {START} bigint, midnight bigint, messages bigint, total double, max_net_in double, sec bigint"
+    )
+    return job.append_table("open_net_windows", schema)
+
+
+def _reached(windows: DataFrame, window: SlidingWindow) -> tuple[Column, Column]:
+    """Whether the newest sample is safely past a window, by the time of day and by the calendar.
+
+    The two differ only around midnight, when the first seconds of the new day look long gone on the
+    clock although their messages are still arriving. The newest sample is always in an open window.
+    """
+    by_clock, by_calendar = windows.agg(F.max("sec"), F.max(F.col("midnight") + F.col("sec"))).first()
+    due = F.col(START) + window.size + DISORDER_SEC
+    return due <= F.lit(by_clock), F.col("midnight") + due <= F.lit(by_calendar)
+
+
+def _window_statistics(windows: DataFrame) -> DataFrame:
+    mean = F.col("total") / F.col("messages")
+    return windows.select("server_id", START, "messages", "max_net_in", mean.alias("avg_net_in"))
+
+
+def start_closing_net_windows(topics: Topics, job: StreamJob, window: SlidingWindow = WINDOW) -> StreamingQuery:
+    """Append network windows as they close, and file early and late messages in a side table."""
+    closed, still_open, off_time = closed_window_table(job), _open_window_table(job), off_time_table(job)
+
+    def close(readings: DataFrame, number: int) -> None:
+        arrived = assign_windows(readings.where("on_time"), window).select(
+            "server_id",
+            START,
+            (F.unix_seconds("sampled_at") - F.col("sec")).alias("midnight"),
+            F.lit(1).alias("messages"),
+            F.col("net_in").alias("total"),
+            F.col("net_in").alias("max_net_in"),
+            "sec",
+        )
+        parts = stack(still_open.read_last(before=number), arrived)
+        windows = parts.groupBy("server_id", START).agg(
+            *(F.sum(name).alias(name) for name in ("messages", "total")),
+            *(F.max(name).alias(name) for name in ("midnight", "max_net_in", "sec")),
+        )
+        with cached(readings):
+            off_time.append(number, readings.where(~F.col("on_time")).select(*POSITION, "logged_at", "payload"))
+            by_clock, by_calendar = _reached(parts, window)
+            closed.append(number, _window_statistics(windows.where(by_clock & by_calendar)))
+            still_open.append(number, windows.where(~(by_clock & by_calendar)))
+
+    readings = with_timeliness(message_readings(topics.subscribe(job.spark, (NET,)), NET))
+    slim = readings.withColumn("payload", F.when(~F.col("on_time"), F.col("payload")))
+    return job.start(slim, close, [closed.folder, still_open.folder, off_time.folder])
+
+
+def closed_at_end_of_log(job: StreamJob, window: SlidingWindow = WINDOW) -> DataFrame:
+    """All closed windows of a finished stream, including those that only waited for further messages."""
+    waiting = _open_window_table(job).read_last()
+    by_clock, _ = _reached(waiting, window)
+    return stack(closed_window_table(job).read(), _window_statistics(waiting.where(by_clock)))
+
+
+def stream_closed_net_windows(spark: SparkSession, archive: str) -> DataFrame:
+    """Each network window once, when it is final, allowing 20 seconds of lateness."""
+    return closed_at_end_of_log(replay_log(spark, archive, start_closing_net_windows, feeds=(NET,)))
