@@ -10,7 +10,7 @@ from rackpulse.operators.cleaning import stack_feeds
 from rackpulse.operators.pairing import PAIR_SUMS, pair_averages, pair_panes, paired_instants
 from rackpulse.operators.windows import START, fill_gaps, panes_to_windows
 from rackpulse.sources.archive import read_table
-from rackpulse.sources.csv_files import read_csv, write_csv
+from rackpulse.sources.csv_files import read_csv, read_landed_csv, write_csv
 from rackpulse.sources.exports import exported_as_csv
 from rackpulse.sources.workspace import materialize_measured, result_folder
 
@@ -72,10 +72,7 @@ def write_cpu_mem_report(
     Landed files normally hold a time of day; `dated` says that they hold full timestamps.
     """
     ts_type = "timestamp" if dated else "string"
-    cpu, mem = (
-        read_csv(spark, path, feed.csv_schema(ts_type), line_breaks_in_cells=line_breaks_in_cells)
-        for feed, path in ((CPU, cpu_path), (MEM, mem_path))
-    )
+    cpu, mem = read_landed_csv(spark, {CPU: cpu_path, MEM: mem_path}, ts_type, line_breaks_in_cells)
     write_csv(cpu_mem_report(cpu, mem, limits, window), report_folder, header=True)
     return read_csv(spark, report_folder, REPORT_SCHEMA, header=True, line_breaks_in_cells=True)
 

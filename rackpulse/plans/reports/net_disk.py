@@ -14,7 +14,7 @@ from rackpulse.operators.cleaning import feed_readings, stack_feeds
 from rackpulse.operators.windows import START, drop_warm_up, sliding_aggregate
 from rackpulse.session import cached, counting
 from rackpulse.sources.archive import read_feeds, read_table
-from rackpulse.sources.csv_files import read_csv, write_csv, write_first_rows_csv
+from rackpulse.sources.csv_files import read_csv, read_landed_csv, write_csv, write_first_rows_csv
 from rackpulse.sources.exports import exported_as_csv
 from rackpulse.sources.workspace import result_folder
 
@@ -122,10 +122,7 @@ def write_net_disk_report(
 
     Both outputs replace those of an earlier run.
     """
-    net, disk = (
-        read_csv(spark, path, feed.csv_schema(), line_breaks_in_cells=line_breaks_in_cells)
-        for feed, path in ((NET, net_path), (DISK, disk_path))
-    )
+    net, disk = read_landed_csv(spark, {NET: net_path, DISK: disk_path}, line_breaks_in_cells=line_breaks_in_cells)
     unusable, quarantined = counting(unusable_rows(net, disk))
     write_csv(unusable, quarantine_folder, header=True)
     write_csv(net_disk_report(net, disk, limits, window), report_folder, header=True)

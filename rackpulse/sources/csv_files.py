@@ -1,6 +1,8 @@
 """CSV as the monitoring tools exchange it: cells are never trimmed, and inner quotes are doubled."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from rackpulse.model import SOURCE_COLUMNS, Feed
@@ -21,12 +23,18 @@ _LINE_OPTIONS = {**DIALECT, "columnNameOfCorruptRecord": MISSHAPEN, "maxColumns"
 _WRITE_OPTIONS = {**DIALECT, "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
-def read_source_csv(spark: SparkSession, path: str, line_breaks_in_cells: bool = False) -> DataFrame:
-    """The wide metrics file, every cell as text. Columns are found by their header, in any order.
+def _reader(spark: SparkSession, line_breaks_in_cells: bool) -> DataFrameReader:
+    """Files whose cells may hold line breaks cannot be split between tasks, and their rows must end in LF.
 
-    A file whose cells may hold line breaks cannot be split between tasks, so that is off by default.
+    Left to itself, the parser would take the first line break it meets for the row end, even inside a cell.
     """
-    rows = spark.read.options(**DIALECT).csv(path, header=True, multiLine=line_breaks_in_cells, enforceSchema=False)
+    whole_files = {"multiLine": "true", "lineSep": "\n"} if line_breaks_in_cells else {}
+    return spark.read.options(**DIALECT, **whole_files)
+
+
+def read_source_csv(spark: SparkSession, path: str, line_breaks_in_cells: bool = False) -> DataFrame:
+    """The wide metrics file, every cell as text. Columns are found by their header, in any order."""
+    rows = _reader(spark, line_breaks_in_cells).csv(path, header=True, enforceSchema=False)
     missing = [name for name in SOURCE_COLUMNS if name not in rows.columns]
     if missing:
         raise ValueError(f"the header of {path} lacks {', '.join(missing)}")
@@ -43,8 +51,14 @@ def read_csv(
     spark: SparkSession, path: str, schema: str, header: bool = False, line_breaks_in_cells: bool = False
 ) -> DataFrame:
     """A CSV file, or all files below a folder, read by position. A cell that does not fit its type is null."""
-    reader = spark.read.schema(schema).options(**DIALECT)
-    return reader.csv(path, header=header, multiLine=line_breaks_in_cells, recursiveFileLookup=True)
+    return _reader(spark, line_breaks_in_cells).csv(path, schema, header=header, recursiveFileLookup=True)
+
+
+def read_landed_csv(
+    spark: SparkSession, paths: Mapping[Feed, str], ts_type: str = "string", line_breaks_in_cells: bool = False
+) -> list[DataFrame]:
+    """Each feed's headerless files under its declared schema."""
+    return [read_csv(spark, path, feed.csv_schema(ts_type), False, line_breaks_in_cells) for feed, path in paths.items()]
 
 
 def write_csv(rows: DataFrame, folder: str, header: bool = False) -> None:

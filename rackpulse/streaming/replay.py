@@ -30,7 +30,7 @@ def in_instalments(rows: DataFrame, order: Column, count: int) -> list[DataFrame
     """All rows, cut into `count` consecutive ranges of a whole-number `order` that is never null."""
     low, high = rows.agg(F.min(order), F.max(order)).first()
     if low is None:
-        return []
+        return [rows]
     width = (high - low) // count + 1
     return [rows.where(order.between(begin, min(begin + width - 1, high))) for begin in range(low, high + 1, width)]
 
