@@ -33,10 +33,15 @@ def all_queries() -> dict[str, Query]:
     }
 
 
+def over_cleaned_tables(statement: str) -> str:
+    """Complete a DuckDB statement that selects from the cleaned forms of the archive's tables."""
+    return f"{_SHARED_SQL.read_text()}SELECT * FROM (\n{statement})"
+
+
 def defining_sql(query: Query) -> str | None:
     """A DuckDB statement over the archive's tables that gives the query's result, if one lies beside its code.
 
     These statements favour being obviously right over being fast. The tests hold every query to its own.
     """
     own = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")
-    return f"{_SHARED_SQL.read_text()}SELECT * FROM (\n{own.read_text()})" if own.exists() else None
+    return over_cleaned_tables(own.read_text()) if own.exists() else None

@@ -1,10 +1,13 @@
 """Running SQL over an archive with DuckDB, and comparing results regardless of row order."""
 
+from collections import defaultdict
+
 import duckdb
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from rackpulse.catalog import over_cleaned_tables
 from rackpulse.sources.archive import SCHEMAS, table_path
 
 
@@ -15,9 +18,23 @@ def run_sql(archive: str, statement: str) -> pa.Table:
         return pa.table(database.sql(statement))
 
 
+def select(archive: str, statement: str) -> pa.Table:
+    """The result of a statement over the archive's cleaned tables."""
+    return run_sql(archive, over_cleaned_tables(statement))
+
+
+def select_per_server(archive: str, statement: str) -> dict[str, np.ndarray]:
+    """For a statement that selects a server and some numbers: each server's numbers, a row per row, sorted."""
+    servers = defaultdict(list)
+    for server, *numbers in zip(*select(archive, statement).to_pydict().values()):
+        servers[server].append(numbers)
+    return {server: np.array(sorted(rows)) for server, rows in servers.items()}
+
+
 def _canonical(table: pa.Table) -> pa.Table:
     """Zone-free timestamps, and rows sorted by their exact columns before their floating-point ones."""
-    fields = [(field.name, pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type) for field in table.schema]
+    types = (pa.timestamp("us") if pa.types.is_timestamp(kind) else kind for kind in table.schema.types)
+    fields = list(zip(table.column_names, types))
     order = sorted(fields, key=lambda field: pa.types.is_floating(field[1]))
     return table.cast(pa.schema(fields)).sort_by([(name, "ascending") for name, _ in order])
 
