@@ -1,9 +1,8 @@
 """The command line: `python -m rackpulse <command>`, or the same file under `spark-submit`."""
 
-import argparse
 import inspect
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
@@ -20,7 +19,8 @@ from rackpulse.sources.tables import replace_table
 from rackpulse.sources.topics import open_topics
 from rackpulse.streaming import (
     adaptive_limits,
-    final_windows,
+    closed_windows,
+    final_alerts,
     landing,
     live_alerts,
     notifications,
@@ -37,8 +37,9 @@ _CHAINS = {"cpu-mem": chains.run_cpu_mem_chain, "net-disk": chains.run_net_disk_
 _STREAMS = {
     "cpu-mem-alerts": live_alerts.start_cpu_mem_alerts,
     "net-disk-alerts": live_alerts.start_net_disk_alerts,
-    "final-net-disk-alerts": final_windows.start_final_net_disk_alerts,
-    "closed-net-windows": final_windows.start_closing_net_windows,
+    "final-cpu-mem-alerts": final_alerts.start_final_cpu_mem_alerts,
+    "final-net-disk-alerts": final_alerts.start_final_net_disk_alerts,
+    "closed-net-windows": closed_windows.start_closing_net_windows,
     "flood-notifications": notifications.start_flood_notifications,
     "adaptive-limits": adaptive_limits.start_adaptive_limits,
     "drop-resent": resent.start_dropping_resent,
@@ -70,7 +71,8 @@ def _follow(query: StreamingQuery) -> None:
 
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Send every row of the wide metrics file to the four topics."""
-    done = publish_source(spark, args.source, open_topics(args.topics), args.quarantine, line_breaks_in_cells=args.line_breaks)
+    topics = open_topics(args.topics)
+    done = publish_source(spark, args.source, topics, args.quarantine, line_breaks_in_cells=args.line_breaks)
     print(f"{done.rows_read} rows read, {done.quarantined} quarantined")
 
 
@@ -88,7 +90,7 @@ def resume(spark: SparkSession, args: Namespace) -> None:
 def cpu_mem_report(spark: SparkSession, args: Namespace) -> None:
     """Write the CPU and memory report from landed CSV."""
     paths = (args.cpu, args.mem, args.report)
-    cpu_mem.write_cpu_mem_report(spark, *paths, _limits(args), _window(args), args.dated, args.line_breaks)
+    cpu_mem.write_cpu_mem_report(spark, *paths, _limits(args), _window(args), args.line_breaks, args.dated)
 
 
 def net_disk_report(spark: SparkSession, args: Namespace) -> None:
@@ -101,7 +103,7 @@ def net_disk_report(spark: SparkSession, args: Namespace) -> None:
 def net_disk_file(spark: SparkSession, args: Namespace) -> None:
     """Write the first rows of the network and disk report as one CSV file."""
     net, disk = read_landed_csv(spark, {NET: args.net, DISK: args.disk}, line_breaks_in_cells=args.line_breaks)
-    done = net_disk.deliver_report(net_disk.net_disk_report(net, disk, _limits(args), _window(args)), args.file, args.rows)
+    done = net_disk.deliver_report(net, disk, args.file, args.rows, _limits(args), _window(args))
     print(f"{min(args.rows, done.rows_before_cap)} of {done.rows_before_cap} rows written")
 
 
@@ -135,20 +137,21 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 
 def _add_rule_options(parser: ArgumentParser) -> None:
-    for name, default in (("cpu", LIMITS.cpu_pct), ("mem", LIMITS.mem_pct), ("net", LIMITS.net_in), ("disk", LIMITS.disk_io)):
+    defaults = {"cpu": LIMITS.cpu_pct, "mem": LIMITS.mem_pct, "net": LIMITS.net_in, "disk": LIMITS.disk_io}
+    for name, default in defaults.items():
         parser.add_argument(f"--{name}-limit", type=float, default=default, help="default: %(default)s")
-    parser.add_argument("--window", type=int, default=WINDOW.size, help="window length in seconds (default: %(default)s)")
-    parser.add_argument("--slide", type=int, default=WINDOW.slide, help="seconds between windows (default: %(default)s)")
+    parser.add_argument("--window", type=int, default=WINDOW.size, help="in seconds (default: %(default)s)")
+    parser.add_argument("--slide", type=int, default=WINDOW.slide, help="in seconds (default: %(default)s)")
 
 
 def _add_csv_options(parser: ArgumentParser) -> None:
-    parser.add_argument("--line-breaks", action="store_true", help="cells may hold line breaks; files are then not split")
+    parser.add_argument("--line-breaks", action="store_true", help="cells may hold line breaks; files are read whole")
 
 
 def _add_stream_options(parser: ArgumentParser) -> None:
     parser.add_argument("--output", required=True)
     parser.add_argument("--progress", required=True, help="where the job records how far it has come")
-    parser.add_argument("--every", help='keep running at this interval, such as "5 seconds" (default: catch up and end)')
+    parser.add_argument("--every", help='keep running at an interval such as "5 seconds" (default: catch up and end)')
 
 
 def build_parser() -> ArgumentParser:
@@ -181,7 +184,7 @@ def build_parser() -> ArgumentParser:
 
     queries = all_queries()
     listing = "\n".join(f"  {name}\n      {function.__doc__}" for name, function in sorted(queries.items()))
-    ask = command(query, ["archive"], epilog=f"queries:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter)
+    ask = command(query, ["archive"], epilog=f"queries:\n{listing}", formatter_class=RawDescriptionHelpFormatter)
     ask.add_argument("name", choices=sorted(queries), metavar="name")
     target = ask.add_mutually_exclusive_group()
     target.add_argument("--parquet", metavar="FOLDER")

@@ -124,7 +124,8 @@ def pagerank(
         pool = 1.0
         for number in itertools.count():
             sent = outer.join(scores.select(F.col("node").alias("src"), "score"), "src")
-            arriving = sent.groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("share") * F.col("score")).alias("inflow"))
+            flow = F.col("share") * F.col("score")
+            arriving = sent.groupBy(F.col("dst").alias("node")).agg(F.sum(flow).alias("inflow"))
             inflow = F.coalesce("inflow", F.lit(0.0)) + pool * F.col("fair_share")
             fed = scores.join(arriving, "node", "left").withColumn("inflow", inflow)
             scores, sums = materialize_measured(

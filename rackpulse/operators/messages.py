@@ -104,7 +104,8 @@ def message_samples(messages: DataFrame, metrics: Sequence[str] = ()) -> DataFra
 
 def feed_samples(messages: DataFrame, feeds: tuple[Feed, ...], metrics: Sequence[str]) -> DataFrame:
     """The feeds' `message_samples` under a `feed` column, shaped like the stacked landed tables."""
-    return message_samples(of_feeds(messages, feeds), metrics).withColumn("feed", by_topic(lambda feed: feed.name, feeds))
+    samples = message_samples(of_feeds(messages, feeds), metrics)
+    return samples.withColumn("feed", by_topic(lambda feed: feed.name, feeds))
 
 
 def message_readings(messages: DataFrame, feed: Feed) -> DataFrame:

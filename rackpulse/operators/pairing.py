@@ -28,9 +28,9 @@ def usable_percentages(stacked: DataFrame) -> DataFrame:
     return with_parsed(named, ts=instant, **readings).where(F.col("ts").isNotNull())
 
 
-def count_sides(stacked: DataFrame) -> DataFrame:
-    """Per `server_id` and `ts`: `cpu_rows`, `mem_rows` and the parts of each side's mean."""
-    return stacked.groupBy("server_id", "ts").agg(
+def count_sides(stacked: DataFrame, instant: Column | str = "ts") -> DataFrame:
+    """Per `server_id` and instant: `cpu_rows`, `mem_rows` and the parts of each side's mean."""
+    return stacked.groupBy("server_id", instant).agg(
         F.count_if(F.col("feed") == CPU.name).alias("cpu_rows"),
         F.count_if(F.col("feed") == MEM.name).alias("mem_rows"),
         *(F.sum(part).alias(name) for name, part in mean_parts("cpu_pct", "mem_pct").items()),
@@ -46,15 +46,19 @@ def paired_instants(stacked: DataFrame) -> DataFrame:
     return count_sides(usable_percentages(stacked)).where(is_paired())
 
 
-def pair_panes(instants: DataFrame, window: SlidingWindow) -> DataFrame:
-    """The `PAIR_SUMS` of all pairs per server and pane."""
+def pair_sums() -> dict[str, Column]:
+    """What the pairs behind a row of `count_sides` add to each of the `PAIR_SUMS`."""
     partners = {"cpu_pct": F.col("mem_rows").cast("double"), "mem_pct": F.col("cpu_rows").cast("double")}
-    sums = {
+    return {
         f"{metric}_{part}": F.col(f"{metric}_{part}") * repeats
         for metric, repeats in partners.items()
         for part in ("total", "weight")
     }
-    return to_panes(instants.withColumn("sec", F.unix_seconds("ts")), window, sums, {})
+
+
+def pair_panes(instants: DataFrame, window: SlidingWindow) -> DataFrame:
+    """The `PAIR_SUMS` of all pairs per server and pane."""
+    return to_panes(instants.withColumn("sec", F.unix_seconds("ts")), window, pair_sums(), {})
 
 
 def pair_averages() -> list[Column]:

@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rackpulse.functions.rules import any_of
+from rackpulse.functions.rules import all_of, any_of
 from rackpulse.operators.series import so_far
 
 # From the size of a group to a position in it, counted from 1 in ascending order.
@@ -39,12 +39,15 @@ def values_at(
     """Per group of any size: its `size`, the values at `positions`, and how many values meet each tally.
 
     No group is sorted. A histogram over narrow value bands shows which band holds each position,
-    and only the distinct values of those few bands are put in order. Keys and values are not null.
+    and only the distinct values of those few bands are put in order. Null keys and values are ignored.
     """
     tallies = tallies or {}
     number, copies = F.col(value), F.col("copies")
-    band = F.floor(F.signum(number) * F.log1p(F.abs(number)) * _BANDS_PER_LOG_UNIT)
-    counted = rows.groupBy(*keys, value).agg(F.count("*").alias("copies")).withColumn("band", band)
+    # With nulls ruled out here, the join below pushes down no filter of its own. Both uses of
+    # `counted` then stay identical and share one shuffle, instead of reading the input twice.
+    filled = rows.where(all_of(F.col(name).isNotNull() for name in (*keys, value)))
+    band = F.coalesce(F.floor(F.signum(number) * F.log1p(F.abs(number)) * _BANDS_PER_LOG_UNIT), F.lit(0))
+    counted = filled.groupBy(*keys, value).agg(F.count("*").alias("copies")).withColumn("band", band)
 
     histogram = counted.groupBy(*keys, "band").agg(
         F.sum(copies).alias("in_band"),

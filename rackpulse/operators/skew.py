@@ -1,15 +1,32 @@
 """Joining a summary back onto rows among which one key may be very common."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SALTS = 16
+from rackpulse.sources.workspace import materialize_measured
+
+ROWS_PER_TASK = 5_000_000
+
+# Bounds the broadcast. Any further key has less than a ten-thousandth of the rows and is joined unsalted.
+_MOST_SALTED_KEYS = 10_000
+
+
+def join_per_key(
+    rows: DataFrame, per_key: DataFrame, key: str, size: str, rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
+    """Inner join with a table of one row per key, whose `size` column tells how many `rows` the key has.
 
+    A key too large for one task is spread over as many tasks as it needs, and only its summary is copied.
+    The salt is the number of the input partition, which also splits identical rows and is the same on a retry.
+    """
+    is_crowded = F.col(size) > rows_per_task
+    per_key, found = materialize_measured(per_key, crowded=F.count_if(is_crowded))
+    if not found["crowded"]:
+        return rows.join(per_key, key)
 
-def join_per_key(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], spread_by: str, salts: int = SALTS) -> DataFrame:
-    """Inner join with a table of one row per key, spreading each key over `salts` tasks."""
-    salted = rows.withColumn("salt", F.pmod(F.hash(spread_by), F.lit(salts)))
-    copies = per_key.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return salted.join(copies, [*keys, "salt"]).drop("salt")
+    crowded = per_key.where(is_crowded).orderBy(F.desc(size), key).limit(_MOST_SALTED_KEYS)
+    spread = F.broadcast(crowded.select(key, F.ceil(F.col(size) / rows_per_task).alias("salts")))
+    salts = F.coalesce("salts", F.lit(1))
+    salted = rows.withColumn("salt", F.spark_partition_id()).join(spread, key, "left")
+    copies = per_key.join(spread, key, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.withColumn("salt", F.col("salt") % salts).join(copies, [key, "salt"]).drop("salt", "salts")

@@ -1,7 +1,8 @@
 WITH candidates AS (
     SELECT server_id, window_start,
            (SELECT min(later.window_start) FROM cpu_loads later
-            WHERE later.server_id = own.server_id AND later.window_start > own.window_start AND later.cpu_load <= 70) AS cleared
+            WHERE later.server_id = own.server_id AND later.window_start > own.window_start
+              AND later.cpu_load <= 70) AS cleared
     FROM cpu_loads own
     WHERE 3 = (SELECT count(*) FROM cpu_loads near
                WHERE near.server_id = own.server_id AND near.cpu_load > 81.73

@@ -61,7 +61,8 @@ def alert_with_hysteresis(
             "last_raise": F.max("raise_start").over(so_far(order)),
         }
     )
-    raised = F.col("last_raise").isNotNull() & (F.col("last_clear").isNull() | (F.col("last_raise") > F.col("last_clear")))
+    last_raise, last_clear = F.col("last_raise"), F.col("last_clear")
+    raised = last_raise.isNotNull() & (last_clear.isNull() | (last_raise > last_clear))
     alerts = placed.where(raised).groupBy("server_id", "last_clear")
     return alerts.agg(
         F.timestamp_seconds(F.min(start) + window.size).alias("raised_at"),

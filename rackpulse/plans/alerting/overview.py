@@ -48,7 +48,8 @@ def roll_up_alerts(readings: DataFrame, limits: Limits = LIMITS, window: Sliding
         .agg(*(count.alias(name) for name, count in counts.items()))
     )
     grain = F.get(F.lit(["server_hour", "server", "hour", "total"]), F.grouping_id().cast("int"))
-    totals = hourly.cube("server_id", "hour_no").agg(grain.alias("grain"), *(F.sum(name).alias(name) for name in counts))
+    sums = (F.sum(name).alias(name) for name in counts)
+    totals = hourly.cube("server_id", "hour_no").agg(grain.alias("grain"), *sums)
     return totals.select("grain", "server_id", "hour_no", *counts)
 
 
@@ -68,7 +69,8 @@ def find_masked_breaches(readings: DataFrame, limits: Limits = LIMITS, window: S
         ]
     )
     breached = (F.col("max_net_in") > limits.net_in) | (F.col("max_disk_io") > limits.disk_io)
-    judged = window_peaks(readings, window).select("server_id", START, "max_net_in", "max_disk_io", reason.alias("reason"))
+    windows = window_peaks(readings, window)
+    judged = windows.select("server_id", START, "max_net_in", "max_disk_io", reason.alias("reason"))
     return judged.where(breached & F.col("reason").isNotNull())
 
 

@@ -62,13 +62,15 @@ def _clip_across_tasks(values: DataFrame, servers: DataFrame, deviations: float)
         )
         moments, progress = materialize_measured(moments, unsettled=F.count_if(~settled))
         upper_limit = (F.col("baseline") + F.col("reach")).alias("upper_limit")
-        finished.append(
-            moments.where(settled).select("server_id", "readings", "kept", F.lit(step).alias("rounds"), "baseline", upper_limit)
-        )
+        done = moments.where(settled).withColumn("rounds", F.lit(step))
+        finished.append(done.select("server_id", "readings", "kept", "rounds", "baseline", upper_limit))
         if not progress["unsettled"]:
             return stack(*finished)
         servers = moments.where(~settled).withColumns(
-            {"low": F.greatest("low", F.col("baseline") - allowed), "high": F.least("high", F.col("baseline") + allowed)}
+            {
+                "low": F.greatest("low", F.col("baseline") - allowed),
+                "high": F.least("high", F.col("baseline") + allowed),
+            }
         )
 
 

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from rackpulse.functions.readings import clearly_above, reading
 from rackpulse.model import METRICS
-from rackpulse.operators.cleaning import by_server
+from rackpulse.operators.cleaning import by_server, with_parsed
+from rackpulse.operators.skew import join_per_key
 from rackpulse.sources.archive import read_for_parsing, read_samples
-from rackpulse.sources.workspace import materialize
 
 
 def correlate_metrics(source: DataFrame, min_samples: int = 3) -> DataFrame:
@@ -61,18 +61,18 @@ def fit_normal_behaviour(samples: DataFrame, min_samples: int = 30, ridge: float
 
 def score_samples(samples: DataFrame, models: DataFrame) -> DataFrame:
     """Add `score`, the squared Mahalanobis distance under the server's model, by forward substitution."""
-    rows = samples.join(models, "server_id")
+    rows = join_per_key(samples, models, "server_id", size="samples")
     for i, metric in enumerate(METRICS):
         explained = sum(F.col(f"l_{i}_{k}") * F.col(f"z_{k}") for k in range(i))
         rows = rows.withColumn(f"z_{i}", (F.col(metric) - F.col(f"mean_{i}") - explained) / F.col(f"l_{i}_{i}"))
     score = sum(F.col(f"z_{i}") * F.col(f"z_{i}") for i in range(len(METRICS)))
-    return rows.select(*samples.columns, score.alias("score"))
+    return with_parsed(rows, score=score).select(*samples.columns, "score")
 
 
 def find_odd_combinations(samples: DataFrame, min_score: float = 25) -> DataFrame:
     """The complete samples that score above `min_score` under a model of their own server."""
     complete = samples.dropna(subset=list(METRICS))
-    scored = score_samples(complete, materialize(fit_normal_behaviour(complete)))
+    scored = score_samples(complete, fit_normal_behaviour(complete))
     return scored.where(clearly_above(F.col("score"), min_score))
 
 

@@ -87,7 +87,7 @@ def summarise_partitions(messages: DataFrame) -> DataFrame:
 
 def combine_summaries(summaries: DataFrame) -> DataFrame:
     """Distinct samples per partition, per topic and in total, from the partitions' summaries alone."""
-    grain = F.when(F.grouping("topic") == 1, "total").when(F.grouping("partition_no") == 1, "topic").otherwise("partition")
+    grain = F.get(F.lit(["partition", "topic", "total"]), F.bit_count(F.grouping_id()))
     combined = summaries.rollup("topic", "partition_no").agg(
         grain.alias("grain"), F.sum("messages").alias("messages"), _merged_estimate("samples").alias("distinct_samples")
     )

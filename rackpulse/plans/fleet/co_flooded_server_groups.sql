@@ -1,7 +1,8 @@
 WITH RECURSIVE servers AS (SELECT server_id, list(DISTINCT sec // 60) AS minutes FROM flooded_seconds GROUP BY ALL),
 links AS (
     SELECT a.server_id, b.server_id AS other FROM servers a
-    JOIN servers b ON len(list_intersect(a.minutes, b.minutes)) >= greatest(2, len(list_distinct(a.minutes || b.minutes)) / 3)
+    JOIN servers b
+      ON len(list_intersect(a.minutes, b.minutes)) >= greatest(2, len(list_distinct(a.minutes || b.minutes)) / 3)
 ),
 reached AS (
     SELECT server_id, server_id AS other FROM servers

@@ -1,4 +1,6 @@
-WITH series AS (SELECT server_id, sec // 60 AS minute_no, avg(cpu_pct) AS level FROM landed WHERE cpu_pct IS NOT NULL GROUP BY ALL),
+WITH series AS (
+    SELECT server_id, sec // 60 AS minute_no, avg(cpu_pct) AS level FROM landed WHERE cpu_pct IS NOT NULL GROUP BY ALL
+),
 comparable AS (
     SELECT a.server_id, b.server_id AS peer_id, count(*) AS shared_minutes, corr(a.level, b.level) AS correlation
     FROM series a JOIN series b USING (minute_no) WHERE a.server_id <> b.server_id

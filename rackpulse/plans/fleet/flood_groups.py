@@ -73,7 +73,7 @@ def group_flooded_servers(
     min_overlap: Fraction = Fraction(1, 3),
     patterns_per_block: int = PATTERNS_PER_BLOCK,
 ) -> DataFrame:
-    """Group servers by chains of links. Linked servers share `min_shared` and `min_overlap` of their flooded minutes."""
+    """Group servers by chains of links: sharing at least `min_shared` and `min_overlap` of the flooded minutes."""
     flooded = net.where(F.col("net_in") > limits.net_in)
     patterns = group_by_pattern(flooded, bucket_no(F.col("sec"), MINUTE).cast("short"))
     links = link_patterns(patterns.distinct, min_shared, min_overlap, patterns_per_block)

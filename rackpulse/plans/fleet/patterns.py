@@ -30,5 +30,6 @@ def group_by_pattern(events: DataFrame, time: Column) -> Patterns:
     servers = materialize(events.groupBy("server_id").agg(F.sort_array(F.collect_set(time)).alias("times")))
     distinct = servers.groupBy("times").agg(F.count("*").alias("weight"), F.min("server_id").alias("first_server"))
     # The numbers are arbitrary, so they are written down before anything relies on them.
-    distinct, found = materialize_measured(distinct.withColumn("node", F.monotonically_increasing_id()), count=F.count("*"))
+    numbered = distinct.withColumn("node", F.monotonically_increasing_id())
+    distinct, found = materialize_measured(numbered, count=F.count("*"))
     return Patterns(servers, distinct, found["count"])

@@ -4,9 +4,11 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rackpulse.functions.readings import finite
 from rackpulse.model import FEEDS, METRICS, SOURCE_COLUMNS, Feed
-from rackpulse.operators.messages import encode_messages, is_sendable, own_readings, with_fields
+from rackpulse.operators.messages import encode_messages, is_sendable
 from rackpulse.session import counting
 from rackpulse.sources.csv_files import read_source_csv, write_csv
 from rackpulse.sources.exports import exported_source
@@ -45,8 +47,11 @@ def publish_source(
 
 
 def decoded_messages(messages: DataFrame) -> DataFrame:
-    """Each message's topic and payload, with the payload's values in the source's columns."""
-    return with_fields(messages, METRICS).withColumns(own_readings(METRICS)).select("topic", *SOURCE_COLUMNS, "payload")
+    """The producer's own messages, which need no checking, with their values in the source's columns."""
+    schema = ", ".join(f"{name} {'double' if name in METRICS else 'string'}" for name in SOURCE_COLUMNS)
+    decoded = messages.withColumn("sample", F.from_json("payload", schema))
+    readings = (finite(F.col("sample")[metric]).alias(metric) for metric in METRICS)
+    return decoded.select("topic", "sample.ts", "sample.server_id", *readings, "payload")
 
 
 def publish_metric_messages(spark: SparkSession, archive: str) -> DataFrame:

@@ -45,8 +45,8 @@ def forecast_cpu(cpu: DataFrame) -> DataFrame:
         "earlier_excess": ago(2, "mean") - usual,
     }
     minutes = hold_out_last_minutes(minute_summaries(cpu, "cpu_pct").withColumns(features))
-    change = F.col("mean") - F.col("previous_cpu")
-    predicted = predict_held_out(minutes.dropna(subset="previous_cpu"), list(features), change, averaging_forest(), untrained=0)
+    examples, change = minutes.dropna(subset="previous_cpu"), F.col("mean") - F.col("previous_cpu")
+    predicted = predict_held_out(examples, list(features), change, averaging_forest(), untrained=0)
     forecast = F.least(F.greatest(F.col("previous_cpu") + F.col("prediction"), F.lit(0.0)), F.lit(100.0))
     return predicted.select(
         "server_id", _minute_start(), F.col("mean").alias("actual_cpu"), "previous_cpu", forecast.alias("forecast_cpu")
@@ -71,10 +71,11 @@ def warn_of_saturation(mem: DataFrame, limits: Limits = LIMITS, horizon_minutes:
         "share_high_so_far": F.avg(is_high.cast("int")).over(_minutes_from_now(Window.unboundedPreceding, 0)),
     }
     soon_high = F.max(is_high).over(_minutes_from_now(1, horizon_minutes))
-    minutes = hold_out_last_minutes(minute_summaries(mem, "mem_pct").withColumns({**features, "soon_high": soon_high}))
-    examples = minutes.where(~is_high & F.col("soon_high").isNotNull())
-    scored = predict_held_out(examples, ["peak", "closing", *features], F.col("soon_high"), averaging_forest(), untrained=0.5)
-    return scored.select("server_id", _minute_start(), F.col("soon_high").alias("label"), F.col("prediction").alias("score"))
+    minutes = hold_out_last_minutes(minute_summaries(mem, "mem_pct").withColumns({**features, "label": soon_high}))
+    examples = minutes.where(~is_high & F.col("label").isNotNull())
+    inputs = ["peak", "closing", *features]
+    scored = predict_held_out(examples, inputs, F.col("label"), averaging_forest(), untrained=0.5)
+    return scored.select("server_id", _minute_start(), "label", F.col("prediction").alias("score"))
 
 
 def memory_saturation_warning(spark: SparkSession, archive: str) -> DataFrame:

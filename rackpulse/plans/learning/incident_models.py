@@ -80,7 +80,8 @@ def classify_causes(samples: DataFrame, incidents: DataFrame) -> DataFrame:
     cause_no = F.array_position(F.lit(CAUSES), F.col("cause")) - 1
     forest = RandomForestClassifier(numTrees=40, maxDepth=6, seed=SEED)
     named = predict_held_out(materialize(described), list(features), cause_no, forest, untrained=CAUSES.index("flood"))
-    return named.select("incident_id", "cause", F.get(F.lit(CAUSES), F.col("prediction").cast("int")).alias("predicted_cause"))
+    predicted_cause = F.get(F.lit(CAUSES), F.col("prediction").cast("int"))
+    return named.select("incident_id", "cause", predicted_cause.alias("predicted_cause"))
 
 
 def incident_cause_classifier(spark: SparkSession, archive: str) -> DataFrame:

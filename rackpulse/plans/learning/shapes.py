@@ -26,7 +26,7 @@ def _heights(samples: DataFrame) -> DataFrame:
         *(F.avg(metric).alias(metric) for metric in METRICS)
     )
     whole_day = Window.partitionBy("server_id")
-    quartiles = means.withColumns({f"{name}_usual": F.percentile(name, [0.25, 0.5]).over(whole_day) for name in METRICS})
+    quartiles = {f"{name}_usual": F.percentile(name, [0.25, 0.5]).over(whole_day) for name in METRICS}
 
     def height(metric: str) -> Column:
         # Trouble pushes readings up, so the lower half of the distribution shows the undisturbed spread.
@@ -34,7 +34,7 @@ def _heights(samples: DataFrame) -> DataFrame:
         spread = F.greatest((median - lower) / _QUARTILE_DISTANCE, F.abs(median) * 0.05, F.lit(1.0))
         return ((F.col(metric) - median) / spread).alias(f"{metric}_height")
 
-    return quartiles.select(*means.columns, *(height(metric) for metric in METRICS))
+    return means.withColumns(quartiles).select(*means.columns, *(height(metric) for metric in METRICS))
 
 
 def _course(metric: str) -> Column:
@@ -53,15 +53,16 @@ def _course(metric: str) -> Column:
         ]
     ).otherwise("plateau")
     takes_part = 2 * F.count_if(height > _UNUSUAL) >= F.count("*")
-    course = F.struct(top.alias("height"), F.lit(metric).alias("metric"), word.alias("word"), F.max(metric).alias("peak"))
-    return F.when(takes_part, course)
+    peak = F.max(metric).alias("peak")
+    return F.when(takes_part, F.struct(top.alias("height"), F.lit(metric).alias("metric"), word.alias("word"), peak))
 
 
 def describe_excursions(samples: DataFrame, limits: Limits = LIMITS) -> DataFrame:
     """One row per run of unusual steps, with its `shape`, its most unusual metric, and whether a limit saw it."""
     order = Window.partitionBy("server_id").orderBy("sec")
     # A drop usually falls inside a step, so it is complete only two steps later.
-    steps = _heights(samples).withColumns({f"{name}_later": F.lead(f"{name}_height", 2).over(order) for name in METRICS})
+    later = {f"{name}_later": F.lead(f"{name}_height", 2).over(order) for name in METRICS}
+    steps = _heights(samples).withColumns(later)
     unusual = steps.where(any_of(F.col(f"{metric}_height") > _UNUSUAL for metric in METRICS))
     over_a_limit = any_of(F.col(metric) > limit for metric, limit in vars(limits).items())
     excursions = (

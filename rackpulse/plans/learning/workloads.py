@@ -33,7 +33,8 @@ def cluster_profiles(samples: DataFrame, kinds: int = 5, bucket_sec: int = 10 *
         .groupBy("server_id", floor_to(F.col("sec"), bucket_sec).alias("bucket_start_sec"))
         .agg(*(F.avg(metric).alias(name) for name, metric in _AVERAGES.items()))
     )
-    moments = {f"{name}_mean": F.avg(name) for name in _AVERAGES} | {f"{name}_spread": F.stddev_pop(name) for name in _AVERAGES}
+    moments = {f"{name}_mean": F.avg(name) for name in _AVERAGES}
+    moments |= {f"{name}_spread": F.stddev_pop(name) for name in _AVERAGES}
     profiles, fleet = materialize_measured(profiles, profiles=F.count("*"), **moments)
     if not fleet["profiles"]:
         return profiles.withColumn("cluster_no", F.lit(0))

@@ -13,9 +13,9 @@ from rackpulse.sources.archive import read_messages, read_table
 
 def profile_delays(messages: DataFrame, lateness_sec: int = LATENESS_SEC) -> DataFrame:
     """Exact delay percentiles in seconds per topic and server, and how many messages came early or late."""
-    delays = message_samples(messages).withColumn("delay", arrival_delay_micros(F.col("logged_at"), F.col("sec")) / MICROS)
+    delay = arrival_delay_micros(F.col("logged_at"), F.col("sec")) / MICROS
     profile = values_at(
-        delays,
+        message_samples(messages).withColumn("delay", delay),
         ["topic", "server_id"],
         "delay",
         positions={"median_delay": percentile(50), "p99_delay": percentile(99), "max_delay": percentile(100)},
@@ -33,7 +33,8 @@ def lag_at_commits(commits: DataFrame, messages: DataFrame) -> DataFrame:
     """For each commit: where its partition's log ended then, the lag, and whether the group went backwards."""
     partition = ["topic", "partition_no"]
     consumer = ["group_name", *partition]
-    distinct = commits.groupBy(*consumer, F.col("committed_at").alias("at")).agg(F.max("next_offset").alias("next_offset"))
+    moment = F.col("committed_at").alias("at")
+    distinct = commits.groupBy(*consumer, moment).agg(F.max("next_offset").alias("next_offset"))
     history = with_neighbour(distinct, consumer, "at", "next_offset", earlier=True)
     log_ends = messages.select(*partition, F.col("logged_at").alias("at"), (F.col("offset_no") + 1).alias("value"))
     lag = F.col("value") - F.col("next_offset")

@@ -8,6 +8,7 @@ from rackpulse.model import FEEDS
 from rackpulse.operators.cleaning import stack
 from rackpulse.operators.skew import join_per_key
 from rackpulse.sources.archive import read_feeds, read_table
+from rackpulse.sources.workspace import materialize
 
 
 def register_servers(landed: DataFrame) -> DataFrame:
@@ -25,7 +26,7 @@ def server_registry(spark: SparkSession, archive: str) -> DataFrame:
 
 def find_name_variants(rows: DataFrame) -> DataFrame:
     """The spellings of every server that has several; the most used one `is_main`."""
-    spellings = (
+    spellings = materialize(
         rows.where(F.col("server_id").isNotNull())
         .groupBy(F.col("server_id").alias("raw_id"))
         .agg(F.count("*").alias("row_count"))
@@ -35,7 +36,7 @@ def find_name_variants(rows: DataFrame) -> DataFrame:
         F.count("*").alias("spellings"),
         F.min_by("raw_id", F.struct(-F.col("row_count"), "raw_id")).alias("main_id"),
     )
-    return join_per_key(spellings, servers.where(F.col("spellings") > 1), ["clean_id"], spread_by="raw_id").select(
+    return join_per_key(spellings, servers.where(F.col("spellings") > 1), "clean_id", size="spellings").select(
         "raw_id", "clean_id", "row_count", "spellings", (F.col("raw_id") == F.col("main_id")).alias("is_main")
     )
 

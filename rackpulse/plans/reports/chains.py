@@ -11,18 +11,22 @@ from rackpulse.model import CPU_MEM_GROUP, LIMITS, NET_DISK_GROUP, WINDOW, Consu
 from rackpulse.plans.ingest.publishing import publish_source
 from rackpulse.plans.reports.cpu_mem import write_cpu_mem_report
 from rackpulse.plans.reports.net_disk import write_net_disk_report
+from rackpulse.sources.csv_files import feed_folder
 from rackpulse.sources.exports import exported_source
 from rackpulse.sources.topics import FolderTopics
 from rackpulse.sources.workspace import result_folder, staging_folder
 from rackpulse.streaming.job import StreamJob
-from rackpulse.streaming.landing import feed_folder, start_landing
+from rackpulse.streaming.landing import start_landing
+
+# Landing holds one batch in the executors' cache, and a stop loses at most one batch of work.
+_BYTES_PER_LANDING_BATCH = 64 * 1024**3
 
 
 def publish_and_land(
     spark: SparkSession, source_path: str, work_folder: str, group: ConsumerGroup, line_breaks_in_cells: bool = False
 ) -> list[str]:
     """Take the group's feeds from the source file to landed CSV, and return each feed's folder."""
-    topics = FolderTopics(f"{work_folder}/{group.name}/topics")
+    topics = FolderTopics(f"{work_folder}/{group.name}/topics", _BYTES_PER_LANDING_BATCH)
     if not topics.publications(spark):
         unsendable = f"{work_folder}/{group.name}/unsendable"
         publish_source(spark, source_path, topics, unsendable, group.feeds, line_breaks_in_cells)
@@ -42,7 +46,7 @@ def run_cpu_mem_chain(
 ) -> DataFrame:
     """Produce the CPU and memory report from the source file, and return its rows."""
     landed = publish_and_land(spark, source_path, work_folder, CPU_MEM_GROUP, line_breaks_in_cells)
-    return write_cpu_mem_report(spark, *landed, report_folder, limits, window, line_breaks_in_cells=line_breaks_in_cells)
+    return write_cpu_mem_report(spark, *landed, report_folder, limits, window, line_breaks_in_cells)
 
 
 def run_net_disk_chain(

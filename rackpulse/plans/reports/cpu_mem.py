@@ -44,7 +44,9 @@ def gap_free_averages(stacked: DataFrame, window: SlidingWindow = WINDOW, for_so
     return fill_gaps(window_averages(panes, window, for_sorting), first, last, window.slide)
 
 
-def cpu_mem_report(cpu: DataFrame, mem: DataFrame, limits: Limits = LIMITS, window: SlidingWindow = WINDOW) -> DataFrame:
+def cpu_mem_report(
+    cpu: DataFrame, mem: DataFrame, limits: Limits = LIMITS, window: SlidingWindow = WINDOW
+) -> DataFrame:
     """The report, sorted by server and time. In both inputs `ts` is either a timestamp or h:m:s text."""
     averages = gap_free_averages(both_sides(cpu, mem), window, for_sorting=True)
     return averages.orderBy("server_id", START).select(
@@ -64,8 +66,8 @@ def write_cpu_mem_report(
     report_folder: str,
     limits: Limits = LIMITS,
     window: SlidingWindow = WINDOW,
-    dated: bool = False,
     line_breaks_in_cells: bool = False,
+    dated: bool = False,
 ) -> DataFrame:
     """Turn landed CSV into the report's CSV files, replacing an earlier report, and return their rows.
 

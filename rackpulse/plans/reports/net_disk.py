@@ -12,11 +12,11 @@ from rackpulse.functions.rules import first_match, net_disk_alert
 from rackpulse.model import DISK, LIMITS, NET, WINDOW, Limits, SlidingWindow
 from rackpulse.operators.cleaning import feed_readings, stack_feeds
 from rackpulse.operators.windows import START, drop_warm_up, sliding_aggregate
-from rackpulse.session import cached, counting
+from rackpulse.session import cached, concurrently, counting
 from rackpulse.sources.archive import read_feeds, read_table
 from rackpulse.sources.csv_files import read_csv, read_landed_csv, write_csv, write_first_rows_csv
 from rackpulse.sources.exports import exported_as_csv
-from rackpulse.sources.workspace import result_folder
+from rackpulse.sources.workspace import materialize, result_folder
 
 log = logging.getLogger(__name__)
 
@@ -41,6 +41,11 @@ class CappedReport:
     rows_before_cap: int
 
 
+def read_landed_tables(spark: SparkSession, archive: str) -> list[DataFrame]:
+    """The archived network and disk tables as they were landed."""
+    return [read_table(spark, archive, feed.table) for feed in (NET, DISK)]
+
+
 def read_net_and_disk(spark: SparkSession, archive: str) -> DataFrame:
     """The cleaned network and disk rows in one table, with the two metrics that have limits."""
     return read_feeds(spark, archive, (NET, DISK), WATCHED_METRICS)
@@ -90,9 +95,7 @@ def unusable_rows(net: DataFrame, disk: DataFrame) -> DataFrame:
     return both_feeds(net, disk).withColumn("reason", reason).where(F.col("reason").isNotNull())
 
 
-def net_disk_report(net: DataFrame, disk: DataFrame, limits: Limits = LIMITS, window: SlidingWindow = WINDOW) -> DataFrame:
-    """The report, sorted by server and time. Limits see the exact maxima; only the display is rounded."""
-    windows = reported_windows(usable_rows(net, disk), window, for_sorting=True)
+def _as_report(windows: DataFrame, limits: Limits, window: SlidingWindow) -> DataFrame:
     return windows.orderBy("server_id", START).select(
         "server_id",
         clock_text(F.col(START)).alias("window_start"),
@@ -103,6 +106,13 @@ def net_disk_report(net: DataFrame, disk: DataFrame, limits: Limits = LIMITS, wi
     )
 
 
+def net_disk_report(
+    net: DataFrame, disk: DataFrame, limits: Limits = LIMITS, window: SlidingWindow = WINDOW
+) -> DataFrame:
+    """The report, sorted by server and time. Limits see the exact maxima; only the display is rounded."""
+    return _as_report(reported_windows(usable_rows(net, disk), window, for_sorting=True), limits, window)
+
+
 def read_report(spark: SparkSession, path: str) -> DataFrame:
     """A written report. A name of nothing but white space was cleaned to empty text, which CSV reads as null."""
     return read_csv(spark, path, REPORT_SCHEMA, header=True, line_breaks_in_cells=True).fillna("", ["server_id"])
@@ -124,24 +134,42 @@ def write_net_disk_report(
     """
     net, disk = read_landed_csv(spark, {NET: net_path, DISK: disk_path}, line_breaks_in_cells=line_breaks_in_cells)
     unusable, quarantined = counting(unusable_rows(net, disk))
-    write_csv(unusable, quarantine_folder, header=True)
-    write_csv(net_disk_report(net, disk, limits, window), report_folder, header=True)
+    outputs = [(net_disk_report(net, disk, limits, window), report_folder), (unusable, quarantine_folder)]
+    concurrently(spark, lambda output: write_csv(*output, header=True), outputs)
     log.info("quarantined %d network and disk rows", quarantined())
     return FullReport(read_report(spark, report_folder), quarantined())
 
 
-def deliver_report(report: DataFrame, target_file: str, row_cap: int = ROW_CAP) -> CappedReport:
-    """Write the report's first rows as one CSV file under the given name, replacing an earlier one."""
-    with cached(report):
-        rows_before_cap = report.count()
-        write_first_rows_csv(report.orderBy("server_id", "window_start"), row_cap, target_file)
-    log.info("delivered %d of %d report rows", min(row_cap, rows_before_cap), rows_before_cap)
-    return CappedReport(read_report(report.sparkSession, target_file), rows_before_cap)
-
+def deliver_report(
+    net: DataFrame,
+    disk: DataFrame,
+    target_file: str,
+    row_cap: int = ROW_CAP,
+    limits: Limits = LIMITS,
+    window: SlidingWindow = WINDOW,
+) -> CappedReport:
+    """Write the report's first rows as one CSV file under the given name, replacing an earlier one.
 
-def archived_report(spark: SparkSession, archive: str, limits: Limits = LIMITS) -> DataFrame:
-    """The report straight from the archived tables, without passing through files."""
-    return net_disk_report(read_table(spark, archive, NET.table), read_table(spark, archive, DISK.table), limits)
+    The rows beyond the cap are counted, but neither sorted nor formatted.
+    """
+    with cached(reported_windows(usable_rows(net, disk), window)) as windows:
+        rows_before_cap = windows.count()
+        write_first_rows_csv(_as_report(windows, limits, window), row_cap, target_file)
+    log.info("delivered %d of %d report rows", min(row_cap, rows_before_cap), rows_before_cap)
+    return CappedReport(read_report(net.sparkSession, target_file), rows_before_cap)
+
+
+def count_cap_losses(net: DataFrame, disk: DataFrame, row_cap: int = ROW_CAP, limits: Limits = LIMITS) -> DataFrame:
+    """Per server: its rows and alerts in the full report, and how many of them lie beyond the cap."""
+    windows = materialize(reported_windows(usable_rows(net, disk)).select("server_id", START, net_disk_alert(limits)))
+    place = F.struct("server_id", START)
+    is_cut = place > windows.orderBy("server_id", START).limit(row_cap).select(F.max(place)).scalar()
+    return windows.withColumn("is_cut", is_cut).groupBy("server_id").agg(
+        F.count("*").alias("report_rows"),
+        F.count("alert").alias("alerts"),
+        F.count_if("is_cut").alias("rows_cut"),
+        F.count_if(F.col("is_cut") & F.col("alert").isNotNull()).alias("alerts_cut"),
+    )
 
 
 def net_disk_alerts(spark: SparkSession, archive: str) -> DataFrame:
@@ -154,4 +182,9 @@ def net_disk_alerts(spark: SparkSession, archive: str) -> DataFrame:
 
 def net_disk_alerts_capped(spark: SparkSession, archive: str) -> DataFrame:
     """The network and disk report as it is delivered: its first 14400 rows, in one CSV file."""
-    return deliver_report(archived_report(spark, archive), f"{result_folder(spark)}/net_disk_alerts.csv").rows
+    return deliver_report(*read_landed_tables(spark, archive), f"{result_folder(spark)}/net_disk_alerts.csv").rows
+
+
+def net_disk_cap_losses(spark: SparkSession, archive: str) -> DataFrame:
+    """Which servers' windows and alerts never reach the readers of the delivered, capped report."""
+    return count_cap_losses(*read_landed_tables(spark, archive))

@@ -9,7 +9,13 @@ from rackpulse.model import CPU, DISK, NET, WINDOW, Feed
 from rackpulse.operators.pairing import paired_instants, usable_percentages
 from rackpulse.operators.windows import START, assign_windows, mean
 from rackpulse.plans.reports.cpu_mem import gap_free_averages, read_both_sides
-from rackpulse.plans.reports.net_disk import has_both_feeds, reported_windows, usable_rows, window_peaks
+from rackpulse.plans.reports.net_disk import (
+    has_both_feeds,
+    read_landed_tables,
+    reported_windows,
+    usable_rows,
+    window_peaks,
+)
 from rackpulse.plans.reports.window_stats import window_statistics
 from rackpulse.sources.archive import read_feed, read_feeds, read_table
 
@@ -102,7 +108,7 @@ def disk_window_agg(spark: SparkSession, archive: str) -> DataFrame:
 
 
 def _report_input(spark: SparkSession, archive: str) -> DataFrame:
-    return usable_rows(read_table(spark, archive, NET.table), read_table(spark, archive, DISK.table))
+    return usable_rows(*read_landed_tables(spark, archive))
 
 
 def net_disk_join(spark: SparkSession, archive: str) -> DataFrame:

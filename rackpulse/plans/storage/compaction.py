@@ -1,25 +1,29 @@
 """Putting the four feeds back together as one wide row per server and second."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rackpulse.functions.clock import hour_no
 from rackpulse.functions.rules import any_of
-from rackpulse.model import FEEDS, METRICS
+from rackpulse.model import FEEDS, METRICS, Feed
+from rackpulse.operators.cleaning import stack
 from rackpulse.operators.messages import ARRIVAL_ORDER, message_samples, of_feeds
-from rackpulse.sources.archive import read_feeds, read_messages
+from rackpulse.sources.archive import read_feed, read_messages
 from rackpulse.sources.tables import replace_table
 from rackpulse.sources.workspace import result_folder
 
 
-def compact_feeds(readings: DataFrame) -> DataFrame:
-    """Per server and second of stacked feeds: the mean of each metric's distinct readings."""
-    own_cells = (
-        F.struct(F.when(F.col("feed") == feed.name, METRICS.index(name)).alias("slot"), F.col(name).alias("reading"))
-        for feed in FEEDS
-        for name in feed.metrics
-    )
-    cells = readings.select("server_id", "sec", F.inline(F.array(*own_cells))).where(F.col("slot").isNotNull())
+def _cells(readings: DataFrame, feed: Feed) -> DataFrame:
+    """One row per metric of the feed: its `slot` among all metrics, and its `reading`, null or not."""
+    cells = (F.struct(F.lit(METRICS.index(name)).alias("slot"), F.col(name).alias("reading")) for name in feed.metrics)
+    return readings.select("server_id", "sec", F.inline(F.array(*cells)))
+
+
+def compact_feeds(tables: Mapping[Feed, DataFrame]) -> DataFrame:
+    """Per server and second of the cleaned feeds: the mean of each metric's distinct readings."""
+    cells = stack(*(_cells(readings, feed) for feed, readings in tables.items()))
     of_metric = {name: F.when(F.col("slot") == slot, F.col("reading")) for slot, name in enumerate(METRICS)}
     has_feed = (F.max(F.col("slot") == METRICS.index(feed.metrics[0])).cast("int") for feed in FEEDS)
     return (
@@ -33,15 +37,15 @@ def compact_feeds(readings: DataFrame) -> DataFrame:
     )
 
 
-def write_compacted(readings: DataFrame, table_folder: str) -> DataFrame:
+def write_compacted(tables: Mapping[Feed, DataFrame], table_folder: str) -> DataFrame:
     """Replace the compacted table, split by hour, and return it."""
-    compacted = compact_feeds(readings).select("*", hour_no(F.col("sec")))
+    compacted = compact_feeds(tables).select("*", hour_no(F.col("sec")))
     return replace_table(compacted, table_folder, by_hour=True).drop("hour_no")
 
 
 def compact_landed_tables(spark: SparkSession, archive: str) -> DataFrame:
     """The four landed tables as one wide table without repeats, flagging seconds whose readings disagree."""
-    return write_compacted(read_feeds(spark, archive), result_folder(spark))
+    return write_compacted({feed: read_feed(spark, archive, feed) for feed in FEEDS}, result_folder(spark))
 
 
 def rebuild_samples(messages: DataFrame) -> DataFrame:

@@ -22,7 +22,9 @@ def rule_sides(rules: DataFrame) -> DataFrame:
     )
     sides = (
         F.struct(
-            F.lit(side == "a").alias("is_a"), F.col(f"metric_{side}").alias("metric"), F.col(f"limit_{side}").alias("limit")
+            F.lit(side == "a").alias("is_a"),
+            F.col(f"metric_{side}").alias("metric"),
+            F.col(f"limit_{side}").alias("limit"),
         )
         for side in "ab"
     )

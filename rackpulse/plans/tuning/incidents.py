@@ -26,9 +26,8 @@ def measure_detection(
     are still to come on the server's timeline, and the difference lies in between.
     """
     series = ["server_id", "cause"]
-    edges = incidents.where(F.col("cause").isin("flood", "disk_thrash")).select(
-        "*", F.posexplode(F.array(on_the_clock(F.col("start_sec")), on_the_clock(F.col("end_sec")))).alias("edge", "sec")
-    )
+    both_edges = F.posexplode(F.array(on_the_clock(F.col("start_sec")), on_the_clock(F.col("end_sec"))))
+    edges = incidents.where(F.col("cause").isin("flood", "disk_thrash")).select("*", both_edges.alias("edge", "sec"))
     cause = F.when(F.col("net_in").isNotNull(), "flood").otherwise("disk_thrash")
     marks = breaches(readings, limits).select("server_id", cause.alias("cause"), "sec", F.col("sec").alias("breach"))
     timeline = stack(marks, edges.select(*series, "sec")).groupBy(*series, "sec").agg(F.max("breach").alias("breach"))
@@ -49,8 +48,8 @@ def measure_detection(
         )
     )
     alert_sec = first_start(F.col("first_breach"), window.size, window.slide) + window.size
-    delay = alert_sec - F.col("start_sec")
-    return judged.select("incident_id", *series, "breach_seconds", alert_sec.alias("alert_sec"), delay.alias("delay_sec"))
+    delay = (alert_sec - F.col("start_sec")).alias("delay_sec")
+    return judged.select("incident_id", *series, "breach_seconds", alert_sec.alias("alert_sec"), delay)
 
 
 def incident_detection_delay(spark: SparkSession, archive: str) -> DataFrame:
@@ -62,7 +61,8 @@ def measure_false_alarms(
     incidents: DataFrame, readings: DataFrame, limits: Limits = LIMITS, window: SlidingWindow = WINDOW
 ) -> DataFrame:
     """Per server and metric, the share of breached windows that overlap no incident of any cause."""
-    windows = sliding_aggregate(breaches(readings, limits), window, maxima={name: F.col(name) for name in WATCHED_METRICS})
+    peaks = {name: F.col(name) for name in WATCHED_METRICS}
+    windows = sliding_aggregate(breaches(readings, limits), window, maxima=peaks)
     overlapping_starts = incidents.withColumn("start_sec", on_the_clock(F.col("start_sec")) - window.size + 1)
     counts = (
         one_row_per_reading(with_covered(windows, F.col(START), overlapping_starts), WATCHED_METRICS)

@@ -5,8 +5,10 @@ WITH placed AS (
 ),
 judged AS (
     SELECT rule_id, server_id,
-           round(if(statistic = 'avg', avg(reading) FILTER (metric = metric_a), max(reading) FILTER (metric = metric_a)), 6) > limit_a AS a,
-           round(if(statistic = 'avg', avg(reading) FILTER (metric = metric_b), max(reading) FILTER (metric = metric_b)), 6) > limit_b AS b
+           round(if(statistic = 'avg', avg(reading) FILTER (metric = metric_a),
+                                       max(reading) FILTER (metric = metric_a)), 6) > limit_a AS a,
+           round(if(statistic = 'avg', avg(reading) FILTER (metric = metric_b),
+                                       max(reading) FILTER (metric = metric_b)), 6) > limit_b AS b
     FROM placed GROUP BY rule_id, statistic, limit_a, limit_b, server_id, window_start_sec
 )
 SELECT rule_id, server_id, count(*) AS window_count, count(*) FILTER (a AND b) AS both_above,

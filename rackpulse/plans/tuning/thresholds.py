@@ -25,7 +25,9 @@ def sweep_limits(stacked: DataFrame, lowest: int = 50, highest: int = 99, window
     panes, first, _ = panes_and_span(stacked, window)
     judged = window_averages(panes, window).where(F.col(START) >= first).dropna(subset=["avg_cpu", "avg_mem"])
     hits = judged.select(
-        highest_exceeded("avg_cpu").alias("cpu_limit"), highest_exceeded("avg_mem").alias("mem_limit"), F.lit(1).alias("hit")
+        highest_exceeded("avg_cpu").alias("cpu_limit"),
+        highest_exceeded("avg_mem").alias("mem_limit"),
+        F.lit(1).alias("hit"),
     )
     side = highest - lowest + 2
     grid = stacked.sparkSession.range(side * side, numPartitions=1).select(

@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 # Streaming state grows with the fleet, so it is kept off the executors' heap.
@@ -22,6 +22,11 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Panes are compact and fan out into windows, so even a small shuffle is worth all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Streams and the steps of a chain run the same expressions again and again; let them share compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     **STATE_ON_DISK,
@@ -60,10 +65,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def counting(rows: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
-    """The rows, and a function that gives their number once they have been written, without another pass."""
+def measuring(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Observation]:
+    """The rows, and whole-table aggregates that are known once the rows are written, without another pass."""
     observation = Observation()
-    return rows.observe(observation, F.count("*").alias("rows")), lambda: observation.get["rows"]
+    return rows.observe(observation, *(measure.alias(name) for name, measure in measures.items())), observation
+
+
+def counting(rows: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
+    """The rows, and a function that gives their number once they have been written."""
+    rows, observation = measuring(rows, count=F.count("*"))
+    return rows, lambda: observation.get["count"]
 
 
 def concurrently(spark: SparkSession, action: Callable, items: Sequence) -> list:

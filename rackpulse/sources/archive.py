@@ -14,7 +14,9 @@ from rackpulse.sources.filesystem import size_in_bytes
 SCHEMAS = {
     "server_metrics": ", ".join(f"{name} string" for name in SOURCE_COLUMNS),
     "topic_messages": "topic string, partition_no bigint, offset_no bigint, logged_at timestamp, payload string",
-    "offset_commits": "group_name string, topic string, partition_no bigint, next_offset bigint, committed_at timestamp",
+    "offset_commits": (
+        "group_name string, topic string, partition_no bigint, next_offset bigint, committed_at timestamp"
+    ),
     "cpu_data": "ts timestamp, server_id string, cpu_pct float",
     "mem_data": "ts timestamp, server_id string, mem_pct float",
     "net_data": "ts string, server_id string, net_in double, net_out double",
@@ -44,20 +46,21 @@ def table_bytes(spark: SparkSession, archive: str, table: str) -> int:
     return size_in_bytes(spark, table_path(archive, table))
 
 
-def spread_if_small(rows: DataFrame, stored_bytes: int) -> DataFrame:
-    """Deal rows out to idle cores if their table has too few row groups to occupy them.
+def spread_if_small(rows: DataFrame, stored_bytes: int, by: str) -> DataFrame:
+    """Deal rows out to idle cores, `by` a varied column, if their table has too few row groups to occupy them.
 
     Parsing text costs far more than moving a few megabytes. Larger tables are never shuffled here.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, stored_bytes // _BYTES_WORTH_A_TASK)
     too_few_splits = stored_bytes < cores * _ROW_GROUP_BYTES and len(rows.inputFiles()) < tasks
-    return rows.repartition(tasks) if too_few_splits else rows
+    return rows.repartition(tasks, by) if too_few_splits else rows
 
 
 def read_for_parsing(spark: SparkSession, archive: str, table: str) -> DataFrame:
     """An archived table whose text is about to be parsed, on as many cores as it deserves."""
-    return spread_if_small(read_table(spark, archive, table), table_bytes(spark, archive, table))
+    varied = "offset_no" if table == "topic_messages" else "ts"
+    return spread_if_small(read_table(spark, archive, table), table_bytes(spark, archive, table), varied)
 
 
 def read_samples(spark: SparkSession, archive: str, metrics: Sequence[str] = METRICS) -> DataFrame:

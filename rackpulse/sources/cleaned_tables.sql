@@ -8,7 +8,8 @@ source_cells AS (
            coalesce(list_bool_and(list_transform(
                [cpu_pct, mem_pct, net_in, net_out, disk_io],
                lambda cell: regexp_full_match(
-                   coalesce(cell, ''), '(?i) *[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|nan|inf|infinity) *'))), false) AS sendable
+                   coalesce(cell, ''),
+                   '(?i) *[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|nan|inf|infinity) *'))), false) AS sendable
     FROM server_metrics
 ),
 payloads AS (
@@ -33,7 +34,8 @@ message_cells AS (
                 THEN TRY_CAST(trim(COLUMNS('_pct$|^net_|_io$'), ' ') AS DOUBLE) END,
            CASE WHEN coalesce(payload, '') = '' THEN 'empty'
                 WHEN object IS NULL THEN 'not_object'
-                WHEN NOT list_has_all(json_keys(object), ['ts', 'server_id'] || metrics) THEN 'missing_key' END AS failure
+                WHEN NOT list_has_all(json_keys(object), ['ts', 'server_id'] || metrics) THEN 'missing_key'
+           END AS failure
     FROM payload_cells
 ),
 split_lines AS (
@@ -57,14 +59,17 @@ every_row AS NOT MATERIALIZED (
     UNION ALL BY NAME SELECT 'lines' AS origin, * FROM line_cells
     UNION ALL BY NAME SELECT 'landed' AS origin, 'cpu' AS feed, ts, server_id AS raw_id, cpu_pct FROM cpu_data
     UNION ALL BY NAME SELECT 'landed' AS origin, 'mem' AS feed, ts, server_id AS raw_id, mem_pct FROM mem_data
-    UNION ALL BY NAME SELECT 'landed' AS origin, 'net' AS feed, ts AS ts_text, server_id AS raw_id, net_in, net_out FROM net_data
-    UNION ALL BY NAME SELECT 'landed' AS origin, 'disk' AS feed, ts AS ts_text, server_id AS raw_id, disk_io FROM disk_data
+    UNION ALL BY NAME SELECT 'landed' AS origin, 'net' AS feed, ts AS ts_text, server_id AS raw_id,
+                             net_in, net_out FROM net_data
+    UNION ALL BY NAME SELECT 'landed' AS origin, 'disk' AS feed, ts AS ts_text, server_id AS raw_id,
+                             disk_io FROM disk_data
 ),
 cleaned AS NOT MATERIALIZED (
     SELECT * EXCLUDE (cpu_pct, mem_pct, net_in, net_out, disk_io),
            CASE WHEN isfinite(COLUMNS('_pct$|^net_|_io$')) THEN COLUMNS('_pct$|^net_|_io$') END,
            lower(regexp_replace(raw_id, '[ \t\n\v\f\r]', '', 'g')) AS server_id,
-           CASE WHEN regexp_full_match(ts_text, ' *\d\d?:\d\d?:\d\d? *') THEN string_split(ts_text, ':')::BIGINT[] END AS hms,
+           CASE WHEN regexp_full_match(ts_text, ' *\d\d?:\d\d?:\d\d? *')
+                THEN string_split(ts_text, ':')::BIGINT[] END AS hms,
            coalesce(hms[1] * 3600 + hms[2] * 60 + hms[3], hour(ts) * 3600 + minute(ts) * 60 + second(ts)) AS sec,
            hms[1] < 24 AND hms[2] < 60 AND hms[3] < 60 AS within_day
     FROM every_row
@@ -72,7 +77,9 @@ cleaned AS NOT MATERIALIZED (
 usable AS NOT MATERIALIZED (SELECT * FROM cleaned WHERE server_id IS NOT NULL AND sec IS NOT NULL),
 samples AS (SELECT server_id, sec, cpu_pct, mem_pct, net_in, net_out, disk_io FROM usable WHERE origin = 'source'),
 sample_readings AS (UNPIVOT samples ON cpu_pct, mem_pct, net_in, net_out, disk_io INTO NAME metric VALUE reading),
-landed AS (SELECT feed, server_id, ts, sec, cpu_pct, mem_pct, net_in, net_out, disk_io FROM usable WHERE origin = 'landed'),
+landed AS (
+    SELECT feed, server_id, ts, sec, cpu_pct, mem_pct, net_in, net_out, disk_io FROM usable WHERE origin = 'landed'
+),
 logged AS (
     SELECT *, ((epoch_us(logged_at) - sec * 1000000 + 43200000000) % 86400000000 - 43200000000) AS delay_us
     FROM usable WHERE origin = 'log'
@@ -130,7 +137,8 @@ cpu_mem_reports AS (
     SELECT *, window_start + INTERVAL 30 SECOND AS window_end, pair_windows.server_id IS NOT NULL AS filled
     FROM (SELECT DISTINCT origin, server_id FROM pairs)
     JOIN (SELECT origin,
-                 unnest(generate_series(time_bucket(INTERVAL 10 SECOND, min(ts)), max(ts), INTERVAL 10 SECOND)) AS window_start
+                 unnest(generate_series(time_bucket(INTERVAL 10 SECOND, min(ts)), max(ts),
+                                        INTERVAL 10 SECOND)) AS window_start
           FROM pairs GROUP BY origin) USING (origin)
     LEFT JOIN pair_windows USING (origin, server_id, window_start)
 ),

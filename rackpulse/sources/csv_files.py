@@ -23,6 +23,11 @@ _LINE_OPTIONS = {**DIALECT, "columnNameOfCorruptRecord": MISSHAPEN, "maxColumns"
 _WRITE_OPTIONS = {**DIALECT, "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
+def feed_folder(landed_folder: str, feed: Feed) -> str:
+    """Where the consumers land a feed's files."""
+    return f"{landed_folder}/feed={feed.name}"
+
+
 def _reader(spark: SparkSession, line_breaks_in_cells: bool) -> DataFrameReader:
     """Files whose cells may hold line breaks cannot be split between tasks, and their rows must end in LF.
 
@@ -58,7 +63,10 @@ def read_landed_csv(
     spark: SparkSession, paths: Mapping[Feed, str], ts_type: str = "string", line_breaks_in_cells: bool = False
 ) -> list[DataFrame]:
     """Each feed's headerless files under its declared schema."""
-    return [read_csv(spark, path, feed.csv_schema(ts_type), False, line_breaks_in_cells) for feed, path in paths.items()]
+    return [
+        read_csv(spark, path, feed.csv_schema(ts_type), line_breaks_in_cells=line_breaks_in_cells)
+        for feed, path in paths.items()
+    ]
 
 
 def write_csv(rows: DataFrame, folder: str, header: bool = False) -> None:

@@ -44,14 +44,14 @@ def ensure_folder(spark: SparkSession, folder: str) -> str:
     return folder
 
 
-def move_into_place(spark: SparkSession, finished_file: str, target_file: str) -> None:
-    """Give a finished file its final name in one step, so that readers never see half of it."""
-    system, source = _locate(spark, finished_file)
+def move_into_place(spark: SparkSession, finished: str, target: str) -> None:
+    """Give a finished file or folder its final name in one step, so that readers never see half of it."""
+    system, source = _locate(spark, finished)
     hadoop = spark._jvm.org.apache.hadoop.fs
     options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
     options[0] = hadoop.Options.Rename.OVERWRITE
     context = hadoop.FileContext.getFileContext(system.getUri(), system.getConf())
-    context.rename(system.makeQualified(source), system.makeQualified(hadoop.Path(target_file)), options)
+    context.rename(system.makeQualified(source), system.makeQualified(hadoop.Path(target)), options)
 
 
 def _make_unique_folder(spark: SparkSession, parent: str) -> str:

@@ -61,7 +61,8 @@ class AppendTable:
         """The rows of the given batches, each with its `batch` number."""
         schema = f"{self.schema}, batch bigint"
         if not numbers:
-            return self.spark.range(0).select(F.lit(None).cast(f"struct<{schema}>").alias("row")).select("row.*").limit(0)
+            typed_null = F.lit(None).cast(f"struct<{schema}>").alias("row")
+            return self.spark.range(0).select(typed_null).select("row.*").limit(0)
         paths = [batch_path(self.folder, number) for number in numbers]
         return self.spark.read.schema(schema).option("basePath", self.folder).parquet(*paths)
 
@@ -96,22 +97,31 @@ class KeyedTable:
         return AppendTable(self.spark, f"{self.folder}/snapshots", f"{self.schema}, deleted boolean")
 
     def upsert(self, number: int, rows: DataFrame) -> None:
-        """Apply batch `number`, which has one row per key. A row with `deleted` true removes its key."""
+        """Apply batch `number`, which has one row per key and no null in one. `deleted` true removes a key."""
         self.changes.append(number, rows)
         if (number + 1) % self.snapshot_every == 0:
-            self.snapshots.append(number, self.read(before=number + 1))
+            self.snapshots.append(number, self.read(before=number + 1).sortWithinPartitions(*self.keys))
 
-    def read(self, before: int | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The current rows, or those that batch `before` found. `narrow` picks keys ahead of the merge."""
+    def read(
+        self, before: int | None = None, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """The current rows, or those that batch `before` found. `narrow` picks keys ahead of the merge.
+
+        The bulk of the table lies in its last snapshot or first batch. That part only loses the keys
+        changed since, so it need not be shuffled as long as those are few.
+        """
         snapshot = self.snapshots.numbers(before)[-1:]
         later = [number for number in self.changes.numbers(before) if number > max(snapshot, default=-1)]
-        rows = self.changes.read_numbered(later)
         if snapshot:
-            rows = rows.unionByName(self.snapshots.read_numbered(snapshot))
-        columns = [name for name in rows.columns if name != "batch"]
-        if narrow:
-            rows = narrow(rows)
-        if len(snapshot) + len(later) > 1:
-            newest = (F.max_by(name, "batch").alias(name) for name in columns if name not in self.keys)
-            rows = rows.groupBy(*self.keys).agg(*newest)
-        return rows.select(*columns).where(~F.col("deleted").eqNullSafe(True)).drop("deleted")
+            rows = narrow(self.snapshots.read_numbered(snapshot))
+        else:
+            rows, later = narrow(self.changes.read_numbered(later[:1])), later[1:]
+        if later:
+            changed = self.changes.read_numbered(later)
+            newest = narrow(changed) if len(later) == 1 else self._newest(narrow(changed))
+            rows = newest.unionByName(rows.join(changed, list(self.keys), "left_anti")).select(*changed.columns)
+        return rows.where(~F.col("deleted").eqNullSafe(True)).drop("deleted", "batch")
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        values = (F.max_by(name, "batch").alias(name) for name in versions.columns if name not in self.keys)
+        return versions.groupBy(*self.keys).agg(*values)

@@ -24,6 +24,9 @@ PRODUCER_OPTIONS = {
 
 _KAFKA_SCHEME = "kafka://"
 
+# The column that splits a publication into one folder per topic.
+DESTINATION = "destination"
+
 # The low bits of monotonically_increasing_id count the rows of one task.
 _ROW_NUMBER_BITS = 33
 
@@ -68,10 +71,12 @@ class FolderTopics:
     """Topics as Parquet files, for bulk loads and sites without a broker.
 
     Each publication is a numbered batch with one destination folder per topic, so a subscriber
-    never opens the files of other topics.
+    never opens the files of other topics. `bytes_per_batch` cuts a large publication into several
+    micro-batches in no particular order, which suits jobs that do not depend on the order of arrival.
     """
 
     folder: str
+    bytes_per_batch: int | None = None
 
     def publications(self, spark: SparkSession) -> int:
         """How many publications have been completed."""
@@ -94,14 +99,15 @@ class FolderTopics:
     def append(self, logged_messages: DataFrame) -> None:
         """Add messages that already have their place in a log."""
         number = self.publications(logged_messages.sparkSession)
-        routed = logged_messages.withColumn("destination", F.col("topic"))
-        write_batch(routed, self.folder, number, partitionBy="destination")
+        routed = logged_messages.withColumn(DESTINATION, F.col("topic"))
+        write_batch(routed, self.folder, number, partitionBy=DESTINATION)
 
     def subscribe(self, spark: SparkSession, feeds: tuple[Feed, ...] | None = None) -> DataFrame:
         """The feeds' topics, or all topics, from the earliest publication on a first start."""
         destinations = "{" + ",".join(topics_of(feeds)) + "}" if feeds else "*"
-        reader = spark.readStream.schema(SCHEMAS["topic_messages"])
-        return reader.parquet(f"{self.folder}/batch=*/destination={destinations}")
+        pace = {"maxBytesPerTrigger": str(self.bytes_per_batch)} if self.bytes_per_batch else {}
+        reader = spark.readStream.schema(SCHEMAS["topic_messages"]).options(**pace)
+        return reader.parquet(f"{self.folder}/batch=*/{DESTINATION}={destinations}")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Everything published so far, as a table."""

@@ -3,8 +3,9 @@
 import tempfile
 from contextlib import AbstractContextManager
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from rackpulse.session import measuring
 from rackpulse.sources.filesystem import application_folder, temporary_folder
 
 
@@ -44,6 +45,5 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
 
 def materialize_measured(rows: DataFrame, folder: str | None = None, **measures: Column) -> tuple[DataFrame, dict]:
     """Like `materialize`, and also evaluate whole-table aggregates during the same pass."""
-    observation = Observation()
-    observed = rows.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
-    return materialize(observed, folder), observation.get
+    rows, observation = measuring(rows, **measures)
+    return materialize(rows, folder), observation.get

@@ -12,9 +12,9 @@ from rackpulse.operators.messages import message_samples
 from rackpulse.session import cached
 from rackpulse.sources.tables import AppendTable, KeyedTable
 from rackpulse.sources.topics import Topics
-from rackpulse.streaming.final_windows import on_time_with_watermark
 from rackpulse.streaming.job import StreamJob
 from rackpulse.streaming.replay import replay_log
+from rackpulse.streaming.timeliness import on_time_with_watermark
 
 _SERIES = ["server_id", "metric"]
 _DEPARTURE = "bucket_start timestamp, reading double, baseline double, lower_limit double, upper_limit double"
@@ -43,13 +43,14 @@ class Learning:
         ready = seen >= self.warm_up_buckets
         surprise = F.when(ready, F.greatest(-believed, F.least(value - mean, believed))).otherwise(value - mean)
         weight = F.greatest(1 / (seen + 1), F.lit(self.rate))
-        departure = F.struct(bucket["bucket_start"], value, mean, mean - allowed, mean + allowed).cast(f"struct<{_DEPARTURE}>")
+        departure = F.struct(bucket["bucket_start"], value, mean, mean - allowed, mean + allowed)
+        one_more = F.array_append(model["departures"], departure.cast(f"struct<{_DEPARTURE}>"))
         departs = ready & (F.abs(value - mean) > allowed)
         return F.struct(
             (seen + 1).alias("seen"),
             (mean + weight * surprise).alias("mean"),
             ((1 - weight) * (model["variance"] + weight * surprise * surprise)).alias("variance"),
-            F.when(departs, F.array_append(model["departures"], departure)).otherwise(model["departures"]).alias("departures"),
+            F.when(departs, one_more).otherwise(model["departures"]).alias("departures"),
         )
 
 
@@ -61,12 +62,14 @@ def departure_table(job: StreamJob) -> AppendTable:
 
 
 def model_table(job: StreamJob) -> KeyedTable:
-    return job.keyed_table("normal_behaviour", "server_id string, metric string, seen bigint, mean double, variance double", _SERIES)
+    schema = "server_id string, metric string, seen bigint, mean double, variance double"
+    return job.keyed_table("normal_behaviour", schema, _SERIES)
 
 
 def learn(models: DataFrame, buckets: DataFrame, learning: Learning = LEARNING) -> DataFrame:
     """Advance each series' model through its new buckets, of which the batch's time span allows only so many."""
-    series = buckets.groupBy(*_SERIES).agg(F.sort_array(F.collect_list(F.struct("bucket_start", "reading"))).alias("new"))
+    in_order = F.sort_array(F.collect_list(F.struct("bucket_start", "reading")))
+    series = buckets.groupBy(*_SERIES).agg(in_order.alias("new"))
     stored = F.struct(
         *(F.coalesce(name, F.lit(0)).alias(name) for name in ("seen", "mean", "variance")),
         F.array().cast(f"array<struct<{_DEPARTURE}>>").alias("departures"),

@@ -1,72 +1,24 @@
-"""Windows that are emitted once and never revised, at the price of ignoring messages that are not on time."""
+"""Network windows that are emitted once they are final, with the messages that came too late set aside.
+
+A watermark would drop those messages silently. So each batch files them itself, and carries the
+windows that are still open, about a minute of the fleet, over to the next batch.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rackpulse.functions.clock import MICROS, arrival_delay_micros
-from rackpulse.functions.rules import net_disk_alert
-from rackpulse.model import CLOCK_LEAD_SEC, LATENESS_SEC, LIMITS, NET, NET_DISK_GROUP, WINDOW, Limits, SlidingWindow
+from rackpulse.model import NET, WINDOW, SlidingWindow
 from rackpulse.operators.cleaning import stack
-from rackpulse.operators.messages import POSITION, feed_samples, message_readings
+from rackpulse.operators.messages import POSITION, message_readings
 from rackpulse.operators.windows import START, assign_windows
-from rackpulse.plans.reports.net_disk import WATCHED_METRICS, has_both_feeds, peaks_and_presence
 from rackpulse.session import cached
 from rackpulse.sources.archive import SCHEMAS
 from rackpulse.sources.tables import AppendTable
 from rackpulse.sources.topics import Topics
 from rackpulse.streaming.job import StreamJob
 from rackpulse.streaming.replay import replay_log
-
-# An on-time sample can be older than one logged before it by at most this much.
-DISORDER_SEC = LATENESS_SEC + CLOCK_LEAD_SEC
-
-
-def with_timeliness(samples: DataFrame) -> DataFrame:
-    """Add `on_time`, and `sampled_at`: the sample's time of day on the date that lies nearest its arrival."""
-    delay = arrival_delay_micros(F.col("logged_at"), F.col("sec"))
-    return samples.withColumns(
-        {
-            "on_time": delay.between(-CLOCK_LEAD_SEC * MICROS, LATENESS_SEC * MICROS),
-            "sampled_at": F.timestamp_micros(F.unix_micros("logged_at") - delay),
-        }
-    )
-
-
-def on_time_with_watermark(samples: DataFrame) -> DataFrame:
-    """The on-time samples of a stream. Filtering first keeps a wrong clock from dragging the watermark ahead."""
-    return with_timeliness(samples).where("on_time").withWatermark("sampled_at", f"{DISORDER_SEC} seconds")
-
-
-def final_alert_table(job: StreamJob) -> AppendTable:
-    schema = (
-        "server_id string, window_start timestamp, window_end timestamp, max_net_in double, max_disk_io double, alert string"
-    )
-    return job.append_table("final_net_disk_alerts", schema)
-
-
-def start_final_net_disk_alerts(
-    topics: Topics, job: StreamJob, limits: Limits = LIMITS, window: SlidingWindow = WINDOW
-) -> StreamingQuery:
-    """Append each two-sided window when the watermark passes it. State holds about a minute of the fleet."""
-    feeds = NET_DISK_GROUP.feeds
-    samples = on_time_with_watermark(feed_samples(topics.subscribe(job.spark, feeds), feeds, WATCHED_METRICS))
-    windows = samples.groupBy("server_id", F.window("sampled_at", f"{window.size} seconds", f"{window.slide} seconds"))
-    peaks = windows.agg(*(F.max(value).alias(name) for name, value in peaks_and_presence().items()))
-    alerts = peaks.where(has_both_feeds()).select(
-        "server_id",
-        F.col("window.start").alias("window_start"),
-        F.col("window.end").alias("window_end"),
-        "max_net_in",
-        "max_disk_io",
-        net_disk_alert(limits),
-    )
-    return job.start_appending(alerts, final_alert_table(job))
-
-
-def stream_final_net_disk_alerts(spark: SparkSession, archive: str) -> DataFrame:
-    """Dated network and disk alerts that are never taken back, for paging from a stream that runs for weeks."""
-    return final_alert_table(replay_log(spark, archive, start_final_net_disk_alerts, feeds=NET_DISK_GROUP.feeds)).read()
+from rackpulse.streaming.timeliness import DISORDER_SEC, with_timeliness
 
 
 def closed_window_table(job: StreamJob) -> AppendTable:
@@ -80,7 +32,8 @@ def off_time_table(job: StreamJob) -> AppendTable:
 
 def _open_window_table(job: StreamJob) -> AppendTable:
     schema = (
-        f"server_id string, {START} bigint, midnight bigint, messages bigint, total double, max_net_in double, sec bigint"
+        f"server_id string, {START} bigint, midnight bigint, "
+        "messages bigint, total double, max_net_in double, sec bigint"
     )
     return job.append_table("open_net_windows", schema)
 

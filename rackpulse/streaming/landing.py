@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rackpulse.model import CPU_MEM_GROUP, NET_DISK_GROUP, ConsumerGroup, Feed, metrics_of
+from rackpulse.model import CPU_MEM_GROUP, NET_DISK_GROUP, ConsumerGroup, metrics_of
 from rackpulse.operators.cleaning import stack_feeds
 from rackpulse.operators.messages import POSITION, route_messages
 from rackpulse.session import cached
-from rackpulse.sources.csv_files import DIALECT, read_csv
+from rackpulse.sources.csv_files import DIALECT, feed_folder, read_csv
 from rackpulse.sources.filesystem import ensure_folder
 from rackpulse.sources.tables import AppendTable, write_batch
 from rackpulse.sources.topics import Topics
@@ -18,10 +18,6 @@ from rackpulse.streaming.job import StreamJob
 from rackpulse.streaming.replay import replay_log
 
 
-def feed_folder(landed_folder: str, feed: Feed) -> str:
-    return f"{landed_folder}/feed={feed.name}"
-
-
 def undecodable_table(job: StreamJob, group: ConsumerGroup) -> AppendTable:
     schema = "topic string, partition_no bigint, offset_no bigint, reason string, payload string"
     return job.append_table(f"undecodable/{group.name}", schema)

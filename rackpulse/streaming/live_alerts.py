@@ -4,18 +4,20 @@ These tables revise a window whenever a message for it arrives, however late, so
 Their state is still bounded: samples carry only a time of day, and a day has a fixed number of seconds.
 """
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rackpulse.functions.clock import floor_to
+from rackpulse.functions.clock import MINUTE, bucket_no, floor_to
 from rackpulse.functions.rules import cpu_mem_alert, net_disk_alert
 from rackpulse.model import CPU_MEM_GROUP, LIMITS, NET_DISK_GROUP, WINDOW, Limits, SlidingWindow
 from rackpulse.operators.messages import feed_samples, route_messages
-from rackpulse.operators.pairing import count_sides, is_paired, pair_panes, usable_percentages
-from rackpulse.operators.windows import START, assign_windows, steps
-from rackpulse.plans.reports.cpu_mem import window_averages
+from rackpulse.operators.pairing import count_sides, is_paired, pair_averages, pair_sums, usable_percentages
+from rackpulse.operators.windows import START, assign_windows, first_start, sliding_aggregate, steps
 from rackpulse.plans.reports.net_disk import WATCHED_METRICS, has_both_feeds, peaks_and_presence
+from rackpulse.session import measuring
 from rackpulse.sources.tables import KeyedTable
 from rackpulse.sources.topics import Topics
 from rackpulse.streaming.job import StreamJob
@@ -29,12 +31,30 @@ def cpu_mem_alert_table(job: StreamJob) -> KeyedTable:
     return job.keyed_table("cpu_mem_alerts", schema, _WINDOW_KEY)
 
 
-def _instant_table(job: StreamJob) -> KeyedTable:
+def _paired_second_table(job: StreamJob) -> KeyedTable:
+    """A readable copy of the stream's state. Time leads the key, so that reading a few minutes skips the rest."""
     schema = (
-        "server_id string, ts timestamp, cpu_rows bigint, mem_rows bigint, "
-        "cpu_pct_total double, mem_pct_total double, cpu_pct_weight bigint, mem_pct_weight bigint"
+        "minute_no bigint, server_id string, sec bigint, cpu_rows bigint, mem_rows bigint, cpu_pct_total double, "
+        "mem_pct_total double, cpu_pct_weight bigint, mem_pct_weight bigint, changed_in bigint"
     )
-    return job.keyed_table("cpu_mem_instants", schema, ["server_id", "ts"])
+    return job.keyed_table("cpu_mem_seconds", schema, ["minute_no", "server_id", "sec"])
+
+
+def _revised_windows(seconds: KeyedTable, number: int, minutes: list[int], window: SlidingWindow) -> DataFrame:
+    """The averages of just those windows in which batch `number`, spanning the given minutes, changed a second."""
+    second, reach = F.col("sec"), math.ceil(window.size / MINUTE)
+    nearby_minutes = sorted({minute + shift for minute in minutes for shift in range(-reach, reach + 1)})
+    earliest, latest = first_start(second, window.size, window.slide), floor_to(second, window.slide)
+    panes = F.explode(steps(earliest, latest + window.size - 1, window.pane)).alias("pane")
+    needed = seconds.changes.read_numbered([number]).select("server_id", panes).distinct()
+
+    def around_changes(rows: DataFrame) -> DataFrame:
+        nearby = rows.where(F.col("minute_no").isin(nearby_minutes)).withColumn("pane", floor_to(second, window.pane))
+        return nearby.join(needed, ["server_id", "pane"], "left_semi").drop("pane")
+
+    around = seconds.read(narrow=around_changes)
+    windows = sliding_aggregate(around, window, sums=pair_sums(), maxima={"changed_in": F.col("changed_in")})
+    return windows.where(F.col("changed_in") == number).select(*_WINDOW_KEY, *pair_averages())
 
 
 def start_cpu_mem_alerts(
@@ -44,25 +64,18 @@ def start_cpu_mem_alerts(
 
     A stream-to-stream join would hold every message and multiply those of machines that share a name.
     """
-    alerts, instants = cpu_mem_alert_table(job), _instant_table(job)
+    alerts, seconds = cpu_mem_alert_table(job), _paired_second_table(job)
 
     def revise(changed: DataFrame, number: int) -> None:
-        instants.upsert(number, changed)
-        seconds = instants.changes.read_numbered([number]).select("server_id", F.unix_seconds("ts").alias("sec"))
-        stale = assign_windows(seconds.repartition("server_id"), window).select(*_WINDOW_KEY).distinct()
-        panes = steps(F.col(START), F.col(START) + window.size - 1, window.pane)
-        needed = stale.select("server_id", F.explode(panes).alias("pane")).distinct()
-
-        def in_stale_windows(rows: DataFrame) -> DataFrame:
-            placed = rows.withColumn("pane", floor_to(F.unix_seconds("ts"), window.pane))
-            return placed.join(needed, ["server_id", "pane"], "left_semi")
-
-        averages = window_averages(pair_panes(instants.read(narrow=in_stale_windows), window), window)
-        alerts.upsert(number, averages.join(stale, _WINDOW_KEY, "left_semi").select("*", cpu_mem_alert(limits)))
+        changed, span = measuring(changed, minutes=F.collect_set("minute_no"))
+        seconds.upsert(number, changed.withColumn("changed_in", F.lit(number).cast("long")))
+        averages = _revised_windows(seconds, number, span.get["minutes"], window)
+        alerts.upsert(number, averages.select("*", cpu_mem_alert(limits)))
 
     messages = route_messages(topics.subscribe(job.spark, CPU_MEM_GROUP.feeds), CPU_MEM_GROUP.feeds)
-    paired = count_sides(usable_percentages(messages)).where(is_paired())
-    return job.start(paired, revise, [alerts.folder, instants.folder], "update")
+    sides = count_sides(usable_percentages(messages), F.unix_seconds("ts").alias("sec"))
+    paired = sides.where(is_paired()).withColumn("minute_no", bucket_no(F.col("sec"), MINUTE))
+    return job.start(paired, revise, [alerts.folder, seconds.folder], "update")
 
 
 def stream_cpu_mem_alerts(spark: SparkSession, archive: str) -> DataFrame:

@@ -26,7 +26,8 @@ def follow_traffic(last_accepted: DataFrame, readings: DataFrame, limits: Limits
     for the first arrival of a second, so even the busiest server is down to one row per second
     before its messages are put in order.
     """
-    first_arrivals = readings.groupBy("server_id", "sec").agg(F.min(F.struct(*ARRIVAL_ORDER, "net_in")).alias("arrival"))
+    arrival = F.struct(*ARRIVAL_ORDER, "net_in")
+    first_arrivals = readings.groupBy("server_id", "sec").agg(F.min(arrival).alias("arrival"))
     rows = stack(last_accepted, first_arrivals.withColumn("net_in", F.col("arrival.net_in")))
     order = Window.partitionBy("server_id").orderBy(F.asc_nulls_first("arrival"))
     overtaken = F.col("sec") <= F.max("sec").over(earlier_rows(order))

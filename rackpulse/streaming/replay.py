@@ -1,7 +1,7 @@
 """Replaying an archived day through a streaming job, to backfill its output or rehearse a change.
 
-The archived rows are delivered unchanged, in instalments. The job is stopped after each and restarted
-from its recorded progress for the next, just as it would be on a schedule.
+The archived rows are delivered unchanged, in instalments that one pass over the archive prepares. The job
+is stopped after each and restarted from its recorded progress for the next, as it would be on a schedule.
 """
 
 import math
@@ -12,36 +12,51 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rackpulse.functions.rules import first_match
 from rackpulse.model import FEEDS, Feed
 from rackpulse.operators.messages import of_feeds
 from rackpulse.session import overridden
+from rackpulse.sources import filesystem
 from rackpulse.sources.archive import read_table, spread_if_small, table_bytes
-from rackpulse.sources.topics import FolderTopics, Topics
+from rackpulse.sources.csv_files import feed_folder
+from rackpulse.sources.tables import batch_path
+from rackpulse.sources.topics import DESTINATION, FolderTopics, Topics
 from rackpulse.sources.workspace import result_folder, staging_folder
 from rackpulse.streaming.job import StreamJob
 
-INSTALMENTS = 2
+_FEWEST_INSTALMENTS = 2
+_ARCHIVE_BYTES_PER_INSTALMENT = 256 * 1024**3
 
 # Every state partition writes files in every batch, which only pays off with enough data behind it.
-_ARCHIVE_BYTES_PER_STATE_PARTITION = 512 * 1024
+_ARCHIVE_BYTES_PER_STATE_PARTITION = 1024**2
 
 
-def in_instalments(rows: DataFrame, order: Column, count: int) -> list[DataFrame]:
-    """All rows, cut into `count` consecutive ranges of a whole-number `order` that is never null."""
-    low, high = rows.agg(F.min(order), F.max(order)).first()
-    if low is None:
-        return [rows]
-    width = (high - low) // count + 1
-    return [rows.where(order.between(begin, min(begin + width - 1, high))) for begin in range(low, high + 1, width)]
+def _instalments(archive_bytes: int) -> int:
+    return max(_FEWEST_INSTALMENTS, math.ceil(archive_bytes / _ARCHIVE_BYTES_PER_INSTALMENT))
+
+
+def _range_number(rows: DataFrame, order: Column, count: int) -> Column:
+    """Which of `count` consecutive, about equally full ranges of `order` a row falls into."""
+    (ends,) = rows.agg(F.percentile_approx(order, [number / count for number in range(1, count)], 10 * count)).first()
+    if not ends:
+        return F.lit(0)
+    return first_match((order <= end, number) for number, end in enumerate(ends)).otherwise(count - 1)
+
+
+def _deliver(spark: SparkSession, prepared: str, target: str) -> None:
+    if filesystem.exists(spark, prepared):
+        filesystem.ensure_folder(spark, filesystem.parent_folder(spark, target))
+        filesystem.move_into_place(spark, prepared, target)
 
 
 @contextmanager
-def _replay_job(spark: SparkSession, archive_bytes: int) -> Iterator[tuple[str, StreamJob]]:
-    """A folder to deliver into, and a job whose output outlives that folder."""
+def _replay_job(spark: SparkSession, archive_bytes: int) -> Iterator[tuple[str, str, StreamJob]]:
+    """A folder to prepare instalments in, one to deliver them to, and a job whose output outlives both."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    partitions = min(configured, math.ceil(archive_bytes / _ARCHIVE_BYTES_PER_STATE_PARTITION))
+    partitions = min(configured, archive_bytes // _ARCHIVE_BYTES_PER_STATE_PARTITION + 1)
     with staging_folder(spark) as staging, overridden(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
-        yield f"{staging}/delivered", StreamJob(spark, result_folder(spark), f"{staging}/progress")
+        job = StreamJob(spark, result_folder(spark), f"{staging}/progress")
+        yield f"{staging}/prepared", f"{staging}/delivered", job
 
 
 def replay_log(
@@ -50,28 +65,37 @@ def replay_log(
     *starters: Callable[[Topics, StreamJob], StreamingQuery],
     feeds: tuple[Feed, ...] | None = None,
     by_offset: bool = False,
-    instalments: int = INSTALMENTS,
 ) -> StreamJob:
     """Deliver the retained messages of `feeds`, or of all topics, in the order of their log time or offset."""
     log, size = read_table(spark, archive, "topic_messages"), table_bytes(spark, archive, "topic_messages")
+    messages, count = of_feeds(log, feeds) if feeds else log, _instalments(size)
     order = F.col("offset_no") if by_offset else F.unix_micros("logged_at")
-    with _replay_job(spark, size) as (folder, job):
-        topics = FolderTopics(folder)
-        for messages in in_instalments(of_feeds(log, feeds) if feeds else log, order, instalments):
-            topics.append(spread_if_small(messages, size))
-            for query in [start(topics, job) for start in starters]:
+    placed = spread_if_small(messages, size, "offset_no").withColumns(
+        {"batch": _range_number(messages, order, count), DESTINATION: F.col("topic")}
+    )
+    with _replay_job(spark, size) as (prepared, delivered, job):
+        placed.write.partitionBy("batch", DESTINATION).parquet(prepared)
+        for number in range(count):
+            _deliver(spark, batch_path(prepared, number), batch_path(delivered, number))
+            for query in [start(FolderTopics(delivered), job) for start in starters]:
                 query.awaitTermination()
     return job
 
 
 def replay_landed_files(
-    spark: SparkSession, archive: str, start: Callable[[str, StreamJob], StreamingQuery], instalments: int = INSTALMENTS
+    spark: SparkSession, archive: str, start: Callable[[str, StreamJob], StreamingQuery]
 ) -> StreamJob:
-    """Deliver the archived lines as files in the consumers' folders, from the top of each file down."""
+    """Deliver the archived lines as files in the consumers' folders, a share of the files at a time."""
     lines, size = read_table(spark, archive, "landed_lines"), table_bytes(spark, archive, "landed_lines")
-    known = lines.where(F.col("feed").isin([feed.name for feed in FEEDS]))
-    with _replay_job(spark, size) as (folder, job):
-        for part in in_instalments(known, F.col("line_no"), instalments):
-            spread_if_small(part.select("feed", "line_text"), size).write.partitionBy("feed").mode("append").text(folder)
-            start(folder, job).awaitTermination()
+    known, count = lines.where(F.col("feed").isin([feed.name for feed in FEEDS])), _instalments(size)
+    placed = spread_if_small(known, size, "line_no").select(
+        F.pmod(F.hash("file_name"), F.lit(count)).alias("batch"), "feed", "line_text"
+    )
+    with _replay_job(spark, size) as (prepared, delivered, job):
+        placed.write.partitionBy("batch", "feed").text(prepared)
+        for number in range(count):
+            for feed in FEEDS:
+                target = batch_path(feed_folder(delivered, feed), number)
+                _deliver(spark, feed_folder(batch_path(prepared, number), feed), target)
+            start(delivered, job).awaitTermination()
     return job

@@ -19,7 +19,9 @@ _PARTITION = ["topic", "partition_no"]
 
 
 def delivered_table(job: StreamJob, group: ConsumerGroup) -> AppendTable:
-    schema = "topic string, partition_no bigint, offset_no bigint, group_name string, resumed_from bigint, payload string"
+    schema = (
+        "topic string, partition_no bigint, offset_no bigint, group_name string, resumed_from bigint, payload string"
+    )
     return job.append_table(f"{group.name}/messages", schema)
 
 
@@ -59,7 +61,8 @@ def start_resuming(topics: Topics, job: StreamJob, group: ConsumerGroup, commits
         number = record_positions()
         placed = messages.join(positions.read_last(), _PARTITION, "left")
         unseen = placed.where(F.col("next_offset").isNull() | (F.col("offset_no") >= F.col("next_offset")))
-        delivered.append(number, unseen.select(*POSITION, F.lit(group.name).alias("group_name"), "resumed_from", "payload"))
+        named = unseen.withColumn("group_name", F.lit(group.name))
+        delivered.append(number, named.select(*POSITION, "group_name", "resumed_from", "payload"))
         record_positions()
 
     return job.for_group(group).start(topics.subscribe(job.spark, group.feeds), deliver, numbered_folders=[])

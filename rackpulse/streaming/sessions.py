@@ -12,6 +12,7 @@ from rackpulse.model import FEEDS, WINDOW
 from rackpulse.operators.cleaning import stack
 from rackpulse.operators.messages import message_samples
 from rackpulse.operators.series import earlier_rows, so_far
+from rackpulse.session import cached
 from rackpulse.sources.tables import KeyedTable
 from rackpulse.sources.topics import Topics
 from rackpulse.streaming.job import StreamJob
@@ -23,12 +24,21 @@ def session_table(job: StreamJob) -> KeyedTable:
     return job.keyed_table("sessions", schema, ["server_id", "start_sec"])
 
 
-def session_changes(stored: DataFrame, samples: DataFrame, max_silence_sec: int) -> DataFrame:
-    """The sessions that new samples create or change, and as `deleted` the stored ones that they absorb."""
+def reporting_seconds(samples: DataFrame) -> DataFrame:
+    """Each server's seconds with a message, as sessions that are one second long."""
     seconds = samples.groupBy("server_id", F.col("sec").alias("start_sec")).agg(F.count("*").alias("messages"))
-    spans = stack(
-        stored.withColumn("is_new", F.lit(False)), seconds.withColumns({"end_sec": F.col("start_sec"), "is_new": F.lit(True)})
-    )
+    return seconds.withColumn("end_sec", F.col("start_sec"))
+
+
+def within_reach(stored: DataFrame, seconds: DataFrame, max_silence_sec: int) -> DataFrame:
+    """The stored sessions that had not ended well before their server's earliest new second."""
+    horizons = seconds.groupBy("server_id").agg((F.min("start_sec") - max_silence_sec).alias("horizon"))
+    return stored.join(horizons, "server_id").where(F.col("end_sec") >= F.col("horizon")).drop("horizon")
+
+
+def session_changes(stored: DataFrame, seconds: DataFrame, max_silence_sec: int) -> DataFrame:
+    """The sessions that new seconds create or change, and as `deleted` the stored ones that they absorb."""
+    spans = stack(stored.withColumn("is_new", F.lit(False)), seconds.withColumn("is_new", F.lit(True)))
     order, start = Window.partitionBy("server_id").orderBy("start_sec", "is_new"), F.col("start_sec")
     continues = start - F.max("end_sec").over(earlier_rows(order)) <= max_silence_sec
     sessions = (
@@ -51,7 +61,9 @@ def start_sessions(topics: Topics, job: StreamJob, max_silence_sec: int = WINDOW
     sessions = session_table(job)
 
     def merge(samples: DataFrame, number: int) -> None:
-        sessions.upsert(number, session_changes(sessions.read(before=number), samples, max_silence_sec))
+        with cached(reporting_seconds(samples)) as seconds:
+            stored = within_reach(sessions.read(before=number), seconds, max_silence_sec)
+            sessions.upsert(number, session_changes(stored, seconds, max_silence_sec))
 
     samples = message_samples(topics.subscribe(job.spark, FEEDS)).select("server_id", "sec")
     return job.start(samples, merge, [sessions.folder])

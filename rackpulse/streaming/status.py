@@ -9,12 +9,11 @@ from rackpulse.functions.readings import reading
 from rackpulse.model import FEEDS, METRICS, Feed
 from rackpulse.operators.cleaning import by_server, one_row_per_reading, stack_feeds, with_parsed
 from rackpulse.operators.messages import ARRIVAL_ORDER, message_samples
-from rackpulse.sources.csv_files import MISSHAPEN, line_cells
+from rackpulse.sources.csv_files import MISSHAPEN, feed_folder, line_cells
 from rackpulse.sources.filesystem import ensure_folder
 from rackpulse.sources.tables import KeyedTable
 from rackpulse.sources.topics import Topics
 from rackpulse.streaming.job import StreamJob
-from rackpulse.streaming.landing import feed_folder
 from rackpulse.streaming.replay import replay_landed_files, replay_log
 
 
@@ -26,7 +25,8 @@ def latest_reading_table(job: StreamJob) -> KeyedTable:
 def start_latest_readings(topics: Topics, job: StreamJob) -> StreamingQuery:
     """Keep the newest reading per server and metric. A late message about an older second changes nothing."""
     readings = one_row_per_reading(message_samples(topics.subscribe(job.spark, FEEDS), METRICS), METRICS)
-    newest = readings.groupBy("server_id", "metric").agg(F.max(F.struct("sec", *ARRIVAL_ORDER, "reading")).alias("newest"))
+    by_recency = F.struct("sec", *ARRIVAL_ORDER, "reading")
+    newest = readings.groupBy("server_id", "metric").agg(F.max(by_recency).alias("newest"))
     status = newest.select("server_id", "metric", "newest.sec", "newest.reading", "newest.logged_at")
     return job.start_upserting(status, latest_reading_table(job))
 

@@ -49,7 +49,9 @@ def mark_paired(messages: DataFrame, patience_sec: int) -> DataFrame:
     return matched.select(*_COLUMNS, found.eqNullSafe(True).alias("paired"))
 
 
-def start_unpaired(topics: Topics, job: StreamJob, patience_sec: int = LATENESS_SEC, grace_sec: int = 10) -> StreamingQuery:
+def start_unpaired(
+    topics: Topics, job: StreamJob, patience_sec: int = LATENESS_SEC, grace_sec: int = 10
+) -> StreamingQuery:
     """Report a lone message once the log has moved past its patience; only more recent ones are carried.
 
     `grace_sec` allows for one partition being read that much behind another.

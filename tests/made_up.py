@@ -6,6 +6,7 @@ import json
 import math
 import random
 from collections import Counter
+from collections.abc import Iterator
 from datetime import datetime, timedelta
 
 import pyarrow as pa
@@ -49,7 +50,8 @@ _ODD_TIMES = ["0:0:3", " 00:00:17 ", "00:59:60", "23:59:59", "24:00:05", "99:99:
 _ODD_TIMES += ["001:00:00", "01:00:00\n", "\t01:00:00", "٠١:00:00", "01:00:00.5", "2025-03-30 01:00:00", "", None]
 _ODD_CELLS = ["nan", "-NaN", "+inf", "-Infinity", " 21. ", "-.5", "4.2e1", "1e999", "-0.0", "0", "1.005", "250"]
 _ODD_CELLS += ["1d", "0x10", "\t5", "5\n", "57,3", "57%", "n/a", ".", "e3", " ", "", None]
-_ODD_READINGS = [None, math.nan, math.inf, -math.inf, -1.0, 0.0, 100.0, 81.73, 81.735, 78.31, 5534.73, 1737.83, 655350.0]
+_ODD_READINGS = [None, math.nan, math.inf, -math.inf, -1.0, 0.0, 100.0]
+_ODD_READINGS += [81.73, 81.735, 78.31, 5534.73, 1737.83, 655350.0]
 _ODD_JSON_VALUES = [None, math.nan, -math.inf, "93.5", "n/a", "NaN", True, [1], {"v": 1}, 7]
 _TYPICAL = {"cpu_pct": 45, "mem_pct": 50, "net_in": 2500, "net_out": 900, "disk_io": 800}
 
@@ -137,7 +139,8 @@ def _landed_line(rng: random.Random, cells: list) -> str:
     buffer = io.StringIO()
     csv.writer(buffer).writerow(str(cell).replace("\n", "").replace("\r", "") if cell else "" for cell in cells)
     line = buffer.getvalue().rstrip("\r\n")
-    return _sometimes(rng, line, ["", " ", line + ",7", line + ",", "ts,server_id,reading", "01:00:00,web", ",,", '"","",""'])
+    damaged = ["", " ", line + ",7", line + ",", "ts,server_id,reading", "01:00:00,web", ",,", '"","",""']
+    return _sometimes(rng, line, damaged)
 
 
 def _number_messages(rng: random.Random, messages: list[tuple]) -> list[tuple]:
@@ -155,40 +158,55 @@ def _commits(rng: random.Random, log: list[tuple]) -> list[tuple]:
         group = rng.choice([*(group.name for group in GROUPS), "Consumer-Group-1"])
         committed = logged + timedelta(seconds=rng.choice([0, 0, 0.001, -0.001, 2, -9000]))
         if partition != 2:
-            commits += [(group, topic, partition, offset + ahead, committed) for ahead in rng.choices([-40, 0, 1, 90], k=2)]
+            for ahead in rng.choices([-40, 0, 1, 90], k=2):
+                commits.append((group, topic, partition, offset + ahead, committed))
     return commits
 
 
+def _landed_rows(rng: random.Random, feed: Feed, second: int, cells: list) -> list[tuple]:
+    text_time, name, *values = cells
+    stamp = _sometimes(rng, at(second), [None, at(second + 0.25), at(second + 0.999999)], 0.1)
+    readings = [_sometimes(rng, value, _ODD_READINGS) for value in values]
+    row = (stamp if feed.reading_type == "float" else text_time, name, *readings)
+    return [row] * _sometimes(rng, 1, [0, 0, 2], 0.1)
+
+
+def _messages(rng: random.Random, feed: Feed, second: int, cells: list) -> Iterator[tuple]:
+    members = dict(zip(feed.fields, [*cells[:2], *(_sometimes(rng, value, _ODD_JSON_VALUES) for value in cells[2:])]))
+    payload = _sometimes(rng, json.dumps(members, ensure_ascii=second % 2), [_damaged_payload(rng, members)], 0.06)
+    for _ in range(_sometimes(rng, 1, [0, 2], 0.1)):
+        delay = _sometimes(rng, rng.choice([0, 0.5, 1.25]), [-5.001, -5, 20, 20.001, 20.5, 400, -400], 0.15)
+        yield _sometimes(rng, feed.topic, [feed.topic.upper(), "a/b=c", ""], 0.01), second + delay, payload
+
+
+def _incident_report(rng: random.Random, number: int) -> tuple:
+    start = _sometimes(rng, rng.randrange(2600, 4500), [-50, -(10**12)])
+    end = _sometimes(rng, start + rng.randrange(1, 200), [None, start, start - 5, 10**12], 0.15)
+    cause = rng.choice(["flood", "flood", "disk_thrash", "overload", "cpu_spike", "memory_leak", "Flood", None])
+    return number, rng.choice([*ODD_NAMES, "web-2", "shared-name", "ghost"]), start, end, cause
+
+
 def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
     """All tables for one small fleet, a third of which shares a name, with every kind of dirt mixed in."""
     rng = random.Random(seed)
-    tables, messages = {table: [] for table in SCHEMAS}, [("topic-probe", 4000, '{"ts": "1:6:40", "server_id": "probe"}')]
+    tables = {table: [] for table in SCHEMAS}
+    lines, messages = tables["landed_lines"], [("topic-probe", 4000, '{"ts": "1:6:40", "server_id": "probe"}')]
     for name, second, readings in _fleet_history(rng):
-        cells = (_sometimes(rng, str(readings[metric]), _ODD_CELLS) for metric in METRICS)
-        tables["server_metrics"] += [(_sometimes(rng, clock(second), _ODD_TIMES), name, *cells)] * _sometimes(rng, 1, [0, 2])
+        metric_cells = (_sometimes(rng, str(readings[metric]), _ODD_CELLS) for metric in METRICS)
+        source_row = (_sometimes(rng, clock(second), _ODD_TIMES), name, *metric_cells)
+        tables["server_metrics"] += [source_row] * _sometimes(rng, 1, [0, 2])
         for feed in FEEDS:
-            values = [readings[metric] for metric in feed.metrics]
-            text_time = _sometimes(rng, clock(second), _ODD_TIMES)
-            stamp = _sometimes(rng, at(second), [None, at(second + 0.25), at(second + 0.999999)], 0.1)
-            landed = (stamp if feed.reading_type == "float" else text_time, name, *(_sometimes(rng, v, _ODD_READINGS) for v in values))
-            tables[feed.table] += [landed] * _sometimes(rng, 1, [0, 0, 2], 0.1)
+            cells = [_sometimes(rng, clock(second), _ODD_TIMES), name, *(readings[metric] for metric in feed.metrics)]
+            tables[feed.table] += _landed_rows(rng, feed, second, cells)
             if second < 3000:
-                line = _landed_line(rng, [text_time, name, *(_sometimes(rng, v, _ODD_CELLS, 0.1) for v in values)])
-                tables["landed_lines"].append((f"{feed.name}.csv", len(tables["landed_lines"]) + 1, _sometimes(rng, feed.name, ["gpu"]), line))
+                line = _landed_line(rng, [*cells[:2], *(_sometimes(rng, cell, _ODD_CELLS, 0.1) for cell in cells[2:])])
+                lines.append((f"{feed.name}.csv", len(lines) + 1, _sometimes(rng, feed.name, ["gpu"]), line))
             if second > 3800:
-                members = dict(zip(feed.fields, [text_time, name, *(_sometimes(rng, v, _ODD_JSON_VALUES) for v in values)]))
-                payload = _sometimes(rng, json.dumps(members, ensure_ascii=second % 2), [_damaged_payload(rng, members)], 0.06)
-                for _ in range(_sometimes(rng, 1, [0, 2], 0.1)):
-                    delay = _sometimes(rng, rng.choice([0, 0.5, 1.25]), [-5.001, -5, 20, 20.001, 20.5, 400, -400], 0.15)
-                    messages.append((_sometimes(rng, feed.topic, [feed.topic.upper(), "a/b=c", ""], 0.01), second + delay, payload))
+                messages += _messages(rng, feed, second, cells)
 
     tables["topic_messages"] = _number_messages(rng, messages)
     tables["offset_commits"] = _commits(rng, tables["topic_messages"])
-    for number in range(150):
-        start = _sometimes(rng, rng.randrange(2600, 4500), [-50, -(10**12)])
-        end = _sometimes(rng, start + rng.randrange(1, 200), [None, start, start - 5, 10**12], 0.15)
-        cause = rng.choice(["flood", "flood", "disk_thrash", "overload", "cpu_spike", "memory_leak", "Flood", None])
-        tables["incident_reports"].append((number, rng.choice([*ODD_NAMES, "web-2", "shared-name", "ghost"]), start, end, cause))
+    tables["incident_reports"] = [_incident_report(rng, number) for number in range(150)]
     tables["alert_rules"] = [
         (1, "avg", 30, 10, "cpu_pct", 81.73, "mem_pct", 78.31),
         (2, "max", 45, 20, "net_in", 5000.0, "cpu_pct", 60.0),

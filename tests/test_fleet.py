@@ -74,5 +74,6 @@ def test_pagerank_across_blocks(spark):
     follows = np.random.default_rng(3).random((60, 60)) < 0.3
     follows[:5] = False
     edges = spark.createDataFrame(np.argwhere(follows).tolist(), "src long, dst long")
-    scores = pagerank(spark.range(60).selectExpr("id AS node", "1L AS weight"), edges, tolerance=1e-6, nodes_per_block=30)
+    nodes = spark.range(60).selectExpr("id AS node", "1L AS weight")
+    scores = pagerank(nodes, edges, tolerance=1e-6, nodes_per_block=30)
     assert_rows(scores, list(enumerate(stationary_scores(follows))), tolerance=1e-6)
