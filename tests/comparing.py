@@ -1,6 +1,8 @@
 """Running SQL over an archive with DuckDB, and comparing results regardless of row order."""
 
+import csv
 from collections import defaultdict
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -31,6 +33,18 @@ def select_per_server(archive: str, statement: str) -> dict[str, np.ndarray]:
     return {server: np.array(sorted(rows)) for server, rows in servers.items()}
 
 
+def csv_rows(folder: Path, header: list[str] | None = None) -> list[list[str]]:
+    """The rows of all CSV parts below the folder in file order, as a tool other than Spark reads them."""
+    rows = []
+    for part in sorted(folder.rglob("part-*")):
+        with part.open(newline="", encoding="utf-8") as lines:
+            reader = csv.reader(lines)
+            if header:
+                assert next(reader) == header
+            rows += reader
+    return rows
+
+
 def _canonical(table: pa.Table) -> pa.Table:
     """Zone-free timestamps, and rows sorted by their exact columns before their floating-point ones."""
     types = (pa.timestamp("us") if pa.types.is_timestamp(kind) else kind for kind in table.schema.types)

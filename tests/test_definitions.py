@@ -1,24 +1,41 @@
-"""Every query against the plain SQL that lies beside it."""
+"""Every query against the plain SQL that lies beside it, on realistic, awkward and empty tables."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
+import pyarrow as pa
 import pytest
 
 from rackpulse.catalog import all_queries, defining_sql
 from tests.comparing import assert_same_table, run_sql
 
 QUERIES = all_queries()
+STATEMENTS = {name: statement for name, query in QUERIES.items() if (statement := defining_sql(query))}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
+    """The result of every selected case. Small queries leave most cores idle, so several run at a time."""
+
+    def run(name: str, archive: str) -> pa.Table:
+        return QUERIES[name](spark.newSession(), archive).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {
+            (case["name"], case["tables"]): pool.submit(run, case["name"], request.getfixturevalue(case["tables"]))
+            for case in cases
+        }
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if defining_sql(query)])
-def test_query_equals_its_sql(spark, archive, name):
-    query = QUERIES[name]
-    assert_same_table(query(spark, archive), run_sql(archive, defining_sql(query)))
+@pytest.mark.parametrize("tables", ["medium_archive", "awkward_archive", "empty_archive"])
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_query_equals_its_sql(request, results, name, tables):
+    assert_same_table(results[name, tables].result(), run_sql(request.getfixturevalue(tables), STATEMENTS[name]))
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_copes_with_empty_tables(spark, empty_archive, name):
-    query = QUERIES[name]
-    result = query(spark, empty_archive)
-    if statement := defining_sql(query):
-        assert_same_table(result, run_sql(empty_archive, statement))
-    else:
-        assert result.collect() == []
+@pytest.mark.parametrize("tables", ["empty_archive"])
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATEMENTS])
+def test_query_without_sql_copes_with_empty_tables(results, name, tables):
+    assert results[name, tables].result().num_rows == 0

@@ -14,8 +14,8 @@ from tests.comparing import assert_same_table, select
 from tests.made_up import clock
 
 _HELD_OUT_MINUTES = """
-    SELECT *,
-           epoch(minute_start) > (min(epoch(minute_start)) OVER () + 3 * max(epoch(minute_start)) OVER ()) / 4 AS held_out
+    SELECT *, epoch(minute_start)
+              > (min(epoch(minute_start)) OVER () + 3 * max(epoch(minute_start)) OVER ()) / 4 AS held_out
     FROM (SELECT server_id, date_trunc('minute', ts) AS minute_start, avg({metric}) AS mean, max({metric}) AS peak
           FROM landed WHERE {metric} BETWEEN 0 AND 100 GROUP BY ALL)"""
 
