@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from rackpulse.functions.clock import MICROS, bucket_no
 from rackpulse.operators.cleaning import stack
 from rackpulse.operators.series import earlier_rows, so_far
+from rackpulse.operators.skew import ROWS_PER_TASK, with_salts
 from rackpulse.operators.windows import steps
 
 SLICE_SEC = 300
@@ -45,25 +46,25 @@ def with_neighbour(points: DataFrame, keys: Sequence[str], time: str, value: str
     return stack(linked.where(~is_exit), bridged.where("is_exit")).drop("is_entrance", "is_exit")
 
 
-def asof_join(rows: DataFrame, points: DataFrame, value: str, max_age_sec: int) -> DataFrame:
+def asof_join(
+    rows: DataFrame, points: DataFrame, value: str, max_age_sec: int, rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
     """Add `point_ts` and `value` of the server's latest point at or before `ts`, if it is recent enough.
 
-    Points are unique by `server_id` and `ts`. Those near the end of a slice are copied into the next.
-    The search runs on distinct instants, and its answers are joined back to the possibly repeated rows.
+    Points are unique by `server_id` and `ts`. Rows and points share one timeline per slice, so nothing is
+    joined. Points near the end of a slice are copied into the next, and a crowded slice is split further.
     """
-    slice_sec = max(SLICE_SEC, max_age_sec)
-    questions = rows.select("server_id", "ts").distinct().withColumn("slice", _slice_no("ts", slice_sec))
+    slice_sec, keys = max(SLICE_SEC, max_age_sec), ["server_id", "slice"]
+    questions = rows.withColumn("slice", _slice_no("ts", slice_sec))
     reached = steps(_slice_no("ts", slice_sec), _slice_no("ts", slice_sec, max_age_sec), 1)
     offers = points.select("server_id", "ts", F.col("ts").alias("point_ts"), value, F.explode(reached).alias("slice"))
-    order = so_far(Window.partitionBy("server_id", "slice").orderBy("ts", F.col("point_ts").asc_nulls_last()))
-    answers = stack(offers, questions).select(
-        "server_id",
-        "ts",
-        F.col("point_ts").isNull().alias("is_question"),
-        *(F.last(name, ignorenulls=True).over(order).alias(name) for name in ("point_ts", value)),
-    )
+    timeline = stack(*with_salts(questions, offers, questions.groupBy(*keys).count(), keys, rows_per_task))
+
+    order = so_far(Window.partitionBy(*keys, "salt").orderBy("ts", F.col("point_ts").asc_nulls_last()))
+    latest = {name: F.last(name, ignorenulls=True).over(order) for name in ("point_ts", value)}
+    answered = timeline.withColumn("is_question", F.col("point_ts").isNull()).withColumns(latest).where("is_question")
     recent = F.unix_micros("ts") - F.unix_micros("point_ts") <= max_age_sec * MICROS
-    return rows.join(answers.where(F.col("is_question") & recent).drop("is_question"), ["server_id", "ts"], "left")
+    return answered.select(*rows.columns, *(F.when(recent, F.col(name)).alias(name) for name in latest))
 
 
 def running_maximum_at(events: DataFrame, probes: DataFrame, keys: Sequence[str]) -> DataFrame:

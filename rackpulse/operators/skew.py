@@ -1,4 +1,6 @@
-"""Joining a summary back onto rows among which one key may be very common."""
+"""Splitting the keys that have too many rows for one task."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,26 +9,33 @@ from rackpulse.sources.workspace import materialize_measured
 
 ROWS_PER_TASK = 5_000_000
 
-# Bounds the broadcast. Any further key has less than a ten-thousandth of the rows and is joined unsalted.
+# Bounds the broadcast. Any further key has less than a ten-thousandth of the rows and stays in one piece.
 _MOST_SALTED_KEYS = 10_000
 
 
+def with_salts(
+    rows: DataFrame, partners: DataFrame, sizes: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK
+) -> tuple[DataFrame, DataFrame]:
+    """Add a `salt` to both tables that spreads each crowded key's `rows` and copies its `partners` to match.
+
+    `sizes` has each key's `count` of rows. The salt comes from the number of the input partition,
+    which also splits identical rows and is the same when a lost task is run again.
+    """
+    crowded = sizes.where(F.col("count") > rows_per_task).orderBy(F.desc("count"), *keys).limit(_MOST_SALTED_KEYS)
+    spread = F.broadcast(crowded.select(*keys, F.ceil(F.col("count") / rows_per_task).alias("salts")))
+    salts = F.coalesce("salts", F.lit(1))
+    numbered = rows.withColumn("salt", F.spark_partition_id())
+    salted = numbered.join(spread, list(keys), "left").withColumn("salt", F.col("salt") % salts)
+    copies = partners.join(spread, list(keys), "left").withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.drop("salts"), copies.drop("salts")
+
+
 def join_per_key(
     rows: DataFrame, per_key: DataFrame, key: str, size: str, rows_per_task: int = ROWS_PER_TASK
 ) -> DataFrame:
-    """Inner join with a table of one row per key, whose `size` column tells how many `rows` the key has.
-
-    A key too large for one task is spread over as many tasks as it needs, and only its summary is copied.
-    The salt is the number of the input partition, which also splits identical rows and is the same on a retry.
-    """
-    is_crowded = F.col(size) > rows_per_task
-    per_key, found = materialize_measured(per_key, crowded=F.count_if(is_crowded))
+    """Inner join with a table of one row per key, whose `size` column tells how many `rows` the key has."""
+    per_key, found = materialize_measured(per_key, crowded=F.count_if(F.col(size) > rows_per_task))
     if not found["crowded"]:
         return rows.join(per_key, key)
-
-    crowded = per_key.where(is_crowded).orderBy(F.desc(size), key).limit(_MOST_SALTED_KEYS)
-    spread = F.broadcast(crowded.select(key, F.ceil(F.col(size) / rows_per_task).alias("salts")))
-    salts = F.coalesce("salts", F.lit(1))
-    salted = rows.withColumn("salt", F.spark_partition_id()).join(spread, key, "left")
-    copies = per_key.join(spread, key, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.withColumn("salt", F.col("salt") % salts).join(copies, [key, "salt"]).drop("salt", "salts")
+    salted, copies = with_salts(rows, per_key, per_key.select(key, F.col(size).alias("count")), [key], rows_per_task)
+    return salted.join(copies, [key, "salt"]).drop("salt")

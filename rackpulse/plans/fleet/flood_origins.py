@@ -1,6 +1,7 @@
 """Ranking servers as likely origins of spreading floods, by who regularly floods just before whom."""
 
 import math
+from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
 
@@ -9,63 +10,87 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rackpulse.functions.clock import DAY, bucket_no
 from rackpulse.model import LIMITS, NET, WINDOW, Limits
 from rackpulse.operators.graphs import pagerank
 from rackpulse.operators.tasks import compare_in_tiles, flatten_lists, portable
 from rackpulse.plans.alerting.floods import flood_onsets
-from rackpulse.plans.fleet.patterns import group_by_pattern
+from rackpulse.plans.fleet.patterns import Patterns, group_by_pattern
 from rackpulse.sources.archive import read_readings
 from rackpulse.sources.workspace import materialize
 
 PATTERNS_PER_BLOCK = 1024
 
 
-def _who_follows(followers: pd.DataFrame, leaders: pd.DataFrame, max_lag_sec: int, min_share: Fraction) -> pd.DataFrame:
-    """Mark the seconds in each leader's wake, then count how many onsets of each follower fall on them."""
+@dataclass(frozen=True)
+class Following:
+    """A server follows another if `min_share` of its onsets come 1 to `max_lag_sec` seconds after that one's."""
+
+    max_lag_sec: int = 15
+    min_share: Fraction = Fraction(1, 10)
+
+
+FOLLOWING = Following()
+
+
+def _who_follows(followers: pd.DataFrame, leaders: pd.DataFrame, rule: Following, slot_sec: int) -> pd.DataFrame:
+    """Mark the seconds in each leader's wake, then count how many onsets of each follower fall on them.
+
+    Two patterns can meet in several slots. Only the slot of their first coincidence reports the edge.
+    """
     leader, onset = flatten_lists(leaders["times"])
     seconds = pd.Index(np.unique(np.concatenate(followers["times"].to_list())))
     in_wake = np.zeros((len(seconds), len(leaders)), dtype=bool)
-    for lag in range(1, max_lag_sec + 1):
+    for lag in range(1, rule.max_lag_sec + 1):
         row = seconds.get_indexer(onset + lag)
         in_wake[row[row >= 0], leader[row >= 0]] = True
-    followed = [
-        np.flatnonzero(in_wake[seconds.searchsorted(times)].sum(axis=0) >= math.ceil(len(times) * min_share))
-        for times in followers["times"]
-    ]
+
+    followed = []
+    for times, slot in zip(followers["times"], followers["slot"]):
+        hits = in_wake[seconds.searchsorted(times)]
+        often = np.flatnonzero(hits.sum(axis=0) >= math.ceil(len(times) * rule.min_share))
+        followed.append(often[times[hits[:, often].argmax(axis=0)] // slot_sec == slot])
     src, dst = flatten_lists(followed)
     edges = followers.iloc[src][["node", "weight"]].set_axis(["src", "followers"], axis=1)
     return edges.assign(dst=leaders["node"].to_numpy()[dst])
 
 
 @portable
-def _edges_in_tile(left: pd.DataFrame, right: pd.DataFrame, max_lag_sec: int, min_share: Fraction) -> pd.DataFrame:
+def _edges_in_tile(left: pd.DataFrame, right: pd.DataFrame, rule: Following, slot_sec: int) -> pd.DataFrame:
     directions = [(left, right)] if left is right else [(left, right), (right, left)]
-    return pd.concat([_who_follows(*direction, max_lag_sec, min_share) for direction in directions])
+    return pd.concat([_who_follows(*direction, rule, slot_sec) for direction in directions])
 
 
-def rank_origins(
-    net: DataFrame,
-    limits: Limits = LIMITS,
-    max_lag_sec: int = 15,
-    min_share: Fraction = Fraction(1, 10),
-    patterns_per_block: int = PATTERNS_PER_BLOCK,
-) -> DataFrame:
-    """PageRank over "follows": at least `min_share` of a server's onsets come shortly after another's.
+def follow_edges(patterns: Patterns, rule: Following, patterns_per_block: int) -> DataFrame:
+    """One row per pattern `src` that follows a pattern `dst`, with the number of `followers` behind `src`.
 
-    Coincidences are counted inside tiles of bounded size, and only the resulting edges become rows.
+    Patterns meet only in the time slots that their onsets or wakes touch. Slots get shorter as onsets
+    get more, and a crowded slot is split into tiles. Coincidences never become rows; only edges do.
     """
-    if max_lag_sec > WINDOW.size:
+    slot_sec = max(rule.max_lag_sec, DAY // (patterns.length // patterns_per_block + 1))
+    touched = F.concat("times", F.transform("times", lambda onset: onset + rule.max_lag_sec))
+    slots = F.array_distinct(F.transform(touched, lambda second: bucket_no(second, slot_sec)))
+    meetings = patterns.distinct.select("node", "weight", "times", F.explode(slots).alias("slot"))
+    # At most one row per slot of the clock, about 25,000.
+    crowds = F.broadcast(meetings.groupBy("slot").agg(F.count("*").alias("crowd")))
+    return compare_in_tiles(
+        meetings.join(crowds, "slot"),
+        "node",
+        F.ceil(F.col("crowd") / patterns_per_block),
+        partial(_edges_in_tile, rule=rule, slot_sec=slot_sec),
+        "src long, followers long, dst long",
+        within=["slot"],
+    )
+
+
+def rank_origins(
+    net: DataFrame, limits: Limits = LIMITS, rule: Following = FOLLOWING, patterns_per_block: int = PATTERNS_PER_BLOCK
+) -> DataFrame:
+    """Every server with a flood onset, scored by PageRank over who follows whom."""
+    if rule.max_lag_sec > WINDOW.size:
         raise ValueError(f"a lag above {WINDOW.size} seconds would let a server follow itself")
     patterns = group_by_pattern(flood_onsets(net, limits), F.col("sec").cast("int"))
-    edges = materialize(
-        compare_in_tiles(
-            patterns.distinct.drop("first_server"),
-            "node",
-            F.lit(max(1, math.ceil(patterns.count / patterns_per_block))),
-            partial(_edges_in_tile, max_lag_sec=max_lag_sec, min_share=min_share),
-            "src long, followers long, dst long",
-        )
-    )
+    edges = materialize(follow_edges(patterns, rule, patterns_per_block))
     followers = edges.groupBy(F.col("dst").alias("node")).agg(F.sum("followers").alias("followers"))
     nodes = patterns.distinct.select("node", "weight")
     ranked = nodes.join(pagerank(nodes, edges.select("src", "dst")), "node").join(followers, "node", "left")

@@ -14,11 +14,14 @@ from rackpulse.sources.workspace import materialize, materialize_measured
 
 @dataclass(frozen=True)
 class Patterns:
-    """`servers` has each server's `times`. `distinct` has each such list once, as a `node` of some `weight`."""
+    """`servers` has each server's `times`. `distinct` has each such list once, as a `node` of some `weight`.
+
+    `length` is the number of times in all distinct lists together.
+    """
 
     servers: DataFrame
     distinct: DataFrame
-    count: int
+    length: int
 
     def spread(self, per_node: DataFrame) -> DataFrame:
         """Give every server the columns that were worked out for its pattern."""
@@ -31,5 +34,5 @@ def group_by_pattern(events: DataFrame, time: Column) -> Patterns:
     distinct = servers.groupBy("times").agg(F.count("*").alias("weight"), F.min("server_id").alias("first_server"))
     # The numbers are arbitrary, so they are written down before anything relies on them.
     numbered = distinct.withColumn("node", F.monotonically_increasing_id())
-    distinct, found = materialize_measured(numbered, count=F.count("*"))
-    return Patterns(servers, distinct, found["count"])
+    distinct, found = materialize_measured(numbered, length=F.sum(F.size("times")))
+    return Patterns(servers, distinct, found["length"] or 0)

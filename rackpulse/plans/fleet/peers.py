@@ -77,7 +77,7 @@ def find_peers(
     cpu: DataFrame, places: int = 3, min_minutes: int = 10, servers_per_block: int = SERVERS_PER_BLOCK
 ) -> DataFrame:
     """Each server's most correlated peers among those that share at least `min_minutes` with it."""
-    minute = bucket_no(F.col("sec"), MINUTE).alias("minutes")
+    minute = bucket_no(F.col("sec"), MINUTE).cast("int").alias("minutes")
     means = cpu.groupBy("server_id", minute).agg(F.avg("cpu_pct").alias("loads"))
     courses = means.groupBy("server_id").agg(F.sort_array(F.collect_list(F.struct("minutes", "loads"))).alias("day"))
     courses, fleet = materialize_measured(courses.select("server_id", "day.minutes", "day.loads"), size=F.count("*"))

@@ -35,10 +35,10 @@ def lag_at_commits(commits: DataFrame, messages: DataFrame) -> DataFrame:
     consumer = ["group_name", *partition]
     moment = F.col("committed_at").alias("at")
     distinct = commits.groupBy(*consumer, moment).agg(F.max("next_offset").alias("next_offset"))
-    history = with_neighbour(distinct, consumer, "at", "next_offset", earlier=True)
     log_ends = messages.select(*partition, F.col("logged_at").alias("at"), (F.col("offset_no") + 1).alias("value"))
+    history = running_maximum_at(log_ends, distinct, partition)
     lag = F.col("value") - F.col("next_offset")
-    return running_maximum_at(log_ends, history, partition).select(
+    return with_neighbour(history, consumer, "at", "next_offset", earlier=True).select(
         *consumer,
         F.col("at").alias("committed_at"),
         "next_offset",

@@ -10,6 +10,7 @@ from rackpulse.operators.series import peak_per_second, with_run_start
 from rackpulse.operators.windows import START, assign_windows, fill_gaps
 from rackpulse.plans.reports.cpu_mem import panes_and_span, read_both_sides
 from rackpulse.sources.archive import read_samples
+from rackpulse.sources.workspace import materialize_measured
 
 
 def find_gaps(samples: DataFrame, max_silence_sec: int = WINDOW.size) -> DataFrame:
@@ -17,8 +18,9 @@ def find_gaps(samples: DataFrame, max_silence_sec: int = WINDOW.size) -> DataFra
     seconds = samples.select("server_id", "sec").distinct()
     back = F.lead("sec").over(Window.partitionBy("server_id").orderBy("sec"))
     spans = seconds.select("server_id", F.col("sec").alias("last_seen_sec"), back.alias("back_sec"))
-    final_report = spans.where(F.col("back_sec").isNull()).select(F.max("last_seen_sec")).scalar()
-    gaps = spans.withColumn("silent_sec", F.coalesce("back_sec", final_report) - F.col("last_seen_sec"))
+    long_or_open = F.col("back_sec").isNull() | (F.col("back_sec") - F.col("last_seen_sec") > max_silence_sec)
+    spans, fleet = materialize_measured(spans.where(long_or_open), final_report=F.max("last_seen_sec"))
+    gaps = spans.withColumn("silent_sec", F.coalesce("back_sec", F.lit(fleet["final_report"])) - F.col("last_seen_sec"))
     return gaps.where(F.col("silent_sec") > max_silence_sec)
 
 

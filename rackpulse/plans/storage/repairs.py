@@ -76,7 +76,7 @@ def refresh_windows(
     number = table.changes.next_number()
     table.upsert(number, compared.where(is_new | (F.col("new_max") > F.col("old_max"))))
     newly_above = (F.col("new_max") > limits.net_in) & (is_new | (F.col("old_max") <= limits.net_in))
-    changed = table.changes.read_numbered([number])
+    changed = table.changes.read_last(before=number + 1)
     return changed.select(*table.keys, "old_max", "new_max", newly_above.alias("newly_above"))
 
 

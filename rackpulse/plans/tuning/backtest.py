@@ -1,18 +1,22 @@
 """Replaying history against a table of candidate alert rules."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rackpulse.functions.clock import floor_to
 from rackpulse.functions.readings import clearly_above
+from rackpulse.functions.rules import first_match
 from rackpulse.model import METRICS
-from rackpulse.operators.cleaning import one_row_per_reading
-from rackpulse.operators.windows import START, first_start, steps
+from rackpulse.operators.cleaning import with_parsed
+from rackpulse.operators.windows import START, first_start, mean, mean_parts, steps
 from rackpulse.sources.archive import read_samples, read_table
 
 
-def rule_sides(rules: DataFrame) -> DataFrame:
-    """Each valid rule as two rows, one per `metric` and `limit`."""
+def window_shapes(rules: DataFrame) -> Column:
+    """One list of the valid rules' distinct `window_sec` and `slide_sec`, each with the `rules` that use it.
+
+    Rules are written by hand and do not grow with the data, so every task can hold the whole list.
+    """
     valid = rules.where(
         F.col("statistic").isin("avg", "max")
         & (F.col("window_sec") > 0)
@@ -20,52 +24,47 @@ def rule_sides(rules: DataFrame) -> DataFrame:
         & F.col("metric_a").isin(*METRICS)
         & F.col("metric_b").isin(*METRICS)
     )
-    sides = (
-        F.struct(
-            F.lit(side == "a").alias("is_a"),
-            F.col(f"metric_{side}").alias("metric"),
-            F.col(f"limit_{side}").alias("limit"),
-        )
-        for side in "ab"
-    )
-    uses_mean = (F.col("statistic") == "avg").alias("uses_mean")
-    return valid.select("rule_id", uses_mean, "window_sec", "slide_sec", F.inline(F.array(*sides)))
+    rule = F.struct("rule_id", "statistic", "metric_a", "limit_a", "metric_b", "limit_b")
+    shapes = valid.groupBy("window_sec", "slide_sec").agg(F.collect_list(rule).alias("rules"))
+    return shapes.select(F.sort_array(F.collect_list(F.struct("*")))).scalar()
 
 
-def backtest(rules: DataFrame, samples: DataFrame) -> DataFrame:
-    """Per rule and server: the windows judged, and in how many both metrics or only one were above.
+def windows_of_all_shapes(samples: DataFrame, shapes: Column) -> DataFrame:
+    """Per server, `shape` number and window: every metric's maximum and the parts of its mean.
 
-    The samples are read and shuffled once for all rules, reduced to one summary per server and second.
-    Seconds that fall into the same windows of a rule are merged before those windows are spelled out.
+    The samples are read and shuffled once, reduced to one summary per server and second. Seconds that
+    fall into the same windows of a shape are merged before those windows are spelled out.
     """
-    summaries = (
-        F.struct(F.sum(name).alias("total"), F.count(name).alias("weight"), F.max(name).alias("peak")).alias(name)
-        for name in METRICS
-    )
-    seconds = samples.groupBy("server_id", "sec").agg(*summaries).repartition("server_id")
-    points = one_row_per_reading(seconds, METRICS).select("server_id", "sec", "metric", "reading.*")
+    sums = mean_parts(*METRICS)
+    peaks = [F.max(metric).alias(metric) for metric in METRICS]
+    merged = [*(F.sum(name).alias(name) for name in sums), *peaks]
+    seconds = samples.groupBy("server_id", "sec").agg(*(F.sum(part).alias(name) for name, part in sums.items()), *peaks)
 
-    second, size, slide = F.col("sec"), F.col("window_sec"), F.col("slide_sec")
-    side = ["server_id", "rule_id", "is_a", "uses_mean", "limit"]
-    merged = [F.sum("total").alias("total"), F.sum("weight").alias("weight"), F.max("peak").alias("peak")]
-    panes = (
-        points.where(F.col("weight") > 0)
-        .join(rule_sides(rules), "metric")
-        .groupBy(*side, slide, first_start(second, size, slide).alias("first"), floor_to(second, slide).alias("last"))
-        .agg(*merged)
-    )
-    in_windows = panes.withColumn(START, F.explode(steps(F.col("first"), F.col("last"), slide)))
-    statistic = F.when(F.col("uses_mean"), F.col("total") / F.col("weight")).otherwise(F.col("peak"))
-    above = clearly_above(statistic, F.col("limit"))
-    windows = (
-        in_windows.groupBy(*side, START)
-        .agg(*merged)
-        .groupBy("server_id", "rule_id", START)
-        .agg(F.max(F.when(F.col("is_a"), above)).alias("a"), F.max(F.when(~F.col("is_a"), above)).alias("b"))
-    )
+    together = seconds.repartition("server_id").withColumn("shapes", shapes)
+    shaped = together.select("*", F.posexplode("shapes").alias("shape", "lengths"))
+    second, size, slide = F.col("sec"), F.col("lengths.window_sec"), F.col("lengths.slide_sec")
+    starts = {"first": first_start(second, size, slide), "last": floor_to(second, slide), "slide": slide}
+    panes = shaped.withColumns(starts).groupBy("server_id", "shape", *starts).agg(*merged)
+    in_windows = panes.withColumn(START, F.explode(steps(F.col("first"), F.col("last"), F.col("slide"))))
+    return in_windows.groupBy("server_id", "shape", START).agg(*merged)
+
+
+def _is_above(side: str) -> Column:
+    """Whether a window passes the limit on one side of its rule; null without a reading of that metric."""
+    uses_mean = F.col("statistic") == "avg"
+    statistics = {metric: F.when(uses_mean, mean(metric)).otherwise(F.col(metric)) for metric in METRICS}
+    chosen = first_match((F.col(f"metric_{side}") == metric, value) for metric, value in statistics.items())
+    return clearly_above(chosen, F.col(f"limit_{side}"))
+
+
+def backtest(rules: DataFrame, samples: DataFrame) -> DataFrame:
+    """Per rule and server: the windows judged, and in how many both metrics or only one were above."""
+    shapes = window_shapes(rules)
+    windows = windows_of_all_shapes(samples, shapes).withColumn("rules", F.get(shapes, "shape")["rules"])
     a, b = F.col("a"), F.col("b")
     return (
-        windows.where(a.isNotNull() & b.isNotNull())
+        with_parsed(windows.select("*", F.inline("rules")), a=_is_above("a"), b=_is_above("b"))
+        .where(a.isNotNull() & b.isNotNull())
         .groupBy("rule_id", "server_id")
         .agg(
             F.count("*").alias("window_count"),

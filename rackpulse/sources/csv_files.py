@@ -20,7 +20,8 @@ MISSHAPEN = "misshapen_line"
 # Lines that ran together can have more cells than the parser allows by default.
 _LINE_OPTIONS = {**DIALECT, "columnNameOfCorruptRecord": MISSHAPEN, "maxColumns": "1000000"}
 
-_WRITE_OPTIONS = {**DIALECT, "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+# Files are kept short enough for one task, because a reader that allows line breaks in cells cannot split them.
+WRITE_OPTIONS = {**DIALECT, "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "maxRecordsPerFile": "2000000"}
 
 
 def feed_folder(landed_folder: str, feed: Feed) -> str:
@@ -69,9 +70,9 @@ def read_landed_csv(
     ]
 
 
-def write_csv(rows: DataFrame, folder: str, header: bool = False) -> None:
-    """Write one file per task, replacing an earlier result. Sorted rows stay sorted across file names."""
-    filesystem.replacing(rows, folder).options(header=header, **_WRITE_OPTIONS).format("csv").save()
+def write_csv(rows: DataFrame, folder: str, header: bool = False, **options) -> None:
+    """Write files from all tasks, replacing an earlier result. Sorted rows stay sorted across file names."""
+    filesystem.replacing(rows, folder).options(header=header, **WRITE_OPTIONS | options).format("csv").save()
 
 
 def write_first_rows_csv(sorted_rows: DataFrame, row_cap: int, target_file: str) -> None:
@@ -80,6 +81,6 @@ def write_first_rows_csv(sorted_rows: DataFrame, row_cap: int, target_file: str)
     if filesystem.is_folder(spark, target_file):
         raise IsADirectoryError(target_file)
     with filesystem.temporary_folder(spark, filesystem.parent_folder(spark, target_file)) as staging:
-        write_csv(sorted_rows.limit(row_cap).coalesce(1), staging, header=True)
+        write_csv(sorted_rows.limit(row_cap).coalesce(1), staging, header=True, maxRecordsPerFile=row_cap)
         (part,) = (name for name in filesystem.child_names(spark, staging) if name.startswith("part-"))
         filesystem.move_into_place(spark, f"{staging}/{part}", target_file)

@@ -1,4 +1,8 @@
-"""Job outputs: tables that a rerun replaces, and tables that grow by exactly-once batches."""
+"""Job outputs: tables that a rerun replaces, and tables that grow by exactly-once batches.
+
+Batches are numbered from zero without gaps. A stream that knows its batch number can therefore name
+the folders it needs, and does not get slower by listing ever more of them.
+"""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -8,6 +12,8 @@ from pyspark.sql import functions as F
 
 from rackpulse.sources import filesystem
 
+RowFilter = Callable[[DataFrame], DataFrame]
+
 
 def replace_table(rows: DataFrame, folder: str, by_hour: bool = False) -> DataFrame:
     """Write a Parquet table in place of an earlier one, optionally split by `hour_no`, and read it back."""
@@ -23,11 +29,11 @@ def is_complete(spark: SparkSession, folder: str, number: int) -> bool:
     return filesystem.exists(spark, f"{batch_path(folder, number)}/_SUCCESS")
 
 
-def complete_batches(spark: SparkSession, folder: str) -> list[int]:
-    """The numbers of the finished batches, ascending. Only the newest can have been interrupted."""
+def next_batch(spark: SparkSession, folder: str) -> int:
+    """The number after the last finished batch. Only the newest can have been interrupted."""
     names = filesystem.child_names(spark, folder)
-    numbers = sorted(int(name.removeprefix("batch=")) for name in names if name.startswith("batch="))
-    return numbers if not numbers or is_complete(spark, folder, numbers[-1]) else numbers[:-1]
+    newest = max((int(name.removeprefix("batch=")) for name in names if name.startswith("batch=")), default=0)
+    return newest + 1 if is_complete(spark, folder, newest) else newest
 
 
 def write_batch(rows: DataFrame, folder: str, number: int, file_format: str = "parquet", **options) -> None:
@@ -40,6 +46,12 @@ def write_batch(rows: DataFrame, folder: str, number: int, file_format: str = "p
         writer.save(batch_path(folder, number), file_format, "overwrite", partitionOverwriteMode="static", **options)
 
 
+def _read_folders(spark: SparkSession, schema: str, folders: Sequence[str]) -> DataFrame:
+    if not folders:
+        return spark.range(0).select(F.lit(None).cast(f"struct<{schema}>").alias("row")).select("row.*").limit(0)
+    return spark.read.schema(schema).parquet(*folders)
+
+
 @dataclass(frozen=True)
 class AppendTable:
     """A Parquet table to which each numbered batch is added exactly once."""
@@ -48,80 +60,88 @@ class AppendTable:
     folder: str
     schema: str
 
-    def numbers(self, before: int | None = None) -> list[int]:
-        return [number for number in complete_batches(self.spark, self.folder) if before is None or number < before]
-
     def next_number(self) -> int:
-        return max(self.numbers(), default=-1) + 1
+        return next_batch(self.spark, self.folder)
 
     def append(self, number: int, rows: DataFrame) -> None:
         write_batch(rows, self.folder, number)
 
-    def read_numbered(self, numbers: Sequence[int]) -> DataFrame:
-        """The rows of the given batches, each with its `batch` number."""
-        schema = f"{self.schema}, batch bigint"
-        if not numbers:
-            typed_null = F.lit(None).cast(f"struct<{schema}>").alias("row")
-            return self.spark.range(0).select(typed_null).select("row.*").limit(0)
-        paths = [batch_path(self.folder, number) for number in numbers]
-        return self.spark.read.schema(schema).option("basePath", self.folder).parquet(*paths)
-
     def read(self) -> DataFrame:
-        return self.read_numbered(self.numbers()).drop("batch")
+        """The rows of all finished batches."""
+        end = self.next_number()
+        if not end:
+            return _read_folders(self.spark, self.schema, [])
+        batches = _read_folders(self.spark, f"{self.schema}, batch bigint", [self.folder])
+        return batches.where(F.col("batch") < end).drop("batch")
 
     def read_last(self, before: int | None = None) -> DataFrame:
-        """The newest batch alone: what a streaming job carried over for batch `before`."""
-        return self.read_numbered(self.numbers(before)[-1:]).drop("batch")
+        """The newest batch alone, or the one that a streaming job carried over for batch `before`."""
+        end = self.next_number() if before is None else before
+        return _read_folders(self.spark, self.schema, [batch_path(self.folder, end - 1)] if end else [])
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A Parquet table with upserts: a batch stores only changed rows, and the newest row of a key wins.
 
-    Writing costs as much as the change, not the table, and never touches files that a reader may be
-    using. Every `snapshot_every` batches the merged rows are saved, which bounds the cost of reading.
+    Every `merge_every` batches are also saved as one, as are that many of those, and so on. A reader thus
+    opens few folders, a row is rewritten only a few times, and no file changes once it is written.
     """
 
     spark: SparkSession
     folder: str
     schema: str
     keys: tuple[str, ...]
-    snapshot_every: int = 20
+    merge_every: int = 8
 
     @property
     def changes(self) -> AppendTable:
-        return AppendTable(self.spark, f"{self.folder}/changes", f"{self.schema}, deleted boolean")
-
-    @property
-    def snapshots(self) -> AppendTable:
-        return AppendTable(self.spark, f"{self.folder}/snapshots", f"{self.schema}, deleted boolean")
+        return AppendTable(self.spark, self._folder_for(1), f"{self.schema}, deleted boolean, version bigint")
 
     def upsert(self, number: int, rows: DataFrame) -> None:
         """Apply batch `number`, which has one row per key and no null in one. `deleted` true removes a key."""
-        self.changes.append(number, rows)
-        if (number + 1) % self.snapshot_every == 0:
-            self.snapshots.append(number, self.read(before=number + 1).sortWithinPartitions(*self.keys))
+        self.changes.append(number, rows.withColumn("version", F.lit(number).cast("long")))
+        end, batches = number + 1, self.merge_every
+        while end % batches == 0:
+            merged = self._newest_rows(end - batches, end).sortWithinPartitions(*self.keys)
+            write_batch(merged, self._folder_for(batches), end - batches)
+            batches *= self.merge_every
 
-    def read(
-        self, before: int | None = None, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    ) -> DataFrame:
-        """The current rows, or those that batch `before` found. `narrow` picks keys ahead of the merge.
+    def read(self, before: int | None = None, narrow: RowFilter | None = None) -> DataFrame:
+        """The current rows, or those that batch `before` found.
 
-        The bulk of the table lies in its last snapshot or first batch. That part only loses the keys
-        changed since, so it need not be shuffled as long as those are few.
+        `narrow` filters ahead of the merge. If it keeps a row, it must also keep that key's newer rows.
         """
-        snapshot = self.snapshots.numbers(before)[-1:]
-        later = [number for number in self.changes.numbers(before) if number > max(snapshot, default=-1)]
-        if snapshot:
-            rows = narrow(self.snapshots.read_numbered(snapshot))
-        else:
-            rows, later = narrow(self.changes.read_numbered(later[:1])), later[1:]
-        if later:
-            changed = self.changes.read_numbered(later)
-            newest = narrow(changed) if len(later) == 1 else self._newest(narrow(changed))
-            rows = newest.unionByName(rows.join(changed, list(self.keys), "left_anti")).select(*changed.columns)
-        return rows.where(~F.col("deleted").eqNullSafe(True)).drop("deleted", "batch")
-
-    def _newest(self, versions: DataFrame) -> DataFrame:
-        values = (F.max_by(name, "batch").alias(name) for name in versions.columns if name not in self.keys)
-        return versions.groupBy(*self.keys).agg(*values)
+        rows = self._newest_rows(0, self.changes.next_number() if before is None else before, narrow)
+        return rows.where(~F.col("deleted").eqNullSafe(True)).drop("deleted", "version")
+
+    def _folder_for(self, batches: int) -> str:
+        return f"{self.folder}/changes" if batches == 1 else f"{self.folder}/merged_{batches}"
+
+    def _parts(self, first: int, end: int) -> list[str]:
+        """The fewest finished folders that hold the batches from `first` to before `end`, oldest first."""
+        if first == end:
+            return []
+        batches = 1
+        while first + batches * self.merge_every <= end:
+            batches *= self.merge_every
+        while batches > 1 and not is_complete(self.spark, self._folder_for(batches), first):
+            batches //= self.merge_every
+        return [batch_path(self._folder_for(batches), first), *self._parts(first + batches, end)]
+
+    def _newest_rows(self, first: int, end: int, narrow: RowFilter | None = None) -> DataFrame:
+        """The oldest part is the largest. It only loses the keys changed since, unshuffled if those are few."""
+
+        def load(folders: Sequence[str]) -> DataFrame:
+            rows = _read_folders(self.spark, self.changes.schema, folders)
+            return narrow(rows).select(*rows.columns) if narrow else rows
+
+        parts = self._parts(first, end)
+        oldest = load(parts[:1])
+        if len(parts) < 2:
+            return oldest
+        changed = newest = load(parts[1:])
+        if len(parts) > 2:
+            values = (F.max_by(name, "version").alias(name) for name in changed.columns if name not in self.keys)
+            newest = changed.groupBy(*self.keys).agg(*values)
+        return oldest.join(changed, list(self.keys), "left_anti").unionByName(newest).select(*oldest.columns)

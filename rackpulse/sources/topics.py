@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rackpulse.model import Feed, topics_of
 from rackpulse.sources.archive import SCHEMAS
-from rackpulse.sources.tables import complete_batches, write_batch
+from rackpulse.sources.tables import next_batch, write_batch
 
 # Delivery settings of the metrics producer.
 PRODUCER_OPTIONS = {
@@ -80,7 +80,7 @@ class FolderTopics:
 
     def publications(self, spark: SparkSession) -> int:
         """How many publications have been completed."""
-        return len(complete_batches(spark, self.folder))
+        return next_batch(spark, self.folder)
 
     def publish(self, messages: DataFrame) -> None:
         """Send new messages. Each writing task is a partition, whose offsets rise across publications."""

@@ -10,7 +10,7 @@ from rackpulse.model import CPU_MEM_GROUP, NET_DISK_GROUP, ConsumerGroup, metric
 from rackpulse.operators.cleaning import stack_feeds
 from rackpulse.operators.messages import POSITION, route_messages
 from rackpulse.session import cached
-from rackpulse.sources.csv_files import DIALECT, feed_folder, read_csv
+from rackpulse.sources.csv_files import WRITE_OPTIONS, feed_folder, read_csv
 from rackpulse.sources.filesystem import ensure_folder
 from rackpulse.sources.tables import AppendTable, write_batch
 from rackpulse.sources.topics import Topics
@@ -33,7 +33,7 @@ def start_landing(topics: Topics, job: StreamJob, group: ConsumerGroup) -> Strea
         with cached(routed):
             for feed, folder in folders.items():
                 rows = routed.where(~failed & (F.col("feed") == feed.name)).select(*feed.fields)
-                write_batch(rows, folder, number, "csv", **DIALECT)
+                write_batch(rows, folder, number, "csv", **WRITE_OPTIONS)
             undecodable.append(number, routed.where(failed).select(*POSITION, "reason", "payload"))
 
     routed = route_messages(topics.subscribe(job.spark, group.feeds), group.feeds)

@@ -46,13 +46,13 @@ def _revised_windows(seconds: KeyedTable, number: int, minutes: list[int], windo
     nearby_minutes = sorted({minute + shift for minute in minutes for shift in range(-reach, reach + 1)})
     earliest, latest = first_start(second, window.size, window.slide), floor_to(second, window.slide)
     panes = F.explode(steps(earliest, latest + window.size - 1, window.pane)).alias("pane")
-    needed = seconds.changes.read_numbered([number]).select("server_id", panes).distinct()
+    needed = seconds.changes.read_last(before=number + 1).select("server_id", panes).distinct()
 
     def around_changes(rows: DataFrame) -> DataFrame:
         nearby = rows.where(F.col("minute_no").isin(nearby_minutes)).withColumn("pane", floor_to(second, window.pane))
         return nearby.join(needed, ["server_id", "pane"], "left_semi").drop("pane")
 
-    around = seconds.read(narrow=around_changes)
+    around = seconds.read(before=number + 1, narrow=around_changes)
     windows = sliding_aggregate(around, window, sums=pair_sums(), maxima={"changed_in": F.col("changed_in")})
     return windows.where(F.col("changed_in") == number).select(*_WINDOW_KEY, *pair_averages())
 

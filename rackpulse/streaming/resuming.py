@@ -1,5 +1,6 @@
 """Taking over from stopped consumer groups at the offsets that they last committed."""
 
+import itertools
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from rackpulse.model import FEEDS, GROUPS, ConsumerGroup
 from rackpulse.operators.cleaning import stack
 from rackpulse.operators.messages import POSITION, of_feeds
 from rackpulse.sources.archive import read_table
-from rackpulse.sources.tables import AppendTable
+from rackpulse.sources.tables import AppendTable, is_complete
 from rackpulse.sources.topics import Topics
 from rackpulse.streaming.job import StreamJob
 from rackpulse.streaming.replay import replay_log
@@ -38,6 +39,12 @@ def committed_positions(commits: DataFrame, group: ConsumerGroup) -> DataFrame:
     return own.groupBy(*_PARTITION).agg(latest.alias("resumed_from"), latest.alias("next_offset"))
 
 
+def advance(positions: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The positions once the given messages have been delivered."""
+    reached = stack(positions, delivered.withColumn("next_offset", F.col("offset_no") + 1))
+    return reached.groupBy(*_PARTITION).agg(*(F.max(name).alias(name) for name in ("resumed_from", "next_offset")))
+
+
 def start_resuming(topics: Topics, job: StreamJob, group: ConsumerGroup, commits: DataFrame) -> StreamingQuery:
     """Append the messages at or beyond the group's positions to its output, then move the positions on.
 
@@ -45,25 +52,25 @@ def start_resuming(topics: Topics, job: StreamJob, group: ConsumerGroup, commits
     is lost. `commits` matters only on the first start.
     """
     delivered, positions = delivered_table(job, group), position_table(job, group)
+    numbers = itertools.count(delivered.next_number())
 
-    def record_positions() -> int:
-        """Bring the positions in line with the rows written, and return the next batch's number."""
-        number = delivered.next_number()
-        if positions.next_number() == 0:
+    def record_positions(number: int) -> None:
+        """Write down where the partitions stand before batch `number`, unless that was done already."""
+        if is_complete(job.spark, positions.folder, number):
+            return
+        if number == 0:
             positions.append(0, committed_positions(commits, group))
-        if positions.next_number() == number:
-            written = delivered.read_last().withColumn("next_offset", F.col("offset_no") + 1)
-            furthest = (F.max(name).alias(name) for name in ("resumed_from", "next_offset"))
-            positions.append(number, stack(positions.read_last(), written).groupBy(*_PARTITION).agg(*furthest))
-        return number
+        else:
+            positions.append(number, advance(positions.read_last(before=number), delivered.read_last(before=number)))
 
     def deliver(messages: DataFrame, _: int) -> None:
-        number = record_positions()
-        placed = messages.join(positions.read_last(), _PARTITION, "left")
+        number = next(numbers)
+        record_positions(number)
+        placed = messages.join(positions.read_last(before=number + 1), _PARTITION, "left")
         unseen = placed.where(F.col("next_offset").isNull() | (F.col("offset_no") >= F.col("next_offset")))
         named = unseen.withColumn("group_name", F.lit(group.name))
         delivered.append(number, named.select(*POSITION, "group_name", "resumed_from", "payload"))
-        record_positions()
+        record_positions(number + 1)
 
     return job.for_group(group).start(topics.subscribe(job.spark, group.feeds), deliver, numbered_folders=[])
 

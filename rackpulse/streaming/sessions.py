@@ -62,7 +62,7 @@ def start_sessions(topics: Topics, job: StreamJob, max_silence_sec: int = WINDOW
 
     def merge(samples: DataFrame, number: int) -> None:
         with cached(reporting_seconds(samples)) as seconds:
-            stored = within_reach(sessions.read(before=number), seconds, max_silence_sec)
+            stored = sessions.read(before=number, narrow=lambda rows: within_reach(rows, seconds, max_silence_sec))
             sessions.upsert(number, session_changes(stored, seconds, max_silence_sec))
 
     samples = message_samples(topics.subscribe(job.spark, FEEDS)).select("server_id", "sec")

@@ -7,15 +7,18 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rackpulse.catalog import all_queries
-from rackpulse.operators.neighbours import SLICE_SEC, with_neighbour
+from rackpulse.catalog import all_queries, defining_sql
+from rackpulse.model import CPU, MEM
+from rackpulse.operators.neighbours import SLICE_SEC, asof_join, with_neighbour
 from rackpulse.operators.ranks import percentile, values_at
 from rackpulse.operators.series import with_moving_average
 from rackpulse.operators.skew import join_per_key
+from rackpulse.plans.capacity.regular_series import cpu_mem_asof_alignment
 from rackpulse.plans.reports.cpu_mem import cpu_mem_report
 from rackpulse.plans.reports.net_disk import net_disk_report, read_landed_tables
 from rackpulse.session import overridden
-from tests.comparing import assert_rows
+from rackpulse.sources.archive import read_stamped
+from tests.comparing import assert_rows, assert_same_table, run_sql
 
 AS_ON_LARGE_DATA = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
 
@@ -74,6 +77,13 @@ def test_a_crowded_key_is_joined_in_several_tasks(spark):
     assert crowded["task"].value_counts().max() <= 500
 
 
+def test_asof_join_gives_the_same_rows_when_slices_are_split(spark, awkward_archive):
+    cpu = read_stamped(spark, awkward_archive, CPU).repartition(7, "cpu_pct")
+    mem = read_stamped(spark, awkward_archive, MEM).groupBy("server_id", "ts").agg(F.max("mem_pct").alias("mem_pct"))
+    aligned = asof_join(cpu, mem, "mem_pct", 30, rows_per_task=20).drop("sec").withColumnRenamed("point_ts", "mem_ts")
+    assert_same_table(aligned, run_sql(awkward_archive, defining_sql(cpu_mem_asof_alignment)))
+
+
 def test_percentiles_are_exact_among_ties_near_ties_and_extremes(spark):
     rng = random.Random(8)
     groups = {

@@ -32,16 +32,20 @@ def test_a_batch_counts_once_and_only_when_complete(spark, tmp_path):
     assert sorted(row.id for row in table.read().collect()) == [0, 1, 2, 3]
 
 
-def test_keyed_table_follows_a_dictionary_across_snapshots(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "note string, id bigint", ("id",), snapshot_every=4)
+def test_keyed_table_follows_a_dictionary_across_merges_even_interrupted_ones(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "note string, id bigint", ("id",), merge_every=2)
     rng, history = random.Random(4), [{}]
-    for number in range(7):
+    for number in range(11):
         changes = [(rng.choice([None, f"v{number}"]), key, rng.random() < 0.3) for key in rng.sample(range(9), 5)]
         table.upsert(number, spark.createDataFrame(changes, "note string, id bigint, deleted boolean").coalesce(1))
+        if number == 5:
+            interrupt(tmp_path / "merged_2" / "batch=4")
         merged = history[-1] | {key: note for note, key, _ in changes}
         history.append({key: note for key, note in merged.items() if (note, key, True) not in changes})
     for number, expected in enumerate(history):
         assert sorted((key, note) for note, key in table.read(before=number).collect()) == sorted(expected.items())
+    opened = {Path(path).parts[-3:-1] for path in table.read().inputFiles()}
+    assert opened == {("merged_8", "batch=0"), ("merged_2", "batch=8"), ("changes", "batch=10")}
 
 
 def test_an_interrupted_merge_is_simply_run_again(spark, small_archive, tmp_path):
