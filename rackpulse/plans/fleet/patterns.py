@@ -32,7 +32,8 @@ def group_by_pattern(events: DataFrame, time: Column) -> Patterns:
     """Collect each server's distinct times, of which the clock allows only so many, and number the lists."""
     servers = materialize(events.groupBy("server_id").agg(F.sort_array(F.collect_set(time)).alias("times")))
     distinct = servers.groupBy("times").agg(F.count("*").alias("weight"), F.min("server_id").alias("first_server"))
-    # The numbers are arbitrary, so they are written down before anything relies on them.
-    numbered = distinct.withColumn("node", F.monotonically_increasing_id())
+    # Patterns that begin at similar times get nearby numbers. Another run could give other numbers,
+    # so they are written down before anything relies on them.
+    numbered = distinct.orderBy(F.col("times")[0]).withColumn("node", F.monotonically_increasing_id())
     distinct, found = materialize_measured(numbered, length=F.sum(F.size("times")))
     return Patterns(servers, distinct, found["length"] or 0)

@@ -35,6 +35,11 @@ def _instalments(archive_bytes: int) -> int:
     return max(_FEWEST_INSTALMENTS, math.ceil(archive_bytes / _ARCHIVE_BYTES_PER_INSTALMENT))
 
 
+def _spread(rows: DataFrame, archive_bytes: int, by: str) -> DataFrame:
+    """Every task writes a file for each feed, so fewer tasks already give the stream enough files to share out."""
+    return spread_if_small(rows, archive_bytes // len(FEEDS), by)
+
+
 def _range_number(rows: DataFrame, order: Column, count: int) -> Column:
     """Which of `count` consecutive, about equally full ranges of `order` a row falls into."""
     (ends,) = rows.agg(F.percentile_approx(order, [number / count for number in range(1, count)], 10 * count)).first()
@@ -70,7 +75,7 @@ def replay_log(
     log, size = read_table(spark, archive, "topic_messages"), table_bytes(spark, archive, "topic_messages")
     messages, count = of_feeds(log, feeds) if feeds else log, _instalments(size)
     order = F.col("offset_no") if by_offset else F.unix_micros("logged_at")
-    placed = spread_if_small(messages, size, "offset_no").withColumns(
+    placed = _spread(messages, size, "offset_no").withColumns(
         {"batch": _range_number(messages, order, count), DESTINATION: F.col("topic")}
     )
     with _replay_job(spark, size) as (prepared, delivered, job):
@@ -88,7 +93,7 @@ def replay_landed_files(
     """Deliver the archived lines as files in the consumers' folders, a share of the files at a time."""
     lines, size = read_table(spark, archive, "landed_lines"), table_bytes(spark, archive, "landed_lines")
     known, count = lines.where(F.col("feed").isin([feed.name for feed in FEEDS])), _instalments(size)
-    placed = spread_if_small(known, size, "line_no").select(
+    placed = _spread(known, size, "line_no").select(
         F.pmod(F.hash("file_name"), F.lit(count)).alias("batch"), "feed", "line_text"
     )
     with _replay_job(spark, size) as (prepared, delivered, job):

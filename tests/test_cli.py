@@ -1,7 +1,10 @@
 """The command line, from a made-up source file to both reports."""
 
+from pathlib import Path
+
 import pytest
 
+from rackpulse.catalog import all_queries
 from rackpulse.cli import main
 from tests.comparing import csv_rows
 
@@ -54,6 +57,13 @@ def test_a_query_is_shown_or_stored(spark, run, small_archive, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/verdicts").columns == ["column_name", "verdict", "cells"]
 
 
+def test_the_catalogue_describes_every_query_as_its_code_does():
+    lines = (Path(__file__).parents[1] / "QUERIES.md").read_text().splitlines()
+    rows = [line.strip("| `").split(" | ") for line in lines if line.startswith("| `")]
+    described = {name.rstrip("`"): result for name, _, result in rows}
+    assert described == {name: query.__doc__ for name, query in all_queries().items()}
+
+
 def test_an_unknown_query_is_refused(run):
     with pytest.raises(SystemExit):
         run("query no_such_query --archive @")

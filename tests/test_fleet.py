@@ -1,12 +1,14 @@
 """Relations between servers: the same answers as comparing every pair, however the fleet is cut into tiles."""
 
 import random
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
 from rackpulse.catalog import defining_sql
 from rackpulse.model import CPU, NET
+from rackpulse.operators import graphs
 from rackpulse.operators.graphs import connected_components, pagerank
 from rackpulse.plans.fleet import flood_groups, flood_origins, peers
 from rackpulse.sources.archive import read_readings, read_stamped
@@ -70,6 +72,16 @@ def test_components_of_long_chains_and_a_star(spark):
     assert sorted(spans.itertuples(index=False)) == [(0, 299, 300), (300, 599, 300), (600, 899, 300), (900, 900, 1)]
 
 
+def test_pagerank_of_a_long_chain_takes_few_passes(spark, monkeypatch):
+    passes = Mock(wraps=graphs._next_scores)
+    monkeypatch.setattr(graphs, "_next_scores", passes)
+    follows = np.eye(2000, k=-1, dtype=bool)
+    edges = spark.range(1, 2000).selectExpr("id AS src", "id - 1 AS dst")
+    scores = pagerank(spark.range(2000).selectExpr("id AS node", "1L AS weight"), edges, nodes_per_block=60)
+    assert_rows(scores, list(enumerate(stationary_scores(follows))), tolerance=1e-12)
+    assert 1 < passes.call_count < 15
+
+
 def test_pagerank_across_blocks(spark):
     follows = np.random.default_rng(3).random((60, 60)) < 0.3
     follows[:5] = False
