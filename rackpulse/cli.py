@@ -1,4 +1,4 @@
-"""The command line: `python -m rackpulse <command>`, or the same file under `spark-submit`."""
+"""The command line: `python -m rackpulse <command>`, or `spark-submit rackpulse/__main__.py <command>`."""
 
 import inspect
 import logging
@@ -78,7 +78,7 @@ def publish(spark: SparkSession, args: Namespace) -> None:
 
 def land(spark: SparkSession, args: Namespace) -> None:
     """Consume one group's topics into headerless CSV."""
-    _follow(landing.start_landing(open_topics(args.topics), _job(spark, args), _GROUPS[args.group]))
+    _follow(landing.start_landing(open_topics(args.topics, args.batch_limit), _job(spark, args), _GROUPS[args.group]))
 
 
 def resume(spark: SparkSession, args: Namespace) -> None:
@@ -169,7 +169,9 @@ def build_parser() -> ArgumentParser:
 
     report_options = (_add_rule_options, _add_csv_options)
     command(publish, ["source", "topics", "quarantine"], _add_csv_options)
-    command(land, ["topics"], _add_stream_options).add_argument("group", choices=_GROUPS)
+    consume = command(land, ["topics"], _add_stream_options)
+    consume.add_argument("group", choices=_GROUPS)
+    consume.add_argument("--batch-limit", type=int, help="messages (Kafka) or bytes (folder) to land at a time")
     command(resume, ["topics", "commits"], _add_stream_options).add_argument("group", choices=_GROUPS)
     command(cpu_mem_report, ["cpu", "mem", "report"], *report_options).add_argument(
         "--dated", action="store_true", help="ts holds full timestamps instead of times of day"

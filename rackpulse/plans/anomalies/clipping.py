@@ -32,10 +32,10 @@ def _clip_within_tasks(values: DataFrame, deviations: float) -> DataFrame:
         for step in itertools.count():
             mean = np.average(value, weights=copies)
             reach = deviations * np.sqrt(np.average((value - mean) ** 2, weights=copies))
-            near = np.abs(value - mean) <= reach + _SLACK
-            if near.all():
+            far = np.abs(value - mean) > reach + _SLACK
+            if not far.any():
                 return pd.DataFrame([(server["server_id"].iat[0], readings, copies.sum(), step, mean, mean + reach)])
-            value, copies = value[near], copies[near]
+            value, copies = value[~far], copies[~far]
 
     return values.groupBy("server_id").applyInPandas(clip, _SCHEMA)
 

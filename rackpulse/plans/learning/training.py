@@ -8,6 +8,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rackpulse.functions.readings import finite
 from rackpulse.sources.workspace import materialize_measured
 
 SEED = 7
@@ -17,8 +18,8 @@ _TRAINING_SHARE = 0.75
 
 
 def feature_vector(features: Sequence[str]) -> Column:
-    """The features as one vector. They are built as differences from normal, so a missing one counts as 0."""
-    return array_to_vector(F.array(*(F.coalesce(F.col(name).cast("double"), F.lit(0.0)) for name in features)))
+    """The features as one vector. They are built as differences from normal, so an unusable one counts as 0."""
+    return array_to_vector(F.array(*(F.coalesce(finite(F.col(name)), F.lit(0.0)) for name in features)))
 
 
 def averaging_forest() -> RandomForestRegressor:

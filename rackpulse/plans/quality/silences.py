@@ -1,12 +1,12 @@
 """Times when a server says nothing, or nothing new, and so cannot raise a true alert."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rackpulse.functions.clock import HOUR, floor_to
 from rackpulse.model import METRICS, WINDOW, SlidingWindow
 from rackpulse.operators.cleaning import one_row_per_reading
-from rackpulse.operators.series import peak_per_second, with_run_start
+from rackpulse.operators.series import earlier_rows, peak_per_second, so_far
 from rackpulse.operators.windows import START, assign_windows, fill_gaps
 from rackpulse.plans.reports.cpu_mem import panes_and_span, read_both_sides
 from rackpulse.sources.archive import read_samples
@@ -30,9 +30,20 @@ def reporting_gaps(spark: SparkSession, archive: str) -> DataFrame:
 
 
 def find_stuck_runs(samples: DataFrame, min_points: int = 6) -> DataFrame:
-    """Stretches in which a metric's greatest reading per second does not change at all."""
-    points = one_row_per_reading(peak_per_second(samples, *METRICS).repartition("server_id"), METRICS)
-    runs = with_run_start(points, ["server_id", "metric"], "sec", same=["reading"])
+    """Stretches in which a metric's greatest reading per second does not change at all.
+
+    One sort of each server's seconds serves all metrics; they become rows only after that.
+    """
+    order = Window.partitionBy("server_id").orderBy("sec")
+
+    def in_its_run(metric: str) -> Column:
+        value, previous = F.col(metric), F.last(metric, ignorenulls=True).over(earlier_rows(order))
+        begins_run = value.isNotNull() & ~value.eqNullSafe(previous)
+        run_start = F.max(F.when(begins_run, F.col("sec"))).over(so_far(order))
+        return F.when(value.isNotNull(), F.struct(value.alias("reading"), run_start.alias("run_start")))
+
+    points = peak_per_second(samples, *METRICS).withColumns({metric: in_its_run(metric) for metric in METRICS})
+    runs = one_row_per_reading(points, METRICS).select("server_id", "metric", "sec", "reading.*")
     # Most points differ from their predecessor; leaving out each run's first keeps the grouping small.
     return (
         runs.where(F.col("sec") > F.col("run_start"))

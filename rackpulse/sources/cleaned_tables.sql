@@ -1,6 +1,7 @@
 -- The archive's tables in cleaned form. Each query's own .sql file continues from these names.
 -- Rounding goes through text and DECIMAL, which rounds half up on the digits that a number prints as.
 WITH
+-- The source's metric cells as numbers, and whether the producer would send the row.
 source_cells AS (
     SELECT ts AS ts_text, server_id AS raw_id,
            CASE WHEN regexp_full_match(COLUMNS('_pct$|^net_|_io$'), ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
@@ -12,6 +13,7 @@ source_cells AS (
                    '(?i) *[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|nan|inf|infinity) *'))), false) AS sendable
     FROM server_metrics
 ),
+-- The log, in three steps: the payload if it is an object, its cells as text, and those as numbers.
 payloads AS (
     SELECT *, CASE WHEN json_valid(payload) AND regexp_matches(payload, '^\s*\{') THEN payload END AS object
     FROM topic_messages
@@ -38,6 +40,7 @@ message_cells AS (
            END AS failure
     FROM payload_cells
 ),
+-- The landed lines, cut into cells at the commas outside quotes.
 split_lines AS (
     SELECT *, list_transform(
                regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^,]*),', 1),
@@ -53,6 +56,7 @@ line_cells AS (
                          AND isfinite(TRY_CAST(cell AS DOUBLE)) THEN TRY_CAST(cell AS DOUBLE) END) AS numbers
     FROM split_lines
 ),
+-- All of the above and the landed tables under an `origin`, so that names and times are cleaned in one place.
 every_row AS NOT MATERIALIZED (
     SELECT 'source' AS origin, * FROM source_cells
     UNION ALL BY NAME SELECT 'log' AS origin, * FROM message_cells
@@ -74,6 +78,7 @@ cleaned AS NOT MATERIALIZED (
            hms[1] < 24 AND hms[2] < 60 AND hms[3] < 60 AS within_day
     FROM every_row
 ),
+-- The rows with a server and a time, and from there on the same rows per origin.
 usable AS NOT MATERIALIZED (SELECT * FROM cleaned WHERE server_id IS NOT NULL AND sec IS NOT NULL),
 samples AS (SELECT server_id, sec, cpu_pct, mem_pct, net_in, net_out, disk_io FROM usable WHERE origin = 'source'),
 sample_readings AS (UNPIVOT samples ON cpu_pct, mem_pct, net_in, net_out, disk_io INTO NAME metric VALUE reading),
@@ -88,6 +93,7 @@ incidents AS (
     SELECT * REPLACE (lower(regexp_replace(server_id, '[ \t\n\v\f\r]', '', 'g')) AS server_id)
     FROM incident_reports WHERE server_id IS NOT NULL AND end_sec > start_sec
 ),
+-- Every usable row once for each of its three windows.
 windowed AS NOT MATERIALIZED (SELECT *, sec // 10 * 10 - unnest([0, 10, 20]) AS window_start_sec FROM usable),
 net_disk_windows AS (
     SELECT server_id, window_start_sec, max(net_in) AS max_net_in, max(disk_io) AS max_disk_io,
@@ -112,6 +118,7 @@ net_disk_reports AS (
     GROUP BY origin, server_id, window_start_sec
     HAVING origin = 'source' OR count(DISTINCT feed) = 2
 ),
+-- The CPU and memory report the plain way: round, form every pair, average, and join to a full grid.
 percentages AS (
     SELECT origin, feed, raw_id AS server_id, coalesce(ts, make_timestamp(sec * 1000000)) AS ts,
            round(TRY_CAST(COLUMNS('_pct$') AS FLOAT)::DOUBLE::VARCHAR::DECIMAL(38, 18), 2)::VARCHAR::FLOAT::DOUBLE
@@ -142,12 +149,14 @@ cpu_mem_reports AS (
           FROM pairs GROUP BY origin) USING (origin)
     LEFT JOIN pair_windows USING (origin, server_id, window_start)
 ),
+-- Window means of the CPU alone, under clean names and without pairing.
 cpu_loads AS (
     SELECT server_id, window_start, round(avg(cpu_pct)::VARCHAR::DECIMAL(38, 18), 2)::DOUBLE AS cpu_load
     FROM (SELECT *, time_bucket(INTERVAL 10 SECOND, ts) - to_seconds(unnest([0, 10, 20])) AS window_start FROM landed)
     WHERE cpu_pct IS NOT NULL
     GROUP BY server_id, window_start
 ),
+-- The seconds above the traffic limit, and those among them that follow 30 quiet seconds.
 flooded_seconds AS (SELECT DISTINCT server_id, sec FROM landed WHERE net_in > 5534.73),
 onsets AS (
     SELECT * FROM flooded_seconds own

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rackpulse.model import Feed, topics_of
+from rackpulse.model import FEEDS, Feed, topics_of
 from rackpulse.sources.archive import SCHEMAS
 from rackpulse.sources.tables import next_batch, write_batch
 
@@ -66,6 +66,12 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     )
 
 
+def with_destination(messages: DataFrame) -> DataFrame:
+    """Each metric topic has a folder of its own. Other topics, whose names could be anything, share one."""
+    topic = F.col("topic")
+    return messages.withColumn(DESTINATION, F.when(topic.isin(topics_of(FEEDS)), topic).otherwise("other"))
+
+
 @dataclass(frozen=True)
 class FolderTopics:
     """Topics as Parquet files, for bulk loads and sites without a broker.
@@ -99,8 +105,7 @@ class FolderTopics:
     def append(self, logged_messages: DataFrame) -> None:
         """Add messages that already have their place in a log."""
         number = self.publications(logged_messages.sparkSession)
-        routed = logged_messages.withColumn(DESTINATION, F.col("topic"))
-        write_batch(routed, self.folder, number, partitionBy=DESTINATION)
+        write_batch(with_destination(logged_messages), self.folder, number, partitionBy=DESTINATION)
 
     def subscribe(self, spark: SparkSession, feeds: tuple[Feed, ...] | None = None) -> DataFrame:
         """The feeds' topics, or all topics, from the earliest publication on a first start."""
@@ -117,8 +122,11 @@ class FolderTopics:
 Topics = KafkaTopics | FolderTopics
 
 
-def open_topics(address: str) -> Topics:
-    """`kafka://host:port[,host:port]` names a broker; any other address is a folder."""
+def open_topics(address: str, batch_limit: int | None = None) -> Topics:
+    """`kafka://host:port[,host:port]` names a broker; any other address is a folder.
+
+    `batch_limit` bounds a subscriber's micro-batches, in messages for a broker and in bytes for a folder.
+    """
     if address.startswith(_KAFKA_SCHEME):
-        return KafkaTopics(address.removeprefix(_KAFKA_SCHEME))
-    return FolderTopics(address)
+        return KafkaTopics(address.removeprefix(_KAFKA_SCHEME), batch_limit)
+    return FolderTopics(address, batch_limit)

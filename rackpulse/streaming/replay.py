@@ -20,7 +20,7 @@ from rackpulse.sources import filesystem
 from rackpulse.sources.archive import read_table, spread_if_small, table_bytes
 from rackpulse.sources.csv_files import feed_folder
 from rackpulse.sources.tables import batch_path
-from rackpulse.sources.topics import DESTINATION, FolderTopics, Topics
+from rackpulse.sources.topics import DESTINATION, FolderTopics, Topics, with_destination
 from rackpulse.sources.workspace import result_folder, staging_folder
 from rackpulse.streaming.job import StreamJob
 
@@ -75,11 +75,9 @@ def replay_log(
     log, size = read_table(spark, archive, "topic_messages"), table_bytes(spark, archive, "topic_messages")
     messages, count = of_feeds(log, feeds) if feeds else log, _instalments(size)
     order = F.col("offset_no") if by_offset else F.unix_micros("logged_at")
-    placed = _spread(messages, size, "offset_no").withColumns(
-        {"batch": _range_number(messages, order, count), DESTINATION: F.col("topic")}
-    )
+    placed = _spread(messages, size, "offset_no").withColumn("batch", _range_number(messages, order, count))
     with _replay_job(spark, size) as (prepared, delivered, job):
-        placed.write.partitionBy("batch", DESTINATION).parquet(prepared)
+        with_destination(placed).write.partitionBy("batch", DESTINATION).parquet(prepared)
         for number in range(count):
             _deliver(spark, batch_path(prepared, number), batch_path(delivered, number))
             for query in [start(FolderTopics(delivered), job) for start in starters]:

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from rackpulse import build_session
-from tests.made_up import awkward_tables, write_archive
+from tests.made_up import awkward_tables, extreme_tables, write_archive
 
 
 @pytest.fixture(scope="session")
@@ -53,6 +53,11 @@ def awkward_archive(archive_of) -> str:
     return archive_of(**awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def extreme_archive(archive_of) -> str:
+    return archive_of(**extreme_tables())
+
+
 @pytest.fixture(scope="session")
 def empty_archive(archive_of) -> str:
     return archive_of()

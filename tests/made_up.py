@@ -218,3 +218,21 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
         (8, "max", 30, 10, "cpu_pct", 1.0, "MEM_PCT", 1.0),
     ]
     return tables
+
+
+def extreme_tables() -> dict[str, list[tuple]]:
+    """The awkward tables, with two servers whose readings overflow any sum and a topic that names no file."""
+    rng, tables = random.Random(7), awkward_tables()
+    messages = [("ü" * 400, 4000, "{}")]
+    for second in range(2700, 4500, 10):
+        for server, readings in (("huge", [1.7e308]), ("wild", [-1.7e308, 1.7e308, 1e200, 3e38, 5e-324, 50.0])):
+            value = rng.choice(readings)
+            tables["server_metrics"].append((clock(second), server, *[str(value)] * len(METRICS)))
+            for feed in FEEDS:
+                values = [value] * len(feed.metrics)
+                time = at(second) if feed.reading_type == "float" else clock(second)
+                tables[feed.table].append((time, server, *values))
+                messages.append(sent(feed, server, second, *values))
+    tables["topic_messages"] += as_log(messages, first_offset=2**62)
+    tables["incident_reports"] += [(1000, "huge", 2800, 2**63 - 1, "flood"), (1001, "wild", 3400, 3500, "overload")]
+    return tables

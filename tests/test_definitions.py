@@ -11,6 +11,7 @@ from tests.comparing import assert_same_table, run_sql
 
 QUERIES = all_queries()
 STATEMENTS = {name: statement for name, query in QUERIES.items() if (statement := defining_sql(query))}
+WITHOUT_SQL = [name for name in QUERIES if name not in STATEMENTS]
 
 
 @pytest.fixture(scope="module")
@@ -36,6 +37,12 @@ def test_query_equals_its_sql(request, results, name, tables):
 
 
 @pytest.mark.parametrize("tables", ["empty_archive"])
-@pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATEMENTS])
+@pytest.mark.parametrize("name", WITHOUT_SQL)
 def test_query_without_sql_copes_with_empty_tables(results, name, tables):
     assert results[name, tables].result().num_rows == 0
+
+
+@pytest.mark.parametrize("tables", ["extreme_archive"])
+@pytest.mark.parametrize("name", [*WITHOUT_SQL, "stream_topic_throughput"])
+def test_a_few_absurd_rows_do_not_stop_the_query(results, name, tables):
+    assert results[name, tables].result().num_rows > 0

@@ -1,4 +1,7 @@
-"""The two reports: the fine points in which they differ, other window shapes, and the files they write."""
+"""The two reports: the fine points in which they differ, other window shapes, and the files they write.
+
+All rows, sound or damaged, are made up.
+"""
 
 import math
 import random

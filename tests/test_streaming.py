@@ -45,6 +45,10 @@ JOBS = {
     "stream_closed_net_windows": (closed_windows.start_closing_net_windows, closed_windows.closed_at_end_of_log),
     "stream_cpu_mem_alerts": (live_alerts.start_cpu_mem_alerts, rows_of(live_alerts.cpu_mem_alert_table)),
     "stream_final_cpu_mem_alerts": (final_alerts.start_final_cpu_mem_alerts, rows_of(final_alerts.final_cpu_mem_table)),
+    "stream_final_net_disk_alerts": (
+        final_alerts.start_final_net_disk_alerts,
+        rows_of(final_alerts.final_net_disk_table),
+    ),
     "stream_flood_notifications": (notifications.start_flood_notifications, rows_of(notifications.notification_table)),
     "stream_latest_readings": (status.start_latest_readings, rows_of(status.latest_reading_table)),
     "stream_net_disk_alerts": (live_alerts.start_net_disk_alerts, rows_of(live_alerts.net_disk_alert_table)),
@@ -127,7 +131,7 @@ def test_resent_messages_are_recognised_after_crashes(awkward_archive, topics, j
 def test_landed_rows_are_readable_while_the_stream_runs(topics, job, send):
     query = land_cpu_mem(topics, StreamJob(job.spark, job.output, job.progress, every="200 milliseconds"))
     try:
-        # The second payload is cut off on purpose.
+        # The messages are made up, and the second is cut off on purpose.
         send(sent(CPU, ' Web,"1"', 5, 42.5), (MEM.topic, 6, '{"ts": "00:00'), sent(NET, "web", 5, 1.0, 2.0))
         query.processAllAvailable()
         assert query.isActive
