@@ -1,52 +1,70 @@
-"""Replaying history against a table of candidate alert rules."""
+"""Replaying history against a table of candidate alert rules.
 
-from pyspark.sql import Column, DataFrame, SparkSession
+The samples are read and shuffled once, reduced to one summary per server and second. Windows are built
+once per shape, that is per length and slide, and shared by all rules of that shape.
+"""
+
+from collections.abc import Iterator, Sequence
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from rackpulse.functions.clock import floor_to
 from rackpulse.functions.readings import clearly_above
 from rackpulse.functions.rules import first_match
 from rackpulse.model import METRICS
-from rackpulse.operators.cleaning import with_parsed
+from rackpulse.operators.cleaning import stack, with_parsed
 from rackpulse.operators.windows import START, first_start, mean, mean_parts, steps
 from rackpulse.sources.archive import read_samples, read_table
 
+# How many shapes one pass over the summaries carries along. Further shapes get further passes.
+SHAPES_PER_PASS = 32
 
-def window_shapes(rules: DataFrame) -> Column:
-    """One list of the valid rules' distinct `window_sec` and `slide_sec`, each with the `rules` that use it.
+_SHAPE = ["window_sec", "slide_sec"]
 
-    Rules are written by hand and do not grow with the data, so every task can hold the whole list.
-    """
-    valid = rules.where(
+
+def valid_rules(rules: DataFrame) -> DataFrame:
+    return rules.where(
         F.col("statistic").isin("avg", "max")
         & (F.col("window_sec") > 0)
         & (F.col("slide_sec") > 0)
         & F.col("metric_a").isin(*METRICS)
         & F.col("metric_b").isin(*METRICS)
     )
-    rule = F.struct("rule_id", "statistic", "metric_a", "limit_a", "metric_b", "limit_b")
-    shapes = valid.groupBy("window_sec", "slide_sec").agg(F.collect_list(rule).alias("rules"))
-    return shapes.select(F.sort_array(F.collect_list(F.struct("*")))).scalar()
 
 
-def windows_of_all_shapes(samples: DataFrame, shapes: Column) -> DataFrame:
-    """Per server, `shape` number and window: every metric's maximum and the parts of its mean.
+def _shape_pages(rules: DataFrame, page_size: int) -> Iterator[list[Row]]:
+    """The rules' distinct shapes, a bounded number at a time. Without rules there is one empty page."""
+    remaining = shapes = rules.select(*_SHAPE).distinct()
+    while True:
+        page = remaining.orderBy(*_SHAPE).take(page_size + 1)
+        yield page[:page_size]
+        if len(page) <= page_size:
+            return
+        following = F.struct(*(F.lit(length).cast("long") for length in page[-1]))
+        remaining = shapes.where(F.struct(*_SHAPE) >= following)
+
+
+def _peaks() -> list[Column]:
+    return [F.max(metric).alias(metric) for metric in METRICS]
+
+
+def summarise_seconds(samples: DataFrame) -> DataFrame:
+    """Per server and second: every metric's maximum and the parts of its mean, each server in one partition."""
+    sums = (F.sum(part).alias(name) for name, part in mean_parts(*METRICS).items())
+    return samples.groupBy("server_id", "sec").agg(*sums, *_peaks()).repartition("server_id")
 
-    The samples are read and shuffled once, reduced to one summary per server and second. Seconds that
-    fall into the same windows of a shape are merged before those windows are spelled out.
-    """
-    sums = mean_parts(*METRICS)
-    peaks = [F.max(metric).alias(metric) for metric in METRICS]
-    merged = [*(F.sum(name).alias(name) for name in sums), *peaks]
-    seconds = samples.groupBy("server_id", "sec").agg(*(F.sum(part).alias(name) for name, part in sums.items()), *peaks)
 
-    together = seconds.repartition("server_id").withColumn("shapes", shapes)
-    shaped = together.select("*", F.posexplode("shapes").alias("shape", "lengths"))
-    second, size, slide = F.col("sec"), F.col("lengths.window_sec"), F.col("lengths.slide_sec")
-    starts = {"first": first_start(second, size, slide), "last": floor_to(second, slide), "slide": slide}
-    panes = shaped.withColumns(starts).groupBy("server_id", "shape", *starts).agg(*merged)
-    in_windows = panes.withColumn(START, F.explode(steps(F.col("first"), F.col("last"), F.col("slide"))))
-    return in_windows.groupBy("server_id", "shape", START).agg(*merged)
+def summarise_windows(seconds: DataFrame, shapes: Sequence[Row]) -> DataFrame:
+    """The same per server, shape and window. Seconds that share all their windows are merged first."""
+    merged = [*(F.sum(name).alias(name) for name in mean_parts(*METRICS)), *_peaks()]
+    lengths = (F.lit([shape[name] for shape in shapes]).cast("array<long>").alias(name) for name in _SHAPE)
+    shaped = seconds.select("*", F.inline(F.arrays_zip(*lengths)))
+    second, size, slide = F.col("sec"), F.col("window_sec"), F.col("slide_sec")
+    starts = {"first": first_start(second, size, slide), "last": floor_to(second, slide)}
+    panes = shaped.withColumns(starts).groupBy("server_id", *_SHAPE, *starts).agg(*merged)
+    in_windows = panes.withColumn(START, F.explode(steps(F.col("first"), F.col("last"), slide)))
+    return in_windows.groupBy("server_id", *_SHAPE, START).agg(*merged)
 
 
 def _is_above(side: str) -> Column:
@@ -57,13 +75,14 @@ def _is_above(side: str) -> Column:
     return clearly_above(chosen, F.col(f"limit_{side}"))
 
 
-def backtest(rules: DataFrame, samples: DataFrame) -> DataFrame:
+def backtest(rules: DataFrame, samples: DataFrame, shapes_per_pass: int = SHAPES_PER_PASS) -> DataFrame:
     """Per rule and server: the windows judged, and in how many both metrics or only one were above."""
-    shapes = window_shapes(rules)
-    windows = windows_of_all_shapes(samples, shapes).withColumn("rules", F.get(shapes, "shape")["rules"])
+    rules, seconds = valid_rules(rules), summarise_seconds(samples)
+    passes = (summarise_windows(seconds, shapes) for shapes in _shape_pages(rules, shapes_per_pass))
+    windows = stack(*passes).join(rules, _SHAPE)
     a, b = F.col("a"), F.col("b")
     return (
-        with_parsed(windows.select("*", F.inline("rules")), a=_is_above("a"), b=_is_above("b"))
+        with_parsed(windows, a=_is_above("a"), b=_is_above("b"))
         .where(a.isNotNull() & b.isNotNull())
         .groupBy("rule_id", "server_id")
         .agg(

@@ -16,8 +16,9 @@ from rackpulse.operators.skew import join_per_key
 from rackpulse.plans.capacity.regular_series import cpu_mem_asof_alignment
 from rackpulse.plans.reports.cpu_mem import cpu_mem_report
 from rackpulse.plans.reports.net_disk import net_disk_report, read_landed_tables
+from rackpulse.plans.tuning.backtest import backtest, rule_backtest
 from rackpulse.session import overridden
-from rackpulse.sources.archive import read_stamped
+from rackpulse.sources.archive import read_samples, read_stamped, read_table
 from tests.comparing import assert_rows, assert_same_table, run_sql
 
 AS_ON_LARGE_DATA = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
@@ -84,6 +85,12 @@ def test_asof_join_gives_the_same_rows_when_slices_are_split(spark, awkward_arch
     assert_same_table(aligned, run_sql(awkward_archive, defining_sql(cpu_mem_asof_alignment)))
 
 
+def test_backtest_gives_the_same_counts_in_several_passes(spark, awkward_archive):
+    rules, samples = read_table(spark, awkward_archive, "alert_rules"), read_samples(spark, awkward_archive)
+    counts = backtest(rules, samples, shapes_per_pass=2)
+    assert_same_table(counts, run_sql(awkward_archive, defining_sql(rule_backtest)))
+
+
 def test_percentiles_are_exact_among_ties_near_ties_and_extremes(spark):
     rng = random.Random(8)
     groups = {
