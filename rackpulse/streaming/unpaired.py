@@ -58,7 +58,7 @@ def start_unpaired(
     """
     unpaired, recent = unpaired_table(job), _recent_table(job)
 
-    def judge(arrived: DataFrame, number: int) -> None:
+    def report(arrived: DataFrame, number: int) -> None:
         with cached(stack(recent.read_last(before=number), arrived)) as messages:
             (log_time,) = messages.agg(F.max(F.unix_micros("logged_at"))).first()
             expired = F.unix_micros("logged_at") + (patience_sec + grace_sec) * MICROS < F.lit(log_time)
@@ -67,7 +67,7 @@ def start_unpaired(
                 recent.append(number, remaining.where(~expired))
 
     messages = with_fields(topics.subscribe(job.spark, CPU_MEM_GROUP.feeds)).select(*_COLUMNS)
-    return job.start(messages.dropna(subset=["ts", "server_id"]), judge, [unpaired.folder, recent.folder])
+    return job.start(messages.dropna(subset=["ts", "server_id"]), report, [unpaired.folder, recent.folder])
 
 
 def unpaired_at_end_of_log(job: StreamJob) -> DataFrame:

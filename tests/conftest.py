@@ -10,14 +10,14 @@ from tests.made_up import awkward_tables, extreme_tables, write_archive
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    """A session in an odd time zone, on which no result may depend."""
+    """A session in an odd time zone, on which no result may depend. As on a cluster, failed tasks are retried."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
