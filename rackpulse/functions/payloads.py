@@ -8,19 +8,23 @@ from pyspark.sql import functions as F
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
 
 
-def parse_object(payload: Column, schema: str) -> Column:
-    """The payload as the given struct or map type; null unless it is exactly one complete object.
+def parse_padded(payload: Column, schema: str) -> Column:
+    """The payload as the first of two array items of the given struct or map type.
 
-    `from_json` stops reading after the first value and would overlook trailing text. Parsing the
-    payload as the first of two array items makes it read, and so validate, every character.
+    `from_json` stops reading after the first value and would overlook trailing text. With a second item
+    to reach, it has to read, and so validate, every character.
     """
-    items = F.from_json(F.concat(F.lit("["), payload, F.lit(",{}]")), f"array<{schema}>", _STRICT)
-    return F.transform(F.array(items), lambda parsed: F.when(F.size(parsed) == 2, F.get(parsed, 0)))[0]
+    return F.from_json(F.concat(F.lit("["), payload, F.lit(",{}]")), f"array<{schema}>", _STRICT)
+
 
+def unpadded(items: Column) -> Column:
+    """The object inside the result of `parse_padded`; null unless the payload was exactly one complete object."""
+    return F.when(F.size(items) == 2, F.get(items, 0))
 
-def text_fields(payload: Column, names: Iterable[str]) -> Column:
-    """A struct with the text of the named keys. If a key repeats, its last value counts."""
-    return parse_object(payload, f"struct<{', '.join(f'{name}: string' for name in names)}>")
+
+def parse_object(payload: Column, schema: str) -> Column:
+    """Both steps in one expression. It parses twice, so it suits conditions that few rows reach."""
+    return unpadded(parse_padded(payload, schema))
 
 
 def has_keys(payload: Column, names: Iterable[str]) -> Column:

@@ -31,6 +31,11 @@ def spells_non_finite(cell: Column) -> Column:
     return cell.rlike(_NON_FINITE)
 
 
+def spells_number(cell: Column) -> Column:
+    """Whether `any_number` would give a value, without working that value out. Never null."""
+    return cell.isNotNull() & (cell.rlike(_DECIMAL) | spells_non_finite(cell))
+
+
 def any_number(cell: Column) -> Column:
     """The cell's value including NaN and infinities; null if it is no number at all."""
     non_finite = F.when(spells_non_finite(cell), F.coalesce(cell.try_cast("double"), F.lit(math.nan)))

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from rackpulse.functions.clock import clock_seconds
 from rackpulse.functions.names import clean_name, none_if_empty
-from rackpulse.functions.payloads import close_object, has_keys, open_object, text_fields
-from rackpulse.functions.readings import any_number, reading
+from rackpulse.functions.payloads import close_object, has_keys, open_object, parse_padded, unpadded
+from rackpulse.functions.readings import any_number, reading, spells_number
 from rackpulse.functions.rules import all_of, first_match
 from rackpulse.model import FEEDS, METRICS, Feed, metrics_of, topics_of
 from rackpulse.operators.cleaning import with_parsed
@@ -19,7 +19,7 @@ ARRIVAL_ORDER = ("logged_at", "partition_no", "offset_no")
 
 def is_sendable() -> Column:
     """Whether all five metric cells of a source row are numbers."""
-    return all_of(any_number(F.col(metric)).isNotNull() for metric in METRICS)
+    return all_of(spells_number(F.col(metric)) for metric in METRICS)
 
 
 def encode_messages(source: DataFrame, feeds: tuple[Feed, ...] = FEEDS) -> DataFrame:
@@ -45,10 +45,17 @@ def by_topic(choose: Callable[[Feed], object], feeds: tuple[Feed, ...] = FEEDS)
     return first_match((F.col("topic") == feed.topic, choose(feed)) for feed in feeds)
 
 
+def with_object(messages: DataFrame, schema: str) -> DataFrame:
+    """Add `members`: the payload as a struct or map, parsed once, or null if it is not one JSON object."""
+    padded = messages.withColumn("members", parse_padded(F.col("payload"), schema))
+    return with_parsed(padded, members=unpadded(F.col("members")))
+
+
 def with_fields(messages: DataFrame, metrics: Sequence[str] = ()) -> DataFrame:
     """Add `is_object` and the payload's `ts`, `server_id` and `metrics`, all still as text."""
-    decoded = with_parsed(messages, fields=text_fields(F.col("payload"), ("ts", "server_id", *metrics)))
-    return decoded.select(*messages.columns, F.col("fields").isNotNull().alias("is_object"), "fields.*")
+    fields = ", ".join(f"{name}: string" for name in ("ts", "server_id", *metrics))
+    decoded = with_object(messages, f"struct<{fields}>")
+    return decoded.select(*messages.columns, F.col("members").isNotNull().alias("is_object"), "members.*")
 
 
 def own_readings(metrics: Sequence[str]) -> dict[str, Column]:

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rackpulse.functions.clock import is_clock_text
-from rackpulse.functions.payloads import json_type, parse_object
+from rackpulse.functions.payloads import json_type
 from rackpulse.functions.readings import reading
 from rackpulse.functions.rules import any_of, first_match
 from rackpulse.model import FEEDS, METRICS, topics_of
 from rackpulse.operators.cleaning import with_parsed
-from rackpulse.operators.messages import POSITION, by_topic, decoding_failure, with_fields
+from rackpulse.operators.messages import POSITION, by_topic, decoding_failure, with_fields, with_object
 from rackpulse.sources.archive import read_messages
 from rackpulse.sources.tables import replace_table
 from rackpulse.sources.workspace import result_folder
@@ -37,8 +37,7 @@ def message_dead_letters(spark: SparkSession, archive: str) -> DataFrame:
 
 def observed_fields(messages: DataFrame) -> DataFrame:
     """Per topic, top-level key and JSON type: how often and since when it occurs, and whether it should."""
-    objects = with_parsed(messages, members=parse_object(F.col("payload"), "map<string, variant>"))
-    members = objects.select(
+    members = with_object(messages, "map<string, variant>").select(
         "topic",
         "logged_at",
         F.reverse(F.map_keys("members")).alias("keys_backwards"),

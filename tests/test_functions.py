@@ -57,7 +57,8 @@ def test_names_lose_ascii_white_space_and_case(spark):
 def test_a_payload_must_be_exactly_one_object(spark):
     objects = {'{"ts": "a"}': "a", ' {"v": NaN, "\\u0074s": "a"}\n': "a", '{"ts": "a", "ts": "b"}': "b"}
     others = ['{"ts": "a"', '{"ts": "a"} x', '{"ts": "a"},{"ts": "a"}', '[{"ts": "a"}]', "{'ts': 'a'}", "", None]
-    assert_maps(spark, lambda payload: payloads.text_fields(payload, ["ts"])["ts"], objects | dict.fromkeys(others))
+    cases = objects | dict.fromkeys(others)
+    assert_maps(spark, lambda payload: payloads.parse_object(payload, "struct<ts: string>")["ts"], cases)
 
 
 def test_a_key_with_null_is_present(spark):

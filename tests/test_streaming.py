@@ -21,6 +21,7 @@ from rackpulse.streaming import (
     landing,
     live_alerts,
     notifications,
+    replay,
     resent,
     resuming,
     sessions,
@@ -111,6 +112,14 @@ def test_crashes_and_batch_sizes_change_nothing(awkward_archive, topics, job, na
     assert_same_table(result(job), run_sql(awkward_archive, defining_sql(all_queries()[name])))
 
 
+def test_a_replay_in_many_instalments_gives_the_same_sessions(spark, awkward_archive, monkeypatch):
+    monkeypatch.setattr(replay, "_FEWEST_INSTALMENTS", 10)
+    query = sessions.stream_reporting_sessions
+    found = query(spark, awkward_archive)
+    assert any("merged_8" in path for path in found.inputFiles())
+    assert_same_table(found, run_sql(awkward_archive, defining_sql(query)))
+
+
 def assert_one_copy_of_each_message(passed_on: DataFrame, archive: str) -> None:
     log = pq.read_table(table_path(archive, "topic_messages"), columns=passed_on.columns)
     copies = {row for row in zip(*log.to_pydict().values()) if row[0] in topics_of(FEEDS) and row[1] is not None}
@@ -163,7 +172,11 @@ def test_new_progress_is_not_let_loose_on_old_output(topics, job, send, tmp_path
 
 def test_a_late_message_revises_only_its_own_windows(topics, job, send):
     alerts = live_alerts.cpu_mem_alert_table(job)
-    send(*(sent(feed, "web", second, 70.0) for feed in (CPU, MEM) for second in (55, 900)), sent(CPU, "web", 61, 100.0))
+    send(sent(CPU, "web", 61, 100.0))
+    live_alerts.start_cpu_mem_alerts(topics, job).awaitTermination()
+    assert alerts.read().isEmpty()
+
+    send(*(sent(feed, "web", second, 70.0) for feed in (CPU, MEM) for second in (55, 900)))
     live_alerts.start_cpu_mem_alerts(topics, job).awaitTermination()
     assert {row.alert for row in alerts.read().collect()} == {None}
 
