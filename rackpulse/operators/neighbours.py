@@ -80,8 +80,8 @@ def running_maximum_at(events: DataFrame, probes: DataFrame, keys: Sequence[str]
     per_second = stack(events, probed).groupBy(*keys, "second").agg(F.max("value").alias("value"))
     before = F.max("value").over(earlier_rows(Window.partitionBy(*keys).orderBy("second")))
     carried = per_second.withColumn("value", before)
-    in_probed_seconds = events.join(probed, [*keys, "second"], "left_semi")
-    nearby = in_probed_seconds.groupBy(*keys, "second", "at").agg(F.max("value").alias("value"))
+    per_instant = events.groupBy(*keys, "second", "at").agg(F.max("value").alias("value"))
+    nearby = per_instant.join(probed, [*keys, "second"], "left_semi")
 
     order = Window.partitionBy(*keys, "second").orderBy(F.asc_nulls_first("at"), F.asc_nulls_first("is_probe"))
     timeline = stack(probes.withColumn("is_probe", F.lit(True)), carried, nearby)

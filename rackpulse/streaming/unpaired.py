@@ -8,6 +8,7 @@ from rackpulse.functions.clock import MICROS, floor_to
 from rackpulse.model import CPU, CPU_MEM_GROUP, LATENESS_SEC, MEM
 from rackpulse.operators.cleaning import stack
 from rackpulse.operators.messages import POSITION, with_fields
+from rackpulse.operators.skew import ROWS_PER_TASK, with_salts
 from rackpulse.session import cached
 from rackpulse.sources.tables import AppendTable
 from rackpulse.sources.topics import Topics
@@ -26,7 +27,7 @@ def _recent_table(job: StreamJob) -> AppendTable:
     return job.append_table("recent_messages", f"{_SCHEMA}, paired boolean")
 
 
-def mark_paired(messages: DataFrame, patience_sec: int) -> DataFrame:
+def mark_paired(messages: DataFrame, patience_sec: int, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Set `paired` where the other topic has the same sample within `patience_sec` of the message.
 
     In slots as long as the patience, a message vouches for its own slot, the start of the next and the
@@ -45,8 +46,9 @@ def mark_paired(messages: DataFrame, patience_sec: int) -> DataFrame:
         .withColumn("topic", other_topic)
     )
     found = F.col("paired") | (logged <= F.col("until")) | (logged >= F.col("since"))
-    matched = messages.withColumn("slot", slot).join(vouched, ["ts", "server_id", "topic", "slot"], "left")
-    return matched.select(*_COLUMNS, found.eqNullSafe(True).alias("paired"))
+    placed, keys = messages.withColumn("slot", slot), ["ts", "server_id", "topic", "slot"]
+    salted, copies = with_salts(placed, vouched, placed.groupBy(*keys).count(), keys, rows_per_task)
+    return salted.join(copies, [*keys, "salt"], "left").select(*_COLUMNS, found.eqNullSafe(True).alias("paired"))
 
 
 def start_unpaired(

@@ -19,6 +19,7 @@ from rackpulse.plans.reports.net_disk import net_disk_report, read_landed_tables
 from rackpulse.plans.tuning.backtest import backtest, rule_backtest
 from rackpulse.session import overridden
 from rackpulse.sources.archive import read_samples, read_stamped, read_table
+from rackpulse.streaming.unpaired import mark_paired
 from tests.comparing import assert_rows, assert_same_table, run_sql
 
 AS_ON_LARGE_DATA = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
@@ -85,6 +86,23 @@ def test_asof_join_gives_the_same_rows_when_slices_are_split(spark, awkward_arch
     assert_same_table(aligned, run_sql(awkward_archive, defining_sql(cpu_mem_asof_alignment)))
 
 
+def test_many_copies_of_a_message_all_find_their_one_partner(spark):
+    messages = spark.range(0, 900, numPartitions=6).selectExpr(
+        "if(id = 0, 'topic-mem', 'topic-cpu') AS topic",
+        "0 AS partition_no",
+        "id AS offset_no",
+        "'00:00:00' AS ts",
+        "if(id % 3 = 0, 'paired', 'alone') AS server_id",
+        "timestamp_seconds(1) AS logged_at",
+        "false AS paired",
+    )
+    marked = mark_paired(messages, patience_sec=20, rows_per_task=50)
+    assert sorted(marked.groupBy("server_id", "paired").count().collect()) == [
+        ("alone", False, 600),
+        ("paired", True, 300),
+    ]
+
+
 def test_backtest_gives_the_same_counts_in_several_passes(spark, awkward_archive):
     rules, samples = read_table(spark, awkward_archive, "alert_rules"), read_samples(spark, awkward_archive)
     counts = backtest(rules, samples, shapes_per_pass=2)
