@@ -6,6 +6,8 @@ import pytest
 
 from rackpulse.catalog import all_queries
 from rackpulse.cli import main
+from rackpulse.streaming.job import StreamJob
+from rackpulse.streaming.status import landed_statistics_table
 from tests.comparing import csv_rows
 
 SOURCE = """\
@@ -51,10 +53,28 @@ def test_a_chain_and_a_stream_take_their_own_settings(spark, run, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/live/flood_notifications").count() == 2
 
 
+def test_resume_without_commits_delivers_everything(spark, run, empty_archive, tmp_path):
+    run("publish --source @/source.csv --topics @/topics --quarantine @/bad")
+    commits = f"--commits {empty_archive}/offset_commits.parquet"
+    run(f"resume consumer-group-2 --topics @/topics {commits} --output @/resumed --progress @/progress")
+    assert spark.read.parquet(f"{tmp_path}/resumed/consumer-group-2/messages").count() == 4
+
+
+def test_watch_picks_up_a_file_from_another_writer(spark, run, tmp_path):
+    folder = tmp_path / "landed" / "feed=disk"
+    folder.mkdir(parents=True)
+    (folder / "disk.csv").write_bytes(b"09:00:00,Web 1,5\r\n09:00:30,web1,7\r\n")
+    run("watch --landed @/landed --output @/live --progress @/progress")
+    statistics = landed_statistics_table(StreamJob(spark, f"{tmp_path}/live", f"{tmp_path}/progress")).read()
+    assert statistics.collect() == [("disk", "web1", 540, 2, 6.0, 7.0)]
+
+
 def test_a_query_is_shown_or_stored(spark, run, small_archive, tmp_path):
     assert "column_name" in run(f"query source_validation --archive {small_archive}")
     run(f"query source_validation --archive {small_archive} --parquet @/verdicts")
     assert spark.read.parquet(f"{tmp_path}/verdicts").columns == ["column_name", "verdict", "cells"]
+    run(f"query source_validation --archive {small_archive} --csv @/listed")
+    assert ["ts", "ok"] in [row[:2] for row in csv_rows(tmp_path / "listed", ["column_name", "verdict", "cells"])]
 
 
 def test_the_catalogue_describes_every_query_as_its_code_does():
