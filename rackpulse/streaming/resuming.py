@@ -49,7 +49,8 @@ def start_resuming(topics: Topics, job: StreamJob, group: ConsumerGroup, commits
     """Append the messages at or beyond the group's positions to its output, then move the positions on.
 
     The positions decide what is delivered, so the output stays exact even if the stream's own progress
-    is lost. `commits` matters only on the first start.
+    is lost. As on any broker, a partition's offsets must rise from one batch to the next. `commits`
+    matters only on the first start.
     """
     delivered, positions = delivered_table(job, group), position_table(job, group)
     numbers = itertools.count(delivered.next_number())

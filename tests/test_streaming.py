@@ -10,7 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rackpulse.catalog import all_queries, defining_sql
-from rackpulse.model import CPU, CPU_MEM_GROUP, DISK, FEEDS, GROUPS, MEM, NET, NET_DISK_GROUP, topics_of
+from rackpulse.model import CPU, CPU_MEM_GROUP, DISK, FEEDS, GROUPS, MEM, NET, NET_DISK_GROUP, SlidingWindow, topics_of
+from rackpulse.operators.messages import route_messages
+from rackpulse.operators.pairing import pair_panes, paired_instants
+from rackpulse.plans.reports.cpu_mem import window_averages
 from rackpulse.session import overridden
 from rackpulse.sources.archive import SCHEMAS, read_table, table_path
 from rackpulse.sources.topics import FolderTopics
@@ -187,6 +190,14 @@ def test_a_late_message_revises_only_its_own_windows(topics, job, send):
     assert alerts.read().count() == 7
 
 
+def test_revised_windows_of_another_shape_equal_the_batch_ones(spark, awkward_archive):
+    window, feeds = SlidingWindow(140, 45), CPU_MEM_GROUP.feeds
+    start = partial(live_alerts.start_cpu_mem_alerts, window=window)
+    streamed = live_alerts.cpu_mem_alert_table(replay.replay_log(spark, awkward_archive, start, feeds=feeds)).read()
+    instants = paired_instants(route_messages(read_table(spark, awkward_archive, "topic_messages"), feeds))
+    assert_same_table(streamed.drop("alert"), window_averages(pair_panes(instants, window), window).toArrow())
+
+
 def test_a_late_message_joins_two_sessions(topics, job, send):
     for seconds in ([0, 100, 160, 500], [130]):
         send(*(sent(DISK, "web", second, 1.0) for second in seconds))
