@@ -26,7 +26,7 @@ from rackpulse.llm.arrays import bounds_of
 BLOCK_BITS = 1 << 16
 
 _MAGIC = b"WAVELET1"
-_HEADER = "<8s4q"
+_HEADER = "<8s5q"
 
 
 def _plane_count(alphabet_size: int) -> int:
