@@ -15,6 +15,11 @@ Position = Callable[[Column], Column]
 _BANDS_PER_LOG_UNIT = 1024
 
 
+def value_band(number: Column) -> Column:
+    """The number of a narrow band of values. Bands rise with the values, and all doubles need 1.5 million."""
+    return F.coalesce(F.floor(F.signum(number) * F.log1p(F.abs(number)) * _BANDS_PER_LOG_UNIT), F.lit(0))
+
+
 def percentile(percent: int) -> Position:
     """The position `percent` hundredths into a group, rounded up, in exact whole-number arithmetic."""
     return lambda size: F.call_function("div", size.cast("long") * percent + 99, F.lit(100))
@@ -46,8 +51,7 @@ def values_at(
     # With nulls ruled out here, the join below pushes down no filter of its own. Both uses of
     # `counted` then stay identical and share one shuffle, instead of reading the input twice.
     filled = rows.where(all_of(F.col(name).isNotNull() for name in (*keys, value)))
-    band = F.coalesce(F.floor(F.signum(number) * F.log1p(F.abs(number)) * _BANDS_PER_LOG_UNIT), F.lit(0))
-    counted = filled.groupBy(*keys, value).agg(F.count("*").alias("copies")).withColumn("band", band)
+    counted = filled.groupBy(*keys, value).agg(F.count("*").alias("copies")).withColumn("band", value_band(number))
 
     histogram = counted.groupBy(*keys, "band").agg(
         F.sum(copies).alias("in_band"),

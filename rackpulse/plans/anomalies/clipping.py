@@ -1,99 +1,93 @@
 """Each server's normal inbound traffic, found by discarding outliers until none remain.
 
-Readings are first reduced to distinct values with their counts. A server with few enough of those is
-finished inside one task. Any larger server stays distributed and takes one aggregation per step.
+Outliers leave from the two ends of a server's values. So a task gets those ends value by value, and what
+lies between as the count, mean and variance of narrow bands, and runs round after round on that bounded
+summary. Should a cut fall inside a band, another pass summarises what is left of that server.
 """
 
 import itertools
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rackpulse.functions.readings import finite
 from rackpulse.model import NET
 from rackpulse.operators.cleaning import by_server, stack
+from rackpulse.operators.ranks import value_band
+from rackpulse.operators.series import so_far
+from rackpulse.operators.skew import join_per_key
 from rackpulse.sources.archive import read_table
-from rackpulse.sources.workspace import materialize, materialize_measured
+from rackpulse.sources.workspace import materialize, materialize_measured, staging_folder
 
-VALUES_PER_TASK = 1_000_000
+READINGS_PER_END = 500_000
 
 # Added to the allowed distance, so that rounding noise cannot discard the readings of a flat series.
 _SLACK = 0.001
 
-_SCHEMA = "server_id string, readings long, kept long, rounds int, baseline double, upper_limit double"
+_PASS_RESULT = (
+    "server_id string, readings long, kept long, rounds int, baseline double, upper_limit double, "
+    "low double, high double, settled boolean"
+)
 
 
-def _clip_within_tasks(values: DataFrame, deviations: float) -> DataFrame:
+def _summarise(readings: DataFrame, readings_per_end: int) -> DataFrame:
+    """Each server's readings as disjoint parts, each with its `count`, `mean`, `variance`, `low` and `high`."""
+    banded = readings.withColumn("band", value_band(F.col("value")))
+    moments = {"count": F.count, "mean": F.avg, "variance": F.var_pop, "low": F.min, "high": F.max}
+    bands = banded.groupBy("server_id", "band").agg(*(of("value").alias(name) for name, of in moments.items()))
+    orders = (Window.partitionBy("server_id").orderBy(direction("band")) for direction in (F.asc, F.desc))
+    depth = F.least(*(F.sum("count").over(so_far(order)) for order in orders))
+    bands = bands.withColumn("at_an_end", depth <= readings_per_end)
+
+    values = banded.groupBy("server_id", "band", "value").count()
+    ends = values.join(bands.where("at_an_end"), ["server_id", "band"], "left_semi")
+    singly = ends.withColumns({"variance": F.lit(0.0), **dict.fromkeys(("mean", "low", "high"), F.col("value"))})
+    return stack(singly, bands.where("NOT at_an_end")).select("server_id", *moments)
+
+
+def _clip(parts: DataFrame, deviations: float) -> DataFrame:
+    """Run rounds until a server is `settled`, or until only its readings can tell what lies from `low` to `high`."""
+
     def clip(server: pd.DataFrame) -> pd.DataFrame:
-        value, copies = server["value"].to_numpy(), server["copies"].to_numpy()
-        readings = copies.sum()
-        for step in itertools.count():
-            mean = np.average(value, weights=copies)
-            reach = deviations * np.sqrt(np.average((value - mean) ** 2, weights=copies))
-            far = np.abs(value - mean) > reach + _SLACK
-            if not far.any():
-                return pd.DataFrame([(server["server_id"].iat[0], readings, copies.sum(), step, mean, mean + reach)])
-            value, copies = value[~far], copies[~far]
-
-    return values.groupBy("server_id").applyInPandas(clip, _SCHEMA)
-
-
-def _clip_across_tasks(values: DataFrame, servers: DataFrame, deviations: float) -> DataFrame:
-    """What remains of a server is always a range of values, so only that range is carried between steps."""
-    value, copies = F.col("value"), F.col("copies")
-    # Measuring from the previous mean keeps the sums of squares small enough to subtract safely.
-    offset = value - F.col("baseline")
-    shift = F.sum(offset * copies) / F.sum(copies)
-    variance = F.sum(offset * offset * copies) / F.sum(copies) - shift * shift
-    allowed = F.col("reach") + _SLACK
-    settled = F.greatest(F.col("high") - F.col("baseline"), F.col("baseline") - F.col("low")) <= allowed
-
-    finished = []
-    for step in itertools.count():
-        remaining = values.join(servers, "server_id").where(value.between(F.col("low"), F.col("high")))
-        moments = remaining.groupBy("server_id", "readings").agg(
-            F.sum(copies).alias("kept"),
-            (F.max("baseline") + shift).alias("baseline"),
-            (deviations * F.sqrt(F.greatest(variance, F.lit(0.0)))).alias("reach"),
-            F.min(value).alias("low"),
-            F.max(value).alias("high"),
-        )
-        moments, progress = materialize_measured(moments, unsettled=F.count_if(~settled))
-        upper_limit = (F.col("baseline") + F.col("reach")).alias("upper_limit")
-        done = moments.where(settled).withColumn("rounds", F.lit(step))
-        finished.append(done.select("server_id", "readings", "kept", "rounds", "baseline", upper_limit))
-        if not progress["unsettled"]:
-            return stack(*finished)
-        servers = moments.where(~settled).withColumns(
-            {
-                "low": F.greatest("low", F.col("baseline") - allowed),
-                "high": F.least("high", F.col("baseline") + allowed),
-            }
-        )
-
-
-def clip_baselines(net: DataFrame, deviations: float = 3, values_per_task: int = VALUES_PER_TASK) -> DataFrame:
+        remaining = server[["count", "mean", "variance", "low", "high"]].to_numpy(float)
+        for rounds in itertools.count():
+            count, mean, variance, low, high = remaining.T
+            baseline = np.average(mean, weights=count)
+            reach = deviations * np.sqrt(np.average(variance + (mean - baseline) ** 2, weights=count))
+            least, most = baseline - reach - _SLACK, baseline + reach + _SLACK
+            cut, gone = (low < least) | (high > most), (high < least) | (low > most)
+            if not cut.any() or (cut & ~gone).any():
+                totals = server["count"].sum(), int(count.sum()), rounds + int(cut.any())
+                outcome = baseline, baseline + reach, max(least, low.min()), min(most, high.max()), not cut.any()
+                return pd.DataFrame([(server["server_id"].iat[0], *totals, *outcome)])
+            remaining = remaining[~gone]
+
+    return parts.groupBy("server_id").applyInPandas(clip, _PASS_RESULT)
+
+
+def clip_baselines(net: DataFrame, deviations: float = 3, readings_per_end: int = READINGS_PER_END) -> DataFrame:
     """Per server of the landed network rows: the mean and upper limit of the readings that survive."""
     if deviations < 1:
         raise ValueError(f"fewer than one deviation could discard every reading, got {deviations}")
-    readings = by_server(net, value=finite(F.col("net_in"))).dropna(subset=["value"])
-    values = materialize(readings.groupBy("server_id", "value").agg(F.count("*").alias("copies")))
-    servers = values.groupBy("server_id").agg(
-        F.count("*").alias("distinct_values"),
-        F.sum("copies").alias("readings"),
-        F.avg("value").alias("baseline"),
-        F.min("value").alias("low"),
-        F.max("value").alias("high"),
-    )
-    large, found = materialize_measured(servers.where(F.col("distinct_values") > values_per_task), servers=F.count("*"))
-    if not found["servers"]:
-        return _clip_within_tasks(values, deviations)
-    return stack(
-        _clip_within_tasks(values.join(large, "server_id", "left_anti"), deviations),
-        _clip_across_tasks(materialize(values.join(large, "server_id", "left_semi")), large, deviations),
-    )
+    remaining = readings = by_server(net, value=finite(F.col("net_in"))).dropna(subset=["value"])
+    passes = []
+    with staging_folder(net.sparkSession) as staging:
+        while True:
+            clipped, folder = _clip(_summarise(remaining, readings_per_end), deviations), f"{staging}/{len(passes)}"
+            servers, found = materialize_measured(clipped, folder, open=F.count_if(~clipped.settled))
+            passes.append(servers)
+            if not found["open"]:
+                break
+            ranges = servers.where("NOT settled").select("server_id", "low", "high")
+            sized = ranges.join(passes[0].select("server_id", "readings"), "server_id")
+            remaining = join_per_key(readings, sized, "server_id", "readings").where("value BETWEEN low AND high")
+
+        final = (F.max_by(name, "settled").alias(name) for name in ("baseline", "upper_limit"))
+        counts = F.max("readings").alias("readings"), F.min("kept").alias("kept")
+        rounds = F.sum("rounds").cast("int").alias("rounds")
+        return materialize(stack(*passes).groupBy("server_id").agg(*counts, rounds, *final))
 
 
 def clipped_net_baselines(spark: SparkSession, archive: str) -> DataFrame:

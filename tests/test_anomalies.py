@@ -24,9 +24,27 @@ def test_clipped_baselines(spark, archive):
     assert_rows(clipping.clipped_net_baselines(spark, archive), clipped(archive))
 
 
-def test_servers_too_large_for_one_task_are_clipped_alike(spark, awkward_archive):
+@pytest.mark.parametrize("readings_per_end", [0, 10])
+def test_huge_outliers_and_several_passes_cost_no_accuracy(spark, archive_of, readings_per_end):
+    normal = [*np.random.default_rng(0).normal(100, 1, 200), *np.linspace(103, 104.5, 12)]
+    rows = [(None, str(outlier), value, 0.0) for outlier in (4294967295.0, 1e12, 1e18) for value in (*normal, outlier)]
+    # These readings all lie in one band, so that every round takes a pass.
+    rows += [(None, "narrow", 1e6 + value, 0.0) for value in normal]
+    archive = archive_of(net_data=rows)
+    found = clipping.clip_baselines(read_table(spark, archive, "net_data"), readings_per_end=readings_per_end)
+    assert_rows(found, clipped(archive))
+
+
+def test_servers_with_more_readings_than_a_task_takes_are_clipped_alike(spark, awkward_archive):
     net = read_table(spark, awkward_archive, "net_data")
-    assert_rows(clipping.clip_baselines(net, values_per_task=150), clipped(awkward_archive))
+    assert_rows(clipping.clip_baselines(net, readings_per_end=75), clipped(awkward_archive))
+
+
+def test_over_a_million_distinct_readings_survive_one_wild_one(spark):
+    values = 1000 + np.arange(1_100_000) / 550
+    net = spark.range(-1, len(values)).selectExpr("'big' AS server_id", "if(id < 0, 1e18, 1000 + id / 550) AS net_in")
+    expected = ("big", len(values) + 1, len(values), 1, values.mean(), values.mean() + 3 * values.std())
+    assert_rows(clipping.clip_baselines(net), [expected])
 
 
 def test_clipping_goes_on_for_as_long_as_it_takes(spark, archive_of):
