@@ -1,6 +1,6 @@
-"""Graph algorithms on edge tables of whole-number `src` and `dst`.
+"""Connected components of an edge table of whole-number `src` and `dst`.
 
-Both algorithms finish what they can inside bounded pieces of the graph before exchanging anything,
+Union-find finishes what it can inside bounded pieces of the graph before anything is exchanged,
 which saves most of the passes over the cluster. Each pass is written to the shared scratch folder.
 """
 
@@ -9,14 +9,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rackpulse.operators.tasks import portable
 from rackpulse.sources.workspace import materialize, materialize_measured, staging_folder
 
-NODES_PER_BLOCK = 4096
-
 
 @portable
 def least_connected(size: int, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
@@ -66,82 +64,3 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             leaders = materialize(chosen, f"{staging}/leaders-{number}")
             labels = _follow_leaders(labels, "component", leaders)
             edges = _follow_leaders(_follow_leaders(edges, "src", leaders), "dst", leaders)
-
-
-@portable
-def _settle_block(nodes: pd.DataFrame, edges: pd.DataFrame) -> pd.DataFrame:
-    """Pass a block's inflow along its inner edges until nothing measurable is still moving."""
-    place = pd.Index(nodes["node"])
-    src, dst, share = place.get_indexer(edges["src"]), place.get_indexer(edges["dst"]), edges["share"].to_numpy(float)
-    moving = nodes["inflow"].to_numpy()
-    score = moving.copy()
-    while moving.sum() > score.sum() * np.finfo(float).eps:
-        moving = np.bincount(dst, moving[src] * share, len(nodes))
-        score += moving
-    return nodes.drop(columns="inflow").assign(previous=nodes["score"], score=score)
-
-
-def _next_scores(scores: DataFrame, inner: DataFrame, outer: DataFrame, pool: float) -> DataFrame:
-    """Send the scores along the `outer` edges between blocks, share out the `pool`, and let each block settle."""
-    sent = outer.join(scores.select(F.col("node").alias("src"), "score"), "src")
-    arriving = sent.groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("share") * F.col("score")).alias("inflow"))
-    inflow = F.coalesce("inflow", F.lit(0.0)) + pool * F.col("fair_share")
-    fed = scores.join(arriving, "node", "left").withColumn("inflow", inflow)
-    return fed.groupBy("block").cogroup(inner.groupBy("block")).applyInPandas(_settle_block, scores.schema)
-
-
-def pagerank(
-    nodes: DataFrame,
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-11,
-    nodes_per_block: int = NODES_PER_BLOCK,
-) -> DataFrame:
-    """The stationary `score` of each `node`; scores sum to 1.
-
-    A node stands for `weight` interchangeable members and receives in proportion to that. It passes
-    `damping` of its score along its edges, and the rest, or everything if it has no edges, to all.
-
-    Blocks of consecutive node numbers settle their inner edges within a task, and passes exchange the flow
-    between blocks. The more edges connect nearby numbers, the fewer passes it takes.
-    """
-    node_count, total_weight = nodes.agg(F.count("*"), F.sum("weight")).first()
-    if not node_count:
-        return nodes.select("node", F.lit(0.0).alias("score"))
-
-    with staging_folder(nodes.sparkSession) as staging:
-        targets = nodes.select(F.col("node").alias("dst"), "weight")
-        weighted, found = materialize_measured(edges.join(targets, "dst"), f"{staging}/weighted", edges=F.count("*"))
-        fits_one_block = node_count + found["edges"] <= nodes_per_block**2
-
-        def block_of(name: str) -> Column:
-            return F.lit(0) if fits_one_block else F.floor(F.col(name) / nodes_per_block)
-
-        outgoing = materialize(weighted.groupBy("src").agg(F.sum("weight").alias("outgoing")), f"{staging}/outgoing")
-        share = damping * F.col("weight") / F.col("outgoing")
-        shares = weighted.join(outgoing, "src").select("src", "dst", share.alias("share"))
-        if not fits_one_block:
-            shares = materialize(shares, f"{staging}/shares")
-        inner = shares.where(block_of("src") == block_of("dst")).withColumn("block", block_of("src"))
-        outer = shares.where(block_of("src") != block_of("dst"))
-
-        scores = nodes.join(outgoing.withColumnRenamed("src", "node"), "node", "left").select(
-            "node",
-            block_of("node").alias("block"),
-            (F.col("weight") / total_weight).alias("fair_share"),
-            F.when(F.col("outgoing").isNull(), 1.0).otherwise(1 - damping).alias("given_to_all"),
-            F.lit(0.0).alias("previous"),
-            F.lit(0.0).alias("score"),
-        )
-        pool = 1.0
-        for number in itertools.count():
-            scores, sums = materialize_measured(
-                _next_scores(scores, inner, outer, pool),
-                f"{staging}/scores-{number}",
-                total=F.sum("score"),
-                pool=F.sum(F.col("score") * F.col("given_to_all")),
-                change=F.sum(F.abs(F.col("score") - F.col("previous"))),
-            )
-            pool = sums["pool"]
-            if fits_one_block or sums["change"] <= tolerance * sums["total"]:
-                return materialize(scores.select("node", (F.col("score") / sums["total"]).alias("score")))

@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from rackpulse.functions.clock import DAY, bucket_no
 from rackpulse.model import LIMITS, NET, WINDOW, Limits
-from rackpulse.operators.graphs import pagerank
+from rackpulse.operators.adjacency import TILES, Adjacency, pack_edges, pagerank
 from rackpulse.operators.tasks import compare_in_tiles, flatten_lists, portable
 from rackpulse.plans.alerting.floods import flood_onsets
 from rackpulse.plans.fleet.patterns import Patterns, group_by_pattern
 from rackpulse.sources.archive import read_readings
-from rackpulse.sources.workspace import materialize
+from rackpulse.sources.workspace import materialize, staging_folder
 
 PATTERNS_PER_BLOCK = 1024
 
@@ -33,7 +33,7 @@ class Following:
 FOLLOWING = Following()
 
 
-def _who_follows(followers: pd.DataFrame, leaders: pd.DataFrame, rule: Following, slot_sec: int) -> pd.DataFrame:
+def _who_follows(followers: pd.DataFrame, leaders: pd.DataFrame, rule: Following, slot_sec: int) -> np.ndarray:
     """Mark the seconds in each leader's wake, then count how many onsets of each follower fall on them.
 
     Two patterns can meet in several slots. Only the slot of their first coincidence reports the edge.
@@ -51,21 +51,20 @@ def _who_follows(followers: pd.DataFrame, leaders: pd.DataFrame, rule: Following
         often = np.flatnonzero(hits.sum(axis=0) >= math.ceil(len(times) * rule.min_share))
         followed.append(often[times[hits[:, often].argmax(axis=0)] // slot_sec == slot])
     src, dst = flatten_lists(followed)
-    edges = followers.iloc[src][["node", "weight"]].set_axis(["src", "followers"], axis=1)
-    return edges.assign(dst=leaders["node"].to_numpy()[dst])
+    return np.stack([followers["node"].to_numpy()[src], leaders["node"].to_numpy()[dst]])
 
 
 @portable
-def _edges_in_tile(left: pd.DataFrame, right: pd.DataFrame, rule: Following, slot_sec: int) -> pd.DataFrame:
+def _edges_in_tile(left: pd.DataFrame, right: pd.DataFrame, rule: Following, slot_sec: int, size: int) -> pd.DataFrame:
     directions = [(left, right)] if left is right else [(left, right), (right, left)]
-    return pd.concat([_who_follows(*direction, rule, slot_sec) for direction in directions])
+    return pack_edges(*np.hstack([_who_follows(*direction, rule, slot_sec) for direction in directions]), size)
 
 
 def follow_edges(patterns: Patterns, rule: Following, patterns_per_block: int) -> DataFrame:
-    """One row per pattern `src` that follows a pattern `dst`, with the number of `followers` behind `src`.
+    """An edge from every pattern to each pattern that it follows, packed by blocks of `patterns_per_block`.
 
     Patterns meet only in the time slots that their onsets or wakes touch. Slots get shorter as onsets
-    get more, and a crowded slot is split into tiles. Coincidences never become rows; only edges do.
+    get more, and a crowded slot is split into tiles. Neither coincidences nor edges become rows.
     """
     slot_sec = max(rule.max_lag_sec, DAY // (patterns.length // patterns_per_block + 1))
     touched = F.concat("times", F.transform("times", lambda onset: onset + rule.max_lag_sec))
@@ -77,8 +76,8 @@ def follow_edges(patterns: Patterns, rule: Following, patterns_per_block: int) -
         meetings.join(crowds, "slot"),
         "node",
         F.ceil(F.col("crowd") / patterns_per_block),
-        partial(_edges_in_tile, rule=rule, slot_sec=slot_sec),
-        "src long, followers long, dst long",
+        partial(_edges_in_tile, rule=rule, slot_sec=slot_sec, size=patterns_per_block),
+        TILES,
         within=["slot"],
     )
 
@@ -90,14 +89,16 @@ def rank_origins(
     if rule.max_lag_sec > WINDOW.size:
         raise ValueError(f"a lag above {WINDOW.size} seconds would let a server follow itself")
     patterns = group_by_pattern(flood_onsets(net, limits), F.col("sec").cast("int"))
-    edges = materialize(follow_edges(patterns, rule, patterns_per_block))
-    followers = edges.groupBy(F.col("dst").alias("node")).agg(F.sum("followers").alias("followers"))
     nodes = patterns.distinct.select("node", "weight")
-    ranked = nodes.join(pagerank(nodes, edges.select("src", "dst")), "node").join(followers, "node", "left")
+    with staging_folder(net.sparkSession) as staging:
+        edges = follow_edges(patterns, rule, patterns_per_block)
+        graph = Adjacency.store(edges, patterns_per_block, f"{staging}/adjacency")
+        followers = graph.sums(nodes.withColumnRenamed("weight", "value"), "followers")
+        ranked = materialize(nodes.join(pagerank(nodes, graph), "node").join(followers, "node", "left"))
     return patterns.spread(ranked).select(
         "server_id",
         F.size("times").cast("long").alias("onsets"),
-        F.coalesce("followers", F.lit(0)).alias("followers"),
+        F.coalesce("followers", F.lit(0)).cast("long").alias("followers"),
         (F.col("score") / F.col("weight")).alias("score"),
     )
 

@@ -8,8 +8,9 @@ import pytest
 
 from rackpulse.catalog import defining_sql
 from rackpulse.model import CPU, NET
-from rackpulse.operators import graphs
-from rackpulse.operators.graphs import connected_components, pagerank
+from rackpulse.operators import adjacency
+from rackpulse.operators.adjacency import TILES, Adjacency, pack_edges, pagerank
+from rackpulse.operators.graphs import connected_components
 from rackpulse.plans.fleet import flood_groups, flood_origins, peers
 from rackpulse.sources.archive import read_readings, read_stamped
 from tests.comparing import assert_rows, assert_same_table, run_sql, select_per_server
@@ -48,7 +49,7 @@ def test_flood_origins(spark, archive):
     assert_rows(flood_origins.flood_origin_ranking(spark, archive), ranked_origins(archive))
 
 
-def test_flood_origins_in_many_tiles(spark, attacked_archive):
+def test_flood_origins_in_many_tiles_and_blocks_with_twins_as_one_node(spark, attacked_archive):
     ranked = flood_origins.rank_origins(read_readings(spark, attacked_archive, NET), patterns_per_block=16)
     assert_rows(ranked, ranked_origins(attacked_archive))
 
@@ -72,12 +73,16 @@ def test_components_of_long_chains_and_a_star(spark):
     assert sorted(spans.itertuples(index=False)) == [(0, 299, 300), (300, 599, 300), (600, 899, 300), (900, 900, 1)]
 
 
+def graph_of(spark, follows: np.ndarray, nodes_per_block: int) -> Adjacency:
+    packed = pack_edges(*follows.nonzero(), nodes_per_block)
+    return Adjacency.store(spark.createDataFrame(packed, TILES), nodes_per_block)
+
+
 def test_pagerank_of_a_long_chain_takes_few_passes(spark, monkeypatch):
-    passes = Mock(wraps=graphs._next_scores)
-    monkeypatch.setattr(graphs, "_next_scores", passes)
+    passes = Mock(wraps=adjacency._next_scores)
+    monkeypatch.setattr(adjacency, "_next_scores", passes)
     follows = np.eye(2000, k=-1, dtype=bool)
-    edges = spark.range(1, 2000).selectExpr("id AS src", "id - 1 AS dst")
-    scores = pagerank(spark.range(2000).selectExpr("id AS node", "1L AS weight"), edges, nodes_per_block=60)
+    scores = pagerank(spark.range(2000).selectExpr("id AS node", "1L AS weight"), graph_of(spark, follows, 60))
     assert_rows(scores, list(enumerate(stationary_scores(follows))), tolerance=1e-12)
     assert 1 < passes.call_count < 15
 
@@ -85,7 +90,6 @@ def test_pagerank_of_a_long_chain_takes_few_passes(spark, monkeypatch):
 def test_pagerank_across_blocks(spark):
     follows = np.random.default_rng(3).random((60, 60)) < 0.3
     follows[:5] = False
-    edges = spark.createDataFrame(np.argwhere(follows).tolist(), "src long, dst long")
     nodes = spark.range(60).selectExpr("id AS node", "1L AS weight")
-    scores = pagerank(nodes, edges, tolerance=1e-6, nodes_per_block=30)
+    scores = pagerank(nodes, graph_of(spark, follows, 30), tolerance=1e-6)
     assert_rows(scores, list(enumerate(stationary_scores(follows))), tolerance=1e-6)
