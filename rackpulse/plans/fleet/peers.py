@@ -6,6 +6,7 @@ products on tiles of bounded size, and only each server's best few peers per til
 
 import math
 from functools import partial
+from itertools import combinations_with_replacement, product
 
 import numpy as np
 import pandas as pd
@@ -18,7 +19,9 @@ from rackpulse.operators.tasks import compare_in_tiles, flatten_lists, portable
 from rackpulse.sources.archive import read_stamped
 from rackpulse.sources.workspace import materialize_measured
 
-SERVERS_PER_BLOCK = 1024
+# A series is shuffled once per block, so blocks are large. A task works through them a slice at a time.
+SERVERS_PER_BLOCK = 4096
+_SLICES_PER_BLOCK = 8
 
 # A series that deviates less than this is flat, and correlates with nothing.
 _MIN_DEVIATION = 0.01
@@ -51,19 +54,23 @@ def _correlations(left: pd.DataFrame, right: pd.DataFrame, min_minutes: int) ->
 def _best_per_row(
     servers: pd.Series, peers: pd.Series, shared: np.ndarray, coefficient: np.ndarray, places: int
 ) -> pd.DataFrame:
-    """Peers come in name order, so the stable sort settles ties. NaN sorts last and is dropped."""
-    row, column = flatten_lists(np.argsort(-np.round(coefficient, 6), axis=1, kind="stable")[:, :places])
+    """Peers come in name order, so taking the first of the highest, place by place, settles ties."""
+    remaining, rows, columns = np.fmax(np.round(coefficient, 6), -np.inf), [], []
+    for _ in range(places):
+        rows.append(np.flatnonzero(remaining.max(axis=1) > -np.inf))
+        columns.append(remaining.argmax(axis=1)[rows[-1]])
+        remaining[rows[-1], columns[-1]] = -np.inf
+    row, column = np.concatenate(rows), np.concatenate(columns)
     best = {
         "server_id": servers.to_numpy()[row],
         "peer_id": peers.to_numpy()[column],
         "shared_minutes": shared[row, column].astype("int64"),
         "correlation": coefficient[row, column],
     }
-    return pd.DataFrame(best).dropna()
+    return pd.DataFrame(best)
 
 
-@portable
-def _best_peers_in_tile(left: pd.DataFrame, right: pd.DataFrame, places: int, min_minutes: int) -> pd.DataFrame:
+def _best_peers(left: pd.DataFrame, right: pd.DataFrame, places: int, min_minutes: int) -> pd.DataFrame:
     shared, coefficient = _correlations(left, right, min_minutes)
     views = [(left["server_id"], right["server_id"], shared, coefficient)]
     if left is right:
@@ -73,6 +80,17 @@ def _best_peers_in_tile(left: pd.DataFrame, right: pd.DataFrame, places: int, mi
     return pd.concat([_best_per_row(*view, places) for view in views])
 
 
+@portable
+def _best_peers_in_tile(
+    left: pd.DataFrame, right: pd.DataFrame, places: int, min_minutes: int, size: int
+) -> pd.DataFrame:
+    lefts, rights = ([side.iloc[first : first + size] for first in range(0, len(side), size)] for side in (left, right))
+    meetings = combinations_with_replacement(lefts, 2) if left is right else product(lefts, rights)
+    found = pd.concat([_best_peers(*slices, places, min_minutes) for slices in meetings], ignore_index=True)
+    ranked = found.assign(distance=-found["correlation"].round(6)).sort_values(["distance", "peer_id"])
+    return ranked.groupby("server_id").head(places).drop(columns="distance")
+
+
 def find_peers(
     cpu: DataFrame, places: int = 3, min_minutes: int = 10, servers_per_block: int = SERVERS_PER_BLOCK
 ) -> DataFrame:
@@ -80,12 +98,14 @@ def find_peers(
     minute = bucket_no(F.col("sec"), MINUTE).cast("int").alias("minutes")
     means = cpu.groupBy("server_id", minute).agg(F.avg("cpu_pct").alias("loads"))
     courses = means.groupBy("server_id").agg(F.sort_array(F.collect_list(F.struct("minutes", "loads"))).alias("day"))
-    courses, fleet = materialize_measured(courses.select("server_id", "day.minutes", "day.loads"), size=F.count("*"))
+    long_enough = courses.where(F.size("day") >= min_minutes).select("server_id", "day.minutes", "day.loads")
+    courses, fleet = materialize_measured(long_enough, size=F.count("*"))
+    slice_size = math.ceil(servers_per_block / _SLICES_PER_BLOCK)
     candidates = compare_in_tiles(
         courses,
         "server_id",
         F.lit(max(1, math.ceil(fleet["size"] / servers_per_block))),
-        partial(_best_peers_in_tile, places=places, min_minutes=min_minutes),
+        partial(_best_peers_in_tile, places=places, min_minutes=min_minutes, size=slice_size),
         "server_id string, peer_id string, shared_minutes long, correlation double",
     )
     place = F.row_number().over(Window.partitionBy("server_id").orderBy(F.round("correlation", 6).desc(), "peer_id"))
