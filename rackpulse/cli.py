@@ -3,20 +3,25 @@
 import inspect
 import logging
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
+from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from rackpulse.catalog import all_queries
-from rackpulse.model import DISK, GROUPS, LIMITS, NET, WINDOW, Limits, SlidingWindow
+from rackpulse.model import CPU_MEM_GROUP, DISK, FEEDS, GROUPS, LIMITS, NET, WINDOW, Feed, Limits, SlidingWindow
 from rackpulse.plans.ingest.publishing import publish_source
 from rackpulse.plans.reports import chains, cpu_mem, net_disk
+from rackpulse.plans.reports.quarantine import quarantine_report_inputs
+from rackpulse.plans.storage import history
 from rackpulse.session import build_session
 from rackpulse.sources.archive import SCHEMAS
 from rackpulse.sources.csv_files import read_landed_csv, write_csv
 from rackpulse.sources.tables import replace_table
-from rackpulse.sources.topics import open_topics
+from rackpulse.sources.topics import KafkaTopics, open_topics
 from rackpulse.streaming import (
     adaptive_limits,
     closed_windows,
@@ -34,28 +39,60 @@ from rackpulse.streaming.job import StreamJob
 
 _GROUPS = {group.name: group for group in GROUPS}
 _CHAINS = {"cpu-mem": chains.run_cpu_mem_chain, "net-disk": chains.run_net_disk_chain}
+_LIMIT_OPTIONS = {"cpu_pct": "cpu_limit", "mem_pct": "mem_limit", "net_in": "net_limit", "disk_io": "disk_limit"}
+_WINDOW_OPTIONS = {"size": "window", "slide": "slide"}
+
+# The rule options that each alert family heeds.
+_RULE_OPTIONS = {
+    "cpu-mem": ("cpu_limit", "mem_limit", "window", "slide"),
+    "net-disk": ("net_limit", "disk_limit", "window", "slide"),
+}
+
+
+class _Stream(NamedTuple):
+    start: Callable[..., StreamingQuery]
+    options: tuple[str, ...] = ()
+    finish: Callable[..., None] | None = None
+
+
 _STREAMS = {
-    "cpu-mem-alerts": live_alerts.start_cpu_mem_alerts,
-    "net-disk-alerts": live_alerts.start_net_disk_alerts,
-    "final-cpu-mem-alerts": final_alerts.start_final_cpu_mem_alerts,
-    "final-net-disk-alerts": final_alerts.start_final_net_disk_alerts,
-    "closed-net-windows": closed_windows.start_closing_net_windows,
-    "flood-notifications": notifications.start_flood_notifications,
-    "adaptive-limits": adaptive_limits.start_adaptive_limits,
-    "drop-resent": resent.start_dropping_resent,
-    "latest-readings": status.start_latest_readings,
-    "throughput": status.start_throughput,
-    "sessions": sessions.start_sessions,
-    "unpaired": unpaired.start_unpaired,
+    "cpu-mem-alerts": _Stream(live_alerts.start_cpu_mem_alerts, _RULE_OPTIONS["cpu-mem"]),
+    "net-disk-alerts": _Stream(live_alerts.start_net_disk_alerts, _RULE_OPTIONS["net-disk"]),
+    "final-cpu-mem-alerts": _Stream(
+        final_alerts.start_final_cpu_mem_alerts, _RULE_OPTIONS["cpu-mem"], final_alerts.finish_final_cpu_mem_alerts
+    ),
+    "final-net-disk-alerts": _Stream(
+        final_alerts.start_final_net_disk_alerts, _RULE_OPTIONS["net-disk"], final_alerts.finish_final_net_disk_alerts
+    ),
+    "closed-net-windows": _Stream(
+        closed_windows.start_closing_net_windows, ("window", "slide"), closed_windows.finish_closing_net_windows
+    ),
+    "flood-notifications": _Stream(notifications.start_flood_notifications, ("net_limit",)),
+    "adaptive-limits": _Stream(adaptive_limits.start_adaptive_limits, finish=adaptive_limits.finish_adaptive_limits),
+    "drop-resent": _Stream(resent.start_dropping_resent),
+    "latest-readings": _Stream(status.start_latest_readings),
+    "throughput": _Stream(status.start_throughput),
+    "sessions": _Stream(sessions.start_sessions),
+    "unpaired": _Stream(unpaired.start_unpaired, finish=unpaired.finish_unpaired),
 }
 
 
+def _refuse_other_options(args: Namespace, heeded: Sequence[str]) -> None:
+    for name in (*_LIMIT_OPTIONS.values(), *_WINDOW_OPTIONS.values()):
+        if name not in heeded and getattr(args, name) is not None:
+            raise SystemExit(f"this job has no use for --{name.replace('_', '-')}")
+
+
+def _given(args: Namespace, options: Mapping[str, str]) -> dict:
+    return {field: value for field, name in options.items() if (value := getattr(args, name)) is not None}
+
+
 def _limits(args: Namespace) -> Limits:
-    return Limits(args.cpu_limit, args.mem_limit, args.net_limit, args.disk_limit)
+    return Limits(**_given(args, _LIMIT_OPTIONS))
 
 
 def _window(args: Namespace) -> SlidingWindow:
-    return SlidingWindow(args.window, args.slide)
+    return SlidingWindow(**_given(args, _WINDOW_OPTIONS))
 
 
 def _job(spark: SparkSession, args: Namespace) -> StreamJob:
@@ -67,6 +104,7 @@ def _follow(query: StreamingQuery) -> None:
         query.awaitTermination()
     except KeyboardInterrupt:
         query.stop()
+        raise SystemExit("stopped") from None
 
 
 def publish(spark: SparkSession, args: Namespace) -> None:
@@ -83,18 +121,44 @@ def land(spark: SparkSession, args: Namespace) -> None:
 
 def resume(spark: SparkSession, args: Namespace) -> None:
     """Deliver the messages that a stopped group had not consumed, given a Parquet table of its commits."""
-    commits = spark.read.schema(SCHEMAS["offset_commits"]).parquet(args.commits)
-    _follow(resuming.start_resuming(open_topics(args.topics), _job(spark, args), _GROUPS[args.group], commits))
+    commits, group = spark.read.schema(SCHEMAS["offset_commits"]).parquet(args.commits), _GROUPS[args.group]
+    topics = open_topics(args.topics, args.batch_limit)
+    if args.partitions:
+        if not isinstance(topics, KafkaTopics):
+            raise SystemExit("only a broker has a use for --partitions")
+        topics = replace(topics, starting_offsets=resuming.starting_offsets(commits, group, args.partitions))
+    _follow(resuming.start_resuming(topics, _job(spark, args), group, commits))
+
+
+def _quarantine(spark: SparkSession, args: Namespace, feeds: Sequence[Feed], strict: bool = False) -> None:
+    paths = {feed: getattr(args, feed.name) for feed in feeds}
+    done = quarantine_report_inputs(spark, paths, args.quarantine, args.line_breaks, args.dated, strict)
+    for name, used in done.used.items():
+        print(f"{name}: {used} rows used, {done.skipped[name]} skipped")
+
+
+def check_inputs(spark: SparkSession, args: Namespace) -> None:
+    """Count and quarantine the landed rows that the two reports skip."""
+    _quarantine(spark, args, FEEDS, args.strict)
+
+
+def load_history(spark: SparkSession, args: Namespace) -> None:
+    """Add days of a stored message log to a history of dated readings. After a stop, run it again."""
+    history.load_history(spark.read.schema(SCHEMAS["topic_messages"]).parquet(args.log), args.history, args.dates)
 
 
 def cpu_mem_report(spark: SparkSession, args: Namespace) -> None:
     """Write the CPU and memory report from landed CSV."""
+    _refuse_other_options(args, _RULE_OPTIONS["cpu-mem"])
     paths = (args.cpu, args.mem, args.report)
     cpu_mem.write_cpu_mem_report(spark, *paths, _limits(args), _window(args), args.line_breaks, args.dated)
+    if args.quarantine:
+        _quarantine(spark, args, CPU_MEM_GROUP.feeds)
 
 
 def net_disk_report(spark: SparkSession, args: Namespace) -> None:
     """Write the full network and disk report from landed CSV."""
+    _refuse_other_options(args, _RULE_OPTIONS["net-disk"])
     paths = (args.net, args.disk, args.report, args.quarantine)
     done = net_disk.write_net_disk_report(spark, *paths, _limits(args), _window(args), args.line_breaks)
     print(f"{done.quarantined} rows quarantined")
@@ -102,6 +166,7 @@ def net_disk_report(spark: SparkSession, args: Namespace) -> None:
 
 def net_disk_file(spark: SparkSession, args: Namespace) -> None:
     """Write the first rows of the network and disk report as one CSV file."""
+    _refuse_other_options(args, _RULE_OPTIONS["net-disk"])
     net, disk = read_landed_csv(spark, {NET: args.net, DISK: args.disk}, line_breaks_in_cells=args.line_breaks)
     done = net_disk.deliver_report(net, disk, args.file, args.rows, _limits(args), _window(args))
     print(f"{min(args.rows, done.rows_before_cap)} of {done.rows_before_cap} rows written")
@@ -109,15 +174,21 @@ def net_disk_file(spark: SparkSession, args: Namespace) -> None:
 
 def chain(spark: SparkSession, args: Namespace) -> None:
     """Publish, land and report in one go. Run it again with the same work folder after a stop."""
+    _refuse_other_options(args, _RULE_OPTIONS[args.kind])
     _CHAINS[args.kind](spark, args.source, args.work, args.report, _limits(args), _window(args), args.line_breaks)
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Run one of the streaming jobs on the topics."""
-    start = _STREAMS[args.job]
+    (start, options, finish), job = _STREAMS[args.job], _job(spark, args)
+    _refuse_other_options(args, options)
+    if args.end_of_log and (args.every or not finish):
+        raise SystemExit("--end-of-log is for a job that holds rows back, and that catches up and ends")
     settings = {"limits": _limits(args), "window": _window(args)}
     accepted = {name: value for name, value in settings.items() if name in inspect.signature(start).parameters}
-    _follow(start(open_topics(args.topics), _job(spark, args), **accepted))
+    _follow(start(open_topics(args.topics, args.batch_limit), job, **accepted))
+    if args.end_of_log:
+        finish(job, **accepted)
 
 
 def watch(spark: SparkSession, args: Namespace) -> None:
@@ -137,11 +208,14 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 
 def _add_rule_options(parser: ArgumentParser) -> None:
-    defaults = {"cpu": LIMITS.cpu_pct, "mem": LIMITS.mem_pct, "net": LIMITS.net_in, "disk": LIMITS.disk_io}
-    for name, default in defaults.items():
-        parser.add_argument(f"--{name}-limit", type=float, default=default, help="default: %(default)s")
-    parser.add_argument("--window", type=int, default=WINDOW.size, help="in seconds (default: %(default)s)")
-    parser.add_argument("--slide", type=int, default=WINDOW.slide, help="in seconds (default: %(default)s)")
+    for field, name in _LIMIT_OPTIONS.items():
+        parser.add_argument(f"--{name.replace('_', '-')}", type=float, help=f"default: {getattr(LIMITS, field)}")
+    for field, name in _WINDOW_OPTIONS.items():
+        parser.add_argument(f"--{name}", type=int, help=f"in seconds (default: {getattr(WINDOW, field)})")
+
+
+def _add_batch_limit(parser: ArgumentParser) -> None:
+    parser.add_argument("--batch-limit", type=int, help="messages (Kafka) or bytes (folder) to take at a time")
 
 
 def _add_csv_options(parser: ArgumentParser) -> None:
@@ -169,19 +243,28 @@ def build_parser() -> ArgumentParser:
 
     report_options = (_add_rule_options, _add_csv_options)
     command(publish, ["source", "topics", "quarantine"], _add_csv_options)
-    consume = command(land, ["topics"], _add_stream_options)
-    consume.add_argument("group", choices=_GROUPS)
-    consume.add_argument("--batch-limit", type=int, help="messages (Kafka) or bytes (folder) to land at a time")
-    command(resume, ["topics", "commits"], _add_stream_options).add_argument("group", choices=_GROUPS)
-    command(cpu_mem_report, ["cpu", "mem", "report"], *report_options).add_argument(
-        "--dated", action="store_true", help="ts holds full timestamps instead of times of day"
+    subscriber_options = (_add_stream_options, _add_batch_limit)
+    command(land, ["topics"], *subscriber_options).add_argument("group", choices=_GROUPS)
+    take_over = command(resume, ["topics", "commits"], *subscriber_options)
+    take_over.add_argument("group", choices=_GROUPS)
+    take_over.add_argument("--partitions", type=int, help="per Kafka topic; lets the broker skip what was consumed")
+    first_report = command(cpu_mem_report, ["cpu", "mem", "report"], *report_options)
+    first_report.add_argument("--quarantine", help="where to list the rows that the report skips")
+    check = command(check_inputs, [*(feed.name for feed in FEEDS), "quarantine"], _add_csv_options)
+    check.add_argument("--strict", action="store_true", help="fail on a bad network or disk time")
+    for own in (first_report, check):
+        own.add_argument("--dated", action="store_true", help="CPU and memory times may have dates and fractions")
+    command(load_history, ["log", "history"]).add_argument(
+        "--dates", nargs="+", type=date.fromisoformat, help="the log's days to load, in UTC (default: all)"
     )
     command(net_disk_report, ["net", "disk", "report", "quarantine"], *report_options)
     command(net_disk_file, ["net", "disk", "file"], *report_options).add_argument(
         "--rows", type=int, default=net_disk.ROW_CAP, help="default: %(default)s"
     )
     command(chain, ["source", "work", "report"], *report_options).add_argument("kind", choices=_CHAINS)
-    command(stream, ["topics"], _add_stream_options, _add_rule_options).add_argument("job", choices=_STREAMS)
+    live = command(stream, ["topics"], *subscriber_options, _add_rule_options)
+    live.add_argument("job", choices=_STREAMS)
+    live.add_argument("--end-of-log", action="store_true", help="no more messages will come; write what is held back")
     command(watch, ["landed"], _add_stream_options)
 
     queries = all_queries()

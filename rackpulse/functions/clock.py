@@ -13,6 +13,7 @@ MICROS = 1_000_000
 LAST_SECOND = 99 * HOUR + 99 * MINUTE + 99
 
 _CLOCK_TEXT = r"^ *\d\d?:\d\d?:\d\d? *\z"
+_INSTANT_TEXT = r"^ *(\d{4}-\d\d-\d\d[ T])?\d\d?:\d\d?:\d\d?(\.\d{1,9})?(Z|[+-]\d\d:\d\d)? *\z"
 
 
 def _clock_parts(text: Column) -> tuple[Column, Column, Column]:
@@ -44,6 +45,19 @@ def wall_clock_seconds(text: Column) -> Column:
     return F.when(is_within_day(text), clock_seconds(text))
 
 
+def landed_instant(text: Column, dated: bool) -> Column:
+    """The timestamp of a landed CPU or memory row, or null. A bare time of day lies on the first day of the epoch.
+
+    With `dated`, the text may also have a date, a fraction of a second and a zone, which is UTC unless given.
+    """
+    if not dated:
+        return F.timestamp_seconds(wall_clock_seconds(text))
+    trimmed = F.trim(text)
+    full = F.when(F.substring(trimmed, 5, 1) == "-", trimmed).otherwise(F.concat(F.lit("1970-01-01 "), trimmed))
+    in_utc, in_own_zone = F.concat(full, F.lit("Z")).try_cast("timestamp"), full.try_cast("timestamp")
+    return F.when(text.rlike(_INSTANT_TEXT), F.coalesce(in_utc, in_own_zone))
+
+
 def clock_text(seconds: Column) -> Column:
     """Non-negative seconds as HH:mm:ss. Hours keep counting after midnight: 86410 is 24:00:10."""
     parts = (bucket_no(seconds, HOUR), bucket_no(seconds % HOUR, MINUTE), seconds % MINUTE)
@@ -61,6 +75,10 @@ def second_of_day(instant: Column) -> Column:
     return F.pmod(F.unix_seconds(instant), F.lit(DAY))
 
 
+def utc_date(instant: Column) -> Column:
+    return F.date_from_unix_date(bucket_no(F.unix_seconds(instant), DAY).cast("int"))
+
+
 def floor_to(value: Column, step: int | Column) -> Column:
     """The greatest multiple of `step` that is not above `value`, also for negative values."""
     return value - F.pmod(value, F.lit(step))
@@ -92,3 +110,8 @@ def arrival_delay_micros(logged_at: Column, second: Column) -> Column:
     """
     half_day = DAY * MICROS // 2
     return F.pmod(F.unix_micros(logged_at) - second * MICROS + half_day, F.lit(2 * half_day)) - half_day
+
+
+def sample_instant(logged_at: Column, second: Column) -> Column:
+    """A sample's time of day on the date that puts it nearest to when its message was logged."""
+    return F.timestamp_micros(F.unix_micros(logged_at) - arrival_delay_micros(logged_at, second))

@@ -6,25 +6,35 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
+_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+
+
+def _seal(payload: Column) -> Column:
+    return F.xxhash64(payload).cast("string")
 
 
 def parse_padded(payload: Column, schema: str) -> Column:
-    """The payload as the first of two array items of the given struct or map type.
+    """The payload as the first of two array items of the given type: a map of strings, or a struct with a `ts` string.
 
-    `from_json` stops reading after the first value and would overlook trailing text. With a second item
-    to reach, it has to read, and so validate, every character.
+    `from_json` stops reading after the first value and would overlook trailing text. With a second item to reach,
+    it has to read every character. That item holds the payload's hash, which the payload itself cannot supply.
     """
-    return F.from_json(F.concat(F.lit("["), payload, F.lit(",{}]")), f"array<{schema}>", _STRICT)
+    padded = F.concat(F.lit("["), payload, F.lit(',{"ts":"'), _seal(payload), F.lit('"}]'))
+    return F.from_json(padded, f"array<{schema}>", _STRICT)
 
 
-def unpadded(items: Column) -> Column:
+def unpadded(items: Column, payload: Column) -> Column:
     """The object inside the result of `parse_padded`; null unless the payload was exactly one complete object."""
-    return F.when(F.size(items) == 2, F.get(items, 0))
+    sealed = (F.size(items) == 2) & (F.get(items, 1)["ts"] == _seal(payload))
+    # Spark's parser also takes INF and +Infinity for numbers, which the producers' JSON does not.
+    suspect = payload.contains("INF") | payload.contains("+I")
+    misspelled = suspect & F.regexp_replace(payload, _STRING, "").rlike(r"INF|\+I")
+    return F.when(sealed & ~misspelled, F.get(items, 0))
 
 
 def parse_object(payload: Column, schema: str) -> Column:
-    """Both steps in one expression. It parses twice, so it suits conditions that few rows reach."""
-    return unpadded(parse_padded(payload, schema))
+    """Both steps in one expression. It parses several times, so it suits conditions that few rows reach."""
+    return unpadded(parse_padded(payload, schema), payload)
 
 
 def has_keys(payload: Column, names: Iterable[str]) -> Column:
@@ -33,15 +43,20 @@ def has_keys(payload: Column, names: Iterable[str]) -> Column:
     return F.size(F.array_except(F.lit(list(names)), present)) == 0
 
 
-def json_type(value: Column) -> Column:
-    """The JSON name for the type of a variant value."""
-    spark_type = F.substring_index(F.schema_of_variant(value), "<", 1)
+def with_marked_strings(payload: Column) -> Column:
+    """The payload with an apostrophe at the start of every key and string, so that values read as text keep a type."""
+    return F.regexp_replace(payload, _STRING, "\"'$1\"")
+
+
+def json_type(marked_value: Column) -> Column:
+    """The JSON name for the type of a value that was read as text from `with_marked_strings`."""
+    first = F.substring(marked_value, 1, 1)
     return (
-        F.when(spark_type == "STRING", "string")
-        .when(spark_type == "VOID", "null")
-        .when(spark_type == "BOOLEAN", "boolean")
-        .when(spark_type == "OBJECT", "object")
-        .when(spark_type == "ARRAY", "array")
+        F.when(marked_value.isNull(), "null")
+        .when(first == "'", "string")
+        .when(first.isin("t", "f"), "boolean")
+        .when(first == "{", "object")
+        .when(first == "[", "array")
         .otherwise("number")
     )
 

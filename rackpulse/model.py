@@ -22,10 +22,10 @@ class Feed:
         """The keys of the feed's messages, in the order of its landed CSV cells."""
         return ("ts", "server_id", *self.metrics)
 
-    def csv_schema(self, ts_type: str = "string", reading_type: str | None = None) -> str:
+    def csv_schema(self, reading_type: str | None = None) -> str:
         """The declared schema of the feed's headerless files."""
         readings = ", ".join(f"{metric} {reading_type or self.reading_type}" for metric in self.metrics)
-        return f"ts {ts_type}, server_id string, {readings}"
+        return f"ts string, server_id string, {readings}"
 
 
 @dataclass(frozen=True)

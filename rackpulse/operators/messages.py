@@ -48,7 +48,7 @@ def by_topic(choose: Callable[[Feed], object], feeds: tuple[Feed, ...] = FEEDS)
 def with_object(messages: DataFrame, schema: str) -> DataFrame:
     """Add `members`: the payload as a struct or map, parsed once, or null if it is not one JSON object."""
     padded = messages.withColumn("members", parse_padded(F.col("payload"), schema))
-    return with_parsed(padded, members=unpadded(F.col("members")))
+    return with_parsed(padded, members=unpadded(F.col("members"), F.col("payload")))
 
 
 def with_fields(messages: DataFrame, metrics: Sequence[str] = ()) -> DataFrame:
@@ -98,15 +98,20 @@ def route_messages(messages: DataFrame, feeds: tuple[Feed, ...]) -> DataFrame:
     )
 
 
-def message_samples(messages: DataFrame, metrics: Sequence[str] = ()) -> DataFrame:
-    """The messages that name a server and a time, with clean `server_id`, `sec` and finite `metrics`."""
+def with_sample(messages: DataFrame, metrics: Sequence[str] = ()) -> DataFrame:
+    """Add each message's clean `server_id`, its `sec` and its finite `metrics`, or null for what it lacks."""
     samples = with_parsed(
         with_fields(messages, metrics),
         server_id=clean_name(F.col("server_id")),
         sec=clock_seconds(F.col("ts")),
         **own_readings(metrics),
     )
-    return samples.where(F.col("server_id").isNotNull() & F.col("sec").isNotNull()).drop("is_object", "ts")
+    return samples.drop("is_object", "ts")
+
+
+def message_samples(messages: DataFrame, metrics: Sequence[str] = ()) -> DataFrame:
+    """`with_sample` for just the messages that name a server and a time."""
+    return with_sample(messages, metrics).where(F.col("server_id").isNotNull() & F.col("sec").isNotNull())
 
 
 def feed_samples(messages: DataFrame, feeds: tuple[Feed, ...], metrics: Sequence[str]) -> DataFrame:

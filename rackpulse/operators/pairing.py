@@ -28,13 +28,15 @@ def usable_percentages(stacked: DataFrame) -> DataFrame:
     return with_parsed(named, ts=instant, **readings).where(F.col("ts").isNotNull())
 
 
+def side_parts() -> dict[str, Column]:
+    """What a stacked row adds to `cpu_rows`, `mem_rows` and the parts of each side's mean."""
+    rows = {f"{feed.name}_rows": (F.col("feed") == feed.name).cast("long") for feed in (CPU, MEM)}
+    return rows | mean_parts("cpu_pct", "mem_pct")
+
+
 def count_sides(stacked: DataFrame, instant: Column | str = "ts") -> DataFrame:
-    """Per `server_id` and instant: `cpu_rows`, `mem_rows` and the parts of each side's mean."""
-    return stacked.groupBy("server_id", instant).agg(
-        F.count_if(F.col("feed") == CPU.name).alias("cpu_rows"),
-        F.count_if(F.col("feed") == MEM.name).alias("mem_rows"),
-        *(F.sum(part).alias(name) for name, part in mean_parts("cpu_pct", "mem_pct").items()),
-    )
+    """The sums of the `side_parts` per `server_id` and instant."""
+    return stacked.groupBy("server_id", instant).agg(*(F.sum(part).alias(name) for name, part in side_parts().items()))
 
 
 def is_paired() -> Column:

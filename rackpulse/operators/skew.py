@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rackpulse.sources.workspace import materialize_measured
-
 ROWS_PER_TASK = 5_000_000
 
 # Bounds the broadcast. Any further key has less than a ten-thousandth of the rows and stays in one piece.
@@ -33,9 +31,9 @@ def with_salts(
 def join_per_key(
     rows: DataFrame, per_key: DataFrame, key: str, size: str, rows_per_task: int = ROWS_PER_TASK
 ) -> DataFrame:
-    """Inner join with a table of one row per key, whose `size` column tells how many `rows` the key has."""
-    per_key, found = materialize_measured(per_key, crowded=F.count_if(F.col(size) > rows_per_task))
-    if not found["crowded"]:
-        return rows.join(per_key, key)
+    """Inner join with a table of one row per key, whose `size` column tells how many `rows` the key has.
+
+    That table is read three times, so it should be a stored one.
+    """
     salted, copies = with_salts(rows, per_key, per_key.select(key, F.col(size).alias("count")), [key], rows_per_task)
     return salted.join(copies, [key, "salt"]).drop("salt")

@@ -9,7 +9,8 @@ from rackpulse.functions.readings import clearly_above, reading
 from rackpulse.model import METRICS
 from rackpulse.operators.cleaning import by_server, with_parsed
 from rackpulse.operators.skew import join_per_key
-from rackpulse.sources.archive import read_for_parsing, read_samples
+from rackpulse.sources.archive import read_samples, read_table
+from rackpulse.sources.workspace import materialize
 
 
 def correlate_metrics(source: DataFrame, min_samples: int = 3) -> DataFrame:
@@ -37,7 +38,7 @@ def correlate_metrics(source: DataFrame, min_samples: int = 3) -> DataFrame:
 
 def metric_correlations(spark: SparkSession, archive: str) -> DataFrame:
     """Per server, how its five metrics move together, for example whether traffic drives CPU."""
-    return correlate_metrics(read_for_parsing(spark, archive, "server_metrics"))
+    return correlate_metrics(read_table(spark, archive, "server_metrics"))
 
 
 def fit_normal_behaviour(samples: DataFrame, min_samples: int = 30, ridge: float = 1) -> DataFrame:
@@ -61,7 +62,7 @@ def fit_normal_behaviour(samples: DataFrame, min_samples: int = 30, ridge: float
 
 def score_samples(samples: DataFrame, models: DataFrame) -> DataFrame:
     """Add `score`, the squared Mahalanobis distance under the server's model, by forward substitution."""
-    rows = join_per_key(samples, models, "server_id", size="samples")
+    rows = join_per_key(samples, materialize(models), "server_id", size="samples")
     for i, metric in enumerate(METRICS):
         explained = sum(F.col(f"l_{i}_{k}") * F.col(f"z_{k}") for k in range(i))
         rows = rows.withColumn(f"z_{i}", (F.col(metric) - F.col(f"mean_{i}") - explained) / F.col(f"l_{i}_{i}"))

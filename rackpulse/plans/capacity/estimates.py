@@ -9,7 +9,7 @@ from rackpulse.model import DISK, LIMITS, METRICS, WINDOW, Limits, SlidingWindow
 from rackpulse.operators.cleaning import by_server, one_row_per_reading, with_parsed
 from rackpulse.operators.messages import message_samples
 from rackpulse.operators.windows import START, assign_windows
-from rackpulse.sources.archive import read_feed, read_for_parsing, read_messages
+from rackpulse.sources.archive import read_feed, read_messages, read_table
 from rackpulse.sources.tables import replace_table
 from rackpulse.sources.workspace import result_folder
 
@@ -40,7 +40,7 @@ def estimate_percentiles(source: DataFrame) -> DataFrame:
 
 def approx_metric_percentiles(spark: SparkSession, archive: str) -> DataFrame:
     """The fleet's estimated hourly median and tail percentiles of every metric."""
-    return estimate_percentiles(read_for_parsing(spark, archive, "server_metrics"))
+    return estimate_percentiles(read_table(spark, archive, "server_metrics"))
 
 
 def _distinct_sketch(key: Column) -> Column:
@@ -109,4 +109,4 @@ def find_heavy_senders(rows: DataFrame, min_share: float = 0.015) -> DataFrame:
 
 def approx_heavy_senders(spark: SparkSession, archive: str) -> DataFrame:
     """Server names with an outsized share of all samples, such as a default name that many machines use."""
-    return find_heavy_senders(read_for_parsing(spark, archive, "server_metrics"))
+    return find_heavy_senders(read_table(spark, archive, "server_metrics"))

@@ -7,19 +7,19 @@ from rackpulse.functions.readings import reading
 from rackpulse.model import FEEDS, METRICS, SOURCE_COLUMNS
 from rackpulse.operators.messages import POSITION, encode_messages, is_sendable, route_messages
 from rackpulse.plans.ingest.publishing import decoded_messages
-from rackpulse.sources.archive import read_for_parsing, read_messages
+from rackpulse.sources.archive import read_messages, read_table
 
 
 def metrics_scan(spark: SparkSession, archive: str) -> DataFrame:
     """Every source row with its metrics as numbers, and whether the producer would send it."""
     readings = (reading(F.col(metric)).alias(metric) for metric in METRICS)
-    source = read_for_parsing(spark, archive, "server_metrics")
+    source = read_table(spark, archive, "server_metrics")
     return source.select("ts", "server_id", *readings, is_sendable().alias("sendable"))
 
 
 def topic_fanout(spark: SparkSession, archive: str) -> DataFrame:
     """The content of the four messages that each sendable source row would become."""
-    return decoded_messages(encode_messages(read_for_parsing(spark, archive, "server_metrics"))).drop("payload")
+    return decoded_messages(encode_messages(read_table(spark, archive, "server_metrics"))).drop("payload")
 
 
 def topic_route(spark: SparkSession, archive: str) -> DataFrame:

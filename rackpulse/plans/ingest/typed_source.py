@@ -7,7 +7,7 @@ from rackpulse.functions.clock import clock_text, hour_no, is_clock_text
 from rackpulse.functions.rules import first_match
 from rackpulse.model import METRICS
 from rackpulse.operators.cleaning import typed_samples
-from rackpulse.sources.archive import read_for_parsing
+from rackpulse.sources.archive import read_table
 from rackpulse.sources.tables import replace_table
 from rackpulse.sources.workspace import result_folder
 
@@ -28,4 +28,4 @@ def load_source(source: DataFrame, table_folder: str, quarantine_folder: str) ->
 def source_typed_load(spark: SparkSession, archive: str) -> DataFrame:
     """The source as a typed table with clean server names and times, split by hour."""
     folder = result_folder(spark)
-    return load_source(read_for_parsing(spark, archive, "server_metrics"), f"{folder}/samples", f"{folder}/quarantine")
+    return load_source(read_table(spark, archive, "server_metrics"), f"{folder}/samples", f"{folder}/quarantine")

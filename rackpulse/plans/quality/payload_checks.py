@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rackpulse.functions.clock import is_clock_text
-from rackpulse.functions.payloads import json_type
+from rackpulse.functions.payloads import json_type, with_marked_strings
 from rackpulse.functions.readings import reading
 from rackpulse.functions.rules import any_of, first_match
 from rackpulse.model import FEEDS, METRICS, topics_of
@@ -37,16 +37,17 @@ def message_dead_letters(spark: SparkSession, archive: str) -> DataFrame:
 
 def observed_fields(messages: DataFrame) -> DataFrame:
     """Per topic, top-level key and JSON type: how often and since when it occurs, and whether it should."""
-    members = with_object(messages, "map<string, variant>").select(
+    marked = messages.withColumn("payload", with_marked_strings(F.col("payload")))
+    members = with_object(marked, "map<string, string>").select(
         "topic",
         "logged_at",
         F.reverse(F.map_keys("members")).alias("keys_backwards"),
-        F.posexplode("members").alias("index", "field_name", "value"),
+        F.posexplode("members").alias("index", "key", "value"),
     )
-    last_index = F.size("keys_backwards") - F.array_position("keys_backwards", F.col("field_name"))
+    last_index = F.size("keys_backwards") - F.array_position("keys_backwards", F.col("key"))
     counted = (
         members.where(F.col("index") == last_index)
-        .groupBy("topic", "field_name", json_type(F.col("value")).alias("json_type"))
+        .groupBy("topic", F.substr("key", F.lit(2)).alias("field_name"), json_type(F.col("value")).alias("json_type"))
         .agg(F.count("*").alias("messages"), F.min("logged_at").alias("first_logged_at"))
     )
     field = F.col("field_name")

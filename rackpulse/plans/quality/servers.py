@@ -36,7 +36,8 @@ def find_name_variants(rows: DataFrame) -> DataFrame:
         F.count("*").alias("spellings"),
         F.min_by("raw_id", F.struct(-F.col("row_count"), "raw_id")).alias("main_id"),
     )
-    return join_per_key(spellings, servers.where(F.col("spellings") > 1), "clean_id", size="spellings").select(
+    varied = materialize(servers.where(F.col("spellings") > 1))
+    return join_per_key(spellings, varied, "clean_id", size="spellings").select(
         "raw_id", "clean_id", "row_count", "spellings", (F.col("raw_id") == F.col("main_id")).alias("is_main")
     )
 

@@ -9,7 +9,7 @@ from rackpulse.functions.readings import reading, spells_non_finite
 from rackpulse.functions.rules import first_match
 from rackpulse.model import METRICS, SOURCE_COLUMNS
 from rackpulse.operators.cleaning import with_parsed
-from rackpulse.sources.archive import read_for_parsing
+from rackpulse.sources.archive import read_table
 
 _PERCENTAGES = ("cpu_pct", "mem_pct")
 
@@ -44,4 +44,4 @@ def count_verdicts(source: DataFrame) -> DataFrame:
 
 def source_validation(spark: SparkSession, archive: str) -> DataFrame:
     """How many cells of each source column are fine, missing, malformed or out of range."""
-    return count_verdicts(read_for_parsing(spark, archive, "server_metrics"))
+    return count_verdicts(read_table(spark, archive, "server_metrics"))

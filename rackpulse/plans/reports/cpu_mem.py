@@ -1,19 +1,24 @@
 """The CPU and memory report: gap-free sliding averages per server, classified by two limits."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rackpulse.functions.clock import floor_to, wall_clock_text
+from rackpulse.functions.clock import floor_to, landed_instant, wall_clock_text
 from rackpulse.functions.rules import cpu_mem_alert
 from rackpulse.model import CPU, LIMITS, MEM, WINDOW, Limits, SlidingWindow
-from rackpulse.operators.cleaning import stack_feeds
+from rackpulse.operators.cleaning import stack_feeds, with_parsed
 from rackpulse.operators.pairing import PAIR_SUMS, pair_averages, pair_panes, paired_instants
 from rackpulse.operators.windows import START, fill_gaps, panes_to_windows
+from rackpulse.session import measuring
 from rackpulse.sources.archive import read_table
 from rackpulse.sources.csv_files import read_csv, read_landed_csv, write_csv
 from rackpulse.sources.exports import exported_as_csv
 from rackpulse.sources.workspace import materialize_measured, result_folder
 
+log = logging.getLogger(__name__)
+
 REPORT_SCHEMA = "server_id string, window_start string, window_end string, avg_cpu double, avg_mem double, alert string"
 
 
@@ -71,11 +76,18 @@ def write_cpu_mem_report(
 ) -> DataFrame:
     """Turn landed CSV into the report's CSV files, replacing an earlier report, and return their rows.
 
-    Landed files normally hold a time of day; `dated` says that they hold full timestamps.
+    Landed files normally hold a time of day in whole seconds; `dated` also accepts dates and fractions. Rows whose
+    time cannot be read are counted in a warning, and `quarantine_report_inputs` lists them.
     """
-    ts_type = "timestamp" if dated else "string"
-    cpu, mem = read_landed_csv(spark, {CPU: cpu_path, MEM: mem_path}, ts_type, line_breaks_in_cells)
-    write_csv(cpu_mem_report(cpu, mem, limits, window), report_folder, header=True)
+    tables, tallies = [], []
+    for rows in read_landed_csv(spark, {CPU: cpu_path, MEM: mem_path}, line_breaks_in_cells):
+        stamped = with_parsed(rows, ts=landed_instant(F.col("ts"), dated))
+        stamped, tally = measuring(stamped, unreadable=F.count_if(F.col("ts").isNull()))
+        tables.append(stamped)
+        tallies.append(tally)
+    write_csv(cpu_mem_report(*tables, limits, window), report_folder, header=True)
+    if unreadable := sum(tally.get.get("unreadable", 0) for tally in tallies):
+        log.warning("skipped %d CPU and memory rows whose time cannot be read", unreadable)
     return read_csv(spark, report_folder, REPORT_SCHEMA, header=True, line_breaks_in_cells=True)
 
 

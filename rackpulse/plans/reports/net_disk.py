@@ -23,6 +23,9 @@ log = logging.getLogger(__name__)
 # Rows in the report as it is delivered in a single file.
 ROW_CAP = 14400
 
+# One task writes that file. A longer report belongs in a folder, which all tasks write.
+_LARGEST_ROW_CAP = 1_000_000
+
 WATCHED_METRICS = ("net_in", "disk_io")
 REPORT_SCHEMA = (
     "server_id string, window_start string, window_end string, max_net_in double, max_disk_io double, alert string"
@@ -152,6 +155,8 @@ def deliver_report(
 
     The rows beyond the cap are counted, but neither sorted nor formatted.
     """
+    if not 1 <= row_cap <= _LARGEST_ROW_CAP:
+        raise ValueError(f"a single file takes 1 to {_LARGEST_ROW_CAP} rows, got {row_cap}")
     with cached(reported_windows(usable_rows(net, disk), window)) as windows:
         rows_before_cap = windows.count()
         write_first_rows_csv(_as_report(windows, limits, window), row_cap, target_file)

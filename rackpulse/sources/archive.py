@@ -1,4 +1,4 @@
-"""The archive: a folder with one Parquet table per data set, covering at most one day of the fleet."""
+"""The archive: a folder with one Parquet table per data set, all but one covering at most a day of the fleet."""
 
 from collections.abc import Sequence
 
@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from rackpulse.functions.names import clean_name
 from rackpulse.model import FEEDS, METRICS, SOURCE_COLUMNS, Feed
 from rackpulse.operators.cleaning import feed_readings, stack_feeds, stamped_readings, typed_samples
-from rackpulse.sources.filesystem import size_in_bytes
+
+_LOG_SCHEMA = "topic string, partition_no bigint, offset_no bigint, logged_at timestamp, payload string"
 
 # Stored timestamps have no zone and mean UTC; declaring them as instants keeps their value.
 SCHEMAS = {
     "server_metrics": ", ".join(f"{name} string" for name in SOURCE_COLUMNS),
-    "topic_messages": "topic string, partition_no bigint, offset_no bigint, logged_at timestamp, payload string",
+    "topic_messages": _LOG_SCHEMA,
+    "multiday_messages": _LOG_SCHEMA,
     "offset_commits": (
         "group_name string, topic string, partition_no bigint, next_offset bigint, committed_at timestamp"
     ),
@@ -29,9 +31,6 @@ SCHEMAS = {
     ),
 }
 
-_BYTES_WORTH_A_TASK = 256 * 1024
-_ROW_GROUP_BYTES = 16 * 1024 * 1024
-
 
 def table_path(archive: str, table: str) -> str:
     return f"{archive}/{table}.parquet"
@@ -42,35 +41,14 @@ def read_table(spark: SparkSession, archive: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(table_path(archive, table))
 
 
-def table_bytes(spark: SparkSession, archive: str, table: str) -> int:
-    return size_in_bytes(spark, table_path(archive, table))
-
-
-def spread_if_small(rows: DataFrame, stored_bytes: int, by: str) -> DataFrame:
-    """Deal rows out to idle cores, `by` a varied column, if their table has too few row groups to occupy them.
-
-    Parsing text costs far more than moving a few megabytes. Larger tables are never shuffled here.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, stored_bytes // _BYTES_WORTH_A_TASK)
-    too_few_splits = stored_bytes < cores * _ROW_GROUP_BYTES and len(rows.inputFiles()) < tasks
-    return rows.repartition(tasks, by) if too_few_splits else rows
-
-
-def read_for_parsing(spark: SparkSession, archive: str, table: str) -> DataFrame:
-    """An archived table whose text is about to be parsed, on as many cores as it deserves."""
-    varied = "offset_no" if table == "topic_messages" else "ts"
-    return spread_if_small(read_table(spark, archive, table), table_bytes(spark, archive, table), varied)
-
-
 def read_samples(spark: SparkSession, archive: str, metrics: Sequence[str] = METRICS) -> DataFrame:
     """The wide source as `server_id`, `sec` and finite readings."""
-    return typed_samples(read_for_parsing(spark, archive, "server_metrics"), metrics)
+    return typed_samples(read_table(spark, archive, "server_metrics"), metrics)
 
 
 def read_messages(spark: SparkSession, archive: str) -> DataFrame:
-    """The broker's retained log, ready for its payloads to be decoded."""
-    return read_for_parsing(spark, archive, "topic_messages")
+    """The broker's retained log."""
+    return read_table(spark, archive, "topic_messages")
 
 
 def read_feed(spark: SparkSession, archive: str, feed: Feed, metrics: Sequence[str] = METRICS) -> DataFrame:

@@ -89,6 +89,19 @@ logged AS (
     SELECT *, ((epoch_us(logged_at) - sec * 1000000 + 43200000000) % 86400000000 - 43200000000) AS delay_us
     FROM usable WHERE origin = 'log'
 ),
+-- The log of several days, one row per reading, each at the instant that lies nearest its arrival.
+dated_readings AS (
+    SELECT *, lower(regexp_replace(object ->> 'server_id', '[ \t\n\v\f\r]', '', 'g')) AS server_id,
+           TRY_CAST(string_split(object ->> 'ts', ':') AS BIGINT[]) AS hms,
+           to_seconds(hms[1] * 3600 + hms[2] * 60 + hms[3]) AS clock,
+           date_trunc('day', logged_at - clock + INTERVAL 12 HOUR) + clock AS sampled_at,
+           TRY_CAST(object ->> metric AS DOUBLE) AS reading
+    FROM (SELECT *, CASE WHEN json_valid(payload) AND regexp_matches(payload, '^\s*\{') THEN payload END AS object
+          FROM multiday_messages)
+    JOIN (VALUES ('topic-cpu', 'cpu_pct'), ('topic-mem', 'mem_pct'), ('topic-net', 'net_in'), ('topic-net', 'net_out'),
+                 ('topic-disk', 'disk_io')) owned(topic, metric) USING (topic)
+    WHERE server_id IS NOT NULL AND regexp_full_match(object ->> 'ts', ' *\d\d?:\d\d?:\d\d? *') AND isfinite(reading)
+),
 incidents AS (
     SELECT * REPLACE (lower(regexp_replace(server_id, '[ \t\n\v\f\r]', '', 'g')) AS server_id)
     FROM incident_reports WHERE server_id IS NOT NULL AND end_sec > start_sec

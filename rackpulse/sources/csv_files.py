@@ -61,11 +61,11 @@ def read_csv(
 
 
 def read_landed_csv(
-    spark: SparkSession, paths: Mapping[Feed, str], ts_type: str = "string", line_breaks_in_cells: bool = False
+    spark: SparkSession, paths: Mapping[Feed, str], line_breaks_in_cells: bool = False
 ) -> list[DataFrame]:
     """Each feed's headerless files under its declared schema."""
     return [
-        read_csv(spark, path, feed.csv_schema(ts_type), line_breaks_in_cells=line_breaks_in_cells)
+        read_csv(spark, path, feed.csv_schema(), line_breaks_in_cells=line_breaks_in_cells)
         for feed, path in paths.items()
     ]
 

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 from rackpulse.session import concurrently
-from rackpulse.sources.archive import read_for_parsing
+from rackpulse.sources.archive import read_table
 from rackpulse.sources.csv_files import write_csv
 from rackpulse.sources.workspace import staging_folder
 
@@ -17,7 +17,7 @@ def exported_as_csv(spark: SparkSession, archive: str, *tables: str, header: boo
     with staging_folder(spark) as folder:
 
         def export(table: str) -> str:
-            write_csv(read_for_parsing(spark, archive, table), f"{folder}/{table}", header)
+            write_csv(read_table(spark, archive, table), f"{folder}/{table}", header)
             return f"{folder}/{table}"
 
         yield concurrently(spark, export, tables)

@@ -33,9 +33,9 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in system.listStatus(location)] if system.exists(location) else []
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
+def ensure_file(spark: SparkSession, path: str) -> None:
     system, location = _locate(spark, path)
-    return system.getContentSummary(location).getLength()
+    system.createNewFile(location)
 
 
 def ensure_folder(spark: SparkSession, folder: str) -> str:

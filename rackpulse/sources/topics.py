@@ -4,6 +4,8 @@ Both kinds accept rows of `topic` and `payload`, and hand subscribers a stream o
 `partition_no`, `offset_no`, `logged_at` and `payload`. No job needs to know which kind it is using.
 """
 
+import json
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rackpulse.model import FEEDS, Feed, topics_of
 from rackpulse.sources.archive import SCHEMAS
-from rackpulse.sources.tables import next_batch, write_batch
+from rackpulse.sources.tables import next_batch, publish_batch
 
 # Delivery settings of the metrics producer.
 PRODUCER_OPTIONS = {
@@ -37,6 +39,7 @@ class KafkaTopics:
 
     servers: str
     messages_per_batch: int | None = None
+    starting_offsets: Mapping[str, Mapping[int, int]] | None = None
 
     def writer_options(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **PRODUCER_OPTIONS}
@@ -44,14 +47,18 @@ class KafkaTopics:
     def reader_options(self, feeds: tuple[Feed, ...] | None) -> dict[str, str]:
         choice = {"subscribe": ",".join(topics_of(feeds))} if feeds else {"subscribePattern": "[^_].*"}
         pace = {"maxOffsetsPerTrigger": str(self.messages_per_batch)} if self.messages_per_batch else {}
-        return {"kafka.bootstrap.servers": self.servers, "startingOffsets": "earliest", **choice, **pace}
+        start = {"startingOffsets": "earliest"}
+        if self.starting_offsets:
+            # A committed offset may lie before the oldest message that the broker still has.
+            start = {"startingOffsets": json.dumps(self.starting_offsets), "failOnDataLoss": "false"}
+        return {"kafka.bootstrap.servers": self.servers, **start, **choice, **pace}
 
     def publish(self, messages: DataFrame) -> None:
         records = messages.select("topic", F.col("payload").alias("value"))
         records.write.format("kafka").options(**self.writer_options()).save()
 
     def subscribe(self, spark: SparkSession, feeds: tuple[Feed, ...] | None = None) -> DataFrame:
-        """The feeds' topics, or all topics, from the earliest offset on a first start."""
+        """The feeds' topics, or all topics, on a first start from the `starting_offsets` or else the earliest."""
         return from_kafka_records(spark.readStream.format("kafka").options(**self.reader_options(feeds)).load())
 
 
@@ -72,13 +79,18 @@ def with_destination(messages: DataFrame) -> DataFrame:
     return messages.withColumn(DESTINATION, F.when(topic.isin(topics_of(FEEDS)), topic).otherwise("other"))
 
 
+def _stream_files(spark: SparkSession, pattern: str, bytes_per_batch: int | None) -> DataFrame:
+    pace = {"maxBytesPerTrigger": str(bytes_per_batch)} if bytes_per_batch else {}
+    return spark.readStream.schema(SCHEMAS["topic_messages"]).options(**pace).parquet(pattern)
+
+
 @dataclass(frozen=True)
 class FolderTopics:
     """Topics as Parquet files, for bulk loads and sites without a broker.
 
     Each publication is a numbered batch with one destination folder per topic, so a subscriber
-    never opens the files of other topics. `bytes_per_batch` cuts a large publication into several
-    micro-batches in no particular order, which suits jobs that do not depend on the order of arrival.
+    never opens the files of other topics, nor any of an unfinished publication. `bytes_per_batch` cuts a
+    backlog into micro-batches, oldest files first, which keeps the order of every published partition.
     """
 
     folder: str
@@ -105,21 +117,33 @@ class FolderTopics:
     def append(self, logged_messages: DataFrame) -> None:
         """Add messages that already have their place in a log."""
         number = self.publications(logged_messages.sparkSession)
-        write_batch(with_destination(logged_messages), self.folder, number, partitionBy=DESTINATION)
+        publish_batch(with_destination(logged_messages), self.folder, number, partitionBy=DESTINATION)
 
     def subscribe(self, spark: SparkSession, feeds: tuple[Feed, ...] | None = None) -> DataFrame:
         """The feeds' topics, or all topics, from the earliest publication on a first start."""
         destinations = "{" + ",".join(topics_of(feeds)) + "}" if feeds else "*"
-        pace = {"maxBytesPerTrigger": str(self.bytes_per_batch)} if self.bytes_per_batch else {}
-        reader = spark.readStream.schema(SCHEMAS["topic_messages"]).options(**pace)
-        return reader.parquet(f"{self.folder}/batch=*/{DESTINATION}={destinations}")
+        return _stream_files(spark, f"{self.folder}/batch=*/{DESTINATION}={destinations}", self.bytes_per_batch)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Everything published so far, as a table."""
         return spark.read.schema(SCHEMAS["topic_messages"]).parquet(self.folder, recursiveFileLookup=True)
 
 
-Topics = KafkaTopics | FolderTopics
+@dataclass(frozen=True)
+class ArchivedLog:
+    """A stored log, which can be subscribed to but not published to."""
+
+    path: str
+    bytes_per_batch: int | None = None
+
+    def subscribe(self, spark: SparkSession, feeds: tuple[Feed, ...] | None = None) -> DataFrame:
+        # A stream takes a plain path for a folder. As a pattern, it may also be a single file.
+        parent, name = self.path.rsplit("/", 1)
+        messages = _stream_files(spark, f"{parent}/{{{name}}}", self.bytes_per_batch)
+        return messages.where(F.col("topic").isin(topics_of(feeds))) if feeds else messages
+
+
+Topics = KafkaTopics | FolderTopics | ArchivedLog
 
 
 def open_topics(address: str, batch_limit: int | None = None) -> Topics:

@@ -17,7 +17,7 @@ def shared_root(spark: SparkSession) -> str:
         return configured
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="rackpulse-"))
+    context.setCheckpointDir(application_folder(spark, tempfile.gettempdir()))
     return context.getCheckpointDir()
 
 

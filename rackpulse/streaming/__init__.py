@@ -1,5 +1,6 @@
 """Structured Streaming jobs. Each can be stopped at any moment and resumes without loss or doubling.
 
 A job has a `start_...` function that takes its source and a `StreamJob`, a function that opens its
-output, and a query `name(spark, archive)` that replays an archived day through it.
+output, and a query `name(spark, archive)` that replays an archived day through it. A job that holds
+rows back for later messages also has a `finish_...` function, which writes them at the end of a log.
 """

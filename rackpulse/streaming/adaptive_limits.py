@@ -6,15 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rackpulse.model import FEEDS, METRICS, WINDOW
+from rackpulse.model import FEEDS, METRICS, WINDOW, SlidingWindow
 from rackpulse.operators.cleaning import one_row_per_reading
-from rackpulse.operators.messages import message_samples
+from rackpulse.operators.messages import with_sample
+from rackpulse.operators.windows import START, mean, mean_parts, to_panes
 from rackpulse.session import cached
 from rackpulse.sources.tables import AppendTable, KeyedTable
 from rackpulse.sources.topics import Topics
 from rackpulse.streaming.job import StreamJob
 from rackpulse.streaming.replay import replay_log
-from rackpulse.streaming.timeliness import on_time_with_watermark
+from rackpulse.streaming.timeliness import ClosingWindows
 
 _SERIES = ["server_id", "metric"]
 _DEPARTURE = "bucket_start timestamp, reading double, baseline double, lower_limit double, upper_limit double"
@@ -78,27 +79,39 @@ def learn(models: DataFrame, buckets: DataFrame, learning: Learning = LEARNING)
     return advanced.select(*_SERIES, F.inline(F.array(F.aggregate("new", stored, learning.step))))
 
 
+def _buckets(job: StreamJob, learning: Learning) -> ClosingWindows:
+    bucket, parts = SlidingWindow(learning.bucket_sec, learning.bucket_sec), mean_parts(*METRICS)
+
+    def emit(seconds: DataFrame, closing: Column, number: int) -> None:
+        sums = to_panes(seconds, bucket, {name: F.col(name) for name in parts}, {}).withColumnRenamed("sec", START)
+        means = sums.where(closing).select(
+            "server_id", F.timestamp_seconds(START).alias("bucket_start"), *(mean(name).alias(name) for name in METRICS)
+        )
+        models = model_table(job)
+        with cached(learn(models.read(before=number), one_row_per_reading(means, METRICS), learning)) as advanced:
+            departure_table(job).append(number, advanced.select(*_SERIES, F.inline("departures")))
+            models.upsert(number, advanced.drop("departures"))
+
+    return ClosingWindows(job, bucket, parts, {}, emit)
+
+
 def start_adaptive_limits(topics: Topics, job: StreamJob, learning: Learning = LEARNING) -> StreamingQuery:
     """Append the buckets that depart from their server's normal behaviour, and keep the models current.
 
-    Buckets are learned only once the watermark has closed them, so they come in order and exactly once.
+    Buckets go by the broker's clock, so late messages count and a server whose own clock is off is learned like
+    any other. A bucket is learned once it has closed, so buckets come in order and exactly once.
     """
-    departures, models = departure_table(job), model_table(job)
+    samples = with_sample(topics.subscribe(job.spark, FEEDS), METRICS)
+    by_arrival = samples.withColumns({"sec": F.unix_seconds("logged_at"), "on_time": F.lit(True)})
+    return _buckets(job, learning).start(by_arrival, [departure_table(job).folder, model_table(job).folder])
 
-    def advance(buckets: DataFrame, number: int) -> None:
-        with cached(learn(models.read(before=number), buckets, learning)) as advanced:
-            departures.append(number, advanced.select(*_SERIES, F.inline("departures")))
-            models.upsert(number, advanced.drop("departures"))
 
-    means = (
-        on_time_with_watermark(message_samples(topics.subscribe(job.spark, FEEDS), METRICS))
-        .groupBy("server_id", F.window("sampled_at", f"{learning.bucket_sec} seconds"))
-        .agg(*(F.avg(metric).alias(metric) for metric in METRICS))
-        .select("server_id", F.col("window.start").alias("bucket_start"), *METRICS)
-    )
-    return job.start(one_row_per_reading(means, METRICS), advance, [departures.folder, models.folder])
+def finish_adaptive_limits(job: StreamJob, learning: Learning = LEARNING) -> None:
+    """At the end of the log, judge and learn the buckets that are still open."""
+    _buckets(job, learning).finish()
 
 
 def stream_adaptive_limits(spark: SparkSession, archive: str) -> DataFrame:
     """The 10-second buckets in which a metric left the limits that its server had learned by then."""
-    return departure_table(replay_log(spark, archive, start_adaptive_limits, feeds=FEEDS)).read()
+    job = replay_log(spark, archive, start_adaptive_limits, bytes_per_batch=None, finish=finish_adaptive_limits)
+    return departure_table(job).read()

@@ -84,13 +84,15 @@ def start_closing_net_windows(topics: Topics, job: StreamJob, window: SlidingWin
     return job.start(slim, close, [closed.folder, still_open.folder, off_time.folder])
 
 
-def closed_at_end_of_log(job: StreamJob, window: SlidingWindow = WINDOW) -> DataFrame:
-    """All closed windows of a finished stream, including those that only waited for further messages."""
-    waiting = _open_window_table(job).read_last()
+def finish_closing_net_windows(job: StreamJob, window: SlidingWindow = WINDOW) -> None:
+    """At the end of the log, append the windows that are closed by the clock and only waited for the calendar."""
+    number = job.finish()
+    waiting = _open_window_table(job).read_last(before=number)
     by_clock, _ = _reached(waiting, window)
-    return stack(closed_window_table(job).read(), _window_statistics(waiting.where(by_clock)))
+    closed_window_table(job).append(number, _window_statistics(waiting.where(by_clock)))
 
 
 def stream_closed_net_windows(spark: SparkSession, archive: str) -> DataFrame:
     """Each network window once, when it is final, allowing 20 seconds of lateness."""
-    return closed_at_end_of_log(replay_log(spark, archive, start_closing_net_windows, feeds=(NET,)))
+    job = replay_log(spark, archive, start_closing_net_windows, bytes_per_batch=None, finish=finish_closing_net_windows)
+    return closed_window_table(job).read()

@@ -1,57 +1,73 @@
 """Both alert families for paging: each window is emitted once, with its date, and never taken back.
 
-Messages that are not on time are ignored. In return the state holds only about a minute of the fleet,
-so these jobs can run for weeks.
+Messages that are not on time go to a side table. In return the state holds only about a minute of the
+fleet, so these jobs can run for weeks.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rackpulse.functions.clock import wall_clock_seconds
+from rackpulse.functions.readings import percent_reading
 from rackpulse.functions.rules import cpu_mem_alert, net_disk_alert
-from rackpulse.model import CPU_MEM_GROUP, LIMITS, NET_DISK_GROUP, WINDOW, Limits, SlidingWindow
-from rackpulse.operators.messages import feed_samples, route_messages
-from rackpulse.operators.pairing import count_sides, is_paired, pair_averages, pair_sums, usable_percentages
+from rackpulse.model import CPU_MEM_GROUP, LIMITS, NET_DISK_GROUP, WINDOW, Limits, SlidingWindow, metrics_of
+from rackpulse.operators.cleaning import with_parsed
+from rackpulse.operators.messages import by_topic, route_messages, with_sample
+from rackpulse.operators.pairing import is_paired, pair_averages, pair_sums, side_parts
+from rackpulse.operators.windows import START, sliding_aggregate
 from rackpulse.plans.reports.net_disk import WATCHED_METRICS, has_both_feeds, peaks_and_presence
 from rackpulse.sources.tables import AppendTable
 from rackpulse.sources.topics import Topics
 from rackpulse.streaming.job import StreamJob
 from rackpulse.streaming.replay import replay_log
-from rackpulse.streaming.timeliness import on_time_with_watermark
+from rackpulse.streaming.timeliness import ClosingWindows, with_timeliness
 
 _WINDOW_SCHEMA = "server_id string, window_start timestamp, window_end timestamp"
 
 
-def _sliding(time: str, window: SlidingWindow) -> Column:
-    return F.window(time, f"{window.size} seconds", f"{window.slide} seconds")
+def _dated(samples: DataFrame) -> DataFrame:
+    return with_timeliness(samples).withColumn("sec", F.unix_seconds("sampled_at"))
 
 
-def _window_columns() -> list[Column]:
-    return [F.col("server_id"), F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")]
+def _window_columns(window: SlidingWindow) -> list[Column]:
+    start, end = (F.timestamp_seconds(F.col(START) + shift) for shift in (0, window.size))
+    return [F.col("server_id"), start.alias("window_start"), end.alias("window_end")]
 
 
 def final_cpu_mem_table(job: StreamJob) -> AppendTable:
     return job.append_table("final_cpu_mem_alerts", f"{_WINDOW_SCHEMA}, avg_cpu double, avg_mem double, alert string")
 
 
+def _cpu_mem_windows(job: StreamJob, limits: Limits, window: SlidingWindow) -> ClosingWindows:
+    def emit(seconds: DataFrame, closing: Column, number: int) -> None:
+        windows = sliding_aggregate(seconds.where(is_paired()), window, sums=pair_sums()).where(closing)
+        averages = windows.select(*_window_columns(window), *pair_averages())
+        final_cpu_mem_table(job).append(number, averages.select("*", cpu_mem_alert(limits)))
+
+    return ClosingWindows(job, window, side_parts(), {}, emit)
+
+
 def start_final_cpu_mem_alerts(
     topics: Topics, job: StreamJob, limits: Limits = LIMITS, window: SlidingWindow = WINDOW
 ) -> StreamingQuery:
-    """Pair the two topics second by second, and append each window of pairs when the watermark passes it."""
+    """Pair the two topics second by second, and append each window of pairs once it has closed."""
     feeds = CPU_MEM_GROUP.feeds
-    readings = usable_percentages(route_messages(topics.subscribe(job.spark, feeds), feeds))
-    on_time = on_time_with_watermark(readings.withColumn("sec", F.unix_seconds("ts")))
-    seconds = count_sides(on_time, F.window("sampled_at", "1 second").alias("second")).where(is_paired())
-    sums = (F.sum(value).alias(name) for name, value in pair_sums().items())
-    windows = seconds.groupBy("server_id", _sliding("second", window)).agg(*sums)
-    alerts = windows.select(*_window_columns(), *pair_averages()).select("*", cpu_mem_alert(limits))
-    return job.start_appending(alerts, final_cpu_mem_table(job))
+    messages = route_messages(topics.subscribe(job.spark, feeds), feeds).drop("reason")
+    readings = {metric: percent_reading(F.col(metric)) for metric in metrics_of(feeds)}
+    samples = with_parsed(messages, sec=wall_clock_seconds(F.col("ts")), **readings)
+    return _cpu_mem_windows(job, limits, window).start(_dated(samples), [final_cpu_mem_table(job).folder])
+
+
+def finish_final_cpu_mem_alerts(job: StreamJob, limits: Limits = LIMITS, window: SlidingWindow = WINDOW) -> None:
+    """At the end of the log, append the windows that are still open."""
+    _cpu_mem_windows(job, limits, window).finish()
 
 
 def stream_final_cpu_mem_alerts(spark: SparkSession, archive: str) -> DataFrame:
     """Dated CPU and memory alerts that are never taken back, for paging from a stream that runs for weeks."""
-    job = replay_log(spark, archive, start_final_cpu_mem_alerts, feeds=CPU_MEM_GROUP.feeds)
-    return final_cpu_mem_table(job).read()
+    start, finish = start_final_cpu_mem_alerts, finish_final_cpu_mem_alerts
+    return final_cpu_mem_table(replay_log(spark, archive, start, bytes_per_batch=None, finish=finish)).read()
 
 
 def final_net_disk_table(job: StreamJob) -> AppendTable:
@@ -59,19 +75,32 @@ def final_net_disk_table(job: StreamJob) -> AppendTable:
     return job.append_table("final_net_disk_alerts", schema)
 
 
+def _net_disk_windows(job: StreamJob, limits: Limits, window: SlidingWindow) -> ClosingWindows:
+    def emit(seconds: DataFrame, closing: Column, number: int) -> None:
+        peaks = {name: F.col(name) for name in ("max_net_in", "max_disk_io")}
+        presence = {name: F.col(name) > 0 for name in ("has_net", "has_disk")}
+        windows = sliding_aggregate(seconds, window, maxima=peaks | presence).where(closing & has_both_feeds())
+        alerts = windows.select(*_window_columns(window), *peaks, net_disk_alert(limits))
+        final_net_disk_table(job).append(number, alerts)
+
+    return ClosingWindows(job, window, {}, peaks_and_presence(), emit)
+
+
 def start_final_net_disk_alerts(
     topics: Topics, job: StreamJob, limits: Limits = LIMITS, window: SlidingWindow = WINDOW
 ) -> StreamingQuery:
-    """Append each window with messages of both topics when the watermark passes it."""
-    feeds = NET_DISK_GROUP.feeds
-    samples = on_time_with_watermark(feed_samples(topics.subscribe(job.spark, feeds), feeds, WATCHED_METRICS))
-    peaks = (F.max(value).alias(name) for name, value in peaks_and_presence().items())
-    windows = samples.groupBy("server_id", _sliding("sampled_at", window)).agg(*peaks).where(has_both_feeds())
-    alerts = windows.select(*_window_columns(), "max_net_in", "max_disk_io", net_disk_alert(limits))
-    return job.start_appending(alerts, final_net_disk_table(job))
+    """Append each window with messages of both topics once it has closed."""
+    messages = topics.subscribe(job.spark, NET_DISK_GROUP.feeds)
+    samples = with_sample(messages, WATCHED_METRICS).withColumn("feed", by_topic(lambda feed: feed.name))
+    return _net_disk_windows(job, limits, window).start(_dated(samples), [final_net_disk_table(job).folder])
+
+
+def finish_final_net_disk_alerts(job: StreamJob, limits: Limits = LIMITS, window: SlidingWindow = WINDOW) -> None:
+    """At the end of the log, append the windows that are still open."""
+    _net_disk_windows(job, limits, window).finish()
 
 
 def stream_final_net_disk_alerts(spark: SparkSession, archive: str) -> DataFrame:
     """Dated network and disk alerts that are never taken back, for paging from a stream that runs for weeks."""
-    job = replay_log(spark, archive, start_final_net_disk_alerts, feeds=NET_DISK_GROUP.feeds)
-    return final_net_disk_table(job).read()
+    start, finish = start_final_net_disk_alerts, finish_final_net_disk_alerts
+    return final_net_disk_table(replay_log(spark, archive, start, bytes_per_batch=None, finish=finish)).read()

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from rackpulse.model import ConsumerGroup
-from rackpulse.sources.filesystem import child_names
+from rackpulse.sources.filesystem import child_names, ensure_file, exists
 from rackpulse.sources.tables import AppendTable, KeyedTable
 
 
@@ -41,7 +41,9 @@ class StreamJob:
 
         New progress would count from zero again and take old batches for its own, so that is refused.
         """
-        if not child_names(self.spark, f"{self.progress}/offsets"):
+        if exists(self.spark, f"{self.progress}/finished"):
+            raise RuntimeError(f"the job with the progress in {self.progress} has been finished")
+        if not self._batches("offsets"):
             for folder in numbered_folders:
                 if child_names(self.spark, folder):
                     raise FileExistsError(f"{folder} was not written with the progress in {self.progress}")
@@ -49,9 +51,24 @@ class StreamJob:
         writer = stream.writeStream.outputMode(mode).foreachBatch(handle).trigger(**trigger)
         return writer.start(checkpointLocation=self.progress)
 
-    def start_appending(self, stream: DataFrame, table: AppendTable, mode: str = "append") -> StreamingQuery:
+    def _batches(self, log: str) -> int:
+        """How many batches the stream has entered in its `offsets` or its `commits`."""
+        names = child_names(self.spark, f"{self.progress}/{log}")
+        return max((int(name) + 1 for name in names if name.isdigit()), default=0)
+
+    def finish(self) -> int:
+        """Declare that the stopped job's log has ended, and return the batch number for what it still holds back.
+
+        This can be repeated, and gives the same number again. The job cannot be started afterwards.
+        """
+        if self._batches("offsets") != self._batches("commits"):
+            raise RuntimeError("the job was stopped in the middle of a batch; let it catch up first")
+        ensure_file(self.spark, f"{self.progress}/finished")
+        return self._batches("commits")
+
+    def start_appending(self, stream: DataFrame, table: AppendTable) -> StreamingQuery:
         """Add every row that the stream emits to the table."""
-        return self.start(stream, lambda rows, number: table.append(number, rows), [table.folder], mode)
+        return self.start(stream, lambda rows, number: table.append(number, rows), [table.folder])
 
     def start_upserting(self, aggregate: DataFrame, table: KeyedTable) -> StreamingQuery:
         """Keep the table equal to a running aggregate by writing only the groups that a batch changed."""

@@ -12,7 +12,7 @@ from rackpulse.operators.messages import POSITION, route_messages
 from rackpulse.session import cached
 from rackpulse.sources.csv_files import WRITE_OPTIONS, feed_folder, read_csv
 from rackpulse.sources.filesystem import ensure_folder
-from rackpulse.sources.tables import AppendTable, write_batch
+from rackpulse.sources.tables import AppendTable, publish_batch
 from rackpulse.sources.topics import Topics
 from rackpulse.streaming.job import StreamJob
 from rackpulse.streaming.replay import replay_log
@@ -33,7 +33,7 @@ def start_landing(topics: Topics, job: StreamJob, group: ConsumerGroup) -> Strea
         with cached(routed):
             for feed, folder in folders.items():
                 rows = routed.where(~failed & (F.col("feed") == feed.name)).select(*feed.fields)
-                write_batch(rows, folder, number, "csv", **WRITE_OPTIONS)
+                publish_batch(rows, folder, number, "csv", **WRITE_OPTIONS)
             undecodable.append(number, routed.where(failed).select(*POSITION, "reason", "payload"))
 
     routed = route_messages(topics.subscribe(job.spark, group.feeds), group.feeds)
@@ -53,7 +53,7 @@ def read_landed(job: StreamJob, group: ConsumerGroup) -> DataFrame:
 
 
 def _land_archived_log(spark: SparkSession, archive: str, group: ConsumerGroup) -> DataFrame:
-    return read_landed(replay_log(spark, archive, partial(start_landing, group=group), feeds=group.feeds), group)
+    return read_landed(replay_log(spark, archive, partial(start_landing, group=group)), group)
 
 
 def land_cpu_mem_topics(spark: SparkSession, archive: str) -> DataFrame:

@@ -13,12 +13,13 @@ from pyspark.sql.streaming import StreamingQuery
 from rackpulse.functions.clock import MINUTE, bucket_no, floor_to
 from rackpulse.functions.rules import cpu_mem_alert, net_disk_alert
 from rackpulse.model import CPU_MEM_GROUP, LIMITS, NET_DISK_GROUP, WINDOW, Limits, SlidingWindow
+from rackpulse.operators.cleaning import stack
 from rackpulse.operators.messages import feed_samples, route_messages
-from rackpulse.operators.pairing import count_sides, is_paired, pair_averages, pair_sums, usable_percentages
+from rackpulse.operators.pairing import count_sides, is_paired, pair_averages, pair_sums, side_parts, usable_percentages
 from rackpulse.operators.windows import START, assign_windows, first_start, sliding_aggregate, steps
 from rackpulse.plans.reports.net_disk import WATCHED_METRICS, has_both_feeds, peaks_and_presence
-from rackpulse.session import measuring
-from rackpulse.sources.tables import KeyedTable
+from rackpulse.session import cached
+from rackpulse.sources.tables import KeyedTable, RowFilter
 from rackpulse.sources.topics import Topics
 from rackpulse.streaming.job import StreamJob
 from rackpulse.streaming.replay import replay_log
@@ -31,56 +32,61 @@ def cpu_mem_alert_table(job: StreamJob) -> KeyedTable:
     return job.keyed_table("cpu_mem_alerts", schema, _WINDOW_KEY)
 
 
-def _paired_second_table(job: StreamJob) -> KeyedTable:
-    """A readable copy of the stream's state. Time leads the key, so that reading a few minutes skips the rest."""
+def _second_table(job: StreamJob) -> KeyedTable:
+    """The job's only state. Time leads the key, so that reading a few minutes skips the rest."""
     schema = (
         "minute_no bigint, server_id string, sec bigint, cpu_rows bigint, mem_rows bigint, cpu_pct_total double, "
-        "mem_pct_total double, cpu_pct_weight bigint, mem_pct_weight bigint, changed_in bigint"
+        "mem_pct_total double, cpu_pct_weight bigint, mem_pct_weight bigint"
     )
     return job.keyed_table("cpu_mem_seconds", schema, ["minute_no", "server_id", "sec"])
 
 
-def _revised_windows(seconds: KeyedTable, number: int, minutes: list[int], window: SlidingWindow) -> DataFrame:
-    """The averages of just those windows in which batch `number`, spanning the given minutes, changed a second."""
+def _sharing_a_window_with(arrived: DataFrame, window: SlidingWindow) -> RowFilter:
+    """A filter for the stored seconds that lie in a window together with one of the arrived ones."""
     second, reach = F.col("sec"), math.ceil(window.size / MINUTE)
-    nearby_minutes = sorted({minute + shift for minute in minutes for shift in range(-reach, reach + 1)})
     earliest, latest = first_start(second, window.size, window.slide), floor_to(second, window.slide)
-    panes = F.explode(steps(earliest, latest + window.size - 1, window.pane)).alias("pane")
-    needed = seconds.changes.read_last(before=number + 1).select("server_id", panes).distinct()
+    panes = F.array_append(F.coalesce(steps(earliest, latest + window.size - 1, window.pane), F.array()), second)
+    needed = arrived.select("server_id", F.explode(panes).alias("sec"))
+    needed = needed.select("server_id", floor_to(second, window.pane).alias("pane")).distinct()
+    (minutes,) = arrived.agg(F.collect_set("minute_no")).first()
+    nearby_minutes = sorted({minute + shift for minute in minutes for shift in range(-reach, reach + 1)})
 
-    def around_changes(rows: DataFrame) -> DataFrame:
+    def around_arrivals(rows: DataFrame) -> DataFrame:
         nearby = rows.where(F.col("minute_no").isin(nearby_minutes)).withColumn("pane", floor_to(second, window.pane))
         return nearby.join(needed, ["server_id", "pane"], "left_semi").drop("pane")
 
-    around = seconds.read(before=number + 1, narrow=around_changes)
-    windows = sliding_aggregate(around, window, sums=pair_sums(), maxima={"changed_in": F.col("changed_in")})
-    return windows.where(F.col("changed_in") == number).select(*_WINDOW_KEY, *pair_averages())
+    return around_arrivals
 
 
 def start_cpu_mem_alerts(
     topics: Topics, job: StreamJob, limits: Limits = LIMITS, window: SlidingWindow = WINDOW
 ) -> StreamingQuery:
-    """Keep counts and sums per server and second as state, and recompute the windows whose seconds changed.
+    """Fold each batch into stored counts and sums per server and second, and recompute the windows that it changed.
 
     A stream-to-stream join would hold every message and multiply those of machines that share a name.
     """
-    alerts, seconds = cpu_mem_alert_table(job), _paired_second_table(job)
-
-    def revise(changed: DataFrame, number: int) -> None:
-        changed, span = measuring(changed, minutes=F.collect_set("minute_no"))
-        seconds.upsert(number, changed.withColumn("changed_in", F.lit(number).cast("long")))
-        averages = _revised_windows(seconds, number, span.get["minutes"], window)
-        alerts.upsert(number, averages.select("*", cpu_mem_alert(limits)))
+    alerts, seconds = cpu_mem_alert_table(job), _second_table(job)
+
+    def revise(readings: DataFrame, number: int) -> None:
+        sides = count_sides(readings, F.unix_seconds("ts").alias("sec"))
+        with cached(sides.withColumn("minute_no", bucket_no(F.col("sec"), MINUTE))) as arrived:
+            stored = seconds.read(before=number, narrow=_sharing_a_window_with(arrived, window))
+            parts = stack(stored, arrived.withColumn("changed", F.lit(True))).groupBy(*seconds.keys)
+            sums = (F.sum(name).alias(name) for name in side_parts())
+            with cached(parts.agg(*sums, F.max("changed").alias("changed"))) as merged:
+                seconds.upsert(number, merged.where("changed").drop("changed"))
+                windows = sliding_aggregate(merged.where(is_paired()), window, pair_sums(), {"changed": merged.changed})
+                averages = windows.where("changed").select(*_WINDOW_KEY, *pair_averages())
+                alerts.upsert(number, averages.select("*", cpu_mem_alert(limits)))
 
     messages = route_messages(topics.subscribe(job.spark, CPU_MEM_GROUP.feeds), CPU_MEM_GROUP.feeds)
-    sides = count_sides(usable_percentages(messages), F.unix_seconds("ts").alias("sec"))
-    paired = sides.where(is_paired()).withColumn("minute_no", bucket_no(F.col("sec"), MINUTE))
-    return job.start(paired, revise, [alerts.folder, seconds.folder], "update")
+    readings = usable_percentages(messages).select("feed", "server_id", "ts", "cpu_pct", "mem_pct")
+    return job.start(readings, revise, [alerts.folder, seconds.folder])
 
 
 def stream_cpu_mem_alerts(spark: SparkSession, archive: str) -> DataFrame:
     """The live CPU and memory alert table once the retained log has streamed through it."""
-    return cpu_mem_alert_table(replay_log(spark, archive, start_cpu_mem_alerts, feeds=CPU_MEM_GROUP.feeds)).read()
+    return cpu_mem_alert_table(replay_log(spark, archive, start_cpu_mem_alerts)).read()
 
 
 def net_disk_alert_table(job: StreamJob) -> KeyedTable:
@@ -102,4 +108,4 @@ def start_net_disk_alerts(
 
 def stream_net_disk_alerts(spark: SparkSession, archive: str) -> DataFrame:
     """The live network and disk alert table once the retained log has streamed through it."""
-    return net_disk_alert_table(replay_log(spark, archive, start_net_disk_alerts, feeds=NET_DISK_GROUP.feeds)).read()
+    return net_disk_alert_table(replay_log(spark, archive, start_net_disk_alerts)).read()

@@ -61,4 +61,4 @@ def start_flood_notifications(topics: Topics, job: StreamJob, limits: Limits = L
 
 def stream_flood_notifications(spark: SparkSession, archive: str) -> DataFrame:
     """The moments at which each server's inbound traffic passed its limit and came back under it."""
-    return notification_table(replay_log(spark, archive, start_flood_notifications, feeds=(NET,))).read()
+    return notification_table(replay_log(spark, archive, start_flood_notifications, bytes_per_batch=None)).read()

@@ -1,104 +1,49 @@
-"""Replaying an archived day through a streaming job, to backfill its output or rehearse a change.
+"""Running a streaming job over an archived day, to backfill its output or rehearse a change."""
 
-The archived rows are delivered unchanged, in instalments that one pass over the archive prepares. The job
-is stopped after each and restarted from its recorded progress for the next, as it would be on a schedule.
-"""
+from collections.abc import Callable
 
-import math
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rackpulse.functions.rules import first_match
-from rackpulse.model import FEEDS, Feed
-from rackpulse.operators.messages import of_feeds
-from rackpulse.session import overridden
-from rackpulse.sources import filesystem
-from rackpulse.sources.archive import read_table, spread_if_small, table_bytes
-from rackpulse.sources.csv_files import feed_folder
-from rackpulse.sources.tables import batch_path
-from rackpulse.sources.topics import DESTINATION, FolderTopics, Topics, with_destination
+from rackpulse.model import FEEDS
+from rackpulse.sources.archive import read_table, table_path
+from rackpulse.sources.topics import ArchivedLog, Topics
 from rackpulse.sources.workspace import result_folder, staging_folder
 from rackpulse.streaming.job import StreamJob
 
-_FEWEST_INSTALMENTS = 2
-_ARCHIVE_BYTES_PER_INSTALMENT = 256 * 1024**3
-
-# Every state partition writes files in every batch, which only pays off with enough data behind it.
-_ARCHIVE_BYTES_PER_STATE_PARTITION = 1024**2
-
-
-def _instalments(archive_bytes: int) -> int:
-    return max(_FEWEST_INSTALMENTS, math.ceil(archive_bytes / _ARCHIVE_BYTES_PER_INSTALMENT))
-
-
-def _spread(rows: DataFrame, archive_bytes: int, by: str) -> DataFrame:
-    """Every task writes a file for each feed, so fewer tasks already give the stream enough files to share out."""
-    return spread_if_small(rows, archive_bytes // len(FEEDS), by)
-
-
-def _range_number(rows: DataFrame, order: Column, count: int) -> Column:
-    """Which of `count` consecutive, about equally full ranges of `order` a row falls into."""
-    (ends,) = rows.agg(F.percentile_approx(order, [number / count for number in range(1, count)], 10 * count)).first()
-    if not ends:
-        return F.lit(0)
-    return first_match((order <= end, number) for number, end in enumerate(ends)).otherwise(count - 1)
-
-
-def _deliver(spark: SparkSession, prepared: str, target: str) -> None:
-    if filesystem.exists(spark, prepared):
-        filesystem.ensure_folder(spark, filesystem.parent_folder(spark, target))
-        filesystem.move_into_place(spark, prepared, target)
-
-
-@contextmanager
-def _replay_job(spark: SparkSession, archive_bytes: int) -> Iterator[tuple[str, str, StreamJob]]:
-    """A folder to prepare instalments in, one to deliver them to, and a job whose output outlives both."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    partitions = min(configured, archive_bytes // _ARCHIVE_BYTES_PER_STATE_PARTITION + 1)
-    with staging_folder(spark) as staging, overridden(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
-        job = StreamJob(spark, result_folder(spark), f"{staging}/progress")
-        yield f"{staging}/prepared", f"{staging}/delivered", job
+BYTES_PER_BATCH = 64 * 1024**3
 
 
 def replay_log(
     spark: SparkSession,
     archive: str,
     *starters: Callable[[Topics, StreamJob], StreamingQuery],
-    feeds: tuple[Feed, ...] | None = None,
-    by_offset: bool = False,
+    bytes_per_batch: int | None = BYTES_PER_BATCH,
+    finish: Callable[[StreamJob], None] | None = None,
 ) -> StreamJob:
-    """Deliver the retained messages of `feeds`, or of all topics, in the order of their log time or offset."""
-    log, size = read_table(spark, archive, "topic_messages"), table_bytes(spark, archive, "topic_messages")
-    messages, count = of_feeds(log, feeds) if feeds else log, _instalments(size)
-    order = F.col("offset_no") if by_offset else F.unix_micros("logged_at")
-    placed = _spread(messages, size, "offset_no").withColumn("batch", _range_number(messages, order, count))
-    with _replay_job(spark, size) as (prepared, delivered, job):
-        with_destination(placed).write.partitionBy("batch", DESTINATION).parquet(prepared)
-        for number in range(count):
-            _deliver(spark, batch_path(prepared, number), batch_path(delivered, number))
-            for query in [start(FolderTopics(delivered), job) for start in starters]:
-                query.awaitTermination()
+    """Stream the retained log's own files through the jobs, and then call `finish`.
+
+    Those files have no order among themselves. A job that relies on the order of arrival therefore takes them
+    in one batch, with `bytes_per_batch` None, and puts the messages in order itself.
+    """
+    log = ArchivedLog(table_path(archive, "topic_messages"), bytes_per_batch)
+    with staging_folder(spark) as progress:
+        job = StreamJob(spark, result_folder(spark), progress)
+        for query in [start(log, job) for start in starters]:
+            query.awaitTermination()
+        if finish:
+            finish(job)
     return job
 
 
 def replay_landed_files(
     spark: SparkSession, archive: str, start: Callable[[str, StreamJob], StreamingQuery]
 ) -> StreamJob:
-    """Deliver the archived lines as files in the consumers' folders, a share of the files at a time."""
-    lines, size = read_table(spark, archive, "landed_lines"), table_bytes(spark, archive, "landed_lines")
-    known, count = lines.where(F.col("feed").isin([feed.name for feed in FEEDS])), _instalments(size)
-    placed = _spread(known, size, "line_no").select(
-        F.pmod(F.hash("file_name"), F.lit(count)).alias("batch"), "feed", "line_text"
-    )
-    with _replay_job(spark, size) as (prepared, delivered, job):
-        placed.write.partitionBy("batch", "feed").text(prepared)
-        for number in range(count):
-            for feed in FEEDS:
-                target = batch_path(feed_folder(delivered, feed), number)
-                _deliver(spark, feed_folder(batch_path(prepared, number), feed), target)
-            start(delivered, job).awaitTermination()
+    """Restore the archived lines as files in the consumers' folders, and let the job take them from there."""
+    lines = read_table(spark, archive, "landed_lines").where(F.col("feed").isin([feed.name for feed in FEEDS]))
+    with staging_folder(spark) as staging:
+        job = StreamJob(spark, result_folder(spark), f"{staging}/progress")
+        lines.select("feed", "line_text").write.partitionBy("feed").text(f"{staging}/landed")
+        start(f"{staging}/landed", job).awaitTermination()
     return job

@@ -1,5 +1,9 @@
 """Passing each message on once, although producer retries leave copies in the topics."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,6 +14,8 @@ from rackpulse.sources.topics import Topics
 from rackpulse.streaming.job import StreamJob
 from rackpulse.streaming.replay import replay_log
 
+_IDENTITY = ["topic", "digest"]
+
 
 def unique_message_table(job: StreamJob) -> AppendTable:
     return job.append_table("unique_messages", "topic string, payload string, partition_no bigint, offset_no bigint")
@@ -18,22 +24,22 @@ def unique_message_table(job: StreamJob) -> AppendTable:
 def start_dropping_resent(topics: Topics, job: StreamJob) -> StreamingQuery:
     """Append each distinct topic and payload in the batch that first sees it. Copies may be any time apart.
 
-    `dropDuplicates` would send every copy of a message to the same task. An aggregation merges them
-    before the shuffle, and the batch's timestamp tells a first sighting from a later one.
+    The state remembers only the topic and the payload's SHA-256. Copies are first thinned out where they are
+    read, so that a message that was sent over and over does not swamp the one task that remembers it.
     """
-    messages = topics.subscribe(job.spark, FEEDS).where(F.col("payload").isNotNull())
-    sightings = (
-        messages.withColumn("batch_time", F.current_timestamp())
-        .groupBy("topic", "payload")
-        .agg(
-            F.first("partition_no").alias("partition_no"),
-            F.first("offset_no").alias("offset_no"),
-            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-        )
-    )
-    return job.start_appending(sightings.where("is_new").drop("is_new"), unique_message_table(job), "update")
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table({"topic": batch["topic"], "digest": batch["digest"], "row": np.arange(len(batch))})
+            firsts = numbered.group_by(_IDENTITY, use_threads=False).aggregate([("row", "min")])
+            yield batch.take(firsts["row_min"].combine_chunks())
+
+    messages = topics.subscribe(job.spark, FEEDS).where(F.col("payload").isNotNull()).drop("logged_at")
+    digested = messages.withColumn("digest", F.unhex(F.sha2("payload", 256)))
+    unique = digested.mapInArrow(thin_out, digested.schema).dropDuplicates(_IDENTITY)
+    return job.start_appending(unique.drop("digest"), unique_message_table(job))
 
 
 def stream_drop_resent(spark: SparkSession, archive: str) -> DataFrame:
     """The metric messages without the copies that producer retries left behind."""
-    return unique_message_table(replay_log(spark, archive, start_dropping_resent, feeds=FEEDS)).read()
+    return unique_message_table(replay_log(spark, archive, start_dropping_resent)).read()

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rackpulse.model import FEEDS, GROUPS, ConsumerGroup
+from rackpulse.model import GROUPS, ConsumerGroup, topics_of
 from rackpulse.operators.cleaning import stack
 from rackpulse.operators.messages import POSITION, of_feeds
 from rackpulse.sources.archive import read_table
@@ -18,6 +18,9 @@ from rackpulse.streaming.replay import replay_log
 
 _PARTITION = ["topic", "partition_no"]
 
+# How Kafka's connector names the oldest retained offset of a partition.
+_EARLIEST = -2
+
 
 def delivered_table(job: StreamJob, group: ConsumerGroup) -> AppendTable:
     schema = (
@@ -39,6 +42,15 @@ def committed_positions(commits: DataFrame, group: ConsumerGroup) -> DataFrame:
     return own.groupBy(*_PARTITION).agg(latest.alias("resumed_from"), latest.alias("next_offset"))
 
 
+def starting_offsets(commits: DataFrame, group: ConsumerGroup, partitions: int) -> dict[str, dict[int, int]]:
+    """Where a broker should start the group's topics. It needs an offset for each of their `partitions`."""
+    offsets = {topic: dict.fromkeys(range(partitions), _EARLIEST) for topic in topics_of(group.feeds)}
+    known = committed_positions(commits, group).where(F.col("partition_no").between(0, partitions - 1))
+    for position in known.take(partitions * len(offsets)):
+        offsets[position.topic][position.partition_no] = max(position.next_offset, 0)
+    return offsets
+
+
 def advance(positions: DataFrame, delivered: DataFrame) -> DataFrame:
     """The positions once the given messages have been delivered."""
     reached = stack(positions, delivered.withColumn("next_offset", F.col("offset_no") + 1))
@@ -80,5 +92,5 @@ def resume_from_committed_offsets(spark: SparkSession, archive: str) -> DataFram
     """Exactly the messages that the two stopped consumer groups had not yet consumed."""
     commits = read_table(spark, archive, "offset_commits")
     starters = (partial(start_resuming, group=group, commits=commits) for group in GROUPS)
-    job = replay_log(spark, archive, *starters, feeds=FEEDS, by_offset=True)
+    job = replay_log(spark, archive, *starters, bytes_per_batch=None)
     return stack(*(delivered_table(job, group).read() for group in GROUPS))

@@ -71,4 +71,4 @@ def start_sessions(topics: Topics, job: StreamJob, max_silence_sec: int = WINDOW
 
 def stream_reporting_sessions(spark: SparkSession, archive: str) -> DataFrame:
     """Each server's periods of reporting without a silence of over 30 seconds, the open one included."""
-    return session_table(replay_log(spark, archive, start_sessions, feeds=FEEDS)).read()
+    return session_table(replay_log(spark, archive, start_sessions)).read()

@@ -33,7 +33,7 @@ def start_latest_readings(topics: Topics, job: StreamJob) -> StreamingQuery:
 
 def stream_latest_readings(spark: SparkSession, archive: str) -> DataFrame:
     """The live status table with each server's newest reading of every metric."""
-    return latest_reading_table(replay_log(spark, archive, start_latest_readings, feeds=FEEDS)).read()
+    return latest_reading_table(replay_log(spark, archive, start_latest_readings)).read()
 
 
 def throughput_table(job: StreamJob) -> KeyedTable:

@@ -18,5 +18,4 @@ SELECT server_id, window_start, window_start + INTERVAL 30 SECOND AS window_end,
             WHEN avg_cpu > 81.73 AND avg_mem IS NOT NULL THEN 'CPU spike suspected'
             WHEN avg_cpu IS NOT NULL AND avg_mem > 78.31 THEN 'Memory saturation suspected' END AS alert
 FROM windowed_pairs
-WHERE window_start + INTERVAL 55 SECOND <= (SELECT max(sampled_at) FROM on_time)
 GROUP BY server_id, window_start

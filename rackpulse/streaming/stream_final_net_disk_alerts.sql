@@ -9,5 +9,4 @@ SELECT server_id, window_start, window_start + INTERVAL 30 SECOND AS window_end,
             WHEN max_net_in IS NOT NULL AND max_disk_io > 1737.83 THEN 'Disk thrash suspected' END AS alert
 FROM (SELECT *, time_bucket(INTERVAL 10 SECOND, sampled_at) - to_seconds(unnest([0, 10, 20])) AS window_start
       FROM on_time)
-WHERE window_start + INTERVAL 55 SECOND <= (SELECT max(sampled_at) FROM on_time)
 GROUP BY server_id, window_start HAVING count(DISTINCT feed) = 2

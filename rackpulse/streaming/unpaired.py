@@ -1,4 +1,8 @@
-"""CPU and memory messages whose partner from the same sample does not arrive in time."""
+"""CPU and memory messages whose partner from the same sample does not arrive in time.
+
+Partitions may be read at any pace. The slowest one decides when a lone message is reported, and a partner
+that turns up even after that withdraws the report, so batches and their order never change the outcome.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,73 +14,94 @@ from rackpulse.operators.cleaning import stack
 from rackpulse.operators.messages import POSITION, with_fields
 from rackpulse.operators.skew import ROWS_PER_TASK, with_salts
 from rackpulse.session import cached
-from rackpulse.sources.tables import AppendTable
+from rackpulse.sources.tables import AppendTable, KeyedTable
 from rackpulse.sources.topics import Topics
 from rackpulse.streaming.job import StreamJob
 from rackpulse.streaming.replay import replay_log
 
 _COLUMNS = (*POSITION, "ts", "server_id", "logged_at")
 _SCHEMA = "topic string, partition_no bigint, offset_no bigint, ts string, server_id string, logged_at timestamp"
+_SLOT_KEY = ["slot", "ts", "server_id", "topic"]
+
+
+def unpaired_table(job: StreamJob) -> KeyedTable:
+    return job.keyed_table("unpaired_messages", _SCHEMA, POSITION)
 
 
-def unpaired_table(job: StreamJob) -> AppendTable:
-    return job.append_table("unpaired_messages", _SCHEMA)
+def _waiting_table(job: StreamJob) -> AppendTable:
+    return job.append_table("waiting_messages", _SCHEMA)
 
 
-def _recent_table(job: StreamJob) -> AppendTable:
-    return job.append_table("recent_messages", f"{_SCHEMA}, paired boolean")
+def sightings_of(messages: DataFrame, patience_sec: int) -> DataFrame:
+    """When each sample was `first` and `last` logged on each topic, in slots as long as the patience."""
+    logged = F.unix_micros("logged_at")
+    slots = messages.withColumn("slot", floor_to(logged, patience_sec * MICROS)).groupBy(*_SLOT_KEY)
+    return slots.agg(F.min(logged).alias("first"), F.max(logged).alias("last"))
 
 
-def mark_paired(messages: DataFrame, patience_sec: int, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
-    """Set `paired` where the other topic has the same sample within `patience_sec` of the message.
+def mark_paired(
+    messages: DataFrame, sightings: DataFrame, patience_sec: int, rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
+    """Add `paired`: whether the same sample was sighted on the other topic within `patience_sec` of the message.
 
-    In slots as long as the patience, a message vouches for its own slot, the start of the next and the
-    end of the one before. Two numbers per slot sum that up, so each message meets one row, not every partner.
+    A sighting vouches for its own slot, the start of the next and the end of the one before. Two numbers
+    per slot sum that up, so each message meets one row, not every partner.
     """
-    patience, logged = patience_sec * MICROS, F.unix_micros("logged_at")
-    slot, shift = floor_to(logged, patience), F.col("shift")
+    patience, logged, shift = patience_sec * MICROS, F.unix_micros("logged_at"), F.col("shift").cast("long")
     other_topic = F.when(F.col("topic") == CPU.topic, MEM.topic).otherwise(CPU.topic)
     vouched = (
-        messages.withColumn("shift", F.explode(F.lit([-1, 0, 1])))
-        .groupBy("ts", "server_id", "topic", (slot + shift.cast("long") * patience).alias("slot"))
+        sightings.withColumn("shift", F.explode(F.lit([-1, 0, 1])))
+        .withColumns({"slot": F.col("slot") + shift * patience, "topic": other_topic})
+        .groupBy(*_SLOT_KEY)
         .agg(
-            F.max(F.when(shift >= 0, logged + patience)).alias("until"),
-            F.min(F.when(shift <= 0, logged - patience)).alias("since"),
+            F.max(F.when(shift >= 0, F.col("last") + patience)).alias("until"),
+            F.min(F.when(shift <= 0, F.col("first") - patience)).alias("since"),
         )
-        .withColumn("topic", other_topic)
     )
-    found = F.col("paired") | (logged <= F.col("until")) | (logged >= F.col("since"))
-    placed, keys = messages.withColumn("slot", slot), ["ts", "server_id", "topic", "slot"]
-    salted, copies = with_salts(placed, vouched, placed.groupBy(*keys).count(), keys, rows_per_task)
-    return salted.join(copies, [*keys, "salt"], "left").select(*_COLUMNS, found.eqNullSafe(True).alias("paired"))
-
-
-def start_unpaired(
-    topics: Topics, job: StreamJob, patience_sec: int = LATENESS_SEC, grace_sec: int = 10
-) -> StreamingQuery:
-    """Report a lone message once the log has moved past its patience; only more recent ones are carried.
-
-    `grace_sec` allows for one partition being read that much behind another.
-    """
-    unpaired, recent = unpaired_table(job), _recent_table(job)
+    paired = ((logged <= F.col("until")) | (logged >= F.col("since"))).eqNullSafe(True)
+    placed = messages.withColumn("slot", floor_to(logged, patience))
+    salted, copies = with_salts(placed, vouched, placed.groupBy(*_SLOT_KEY).count(), _SLOT_KEY, rows_per_task)
+    return salted.join(copies, [*_SLOT_KEY, "salt"], "left").select(*messages.columns, paired.alias("paired"))
+
+
+def start_unpaired(topics: Topics, job: StreamJob, patience_sec: int = LATENESS_SEC) -> StreamingQuery:
+    """Keep the table of lone messages current. Of the past, a batch reads only the slots around its own."""
+    unpaired, waiting = unpaired_table(job), _waiting_table(job)
+    partitions = job.append_table("partitions", "topic string, partition_no bigint, newest bigint")
+    schema = "slot bigint, ts string, server_id string, topic string, first bigint, last bigint"
+    sightings = job.keyed_table("sightings", schema, [*_SLOT_KEY, "first", "last"])
+    patience, logged = patience_sec * MICROS, F.unix_micros("logged_at")
 
     def report(arrived: DataFrame, number: int) -> None:
-        with cached(stack(recent.read_last(before=number), arrived)) as messages:
-            (log_time,) = messages.agg(F.max(F.unix_micros("logged_at"))).first()
-            expired = F.unix_micros("logged_at") + (patience_sec + grace_sec) * MICROS < F.lit(log_time)
-            with cached(mark_paired(messages, patience_sec).where(~(expired & F.col("paired")))) as remaining:
-                unpaired.append(number, remaining.where(expired).drop("paired"))
-                recent.append(number, remaining.where(~expired))
+        with cached(arrived):
+            sightings.upsert(number, sightings_of(arrived, patience_sec))
+            reached = stack(partitions.read_last(before=number), arrived.withColumn("newest", logged))
+            partitions.append(number, reached.groupBy("topic", "partition_no").agg(F.max("newest").alias("newest")))
+            (slowest,) = partitions.read_last(before=number + 1).agg(F.min("newest")).first()
+            since, until = map(F.lit, arrived.agg(F.min(logged) - patience, F.max(logged) + patience).first())
+
+            in_reach = (F.col("last") >= since) & (F.col("first") <= until)
+            nearby = sightings.read(before=number + 1, narrow=lambda rows: rows.where(in_reach))
+            revocable = unpaired.read(before=number, narrow=lambda rows: rows.where(logged.between(since, until)))
+            in_doubt = stack(arrived, waiting.read_last(before=number), revocable.withColumn("reported", F.lit(True)))
+            with cached(mark_paired(in_doubt, nearby, patience_sec)) as marked:
+                lone = F.col("reported").isNull() & ~F.col("paired")
+                overdue = (logged + patience < F.lit(slowest)).eqNullSafe(True)
+                changes = marked.where(lone & overdue | F.col("reported") & F.col("paired"))
+                unpaired.upsert(number, changes.select(*_COLUMNS, F.col("paired").alias("deleted")))
+                waiting.append(number, marked.where(lone & ~overdue).select(*_COLUMNS))
 
     messages = with_fields(topics.subscribe(job.spark, CPU_MEM_GROUP.feeds)).select(*_COLUMNS)
-    return job.start(messages.dropna(subset=["ts", "server_id"]), report, [unpaired.folder, recent.folder])
+    folders = [table.folder for table in (unpaired, waiting, partitions, sightings)]
+    return job.start(messages.dropna(subset=["ts", "server_id"]), report, folders)
 
 
-def unpaired_at_end_of_log(job: StreamJob) -> DataFrame:
-    """The reported messages of a finished stream, and those that were still waiting when it ended."""
-    return stack(unpaired_table(job).read(), _recent_table(job).read_last().where(~F.col("paired")).drop("paired"))
+def finish_unpaired(job: StreamJob) -> None:
+    """At the end of the log, report the messages that are still waiting."""
+    number = job.finish()
+    unpaired_table(job).upsert(number, _waiting_table(job).read_last(before=number))
 
 
 def stream_unpaired_messages(spark: SparkSession, archive: str) -> DataFrame:
     """The CPU and memory messages whose partner was not logged within 20 seconds of them."""
-    return unpaired_at_end_of_log(replay_log(spark, archive, start_unpaired, feeds=CPU_MEM_GROUP.feeds))
+    return unpaired_table(replay_log(spark, archive, start_unpaired, finish=finish_unpaired)).read()

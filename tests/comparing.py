@@ -45,8 +45,9 @@ def csv_rows(folder: Path, header: list[str] | None = None) -> list[list[str]]:
     return rows
 
 
-def _canonical(table: pa.Table) -> pa.Table:
+def _canonical(rows: DataFrame | pa.Table) -> pa.Table:
     """Zone-free timestamps, and rows sorted by their exact columns before their floating-point ones."""
+    table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     types = (pa.timestamp("us") if pa.types.is_timestamp(kind) else kind for kind in table.schema.types)
     fields = list(zip(table.column_names, types))
     order = sorted(fields, key=lambda field: pa.types.is_floating(field[1]))
@@ -55,7 +56,7 @@ def _canonical(table: pa.Table) -> pa.Table:
 
 def assert_same_table(actual: DataFrame | pa.Table, expected: pa.Table, tolerance: float = 1e-9) -> None:
     """Same columns, types and rows; floating-point values may differ by rounding noise."""
-    actual = _canonical(actual.toArrow() if isinstance(actual, DataFrame) else actual)
+    actual = _canonical(actual)
     expected = _canonical(expected)
     assert actual.schema == expected.schema, f"{actual.schema}\nis not\n{expected.schema}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
@@ -75,8 +76,8 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: pa.Table, toleranc
         )
 
 
-def assert_rows(actual: DataFrame, expected: list[tuple], tolerance: float = 1e-9) -> None:
+def assert_rows(actual: DataFrame | pa.Table, expected: list[tuple], tolerance: float = 1e-9) -> None:
     """Like `assert_same_table`, against rows written out or computed in plain Python."""
-    table = _canonical(actual.toArrow())
+    table = _canonical(actual)
     rows = [dict(zip(table.column_names, row, strict=True)) for row in expected]
     assert_same_table(table, pa.Table.from_pylist(rows, table.schema), tolerance)

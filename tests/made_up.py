@@ -217,6 +217,10 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
         (7, "avg", -30, 10, "cpu_pct", 1.0, "mem_pct", 1.0),
         (8, "max", 30, 10, "cpu_pct", 1.0, "MEM_PCT", 1.0),
     ]
+    tables["multiday_messages"] = [
+        (*position, logged + timedelta(hours=rng.choice([0, 24, 24, 12, -12, 22, 8 * 24])), payload)
+        for *position, logged, payload in tables["topic_messages"]
+    ]
     return tables
 
 

@@ -1,5 +1,6 @@
 """The command line, from a made-up source file to both reports."""
 
+from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
 import pytest
@@ -84,6 +85,45 @@ def test_the_catalogue_describes_every_query_as_its_code_does():
     assert described == {name: query.__doc__ for name, query in all_queries().items()}
 
 
+@pytest.mark.parametrize(
+    "line",
+    [
+        "stream sessions --topics @/t --output @/o --progress @/p --window 60",
+        "stream flood-notifications --topics @/t --output @/o --progress @/p --cpu-limit 1",
+        "stream throughput --topics @/t --output @/o --progress @/p --end-of-log",
+        "cpu-mem-report --cpu @/c --mem @/m --report @/r --net-limit 1",
+    ],
+)
+def test_options_that_a_job_would_ignore_are_refused(run, line):
+    with pytest.raises(SystemExit, match="--"):
+        run(line)
+
+
+def test_a_recorded_file_is_set_aside_with_a_warning_by_a_stream_that_pages(spark, run, tmp_path, caplog):
+    hours_ago = datetime.now(timezone.utc) - timedelta(hours=3)
+    (tmp_path / "source.csv").write_text(SOURCE.replace("09:00:00", f"{hours_ago:%H:%M:%S}"))
+    run("publish --source @/source.csv --topics @/topics --quarantine @/bad")
+    run("stream final-net-disk-alerts --topics @/topics --output @/live --progress @/progress --end-of-log")
+    assert "used 0 messages and set 4 aside" in caplog.text
+    assert {row.reason for row in spark.read.parquet(f"{tmp_path}/live/set_aside_messages").collect()} == {"off_time"}
+
+
+def test_skipped_report_rows_are_counted_and_quarantined_with_their_cells(spark, run, tmp_path, caplog):
+    cpu_lines = ["09:00:00,a,1", "2025-03-30 09:00:00,a,n/a", "09:00:00.5,a,3", "09:00:00,,4", "9:0:1,a,5"]
+    (tmp_path / "cpu.csv").write_text("\n".join(cpu_lines))
+    (tmp_path / "mem.csv").write_text("9:0:0,a,1\n2025-03-30T11:00:00+02:00,a,2\n")
+    printed = run("cpu-mem-report --cpu @/cpu.csv --mem @/mem.csv --report @/report --quarantine @/skipped")
+    assert printed == "cpu: 1 rows used, 4 skipped\nmem: 1 rows used, 1 skipped\n"
+    assert "skipped 3 CPU and memory rows" in caplog.text
+    skipped = spark.read.parquet(f"{tmp_path}/skipped").where("feed = 'cpu'")["cpu_pct", "reason"]
+    assert dict(skipped.collect()) == {"n/a": "bad_time", "3": "bad_time", "4": "no_server", "5": "no_partner"}
+
+    check = "check-inputs --cpu @/cpu.csv --mem @/mem.csv --net @/mem.csv --disk @/mem.csv --quarantine @/skipped"
+    assert run(f"{check} --dated").startswith("cpu: 2 rows used, 3 skipped\nmem: 2 rows used, 0 skipped\nnet: 1 rows")
+    with pytest.raises(ValueError, match="2 network or disk rows"):
+        run(f"{check} --strict")
+
+
 def test_an_unknown_query_is_refused(run):
     with pytest.raises(SystemExit):
         run("query no_such_query --archive @")

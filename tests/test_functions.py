@@ -1,6 +1,8 @@
 """Column expressions on single values. The damaged texts are made up."""
 
+import json
 import math
+import random
 
 from pyspark.sql import functions as F
 
@@ -64,3 +66,20 @@ def test_a_payload_must_be_exactly_one_object(spark):
 def test_a_key_with_null_is_present(spark):
     cases = {'{"ts": null}': True, '{"TS": 1}': False, '{"inner": {"ts": 1}}': False}
     assert_maps(spark, lambda payload: payloads.has_keys(payload, ["ts"]), cases)
+
+
+def test_damaged_payloads_are_judged_as_pythons_parser_judges_them(spark):
+    def is_object(text: str) -> bool:
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+
+    sound, rng = '{"ts": "INF", "n": {"x": [1, null], "x": 2}, "v": -1.5e3, "w": Infinity}', random.Random(3)
+    insertions = [*"{}[],:\"'\\ \n0+.", ",{}]", ",null] junk", ',{"ts":"1"}]', "NaN", "/*c*/", ""]
+    damaged = [sound + tail for tail in insertions] + ['{"v": INF}', '{"v": -INF}', '{"v": +Infinity}']
+    for place in rng.choices(range(len(sound)), k=1500):
+        damaged.append(sound[:place] + rng.choice(insertions) + sound[place + rng.choice([0, 1, 3]) :])
+    cases = {text: is_object(text) for text in damaged}
+    for schema in ("struct<ts: string>", "map<string, string>"):
+        assert_maps(spark, lambda payload, schema=schema: payloads.parse_object(payload, schema).isNotNull(), cases)

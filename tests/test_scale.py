@@ -19,7 +19,7 @@ from rackpulse.plans.reports.net_disk import net_disk_report, read_landed_tables
 from rackpulse.plans.tuning.backtest import backtest, rule_backtest
 from rackpulse.session import overridden
 from rackpulse.sources.archive import read_samples, read_stamped, read_table
-from rackpulse.streaming.unpaired import mark_paired
+from rackpulse.streaming.unpaired import mark_paired, sightings_of
 from tests.comparing import assert_rows, assert_same_table, run_sql
 
 AS_ON_LARGE_DATA = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
@@ -94,9 +94,8 @@ def test_many_copies_of_a_message_all_find_their_one_partner(spark):
         "'00:00:00' AS ts",
         "if(id % 3 = 0, 'paired', 'alone') AS server_id",
         "timestamp_seconds(1) AS logged_at",
-        "false AS paired",
     )
-    marked = mark_paired(messages, patience_sec=20, rows_per_task=50)
+    marked = mark_paired(messages, sightings_of(messages, 20), patience_sec=20, rows_per_task=50)
     assert sorted(marked.groupBy("server_id", "paired").count().collect()) == [
         ("alone", False, 600),
         ("paired", True, 300),

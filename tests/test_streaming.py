@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from rackpulse.catalog import all_queries, defining_sql
 from rackpulse.model import CPU, CPU_MEM_GROUP, DISK, FEEDS, GROUPS, MEM, NET, NET_DISK_GROUP, SlidingWindow, topics_of
-from rackpulse.operators.messages import route_messages
+from rackpulse.operators.messages import of_feeds, route_messages
 from rackpulse.operators.pairing import pair_panes, paired_instants
 from rackpulse.plans.reports.cpu_mem import window_averages
 from rackpulse.session import overridden
+from rackpulse.sources import filesystem
 from rackpulse.sources.archive import SCHEMAS, read_table, table_path
-from rackpulse.sources.topics import FolderTopics
+from rackpulse.sources.topics import ArchivedLog, FolderTopics, KafkaTopics
 from rackpulse.streaming import (
     adaptive_limits,
     closed_windows,
@@ -32,12 +33,20 @@ from rackpulse.streaming import (
     unpaired,
 )
 from rackpulse.streaming.job import StreamJob
+from rackpulse.streaming.timeliness import ledger_table, set_aside_table
 from tests.comparing import assert_same_table, csv_rows, run_sql
 from tests.made_up import as_log, at, sent
 
 
-def rows_of(open_table):
-    return lambda job: open_table(job).read()
+def rows_of(open_table, *finishers):
+    """A function that reads a job's table at the end of its log. Finishing twice must do no harm."""
+
+    def read(job: StreamJob) -> DataFrame:
+        for finish in 2 * finishers:
+            finish(job)
+        return open_table(job).read()
+
+    return read
 
 
 land_cpu_mem = partial(landing.start_landing, group=CPU_MEM_GROUP)
@@ -46,20 +55,27 @@ land_net_disk = partial(landing.start_landing, group=NET_DISK_GROUP)
 # Per query: how its job is started, and how the job's result is read.
 JOBS = {
     "land_net_disk_topics": (land_net_disk, partial(landing.read_landed, group=NET_DISK_GROUP)),
-    "stream_closed_net_windows": (closed_windows.start_closing_net_windows, closed_windows.closed_at_end_of_log),
+    "stream_closed_net_windows": (
+        closed_windows.start_closing_net_windows,
+        rows_of(closed_windows.closed_window_table, closed_windows.finish_closing_net_windows),
+    ),
     "stream_cpu_mem_alerts": (live_alerts.start_cpu_mem_alerts, rows_of(live_alerts.cpu_mem_alert_table)),
-    "stream_final_cpu_mem_alerts": (final_alerts.start_final_cpu_mem_alerts, rows_of(final_alerts.final_cpu_mem_table)),
+    "stream_final_cpu_mem_alerts": (
+        final_alerts.start_final_cpu_mem_alerts,
+        rows_of(final_alerts.final_cpu_mem_table, final_alerts.finish_final_cpu_mem_alerts),
+    ),
     "stream_final_net_disk_alerts": (
         final_alerts.start_final_net_disk_alerts,
-        rows_of(final_alerts.final_net_disk_table),
+        rows_of(final_alerts.final_net_disk_table, final_alerts.finish_final_net_disk_alerts),
     ),
     "stream_flood_notifications": (notifications.start_flood_notifications, rows_of(notifications.notification_table)),
     "stream_latest_readings": (status.start_latest_readings, rows_of(status.latest_reading_table)),
     "stream_net_disk_alerts": (live_alerts.start_net_disk_alerts, rows_of(live_alerts.net_disk_alert_table)),
     "stream_reporting_sessions": (sessions.start_sessions, rows_of(sessions.session_table)),
     "stream_topic_throughput": (status.start_throughput, status.read_throughput),
-    "stream_unpaired_messages": (unpaired.start_unpaired, unpaired.unpaired_at_end_of_log),
+    "stream_unpaired_messages": (unpaired.start_unpaired, rows_of(unpaired.unpaired_table, unpaired.finish_unpaired)),
 }
+IN_ANY_ORDER = [name for name in JOBS if not name.startswith(("stream_closed", "stream_final", "stream_flood"))]
 
 
 @pytest.fixture
@@ -115,12 +131,84 @@ def test_crashes_and_batch_sizes_change_nothing(awkward_archive, topics, job, na
     assert_same_table(result(job), run_sql(awkward_archive, defining_sql(all_queries()[name])))
 
 
-def test_a_replay_in_many_instalments_gives_the_same_sessions(spark, awkward_archive, monkeypatch):
-    monkeypatch.setattr(replay, "_FEWEST_INSTALMENTS", 10)
-    query = sessions.stream_reporting_sessions
-    found = query(spark, awkward_archive)
+@pytest.fixture(scope="module")
+def jumbled_topics(spark, awkward_archive, tmp_path_factory) -> ArchivedLog:
+    """The log at one file per batch: later offsets first, and one memory and one disk partition held back."""
+    folder, log = tmp_path_factory.mktemp("jumbled"), read_table(spark, awkward_archive, "topic_messages")
+    held_back = F.col("topic").isin(MEM.topic, DISK.topic) & (F.col("partition_no") == 0)
+    early = F.col("offset_no") % 2**32 < 400
+    for part in (~held_back & ~early, ~held_back & early, held_back):
+        log.where(part).coalesce(1).write.parquet(str(folder), mode="append")
+    return ArchivedLog(str(folder), bytes_per_batch=1)
+
+
+@pytest.mark.parametrize("name", IN_ANY_ORDER)
+def test_the_order_of_arrival_changes_nothing(awkward_archive, jumbled_topics, job, name):
+    start, result = JOBS[name]
+    query = start(jumbled_topics, job)
+    query.awaitTermination()
+    assert query.lastProgress.batchId == 2
+    assert_same_table(result(job), run_sql(awkward_archive, defining_sql(all_queries()[name])))
+
+
+def test_many_small_batches_give_the_same_sessions(spark, awkward_archive, job, tmp_path):
+    read_table(spark, awkward_archive, "topic_messages").repartition(10).write.parquet(f"{tmp_path}/log")
+    sessions.start_sessions(ArchivedLog(f"{tmp_path}/log", bytes_per_batch=1), job).awaitTermination()
+    found = sessions.session_table(job).read()
     assert any("merged_8" in path for path in found.inputFiles())
-    assert_same_table(found, run_sql(awkward_archive, defining_sql(query)))
+    assert_same_table(found, run_sql(awkward_archive, defining_sql(sessions.stream_reporting_sessions)))
+
+
+@pytest.mark.parametrize(
+    ("start", "feeds"),
+    [
+        (final_alerts.start_final_cpu_mem_alerts, CPU_MEM_GROUP.feeds),
+        (final_alerts.start_final_net_disk_alerts, NET_DISK_GROUP.feeds),
+        (adaptive_limits.start_adaptive_limits, FEEDS),
+    ],
+)
+def test_every_message_is_used_or_set_aside(spark, awkward_archive, jumbled_topics, job, start, feeds):
+    start(jumbled_topics, job).awaitTermination()
+    subscribed = of_feeds(read_table(spark, awkward_archive, "topic_messages"), feeds)
+    used, set_aside = ledger_table(job).read().agg(F.sum("used"), F.sum("set_aside")).first()
+    unused = set_aside_table(job).read()
+    assert used and used + set_aside == subscribed.count() and unused.count() == set_aside
+    assert unused.drop("reason").exceptAll(subscribed).isEmpty()
+    assert {"unreadable", "window_closed"} <= {row.reason for row in unused.select("reason").distinct().collect()}
+
+
+def test_a_job_is_finished_only_after_a_whole_batch_and_then_stays_so(topics, job, send):
+    send(sent(NET, "web", 5, 1.0, 1.0))
+    closed_windows.start_closing_net_windows(topics, job).awaitTermination()
+    die_in_last_batch(job, while_writing=True)
+    with pytest.raises(RuntimeError, match="middle of a batch"):
+        closed_windows.finish_closing_net_windows(job)
+    closed_windows.start_closing_net_windows(topics, job).awaitTermination()
+    closed_windows.finish_closing_net_windows(job)
+    with pytest.raises(RuntimeError, match="finished"):
+        closed_windows.start_closing_net_windows(topics, job)
+
+
+def test_readers_never_see_an_unfinished_publication_or_landing(topics, job, send, tmp_path, monkeypatch):
+    watcher = StreamJob(job.spark, f"{tmp_path}/statistics", f"{tmp_path}/watched")
+    steps = [
+        lambda: send(*(sent(CPU, "web", second, 1.0) for second in range(10))),
+        lambda: land_cpu_mem(topics, job).awaitTermination(),
+        lambda: status.start_landed_statistics(job.output, watcher).awaitTermination(),
+    ]
+    for write, read in zip(steps, steps[1:]):
+
+        def die_while_the_reader_runs(*_, read=read):
+            monkeypatch.undo()
+            read()
+            raise InterruptedError("this failure is made up for the test")
+
+        monkeypatch.setattr(filesystem, "move_into_place", die_while_the_reader_runs)
+        with pytest.raises(Exception, match="made up"):
+            write()
+        write()
+    steps[-1]()
+    assert status.landed_statistics_table(watcher).read().collect() == [("cpu", "web", 0, 10, 1.0, 1.0)]
 
 
 def assert_one_copy_of_each_message(passed_on: DataFrame, archive: str) -> None:
@@ -135,6 +223,11 @@ def test_resent_messages_are_passed_on_once(spark, medium_archive):
     assert_one_copy_of_each_message(resent.stream_drop_resent(spark, medium_archive), medium_archive)
 
 
+def test_resent_messages_are_recognised_in_any_order(awkward_archive, jumbled_topics, job):
+    resent.start_dropping_resent(jumbled_topics, job).awaitTermination()
+    assert_one_copy_of_each_message(resent.unique_message_table(job).read(), awkward_archive)
+
+
 def test_resent_messages_are_recognised_after_crashes(awkward_archive, topics, job):
     run_with_crashes(resent.start_dropping_resent, awkward_archive, topics, job)
     assert_one_copy_of_each_message(resent.unique_message_table(job).read(), awkward_archive)
@@ -193,7 +286,7 @@ def test_a_late_message_revises_only_its_own_windows(topics, job, send):
 def test_revised_windows_of_another_shape_equal_the_batch_ones(spark, awkward_archive):
     window, feeds = SlidingWindow(140, 45), CPU_MEM_GROUP.feeds
     start = partial(live_alerts.start_cpu_mem_alerts, window=window)
-    streamed = live_alerts.cpu_mem_alert_table(replay.replay_log(spark, awkward_archive, start, feeds=feeds)).read()
+    streamed = live_alerts.cpu_mem_alert_table(replay.replay_log(spark, awkward_archive, start)).read()
     instants = paired_instants(route_messages(read_table(spark, awkward_archive, "topic_messages"), feeds))
     assert_same_table(streamed.drop("alert"), window_averages(pair_panes(instants, window), window).toArrow())
 
@@ -216,11 +309,24 @@ def test_a_window_closes_55_seconds_after_its_start_and_late_messages_are_set_as
     assert [row.offset_no for row in closed_windows.off_time_table(job).read().collect()] == [1000]
 
 
-def test_a_lone_message_is_reported_before_the_stream_ends(topics, job, send):
+def test_a_lone_message_waits_for_the_slowest_partition_and_a_late_partner_withdraws_it(topics, job, send):
+    def reported_after(*messages: tuple) -> list[str]:
+        send(*messages)
+        unpaired.start_unpaired(topics, job).awaitTermination()
+        return [row.server_id for row in unpaired.unpaired_table(job).read().collect()]
+
     just_in_time = [sent(CPU, "slow", 0, 1.0, logged=1), sent(MEM, "slow", 0, 1.0, logged=21)]
-    send(sent(CPU, "alone", 0, 1.0), *just_in_time, sent(CPU, "waiting", 60, 1.0))
-    unpaired.start_unpaired(topics, job).awaitTermination()
-    assert [row.server_id for row in unpaired.unpaired_table(job).read().collect()] == ["alone"]
+    newer = [sent(CPU, "waiting", 30, 1.0), sent(CPU, "newest", 600, 1.0)]
+    assert reported_after(sent(CPU, "alone", 0, 1.0), *just_in_time, *newer) == ["alone"]
+    assert reported_after(sent(MEM, "alone", 0, 1.0), sent(MEM, "newest", 600, 1.0)) == ["waiting"]
+
+
+def test_a_broker_is_told_where_to_resume_in_every_partition(spark):
+    group = GROUPS[0]
+    commits = spark.createDataFrame([(group.name, CPU.topic, 1, 7, at(1))], SCHEMAS["offset_commits"])
+    broker = KafkaTopics("broker.example:9092", starting_offsets=resuming.starting_offsets(commits, group, 2))
+    expected = '{"topic-cpu": {"0": -2, "1": 7}, "topic-mem": {"0": -2, "1": -2}}'
+    assert broker.reader_options(group.feeds)["startingOffsets"] == expected
 
 
 def test_resuming_delivers_once_even_if_the_streams_own_progress_is_lost(spark, topics, job, send, tmp_path):
@@ -257,3 +363,9 @@ def test_adaptive_limits_flag_departures_and_get_used_to_lasting_ones(topics, jo
     assert flagged.keys() == {"spiking", "shifted"}
     assert flagged["spiking"] == [1500]
     assert flagged["shifted"][:3] == [1500, 1510, 1520] and flagged["shifted"][-1] < 2400
+
+
+def test_adaptive_limits_learn_a_server_whose_clock_is_off_up_to_its_last_message(spark, archive_of):
+    messages = [sent(CPU, "behind", sec, 30.0 if sec < 300 else 95.0, logged=sec + 90) for sec in range(0, 301, 10)]
+    departures = adaptive_limits.stream_adaptive_limits(spark, archive_of(topic_messages=as_log(messages)))
+    assert departures["server_id", "reading", "baseline"].collect() == [("behind", 95.0, 30.0)]

@@ -7,13 +7,15 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from rackpulse.functions.clock import DAY
 from rackpulse.model import DISK, FEEDS, NET
-from rackpulse.plans.storage import compaction, repairs, tiers
+from rackpulse.plans.storage import compaction, history, repairs, tiers
 from rackpulse.sources import workspace
 from rackpulse.sources.archive import read_feed, read_messages, read_readings, read_samples
 from rackpulse.sources.filesystem import temporary_folder
 from rackpulse.sources.tables import AppendTable, KeyedTable
 from tests.comparing import assert_same_table
+from tests.made_up import as_log, at, sent
 
 
 def interrupt(batch_folder: Path) -> None:
@@ -82,6 +84,28 @@ def test_compaction_and_tiers_replace_the_tables_of_another_day(spark, awkward_a
         assert not table.isEmpty() and table.where("server_id = 'shared-name'").isEmpty()
 
 
+def test_days_load_into_the_history_in_any_order_twice_and_after_an_interruption(spark, archive_of, tmp_path):
+    # Made-up messages: one time of day on three dates, a correction that is logged after midnight, and a damaged one.
+    messages = [sent(DISK, "Web", DAY - 1, float(day), logged=(day + 1) * DAY - 1) for day in range(3)]
+    messages += [sent(DISK, "web", DAY - 1, 9.0, logged=DAY + 5), (DISK.topic, DAY + 6, "{")]
+    log, folder = read_messages(spark, archive_of(topic_messages=as_log(messages))), str(tmp_path)
+    first, second, third = (at(day * DAY).date() for day in range(3))
+
+    history.load_history(log, folder, [third])
+    untouched = sorted((tmp_path / f"sample_date={third}").rglob("*"))
+    history.load_history(log, folder, [second])
+    interrupt(tmp_path / f"sample_date={first}" / "changes" / "batch=0")
+    for day in (second, first, second):
+        history.load_history(log, folder, [day])
+    assert sorted(history.read_history(spark, folder)["sample_date", "reading"].collect()) == [
+        (first, 9.0),
+        (second, 1.0),
+        (third, 2.0),
+    ]
+    assert sorted((tmp_path / f"sample_date={third}").rglob("*")) == untouched
+    assert history.set_aside_table(spark, folder).read()["offset_no", "payload"].collect() == [(4, "{")]
+
+
 def cluster_session(settings: dict[str, str]) -> SimpleNamespace:
     return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
 
