@@ -254,7 +254,8 @@ def redact_secrets(
         def gap(end: Column, place: Column) -> Column:
             start = F.coalesce(F.get(edges["starts"], place), F.size(edges["characters"]))
             outermost = place.isin(0, F.size(edges["starts"]))
-            return F.when(outermost | (start > end), F.array_join(F.slice(edges["characters"], end + 1, start - end), ""))
+            between = F.array_join(F.slice(edges["characters"], end + 1, start - end), "")
+            return F.when(outermost | (start > end), between)
 
         return F.array_join(F.transform(F.array_prepend(edges["ends"], 0), gap), marker)
 

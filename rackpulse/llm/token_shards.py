@@ -8,7 +8,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rackpulse.llm.arrays import binary_array, bounds_of, spans_of_size
+from rackpulse.llm.arrays import binary_array, spans_of_size
 from rackpulse.llm.corpus import texts_of
 from rackpulse.llm.files import (
     open_file,

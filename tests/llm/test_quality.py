@@ -1,6 +1,5 @@
 import random
 
-import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -25,7 +24,8 @@ def model(spark):
     chance = random.Random(0)
     documents = documents_of(spark, [(n, littered(n, n / 200)) for n in range(200)] + odd_rows())
     pairs = [sorted(chance.sample(range(200), 2)) for _ in range(1500)]
-    return fit_quality(documents, preferences_of(spark, [*pairs, (None, 1), (1, 1), (1, 9999), (1009, 1002), (3, 1001)]))
+    pairs += [(None, 1), (1, 1), (1, 9999), (1009, 1002), (3, 1001)]
+    return fit_quality(documents, preferences_of(spark, pairs))
 
 
 def test_graded_preferences_order_unseen_documents(spark, model):

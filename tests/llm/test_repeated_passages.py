@@ -20,7 +20,7 @@ def brute_force(rows: list[tuple], size: int) -> list[tuple]:
         earliest |= {tuple(words[start : start + size]): rank for start in range(len(words) - size + 1)}
     results = []
     for (doc_id, text), (rank, words) in zip(rows, split):
-        starts = (start for start in range(len(words) - size + 1) if earliest[tuple(words[start : start + size])] < rank)
+        starts = (at for at in range(len(words) - size + 1) if earliest[tuple(words[at : at + size])] < rank)
         gone = {start + step for start in starts for step in range(size)}
         rest = b" ".join(word for place, word in enumerate(words) if place not in gone).decode()
         results.append((doc_id, rest if gone else text, len(words), len(gone), spans_of(gone)))

@@ -72,7 +72,8 @@ def test_redaction_replaces_exactly_the_secret_characters(spark, model):
 
 def test_model_finds_unseen_keys_and_spares_unseen_identifiers(spark, model):
     chance = random.Random(1)
-    alphabets = [ALPHABET[:62], ALPHABET[:64], string.ascii_uppercase + "234567", string.ascii_lowercase + string.digits]
+    base32, base36 = string.ascii_uppercase + "234567", string.ascii_lowercase + string.digits
+    alphabets = [ALPHABET[:62], ALPHABET[:64], base32, base36]
     keys = ["".join(chance.choices(alphabets[n % 4], k=chance.randint(24, 44))) for n in range(400)]
     rows = enumerate(f"see {value} here" for value in keys + IDENTIFIERS)
     flagged = {row.doc_id for row in scan_secrets(documents_of(spark, rows), model).collect() if row.spans}
