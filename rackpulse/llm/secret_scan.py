@@ -15,7 +15,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rackpulse.functions.rules import any_of
 from rackpulse.llm.corpus import bounded_sample, texts_of
 
 ALPHABET = string.ascii_lowercase + string.ascii_uppercase + string.digits + "+/_-"
@@ -208,28 +207,17 @@ def secret_spans(text: Column, model: RandomnessModel, least_bits: float = 16.0)
     """All secrets of a text as `kind`, `start` and `end`, ordered by start and then as in `KINDS`.
 
     Positions count code points from 0, and ends are excluded. Each fixed pattern gives its leftmost matches that
-    do not overlap. The model adds, as `random`, each candidate with at least `least_bits` of evidence, unless a fixed
-    pattern has the very same span. Null has no secrets.
+    do not overlap. The model adds, as `random`, each candidate with at least `least_bits` of evidence. Kinds are
+    found independently, so one secret can be listed under several. Null has no secrets.
     """
-    fixed = F.concat(*(_matches(text, pattern) for pattern in FIXED_PATTERNS))
+    fixed = (_matches(text, pattern) for pattern in FIXED_PATTERNS)
     random = _matches(text, CANDIDATES, lambda value: model.bits(value) >= least_bits)
-    ordered = F.sort_array(F.concat(fixed, random))
-    kinds = F.lit(list(KINDS))
-
-    def named(spans: Column) -> Column:
-        def adds_something(span: Column, place: Column) -> Column:
-            earlier = (F.get(spans, place - back) for back in range(1, len(KINDS)))
-            known = any_of(other.dropFields("rank").eqNullSafe(span.dropFields("rank")) for other in earlier)
-            return (span["rank"] < len(FIXED_PATTERNS)) | ~known
-
-        return F.transform(
-            F.filter(spans, adds_something),
-            lambda span: F.struct(
-                F.get(kinds, span["rank"]).alias("kind"), span["start"].alias("start"), span["end"].alias("end")
-            ),
-        )
-
-    return _let(ordered, named)
+
+    def named(span: Column) -> Column:
+        kind = F.get(F.lit(list(KINDS)), span["rank"])
+        return F.struct(kind.alias("kind"), span["start"].alias("start"), span["end"].alias("end"))
+
+    return F.transform(F.sort_array(F.concat(*fixed, random)), named)
 
 
 def scan_secrets(documents: DataFrame, model: RandomnessModel | None = None, least_bits: float = 16.0) -> DataFrame:

@@ -54,11 +54,11 @@ def test_held_out_labels_and_other_columns_reach_no_score(spark, small_archive,
 
 def test_secret_findings_list_the_spans_by_start_and_kind(spark, tmp_path):
     # The credentials are made up.
-    text = "é token=0123456789abcdef AKIAABCDEFGHIJKLMN secret: short"
-    pq.write_table(pa.table({"doc_id": [1], "text": [text]}), tmp_path / "documents.parquet")
-    spans = "assign:8:24,hex:8:24,access:25:43"
-    digest = hashlib.sha256(spans.encode()).hexdigest()
-    assert queries.secret_findings(spark, str(tmp_path)).collect() == [(1, 1, 1, 1, digest, spans)]
+    text = "é token=deadbeefdeadbeef AKIAACCESSCONTROLS secret: short q7Zx9KvB2mW8pL4tRn6YhJ3c"
+    pq.write_table(pa.table({"doc_id": range(200), "text": [text] * 200}), tmp_path / "documents.parquet")
+    fixed = "assign:8:24,hex:8:24,access:25:43"
+    expected = (1, 1, 1, hashlib.sha256(fixed.encode()).hexdigest(), f"{fixed},random:58:82")
+    assert queries.secret_findings(spark, str(tmp_path)).drop("doc_id").collect() == [expected] * 200
 
 
 @pytest.mark.parametrize("name", ["token_shard_contents", "archived_pages", "repeated_passage_removals"])

@@ -35,8 +35,7 @@ def brute_force(text: str, model) -> list[tuple]:
         for match in re.finditer(expression, text)
         if len(match[group]) >= shortest
     ]
-    known = {span[1:] for span in spans}
-    candidates = (match for match in re.finditer("[A-Za-z0-9+/_-]{16,}", text) if match.span() not in known)
+    candidates = re.finditer("[A-Za-z0-9+/_-]{16,}", text)
     spans += [("random", *match.span()) for match in candidates if bits(match[0]) >= 16]
     return sorted(spans, key=lambda span: span[1])
 
