@@ -40,7 +40,10 @@ def _predictions(scored: DataFrame, mark: float) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, corpus: str) -> DataFrame:
-    """Per document: how many secrets each fixed pattern finds, a digest of those, and all spans with the model's."""
+    """Per document: how many matches each fixed pattern has, a digest of those, and all spans with the model's.
+
+    `values_sha256` is the same digest for the secrets alone, without the names that they are assigned to.
+    """
 
     def of_kind(kind: str) -> Column:
         return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
@@ -50,11 +53,14 @@ def secret_findings(spark: SparkSession, corpus: str) -> DataFrame:
         return F.array_join(written, ",")
 
     fixed = F.filter("spans", lambda span: span["kind"] != CANDIDATES.kind)
+    ranked = F.transform(fixed, lambda span, place: F.struct(span["value_start"], place, span.alias("span")))
+    values = F.transform(F.sort_array(ranked)["span"], lambda span: span.withField("start", span["value_start"]))
     return scan_secrets(read_table(spark, corpus, "documents")).select(
         "doc_id",
         *(of_kind(pattern.kind) for pattern in FIXED_PATTERNS),
         F.sha2(listed(fixed), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
+        F.sha2(listed(values), 256).alias("values_sha256"),
     )
 
 

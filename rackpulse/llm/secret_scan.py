@@ -191,31 +191,33 @@ def _matches(text: Column, pattern: Pattern, accept: Callable[[Column], Column]
         return F.struct(F.length(match).alias("whole"), size.alias("secret"))
 
     def span(size: Column, end: Column) -> Column:
-        rank = F.lit(KINDS.index(pattern.kind))
-        return F.when(size.isNotNull(), F.struct((end - size).alias("start"), rank.alias("rank"), end.alias("end")))
+        start, rank = (end - size["whole"]).alias("start"), F.lit(KINDS.index(pattern.kind)).alias("rank")
+        placed = F.struct(start, rank, end.alias("end"), (end - size["secret"]).alias("value_start"))
+        return F.when(size["secret"].isNotNull(), placed)
 
     def place(sizes: Column) -> Column:
         gaps = F.slice(F.split(text, pattern.expression), 1, F.size(sizes))
         ends = _running_totals(F.zip_with(gaps, sizes["whole"], lambda gap, whole: F.length(gap) + whole))
-        spans = F.array_compact(F.zip_with(sizes["secret"], ends, span))
+        spans = F.array_compact(F.zip_with(sizes, ends, span))
         return F.when(F.exists(sizes["secret"], lambda size: size.isNotNull()), spans).otherwise(F.array())
 
     return _let(F.transform(F.regexp_extract_all(text, F.lit(pattern.expression), 0), measure), place)
 
 
 def secret_spans(text: Column, model: RandomnessModel, least_bits: float = 16.0) -> Column:
-    """All secrets of a text as `kind`, `start` and `end`, ordered by start and then as in `KINDS`.
+    """All matches in a text as `kind`, `start`, `end` and `value_start`, ordered by start and then as in `KINDS`.
 
-    Positions count code points from 0, and ends are excluded. Each fixed pattern gives its leftmost matches that
-    do not overlap. The model adds, as `random`, each candidate with at least `least_bits` of evidence. Kinds are
-    found independently, so one secret can be listed under several. Null has no secrets.
+    Positions count code points from 0, and ends are excluded. The secret itself begins at `value_start`, which in
+    an assignment lies behind the name. Each fixed pattern gives its leftmost matches that do not overlap. The model
+    adds, as `random`, each candidate with at least `least_bits` of evidence. Kinds are found independently, so one
+    secret can be listed under several. Null has no secrets.
     """
     fixed = (_matches(text, pattern) for pattern in FIXED_PATTERNS)
     random = _matches(text, CANDIDATES, lambda value: model.bits(value) >= least_bits)
 
     def named(span: Column) -> Column:
         kind = F.get(F.lit(list(KINDS)), span["rank"])
-        return F.struct(kind.alias("kind"), span["start"].alias("start"), span["end"].alias("end"))
+        return F.struct(kind.alias("kind"), *(span[name].alias(name) for name in ("start", "end", "value_start")))
 
     return F.transform(F.sort_array(F.concat(*fixed, random)), named)
 
@@ -248,7 +250,7 @@ def redact_secrets(
         return F.array_join(F.transform(F.array_prepend(edges["ends"], 0), gap), marker)
 
     def redacted(spans: Column) -> Column:
-        starts, ends = F.sort_array(spans["start"]).alias("starts"), F.sort_array(spans["end"]).alias("ends")
+        starts, ends = F.sort_array(spans["value_start"]).alias("starts"), F.sort_array(spans["end"]).alias("ends")
         edges = F.struct(starts, ends, F.split(text, "").alias("characters"))
         return F.when(F.size(spans) > 0, _let(edges, rebuilt)).otherwise(text)
 

@@ -56,8 +56,9 @@ def test_secret_findings_list_the_spans_by_start_and_kind(spark, tmp_path):
     # The credentials are made up.
     text = "é token=deadbeefdeadbeef AKIAACCESSCONTROLS secret: short q7Zx9KvB2mW8pL4tRn6YhJ3c"
     pq.write_table(pa.table({"doc_id": range(200), "text": [text] * 200}), tmp_path / "documents.parquet")
-    fixed = "assign:8:24,hex:8:24,access:25:43"
-    expected = (1, 1, 1, hashlib.sha256(fixed.encode()).hexdigest(), f"{fixed},random:58:82")
+    matches, values = "assign:2:24,hex:8:24,access:25:43", "assign:8:24,hex:8:24,access:25:43"
+    of_matches, of_values = (hashlib.sha256(spans.encode()).hexdigest() for spans in (matches, values))
+    expected = (1, 1, 1, of_matches, f"{matches},random:58:82", of_values)
     assert queries.secret_findings(spark, str(tmp_path)).drop("doc_id").collect() == [expected] * 200
 
 

@@ -30,13 +30,13 @@ def brute_force(text: str, model) -> list[tuple]:
         return sum(model.ratios[before * len(ALPHABET) + after - 1] for before, after in zip(codes, codes[1:])) / 1000
 
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(), match.start(group))
         for kind, (expression, group, shortest) in RULES.items()
         for match in re.finditer(expression, text)
         if len(match[group]) >= shortest
     ]
     candidates = re.finditer("[A-Za-z0-9+/_-]{16,}", text)
-    spans += [("random", *match.span()) for match in candidates if bits(match[0]) >= 16]
+    spans += [("random", *match.span(), match.start()) for match in candidates if bits(match[0]) >= 16]
     return sorted(spans, key=lambda span: span[1])
 
 
@@ -59,7 +59,7 @@ def test_spans_equal_those_of_plain_regular_expressions(spark, model):
 
 def test_redaction_replaces_exactly_the_secret_characters(spark, model):
     def redacted(text: str) -> str:
-        hidden = {place for _, start, end in brute_force(text, model) for place in range(start, end)}
+        hidden = {place for _, _, end, start in brute_force(text, model) for place in range(start, end)}
         return re.sub("§+", "§", "".join("§" if place in hidden else own for place, own in enumerate(text)))
 
     documents = documents_of(spark, tangled_rows())
