@@ -186,14 +186,15 @@ def stream(spark: SparkSession, args: Namespace) -> None:
         raise SystemExit("--end-of-log is for a job that holds rows back, and that catches up and ends")
     settings = {"limits": _limits(args), "window": _window(args)}
     accepted = {name: value for name, value in settings.items() if name in inspect.signature(start).parameters}
-    _follow(start(open_topics(args.topics, args.batch_limit), job, **accepted))
+    if not (args.end_of_log and job.is_finished()):
+        _follow(start(open_topics(args.topics, args.batch_limit), job, **accepted))
     if args.end_of_log:
         finish(job, **accepted)
 
 
 def watch(spark: SparkSession, args: Namespace) -> None:
     """Fold newly landed CSV files into per-minute statistics."""
-    _follow(status.start_landed_statistics(args.landed, _job(spark, args)))
+    _follow(status.start_landed_statistics(args.landed, _job(spark, args), args.line_breaks))
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
@@ -265,7 +266,7 @@ def build_parser() -> ArgumentParser:
     live = command(stream, ["topics"], *subscriber_options, _add_rule_options)
     live.add_argument("job", choices=_STREAMS)
     live.add_argument("--end-of-log", action="store_true", help="no more messages will come; write what is held back")
-    command(watch, ["landed"], _add_stream_options)
+    command(watch, ["landed"], _add_stream_options, _add_csv_options)
 
     queries = all_queries()
     listing = "\n".join(f"  {name}\n      {function.__doc__}" for name, function in sorted(queries.items()))

@@ -5,12 +5,13 @@ loads may come in any order, be repeated or be interrupted, and they never touch
 """
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime, time, timedelta, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rackpulse.functions.clock import sample_instant, utc_date
+from rackpulse.functions.rules import any_of
 from rackpulse.model import FEEDS, METRICS
 from rackpulse.operators.cleaning import one_row_per_reading, stack
 from rackpulse.operators.messages import ARRIVAL_ORDER, POSITION, of_feeds, with_sample
@@ -41,6 +42,12 @@ def _dates_in(spark: SparkSession, folder: str) -> list[date]:
     return sorted(date.fromisoformat(value) for value in values if value[:1].isdigit())
 
 
+def _logged_on(day: date) -> Column:
+    """A range of instants, unlike a test of their date, lets the scan skip the files of other days."""
+    midnight = datetime.combine(day, time(), timezone.utc)
+    return (F.col("logged_at") >= midnight) & (F.col("logged_at") < midnight + timedelta(days=1))
+
+
 def _dated(messages: DataFrame) -> DataFrame:
     """Messages with a reading get their `sample_date`; only the others keep their payload."""
     samples = with_sample(of_feeds(messages, FEEDS), METRICS)
@@ -68,7 +75,7 @@ def load_history(messages: DataFrame, history: str, logged_on: Sequence[date] |
     """Add the messages that were logged on the given dates in UTC, or all, to the history in a folder."""
     spark = messages.sparkSession
     if logged_on is not None:
-        messages = messages.where(utc_date(F.col("logged_at")).isin(list(logged_on)))
+        messages = messages.where(any_of([F.lit(False), *map(_logged_on, logged_on)]))
     with staging_folder(spark) as staging:
         dated, decoded = _dated(messages), f"{staging}/decoded"
         dated.write.partitionBy("sample_date").parquet(decoded)

@@ -29,13 +29,16 @@ def feed_folder(landed_folder: str, feed: Feed) -> str:
     return f"{landed_folder}/feed={feed.name}"
 
 
-def _reader(spark: SparkSession, line_breaks_in_cells: bool) -> DataFrameReader:
+def _row_ends(line_breaks_in_cells: bool) -> dict[str, str]:
     """Files whose cells may hold line breaks cannot be split between tasks, and their rows must end in LF.
 
     Left to itself, the parser would take the first line break it meets for the row end, even inside a cell.
     """
-    whole_files = {"multiLine": "true", "lineSep": "\n"} if line_breaks_in_cells else {}
-    return spark.read.options(**DIALECT, **whole_files)
+    return {"multiLine": "true", "lineSep": "\n"} if line_breaks_in_cells else {}
+
+
+def _reader(spark: SparkSession, line_breaks_in_cells: bool) -> DataFrameReader:
+    return spark.read.options(**DIALECT, **_row_ends(line_breaks_in_cells))
 
 
 def read_source_csv(spark: SparkSession, path: str, line_breaks_in_cells: bool = False) -> DataFrame:
@@ -47,10 +50,20 @@ def read_source_csv(spark: SparkSession, path: str, line_breaks_in_cells: bool =
     return rows.select(*SOURCE_COLUMNS)
 
 
+def _cell_schema(feed: Feed) -> str:
+    return ", ".join(f"{name} string" for name in (*feed.fields, MISSHAPEN))
+
+
 def line_cells(line: Column, feed: Feed) -> Column:
     """A struct of the line's cells as text, with the whole line under `MISSHAPEN` if it has too few or too many."""
-    schema = ", ".join(f"{name} string" for name in (*feed.fields, MISSHAPEN))
-    return F.from_csv(line, schema, _LINE_OPTIONS)
+    return F.from_csv(line, _cell_schema(feed), _LINE_OPTIONS)
+
+
+def watch_cells(spark: SparkSession, folder: str, feed: Feed, line_breaks_in_cells: bool = False) -> DataFrame:
+    """A stream of the `line_cells` of every file that appears below the folder."""
+    # With columns pruned, the parser would not notice a row that has too many cells.
+    reader = spark.readStream.options(**_LINE_OPTIONS, **_row_ends(line_breaks_in_cells), columnPruning=False)
+    return reader.csv(folder, _cell_schema(feed), recursiveFileLookup=True)
 
 
 def read_csv(

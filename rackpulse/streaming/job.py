@@ -41,7 +41,7 @@ class StreamJob:
 
         New progress would count from zero again and take old batches for its own, so that is refused.
         """
-        if exists(self.spark, f"{self.progress}/finished"):
+        if self.is_finished():
             raise RuntimeError(f"the job with the progress in {self.progress} has been finished")
         if not self._batches("offsets"):
             for folder in numbered_folders:
@@ -56,6 +56,9 @@ class StreamJob:
         names = child_names(self.spark, f"{self.progress}/{log}")
         return max((int(name) + 1 for name in names if name.isdigit()), default=0)
 
+    def is_finished(self) -> bool:
+        return exists(self.spark, f"{self.progress}/finished")
+
     def finish(self) -> int:
         """Declare that the stopped job's log has ended, and return the batch number for what it still holds back.
 

@@ -7,9 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from rackpulse.functions.clock import MINUTE, bucket_no, bucket_start, clock_seconds
 from rackpulse.functions.readings import reading
 from rackpulse.model import FEEDS, METRICS, Feed
-from rackpulse.operators.cleaning import by_server, one_row_per_reading, stack_feeds, with_parsed
+from rackpulse.operators.cleaning import by_server, one_row_per_reading, stack_feeds
 from rackpulse.operators.messages import ARRIVAL_ORDER, message_samples
-from rackpulse.sources.csv_files import MISSHAPEN, feed_folder, line_cells
+from rackpulse.sources.csv_files import MISSHAPEN, feed_folder, watch_cells
 from rackpulse.sources.filesystem import ensure_folder
 from rackpulse.sources.tables import KeyedTable
 from rackpulse.sources.topics import Topics
@@ -72,17 +72,19 @@ def landed_statistics_table(job: StreamJob) -> KeyedTable:
     return job.keyed_table("landed_statistics", schema, ["feed", "server_id", "minute_no"])
 
 
-def _watch_feed(spark: SparkSession, landed_folder: str, feed: Feed) -> DataFrame:
-    """The usable readings of a feed's new files. Lines are parsed singly, so a stray quote spoils just one."""
-    lines = spark.readStream.text(ensure_folder(spark, feed_folder(landed_folder, feed)), recursiveFileLookup=True)
-    cells = with_parsed(lines, cells=line_cells(F.col("value"), feed)).select("cells.*")
+def _watch_feed(spark: SparkSession, landed_folder: str, feed: Feed, line_breaks_in_cells: bool) -> DataFrame:
+    cells = watch_cells(spark, ensure_folder(spark, feed_folder(landed_folder, feed)), feed, line_breaks_in_cells)
     well_formed = cells.where(F.col(MISSHAPEN).isNull())
     return by_server(well_formed, sec=clock_seconds(F.col("ts")), reading=reading(F.col(feed.metrics[0]))).dropna()
 
 
-def start_landed_statistics(landed_folder: str, job: StreamJob) -> StreamingQuery:
-    """Fold every CSV file that appears in the consumers' folders into per-minute statistics, exactly once."""
-    readings = stack_feeds({feed.name: _watch_feed(job.spark, landed_folder, feed) for feed in FEEDS})
+def start_landed_statistics(landed_folder: str, job: StreamJob, line_breaks_in_cells: bool = False) -> StreamingQuery:
+    """Fold every CSV file that appears in the consumers' folders into per-minute statistics, exactly once.
+
+    Unless cells may hold line breaks, lines are parsed singly, so that a stray quote spoils just one.
+    """
+    feeds = {feed.name: _watch_feed(job.spark, landed_folder, feed, line_breaks_in_cells) for feed in FEEDS}
+    readings = stack_feeds(feeds)
     statistics = readings.groupBy("feed", "server_id", bucket_no(F.col("sec"), MINUTE).alias("minute_no")).agg(
         F.count("*").alias("readings"), F.avg("reading").alias("avg_reading"), F.max("reading").alias("max_reading")
     )

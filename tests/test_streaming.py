@@ -259,6 +259,14 @@ def test_groups_keep_their_progress_apart_and_new_files_are_counted_once(topics,
     assert sorted(statistics.collect()) == [("cpu", "web", 0, 2, 20.0, 30.0), ("disk", "web", 0, 2, 20.0, 30.0)]
 
 
+def test_a_name_with_a_line_break_can_be_followed_from_topic_to_statistics(topics, job, send, tmp_path):
+    watcher = StreamJob(job.spark, f"{tmp_path}/statistics", f"{tmp_path}/watched")
+    send(sent(CPU, "line\nbreak", 5, 1.0))
+    land_cpu_mem(topics, job).awaitTermination()
+    status.start_landed_statistics(job.output, watcher, line_breaks_in_cells=True).awaitTermination()
+    assert status.landed_statistics_table(watcher).read().collect() == [("cpu", "linebreak", 0, 1, 1.0, 1.0)]
+
+
 def test_new_progress_is_not_let_loose_on_old_output(topics, job, send, tmp_path):
     send(sent(CPU, "web", 5, 1.0))
     land_cpu_mem(topics, job).awaitTermination()
