@@ -6,7 +6,6 @@ differences of preference pairs. The features are ramps between quantiles of the
 a signal be bad at both extremes, and keeps a text unlike any in training from getting an extreme strength.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -155,10 +154,6 @@ def fit_quality(
     return _fit(signals, winners, losers, penalty)
 
 
-def _logistic(margin: Column) -> Column:
-    return 1 / (1 + F.exp(-margin))
-
-
 def _strengths_and_cut(documents: DataFrame, model: QualityModel, reject: float | None) -> tuple[DataFrame, float]:
     """All strengths, and the exact quantile of them below which a share of `reject` lies, between two neighbours."""
     if reject is not None and not 0 <= reject <= 1:
@@ -167,9 +162,9 @@ def _strengths_and_cut(documents: DataFrame, model: QualityModel, reject: float
     strengths, found = materialize_measured(
         texts_of(documents).select("doc_id", model.strength(F.col("text")).alias("strength")),
         count=F.count("*"),
-        poor=F.coalesce(F.sum(_logistic(-strength)), F.lit(0.0)),
+        poor=F.count_if(strength < 0),
     )
-    rejected = round(found["poor"] if reject is None else reject * found["count"])
+    rejected = found["poor"] if reject is None else round(reject * found["count"])
     sides = {"below": lambda _: F.lit(max(rejected, 1)), "above": lambda size: F.least(F.lit(rejected + 1), size)}
     edge = values_at(strengths.withColumn("corpus", F.lit(0)), ["corpus"], "strength", sides).first()
     if not edge:
@@ -184,7 +179,7 @@ def _strengths_and_cut(documents: DataFrame, model: QualityModel, reject: float
 def score_quality(
     documents: DataFrame, model: QualityModel, reject: float | None = None, pass_mark: float = 0.5
 ) -> DataFrame:
-    """Rank all documents and reject the weakest share `reject`, by default the share that the model expects to be poor.
+    """Rank all documents and reject the weakest share `reject`, by default the share that is likelier poor than good.
 
     One row per input row, whatever its id: `doc_id`, `strength`, `kept`, and `score`, which maps strengths to the
     range from 0 to 1 so that the quantile falls on `pass_mark`. Documents that tie at the quantile are all kept.
@@ -192,7 +187,7 @@ def score_quality(
     """
     strengths, cut = _strengths_and_cut(documents, model, reject)
     kept = F.col("strength") >= cut
-    score = _logistic(F.col("strength") - cut + math.log(pass_mark / (1 - pass_mark)))
+    score = pass_mark / (pass_mark + (1 - pass_mark) * F.exp(cut - F.col("strength")))
     # Rounding must not carry a document that is at the quantile below the mark.
     score = F.when(kept, F.greatest(score, F.lit(pass_mark))).otherwise(score)
     return strengths.select("doc_id", "strength", kept.alias("kept"), score.alias("score"))

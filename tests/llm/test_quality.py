@@ -43,6 +43,14 @@ def test_exactly_the_weakest_quantile_goes(spark, model, reject, rejected):
     assert {row.doc_id for row in kept.collect()} == {row.doc_id for row in ranked[rejected:]}
 
 
+def test_a_crowd_of_copies_changes_no_other_verdict(spark, model):
+    rows = [(n, littered(3000 + n, n / 40)) for n in range(40)]
+    verdicts = dict(score_quality(documents_of(spark, rows), model)["doc_id", "kept"].collect())
+    barely_kept = max(row for row in rows if verdicts[row[0]])
+    crowded = score_quality(documents_of(spark, rows + [barely_kept] * 500), model)
+    assert dict(crowded["doc_id", "kept"].collect()) == verdicts
+
+
 def test_every_odd_row_is_scored_by_its_text_alone(spark, model):
     scored = score_quality(documents_of(spark, odd_rows()), model).collect()
     alone = [(n, model.strengths(text_signals(pa.array([text or ""]))).item()) for n, text in odd_rows()]
