@@ -8,7 +8,7 @@ so counts and sums per key give the same averages in linear time.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rackpulse.functions.clock import wall_clock_seconds
+from rackpulse.functions.clock import landed_instant
 from rackpulse.functions.readings import percent_reading
 from rackpulse.model import CPU, MEM, SlidingWindow
 from rackpulse.operators.cleaning import has_clock_text, with_parsed
@@ -17,15 +17,19 @@ from rackpulse.operators.windows import mean, mean_parts, to_panes
 PAIR_SUMS = ("cpu_pct_total", "cpu_pct_weight", "mem_pct_total", "mem_pct_weight")
 
 
-def usable_percentages(stacked: DataFrame) -> DataFrame:
-    """Prepare stacked CPU and memory rows for pairing. Server names are compared exactly as written.
+def named_percentages(stacked: DataFrame) -> DataFrame:
+    """Prepare the stacked CPU and memory rows that name a server for pairing. Names are compared exactly as written.
 
     A time of day is placed on the first day of the epoch, so results never depend on when they are run.
     """
-    named = stacked.where((F.col("server_id") != "") & F.col("ts").isNotNull())
-    instant = F.timestamp_seconds(wall_clock_seconds(F.col("ts"))) if has_clock_text(stacked) else F.col("ts")
+    instant = landed_instant(F.col("ts"), dated=False) if has_clock_text(stacked) else F.col("ts")
     readings = {metric: percent_reading(F.col(metric)) for metric in ("cpu_pct", "mem_pct")}
-    return with_parsed(named, ts=instant, **readings).where(F.col("ts").isNotNull())
+    return with_parsed(stacked.where(F.col("server_id") != ""), ts=instant, **readings)
+
+
+def usable_percentages(stacked: DataFrame) -> DataFrame:
+    """The `named_percentages` whose time can be read."""
+    return named_percentages(stacked).where(F.col("ts").isNotNull())
 
 
 def side_parts() -> dict[str, Column]:
@@ -59,8 +63,9 @@ def pair_sums() -> dict[str, Column]:
 
 
 def pair_panes(instants: DataFrame, window: SlidingWindow) -> DataFrame:
-    """The `PAIR_SUMS` of all pairs per server and pane."""
-    return to_panes(instants.withColumn("sec", F.unix_seconds("ts")), window, pair_sums(), {})
+    """The `PAIR_SUMS` of all pairs per server and pane, and the number of `rows` behind them."""
+    sums = pair_sums() | {"rows": F.col("cpu_rows") + F.col("mem_rows")}
+    return to_panes(instants.withColumn("sec", F.unix_seconds("ts")), window, sums, {})
 
 
 def pair_averages() -> list[Column]:

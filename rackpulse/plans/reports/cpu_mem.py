@@ -9,9 +9,8 @@ from rackpulse.functions.clock import floor_to, landed_instant, wall_clock_text
 from rackpulse.functions.rules import cpu_mem_alert
 from rackpulse.model import CPU, LIMITS, MEM, WINDOW, Limits, SlidingWindow
 from rackpulse.operators.cleaning import stack_feeds, with_parsed
-from rackpulse.operators.pairing import PAIR_SUMS, pair_averages, pair_panes, paired_instants
+from rackpulse.operators.pairing import PAIR_SUMS, count_sides, is_paired, named_percentages, pair_averages, pair_panes
 from rackpulse.operators.windows import START, fill_gaps, panes_to_windows
-from rackpulse.session import measuring
 from rackpulse.sources.archive import read_table
 from rackpulse.sources.csv_files import read_csv, read_landed_csv, write_csv
 from rackpulse.sources.exports import exported_as_csv
@@ -31,11 +30,18 @@ def read_both_sides(spark: SparkSession, archive: str) -> DataFrame:
 
 
 def panes_and_span(stacked: DataFrame, window: SlidingWindow = WINDOW) -> tuple[DataFrame, Column, Column]:
-    """The pairs' panes and the report's first and last window start, from one pass over the input."""
-    start = floor_to(F.col("sec"), window.slide)
-    panes = pair_panes(paired_instants(stacked), window)
-    panes, span = materialize_measured(panes, first=F.min(start), last=F.max(start))
-    return panes, F.lit(span["first"]).cast("long"), F.lit(span["last"]).cast("long")
+    """The pairs' panes and the report's first and last window start, from one pass over the input.
+
+    The same pass counts the rows without a readable time, which gather in a pane without a second.
+    """
+    start, timeless = floor_to(F.col("sec"), window.slide), F.col("sec").isNull()
+    instants = count_sides(named_percentages(stacked)).where(is_paired() | F.col("ts").isNull())
+    skipped = F.sum(F.when(timeless, F.col("rows")))
+    panes = pair_panes(instants, window)
+    panes, span = materialize_measured(panes, first=F.min(start), last=F.max(start), skipped=skipped)
+    if span["skipped"]:
+        log.warning("skipped %d CPU and memory rows whose time cannot be read", span["skipped"])
+    return panes.where(~timeless), F.lit(span["first"]).cast("long"), F.lit(span["last"]).cast("long")
 
 
 def window_averages(panes: DataFrame, window: SlidingWindow = WINDOW, for_sorting: bool = False) -> DataFrame:
@@ -79,15 +85,9 @@ def write_cpu_mem_report(
     Landed files normally hold a time of day in whole seconds; `dated` also accepts dates and fractions. Rows whose
     time cannot be read are counted in a warning, and `quarantine_report_inputs` lists them.
     """
-    tables, tallies = [], []
-    for rows in read_landed_csv(spark, {CPU: cpu_path, MEM: mem_path}, line_breaks_in_cells):
-        stamped = with_parsed(rows, ts=landed_instant(F.col("ts"), dated))
-        stamped, tally = measuring(stamped, unreadable=F.count_if(F.col("ts").isNull()))
-        tables.append(stamped)
-        tallies.append(tally)
-    write_csv(cpu_mem_report(*tables, limits, window), report_folder, header=True)
-    if unreadable := sum(tally.get.get("unreadable", 0) for tally in tallies):
-        log.warning("skipped %d CPU and memory rows whose time cannot be read", unreadable)
+    landed = read_landed_csv(spark, {CPU: cpu_path, MEM: mem_path}, line_breaks_in_cells)
+    cpu, mem = (with_parsed(rows, ts=landed_instant(F.col("ts"), dated)) for rows in landed)
+    write_csv(cpu_mem_report(cpu, mem, limits, window), report_folder, header=True)
     return read_csv(spark, report_folder, REPORT_SCHEMA, header=True, line_breaks_in_cells=True)
 
 
