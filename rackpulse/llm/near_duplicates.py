@@ -10,6 +10,7 @@ linked. Their pairs are never listed, because a bucket can hold a third of the c
 Both steps compare in tiles of bounded size, and a tile reports only links that unite groups.
 """
 
+import itertools
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -28,7 +29,8 @@ BLOCK_BYTES = 2 << 20
 
 _TEXTS_AT_ONCE = 2048
 
-# Writes an intermediate table under a name, and returns it.
+# Writes an intermediate table under a name, and returns it. Aggregates are stored before they are joined back,
+# because Spark splits a join's crowded keys between tasks only if neither side ends in an aggregation.
 Stage = Callable[[DataFrame, str], DataFrame]
 
 
@@ -56,32 +58,32 @@ def _followers(nodes: DataFrame, stage: Stage) -> DataFrame:
 
 
 def _tiles(pools: DataFrame, block_bytes: int, stage: Stage) -> DataFrame:
-    """Deal each pool's probes into blocks, and all its members too, and copy them so that any two blocks meet."""
-
-    def blocks(size: Column) -> Column:
-        return F.ceil(F.sum(size) / block_bytes)
-
-    def placed(role: str, own: str, other: str) -> Column:
-        block = F.pmod(F.xxhash64("node"), F.col(f"{own}s"))
-
-        def tile(number: Column) -> Column:
-            both = {own: block, other: number}
-            return F.struct(*(both[name].alias(name) for name in sorted(both)), F.lit(role == "probe").alias("probing"))
-
-        return F.when(F.col(role), F.transform(F.sequence(F.lit(0), F.col(f"{other}s") - 1), tile)).otherwise(F.array())
+    """Deal each pool's probes into blocks, and its targets too, and copy them so that any two such blocks meet."""
+
+    def blocks(role: str) -> Column:
+        return F.ceil(F.sum(F.when(F.col(role), F.col("n_bytes"))) / block_bytes).alias(f"{role}_blocks")
+
+    def copies(role: str, other: str) -> DataFrame:
+        return sized.where(role).select(
+            "pool",
+            "node",
+            "group",
+            F.lit(role == "probe").alias("probing"),
+            F.pmod(F.xxhash64("node"), f"{role}_blocks").alias(f"{role}_block"),
+            F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)).alias(f"{other}_block"),
+        )
 
-    sizes = pools.groupBy("pool").agg(
-        *(blocks(F.when(F.col(role), F.col("n_bytes"))).alias(f"{role}_blocks") for role in ("probe", "target"))
-    )
-    places = F.concat(placed("probe", "probe_block", "target_block"), placed("target", "target_block", "probe_block"))
-    return pools.join(stage(sizes, "sizes"), "pool").select("pool", "node", "group", F.inline(places))
+    sized = pools.join(stage(pools.groupBy("pool").agg(blocks("probe"), blocks("target")), "sizes"), "pool")
+    return copies("probe", "target").unionByName(copies("target", "probe"))
 
 
 def _verified_links(tiles: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Links between the groups of the nodes that meet in the tiles."""
+
     def compare(tile: pa.Table) -> pa.Table:
         probing, groups = tile["probing"].to_numpy(), tile["group"].to_numpy()
         probes, targets = np.flatnonzero(probing), np.flatnonzero(~probing)
-        ends = tile["node"].to_numpy()[spanning_links(tile["text"], shingle_words, percent, probes, targets, groups)]
+        ends = groups[spanning_links(tile["text"], shingle_words, percent, probes, targets, groups)]
         return pa.table({"src": ends[:, 0], "dst": ends[:, 1]})
 
     with_texts = tiles.join(texts.select("node", "text"), "node")
@@ -105,6 +107,24 @@ def _unsettled_pools(followers: DataFrame, groups: DataFrame, stage: Stage) -> D
     return members.withColumns({"probe": F.col("group") != F.col("pool"), "target": F.lit(True)})
 
 
+def _verdicts(sketches: DataFrame, nodes: DataFrame, members: DataFrame, stage: Stage) -> DataFrame:
+    """Give every row the first document of its node's component, or of its exact copies if the node has none."""
+    rank = F.struct(F.col("doc_id").isNull(), "doc_id", "text_digest")
+    firsts = stage(members.groupBy("component").agg(F.min(rank).alias("first")), "firsts")
+    linked = stage(members.join(firsts, "component").select("text_digest", "first"), "linked")
+    of_texts = nodes.join(linked, "text_digest", "left").where("first IS NOT NULL OR copies > 1")
+    of_texts = stage(of_texts.select("text_digest", F.coalesce("first", rank).alias("first")), "of-texts")
+    first = F.coalesce("first", rank)
+    return sketches.join(of_texts, "text_digest", "left").select(
+        "doc_id",
+        "text_digest",
+        "n_shingles",
+        first["doc_id"].alias("component_id"),
+        first["doc_id"].eqNullSafe(F.col("doc_id")).alias("kept"),
+        first["text_digest"].alias("kept_digest"),
+    )
+
+
 def near_duplicate_groups(
     documents: DataFrame,
     shingle_words: int = 5,
@@ -120,7 +140,7 @@ def near_duplicate_groups(
     more rarely. Nothing else is left out, however large a group is; `block_bytes` only bounds a task's work.
 
     One row per input row: `doc_id`, `text_digest`, `n_shingles`, `component_id` (the smallest id that is reachable),
-    `kept` (the row has that id) and `group_key` (equal for exactly the rows of one group, null without words).
+    `kept` (the row has that id) and `kept_digest` (the least digest among the group's rows with that id).
     A text with too few words is one shingle. A null or wordless text has none and is linked with nothing.
     Repeated rows get equal results, different texts under one id are judged apart, and a null id counts as larger
     than any other. An empty table gives no rows, and other columns are ignored.
@@ -131,11 +151,10 @@ def near_duplicate_groups(
     bands = bands_needed(percent / 100, band_size, miss)
 
     with staging_folder(documents.sparkSession) as staging:
-        written = []
+        numbers = itertools.count()
 
         def stage(rows: DataFrame, name: str) -> DataFrame:
-            written.append(name)
-            return materialize(rows, f"{staging}/{len(written)}-{name}")
+            return materialize(rows, f"{staging}/{next(numbers)}-{name}")
 
         sketches = stage(_sketches(named, shingle_words, bands, band_size), "sketches")
         distinct = sketches.where("n_shingles > 0").groupBy("text_digest")
@@ -150,28 +169,17 @@ def near_duplicate_groups(
         fetched = named.join(wanted, same_document(named, wanted)).select("node", "text").dropDuplicates(["node"])
         texts = stage(fetched.withColumn("n_bytes", F.octet_length("text")), "texts")
 
-        def links_in(pools: DataFrame) -> DataFrame:
+        def links_in(pools: DataFrame, size: int) -> DataFrame:
             sized = stage(pools.join(texts.select("node", "n_bytes"), "node"), "pools")
-            return stage(_verified_links(_tiles(sized, block_bytes, stage), texts, shingle_words, percent), "links")
+            return stage(_verified_links(_tiles(sized, size, stage), texts, shingle_words, percent), "links")
 
-        links = links_in(_leader_pools(followers))
+        # Only a leader is copied to each of its tiles, so these can be small at no cost.
+        links = links_in(_leader_pools(followers), block_bytes // 8 + 1)
         groups = connected_components(texts, links).withColumnRenamed("component", "group")
-        links = links.union(links_in(_unsettled_pools(followers, groups, stage)))
-        members = stage(nodes.drop("buckets").join(connected_components(nodes, links), "node"), "members")
-
-        smallest = stage(members.groupBy("component").agg(F.min("doc_id").alias("smallest")), "smallest")
-        of_texts = stage(members.join(smallest, "component").select("text_digest", "component", "smallest"), "verdicts")
-        component_id = F.coalesce("smallest", "doc_id")
-        return materialize(
-            sketches.join(of_texts, "text_digest", "left").select(
-                "doc_id",
-                "text_digest",
-                "n_shingles",
-                component_id.alias("component_id"),
-                component_id.eqNullSafe(F.col("doc_id")).alias("kept"),
-                F.col("component").alias("group_key"),
-            )
-        )
+        further = links_in(_unsettled_pools(followers, groups, stage), block_bytes)
+        united = connected_components(groups.select(F.col("group").alias("node")).distinct(), further)
+        members = stage(wanted.join(groups, "node").join(united.withColumnRenamed("node", "group"), "group"), "members")
+        return materialize(_verdicts(sketches, nodes, members, stage))
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -179,10 +187,8 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, percent:
 
     Among rows that tie for it, one stays. Texts without words form no group, so each stays, once per id.
     """
-    kept = near_duplicate_groups(documents, shingle_words, percent).where("kept")
-    identities = kept.groupBy("group_key", "doc_id", "text_digest").count()
-    first = identities.groupBy("group_key", "doc_id", F.when(F.col("group_key").isNull(), F.col("text_digest")))
-    winners = materialize(first.agg(F.min(F.struct("text_digest", "count")).alias("own")).select("doc_id", "own.*"))
+    kept = near_duplicate_groups(documents, shingle_words, percent).where("kept AND text_digest = kept_digest")
+    winners = materialize(kept.groupBy("doc_id", "text_digest").count())
 
     def rows_of(chosen: DataFrame) -> DataFrame:
         return documents.join(chosen, same_document(documents, chosen), "left_semi")

@@ -28,7 +28,7 @@ def brute_force(rows: list[tuple], size: int) -> list[tuple]:
 
 
 def grouped(spark, rows: list[tuple], **settings) -> list[tuple]:
-    return unordered(near_duplicate_groups(documents_of(spark, rows), **settings).drop("text_digest", "group_key"))
+    return unordered(near_duplicate_groups(documents_of(spark, rows), **settings).drop("text_digest", "kept_digest"))
 
 
 def families(count: int, most_edits: int) -> list[tuple]:
