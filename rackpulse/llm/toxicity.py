@@ -11,8 +11,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from rackpulse.llm.arrays import GOLDEN, binary_array, changes, flat_bytes, mix, owners, sigmoid, text_slices
+from rackpulse.llm.arrays import GOLDEN, changes, mix, owners, sigmoid, text_slices
 from rackpulse.llm.corpus import broadcast_with_code, settled_labels, texts_of
 from rackpulse.llm.words import LOWER_ALPHANUMERIC, split_words
 from rackpulse.sources.workspace import materialize_measured, staging_folder
@@ -22,7 +23,10 @@ _DISTANCES = (1, 2, 3)
 # The beginning of a longer word is a unigram too, so that what is learned carries over to its other endings.
 _STEM_BYTES = 5
 _BIAS_SLOT = 0
-_SLOTS_PER_ROW = 1 << 14
+
+# Most slots are touched by a text or two and get nowhere near the L1 limit. Shards do not pass those on.
+_FORGOTTEN_BELOW = 1 / 8
+_STATE = pa.schema({"slot": pa.int64(), "pull": pa.float64(), "squares": pa.float64()})
 
 
 @dataclass(frozen=True)
@@ -98,27 +102,24 @@ class ToxicityModel:
         return sigmoid(margins)
 
 
-def _train_round(examples: DataFrame, learner: Ftrl, state: np.ndarray, shards: int, passes: int) -> np.ndarray:
-    """Let every shard learn on from `state`, and average the results, a range of slots per task."""
+def _train_round(examples: DataFrame, learner: Ftrl, state: pa.Table, shards: int, passes: int) -> pa.Table:
+    """Let every shard learn on from `state`, and average the results. A state has at most one row per slot."""
     start = examples.sparkSession.sparkContext.broadcast(state)
-    edges = 2 * np.append(np.arange(0, len(state), _SLOTS_PER_ROW), len(state))
 
     def train(shard: pa.Table) -> pa.Table:
-        own, shard = start.value.copy(), shard.sort_by("lot")
+        own, shard = np.zeros((1 << learner.bits, 2), np.float32), shard.sort_by("lot")
+        slots, *sums = (column.to_numpy() for column in start.value.columns)
+        own[slots] = np.column_stack(sums)
         for _ in range(passes):
             learner.learn(own, shard["text"], shard["label"].to_numpy())
-        return pa.table({"range": np.arange(len(edges) - 1), "state": binary_array(own, edges).cast(pa.binary())})
-
-    def average(copies: pa.Table) -> pa.Table:
-        states = flat_bytes(copies["state"])[0].view(np.float32).reshape(len(copies), -1)
-        mean = states.mean(axis=0, dtype=float).astype(np.float32)
-        return pa.table({"range": copies["range"][:1], "state": [mean.tobytes()]})
+        slots = np.flatnonzero(np.maximum(np.abs(own[:, 0]), np.sqrt(own[:, 1])) > _FORGOTTEN_BELOW * learner.l1)
+        return pa.table([slots, *own[slots].T], schema=_STATE)
 
-    schema = "range long, state binary"
-    trained = examples.withColumn("shard", F.pmod("lot", F.lit(shards))).groupBy("shard").applyInArrow(train, schema)
-    averaged = trained.groupBy("range").applyInArrow(average, schema).toArrow().sort_by("range")
-    start.destroy()
-    return flat_bytes(averaged["state"])[0].view(np.float32).reshape(-1, 2)
+    dealt = examples.withColumn("shard", F.pmod("lot", F.lit(shards))).groupBy("shard")
+    means = ((F.sum(name) / shards).alias(name) for name in ("pull", "squares"))
+    averaged = dealt.applyInArrow(train, from_arrow_schema(_STATE)).groupBy("slot").agg(*means).toArrow()
+    start.unpersist()
+    return averaged
 
 
 def fit_toxicity(
@@ -137,14 +138,15 @@ def fit_toxicity(
     Without any example, every text scores one half.
     """
     labelled = texts_of(documents).dropna().join(F.broadcast(settled_labels(labels, most_labels)), "doc_id").distinct()
-    state = np.zeros((1 << learner.bits, 2), np.float32)
+    state = _STATE.empty_table()
     with staging_folder(documents.sparkSession) as staging:
         examples, found = materialize_measured(labelled, f"{staging}/examples", size=F.sum(F.octet_length("text") + 1))
         for number in range(rounds if found["size"] else 0):
             dealt = examples.withColumn("lot", F.xxhash64("doc_id", "text", F.lit(number)))
             state = _train_round(dealt, learner, state, -(-found["size"] // shard_bytes), passes)
-    slots = np.flatnonzero(np.abs(state[:, 0]) > learner.l1)
-    return ToxicityModel(learner, slots, learner.weights(*state[slots].T))
+    slots, *sums = (column.to_numpy() for column in state.columns)
+    weights = learner.weights(*sums)
+    return ToxicityModel(learner, slots[weights != 0], weights[weights != 0])
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
