@@ -58,6 +58,6 @@ def publish_metric_messages(spark: SparkSession, archive: str) -> DataFrame:
     """Publish the wide source file to the four topics, and show what subscribers will receive."""
     folder = result_folder(spark)
     topics = FolderTopics(f"{folder}/topics")
-    with exported_source(spark, archive) as source_path:
-        publish_source(spark, source_path, topics, f"{folder}/unsendable", line_breaks_in_cells=True)
+    with exported_source(spark, archive) as (source_path, line_breaks):
+        publish_source(spark, source_path, topics, f"{folder}/unsendable", line_breaks_in_cells=line_breaks)
     return decoded_messages(topics.read(spark))

@@ -66,11 +66,11 @@ def run_net_disk_chain(
 
 def source_to_cpu_mem_alerts(spark: SparkSession, archive: str) -> DataFrame:
     """The CPU and memory report from the wide source file, by way of topics and landed files."""
-    with exported_source(spark, archive) as source_path, staging_folder(spark) as work_folder:
-        return run_cpu_mem_chain(spark, source_path, work_folder, result_folder(spark), line_breaks_in_cells=True)
+    with exported_source(spark, archive) as (source, line_breaks), staging_folder(spark) as work:
+        return run_cpu_mem_chain(spark, source, work, result_folder(spark), line_breaks_in_cells=line_breaks)
 
 
 def source_to_net_disk_alerts(spark: SparkSession, archive: str) -> DataFrame:
     """The network and disk report from the wide source file, by way of topics and landed files."""
-    with exported_source(spark, archive) as source_path, staging_folder(spark) as work_folder:
-        return run_net_disk_chain(spark, source_path, work_folder, result_folder(spark), line_breaks_in_cells=True)
+    with exported_source(spark, archive) as (source, line_breaks), staging_folder(spark) as work:
+        return run_net_disk_chain(spark, source, work, result_folder(spark), line_breaks_in_cells=line_breaks)

@@ -93,6 +93,5 @@ def write_cpu_mem_report(
 
 def cpu_mem_alerts(spark: SparkSession, archive: str) -> DataFrame:
     """The CPU and memory report: 30-second averages every 10 seconds per server, with an alert for each."""
-    with exported_as_csv(spark, archive, CPU.table, MEM.table) as (cpu_path, mem_path):
-        folder = result_folder(spark)
-        return write_cpu_mem_report(spark, cpu_path, mem_path, folder, dated=True, line_breaks_in_cells=True)
+    with exported_as_csv(spark, archive, CPU.table, MEM.table) as (paths, line_breaks):
+        return write_cpu_mem_report(spark, *paths, result_folder(spark), dated=True, line_breaks_in_cells=line_breaks)

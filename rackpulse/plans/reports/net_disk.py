@@ -180,9 +180,9 @@ def count_cap_losses(net: DataFrame, disk: DataFrame, row_cap: int = ROW_CAP, li
 def net_disk_alerts(spark: SparkSession, archive: str) -> DataFrame:
     """The network and disk report: 30-second maxima every 10 seconds per server, with an alert for each."""
     folder = result_folder(spark)
-    with exported_as_csv(spark, archive, NET.table, DISK.table) as (net_path, disk_path):
+    with exported_as_csv(spark, archive, NET.table, DISK.table) as (paths, line_breaks):
         outputs = (f"{folder}/report", f"{folder}/quarantine")
-        return write_net_disk_report(spark, net_path, disk_path, *outputs, line_breaks_in_cells=True).rows
+        return write_net_disk_report(spark, *paths, *outputs, line_breaks_in_cells=line_breaks).rows
 
 
 def net_disk_alerts_capped(spark: SparkSession, archive: str) -> DataFrame:

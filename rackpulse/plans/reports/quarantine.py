@@ -80,7 +80,7 @@ def quarantine_report_inputs(
 
 def report_input_quarantine(spark: SparkSession, archive: str) -> DataFrame:
     """Every landed row that a report skips for want of a time, a server or a partner, with that reason."""
-    with exported_as_csv(spark, archive, *(feed.table for feed in FEEDS)) as paths:
-        done = quarantine_report_inputs(spark, dict(zip(FEEDS, paths)), result_folder(spark), line_breaks_in_cells=True)
+    with exported_as_csv(spark, archive, *(feed.table for feed in FEEDS)) as (paths, line_breaks):
+        done = quarantine_report_inputs(spark, dict(zip(FEEDS, paths)), result_folder(spark), line_breaks)
     ts_text = F.when(~F.col("feed").isin(CPU.name, MEM.name), F.col("ts"))
     return done.rows.select("feed", "sampled_at", ts_text.alias("ts_text"), "server_id", "reason")

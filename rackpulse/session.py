@@ -24,6 +24,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Panes are compact and fan out into windows, so even a small shuffle is worth all cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Parsing a megabyte of text costs more than opening a file.
+    "spark.sql.files.openCostInBytes": "1m",
     # Streams and the steps of a chain run the same expressions again and again; let them share compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",

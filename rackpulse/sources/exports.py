@@ -4,27 +4,38 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
-from rackpulse.session import concurrently
+from rackpulse.functions.rules import any_of
+from rackpulse.session import concurrently, measuring
 from rackpulse.sources.archive import read_table
 from rackpulse.sources.csv_files import write_csv
 from rackpulse.sources.workspace import staging_folder
 
 
 @contextmanager
-def exported_as_csv(spark: SparkSession, archive: str, *tables: str, header: bool = False) -> Iterator[list[str]]:
-    """The paths of the tables as CSV, row for row, for the length of the block. Cells may hold line breaks."""
+def exported_as_csv(
+    spark: SparkSession, archive: str, *tables: str, header: bool = False
+) -> Iterator[tuple[list[str], bool]]:
+    """The paths of the tables as CSV, row for row, for the length of the block, and whether a cell holds a line break.
+
+    Only then must readers take each file whole instead of splitting it between tasks.
+    """
     with staging_folder(spark) as folder:
 
-        def export(table: str) -> str:
-            write_csv(read_table(spark, archive, table), f"{folder}/{table}", header)
-            return f"{folder}/{table}"
+        def export(table: str) -> bool:
+            rows = read_table(spark, archive, table)
+            texts = [F.col(name) for name, kind in rows.dtypes if kind == "string"]
+            broken = any_of(text.contains(line_end) for text in texts for line_end in "\r\n")
+            rows, found = measuring(rows, broken=F.count_if(broken))
+            write_csv(rows, f"{folder}/{table}", header)
+            return found.get["broken"] > 0
 
-        yield concurrently(spark, export, tables)
+        yield [f"{folder}/{table}" for table in tables], any(concurrently(spark, export, tables))
 
 
 @contextmanager
-def exported_source(spark: SparkSession, archive: str) -> Iterator[str]:
-    """The path of the wide source as CSV with a header."""
-    with exported_as_csv(spark, archive, "server_metrics", header=True) as (path,):
-        yield path
+def exported_source(spark: SparkSession, archive: str) -> Iterator[tuple[str, bool]]:
+    """The path of the wide source as CSV with a header, and whether a cell holds a line break."""
+    with exported_as_csv(spark, archive, "server_metrics", header=True) as ((path,), line_breaks):
+        yield path, line_breaks
