@@ -143,6 +143,7 @@ class Encoder:
             self._start()
         for batch in sliced(batches, _BYTES_AT_ONCE):
             ids, bounds = (self._encode_by_pieces if self._by_pieces else self._encode_whole)(batch["text"])
+            pa.default_memory_pool().release_unused()
             yield batch["doc_id"], np.insert(ids, bounds[1:], self._end_id), bounds + np.arange(len(bounds))
 
 
