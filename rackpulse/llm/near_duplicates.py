@@ -4,8 +4,9 @@ Exact copies become one node first. Nodes that agree in a band share a bucket, a
 linked. Their pairs are never listed, because a bucket can hold a third of the corpus. Instead:
 
 1. Every node is compared with the leader of each of its buckets. That is linear, and connects nearly all.
-2. Buckets whose other members still lie in several groups are pooled by their leader's group. Nodes outside that
-   group are compared with everything in the pool, so no link that could unite two groups is lost.
+2. Buckets whose other members still lie in several groups are pooled by their largest group. Nodes outside that
+   group meet everything in the pool, so no link that could unite two groups is lost. They meet as small bitmaps,
+   which prove most nodes to have no partner, and only the texts of the rest are compared.
 
 Both steps compare in tiles of bounded size, and a tile reports only links that unite groups.
 """
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from rackpulse.llm.arrays import bounds_of, list_array, sliced
 from rackpulse.llm.corpus import same_document, text_digest, texts_of
-from rackpulse.llm.shingles import hashed_sets, spanning_links
+from rackpulse.llm.shingles import hashed_sets, parity_bitmaps, possibly_linked, spanning_links
 from rackpulse.llm.superminhash import band_keys, bands_needed, signatures
 from rackpulse.operators.graphs import connected_components
 from rackpulse.sources.workspace import materialize, staging_folder
@@ -28,6 +29,11 @@ from rackpulse.sources.workspace import materialize, staging_folder
 BLOCK_BYTES = 2 << 20
 
 _TEXTS_AT_ONCE = 2048
+_TILE = ("pool", "probe_block", "target_block")
+
+# Even a pool that would fit into one block is cut into a few, so that it does not keep one task busy alone.
+_NODES_PER_SMALL_BLOCK = 192
+_MOST_SMALL_BLOCKS = 8
 
 # Writes an intermediate table under a name, and returns it. Aggregates are stored before they are joined back,
 # because Spark splits a join's crowded keys between tasks only if neither side ends in an aggregation.
@@ -61,13 +67,13 @@ def _tiles(pools: DataFrame, block_bytes: int, stage: Stage) -> DataFrame:
     """Deal each pool's probes into blocks, and its targets too, and copy them so that any two such blocks meet."""
 
     def blocks(role: str) -> Column:
-        return F.ceil(F.sum(F.when(F.col(role), F.col("n_bytes"))) / block_bytes).alias(f"{role}_blocks")
+        full = F.ceil(F.sum(F.when(F.col(role), F.col("n_bytes"))) / block_bytes)
+        small = F.least(F.ceil(F.count_if(role) / _NODES_PER_SMALL_BLOCK), F.lit(_MOST_SMALL_BLOCKS))
+        return F.greatest(full, small).alias(f"{role}_blocks")
 
     def copies(role: str, other: str) -> DataFrame:
         return sized.where(role).select(
-            "pool",
-            "node",
-            "group",
+            *(name for name in pools.columns if name not in ("probe", "target", "n_bytes")),
             F.lit(role == "probe").alias("probing"),
             F.pmod(F.xxhash64("node"), f"{role}_blocks").alias(f"{role}_block"),
             F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)).alias(f"{other}_block"),
@@ -77,17 +83,21 @@ def _tiles(pools: DataFrame, block_bytes: int, stage: Stage) -> DataFrame:
     return copies("probe", "target").unionByName(copies("target", "probe"))
 
 
+def _roles(tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rows of a tile's probes, those of its targets, and the group of every row."""
+    probing = tile["probing"].to_numpy()
+    return np.flatnonzero(probing), np.flatnonzero(~probing), tile["group"].to_numpy()
+
+
 def _verified_links(tiles: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """Links between the groups of the nodes that meet in the tiles."""
 
     def compare(tile: pa.Table) -> pa.Table:
-        probing, groups = tile["probing"].to_numpy(), tile["group"].to_numpy()
-        probes, targets = np.flatnonzero(probing), np.flatnonzero(~probing)
-        ends = groups[spanning_links(tile["text"], shingle_words, percent, probes, targets, groups)]
+        ends = tile["group"].to_numpy()[spanning_links(tile["text"], shingle_words, percent, *_roles(tile))]
         return pa.table({"src": ends[:, 0], "dst": ends[:, 1]})
 
     with_texts = tiles.join(texts.select("node", "text"), "node")
-    return with_texts.groupBy("pool", "probe_block", "target_block").applyInArrow(compare, "src long, dst long")
+    return with_texts.groupBy(*_TILE).applyInArrow(compare, "src long, dst long")
 
 
 def _leader_pools(followers: DataFrame) -> DataFrame:
@@ -98,15 +108,39 @@ def _leader_pools(followers: DataFrame) -> DataFrame:
 
 
 def _unsettled_pools(followers: DataFrame, groups: DataFrame, stage: Stage) -> DataFrame:
-    """The followers of buckets that still span several groups. Those outside their leader's group are probes."""
+    """The followers of buckets that still span several groups. Those outside the largest group are probes."""
     grouped = stage(followers.join(groups, "node"), "grouped")
-    spans = grouped.groupBy("bucket", "leader").agg((F.min("group") < F.max("group")).alias("several"))
-    of_leaders = groups.select(F.col("node").alias("leader"), F.col("group").alias("pool"))
-    unsettled = stage(spans.where("several").join(of_leaders, "leader").select("bucket", "pool"), "unsettled")
+    largest = F.max_by("group", F.struct("count", "group")).alias("pool")
+    buckets = grouped.groupBy("bucket", "group").count().groupBy("bucket").agg(largest, F.count("*").alias("groups"))
+    unsettled = stage(buckets.where("groups > 1"), "unsettled")
     members = grouped.join(unsettled, "bucket").select("pool", "node", "group").distinct()
     return members.withColumns({"probe": F.col("group") != F.col("pool"), "target": F.lit(True)})
 
 
+def _narrowed(
+    pools: DataFrame, texts: DataFrame, shingle_words: int, percent: int, block_bytes: int, stage: Stage
+) -> DataFrame:
+    """The pools without the nodes whose bitmaps show that they can have no link there."""
+
+    def map_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches):
+            shingles, bounds = hashed_sets(batch["text"], shingle_words)
+            counted = batch.drop_columns("text").append_column("n_shingles", pa.array(np.diff(bounds)))
+            yield counted.append_column("bitmap", parity_bitmaps(shingles, bounds).cast(pa.binary()))
+
+    def compare(tile: pa.Table) -> pa.Table:
+        possible = possibly_linked(tile["bitmap"], tile["n_shingles"].to_numpy(), percent, *_roles(tile))
+        return tile.select(["pool", "node", "group", "probing"]).filter(possible)
+
+    bitmaps = texts.join(pools, "node", "left_semi").select("node", "text")
+    bitmaps = bitmaps.mapInArrow(map_bits, "node long, n_shingles long, bitmap binary")
+    mapped = stage(pools.join(bitmaps, "node").withColumn("n_bytes", F.octet_length("bitmap")), "bitmaps")
+    tiles = _tiles(mapped, block_bytes, stage).groupBy(*_TILE)
+    left = tiles.applyInArrow(compare, "pool long, node long, group long, probing boolean")
+    roles = F.max("probing").alias("probe"), (~F.min("probing")).alias("target")
+    return left.groupBy("pool", "node", "group").agg(*roles)
+
+
 def _verdicts(sketches: DataFrame, nodes: DataFrame, members: DataFrame, stage: Stage) -> DataFrame:
     """Give every row the first document of its node's component, or of its exact copies if the node has none."""
     rank = F.struct(F.col("doc_id").isNull(), "doc_id", "text_digest")
@@ -169,14 +203,14 @@ def near_duplicate_groups(
         fetched = named.join(wanted, same_document(named, wanted)).select("node", "text").dropDuplicates(["node"])
         texts = stage(fetched.withColumn("n_bytes", F.octet_length("text")), "texts")
 
-        def links_in(pools: DataFrame, size: int) -> DataFrame:
+        def links_in(pools: DataFrame) -> DataFrame:
             sized = stage(pools.join(texts.select("node", "n_bytes"), "node"), "pools")
-            return stage(_verified_links(_tiles(sized, size, stage), texts, shingle_words, percent), "links")
+            return stage(_verified_links(_tiles(sized, block_bytes, stage), texts, shingle_words, percent), "links")
 
-        # Only a leader is copied to each of its tiles, so these can be small at no cost.
-        links = links_in(_leader_pools(followers), block_bytes // 8 + 1)
+        links = links_in(_leader_pools(followers))
         groups = connected_components(texts, links).withColumnRenamed("component", "group")
-        further = links_in(_unsettled_pools(followers, groups, stage), block_bytes)
+        unsettled = _unsettled_pools(followers, groups, stage)
+        further = links_in(_narrowed(unsettled, texts, shingle_words, percent, block_bytes, stage))
         united = connected_components(groups.select(F.col("group").alias("node")).distinct(), further)
         members = stage(wanted.join(groups, "node").join(united.withColumnRenamed("node", "group"), "group"), "members")
         return materialize(_verdicts(sketches, nodes, members, stage))

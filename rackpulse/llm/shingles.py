@@ -1,11 +1,12 @@
-"""Sets of word shingles: hashed for signatures, and exact for comparing the texts of one task."""
+"""Sets of word shingles: hashed for signatures, sketched for bounds, and exact for comparing the texts of a task."""
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 
-from rackpulse.llm.arrays import GOLDEN, bounds_of, changes, mix, owners, ranges
+from rackpulse.llm.arrays import GOLDEN, binary_array, bounds_of, changes, flat_bytes, mix, owners, ranges
 from rackpulse.llm.words import LOWER_CASE, Words, split_words
 
 
@@ -36,6 +37,42 @@ def hashed_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return shingles.take(distinct), distinct.searchsorted(bounds)
 
 
+def parity_bitmaps(shingles: np.ndarray, bounds: np.ndarray) -> pa.LargeBinaryArray:
+    """For each hashed set, a power of two of bits, four to eight per shingle, of which every shingle flips one."""
+    widths = 1 << np.ceil(np.log2(np.maximum(4 * np.diff(bounds), 64))).astype(np.int64)
+    edges, text = bounds_of(widths), owners(bounds)
+    flips = np.bincount(edges[text] + (shingles.view(np.int64) & widths[text] - 1), minlength=edges[-1])
+    return binary_array(np.packbits(flips.astype(np.uint8) & 1), edges // 8)
+
+
+def possibly_linked(
+    bitmaps: pa.Array, sizes: np.ndarray, percent: int, probes: np.ndarray, targets: np.ndarray, groups: np.ndarray
+) -> np.ndarray:
+    """For each row, whether it may be one of a similar probe and target of different `groups`.
+
+    Shared shingles flip the same bits, so two sets differ in at least as many shingles as their bitmaps do in bits.
+    That bound rules out no similar pair, and it still holds when bitmaps are folded to a common width.
+    """
+    data, edges = flat_bytes(bitmaps)
+    widths, possible = np.diff(edges), np.zeros(len(sizes), bool)
+
+    def folded(rows: np.ndarray, width: int) -> np.ndarray:
+        parts = [np.bitwise_xor.reduce(data[edges[row] : edges[row + 1]].reshape(-1, width)) for row in rows]
+        return np.array(parts).view(np.uint64)
+
+    for own_width, other_width in itertools.product(np.unique(widths[probes]), np.unique(widths[targets])):
+        own, rivals = probes[widths[probes] == own_width], targets[widths[targets] == other_width]
+        ours, theirs = (folded(rows, min(own_width, other_width)) for rows in (own, rivals))
+        for probe, bitmap in zip(own, ours):
+            bits = np.bitwise_count(theirs ^ bitmap).sum(axis=1, dtype=np.int64)
+            differing = np.maximum(bits, np.abs(sizes[rivals] - sizes[probe]))
+            close = differing * (100 + percent) <= (sizes[probe] + sizes[rivals]) * (100 - percent)
+            partners = rivals[close & (groups[rivals] != groups[probe])]
+            possible[partners] = True
+            possible[probe] |= len(partners) > 0
+    return possible
+
+
 def _numbered(values: pa.Array) -> np.ndarray:
     return values.dictionary_encode().indices.to_numpy().astype(np.int64)
 

@@ -7,7 +7,7 @@ import pytest
 
 from rackpulse.llm.arrays import GOLDEN, bounds_of, mix
 from rackpulse.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
-from rackpulse.llm.shingles import spanning_links
+from rackpulse.llm.shingles import hashed_sets, parity_bitmaps, possibly_linked, spanning_links
 from rackpulse.llm.superminhash import signatures
 from tests.llm.samples import documents_of, odd_rows, prose, unordered
 
@@ -73,6 +73,18 @@ def test_a_tile_of_similar_texts_reports_a_tree_and_not_all_pairs():
     assert len(spanning_links(texts, 5, 80, everyone, everyone, everyone)) == 49
 
 
+@pytest.mark.parametrize(("percent", "far", "share_left"), [(40, 15, 0.2), (80, 75, 0)])
+def test_bitmaps_rule_out_far_texts_and_never_a_similar_one(percent, far, share_left):
+    words = prose(1, 300).split()
+    texts = [" ".join(words[:kept] + prose(kept, added).split()) for kept in range(300, 0, -5) for added in (0, 9, 80)]
+    shingles, bounds = hashed_sets(pa.array(texts), 2)
+    sets, rows = [set(own) for own in np.split(shingles, bounds[1:-1])], np.arange(len(texts))
+    similarity = np.array([100 * len(own & sets[0]) / len(own | sets[0]) for own in sets])
+    possible = possibly_linked(parity_bitmaps(shingles, bounds), np.diff(bounds), percent, rows[:1], rows[1:], rows)
+    assert possible[similarity >= percent].all()
+    assert possible[similarity < far].mean() <= share_left
+
+
 def test_signatures_equal_full_shuffles_without_early_stopping():
     def signature(elements: np.ndarray, size: int) -> list[int]:
         offers = [[] for _ in range(size)]
