@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rackpulse.llm.arrays import bounds_of, list_array, sliced
+from rackpulse.llm.bloom import may_be_listed
 from rackpulse.llm.corpus import same_document, text_digest, texts_of
 from rackpulse.llm.shingles import hashed_sets, parity_bitmaps, possibly_linked, spanning_links
 from rackpulse.llm.superminhash import band_keys, bands_needed, signatures
@@ -200,7 +201,8 @@ def near_duplicate_groups(
 
         involved = followers.select(F.explode(F.array("leader", "node")).alias("node")).distinct()
         wanted = stage(nodes.join(involved, "node").select("node", "doc_id", "text_digest"), "wanted")
-        fetched = named.join(wanted, same_document(named, wanted)).select("node", "text").dropDuplicates(["node"])
+        fetched = named.where(may_be_listed(wanted)).join(wanted, same_document(named, wanted))
+        fetched = fetched.select("node", "text").dropDuplicates(["node"])
         texts = stage(fetched.withColumn("n_bytes", F.octet_length("text")), "texts")
 
         def links_in(pools: DataFrame) -> DataFrame:
@@ -221,12 +223,12 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, percent:
 
     Among rows that tie for it, one stays. Texts without words form no group, so each stays, once per id.
     """
-    kept = near_duplicate_groups(documents, shingle_words, percent).where("kept AND text_digest = kept_digest")
-    winners = materialize(kept.groupBy("doc_id", "text_digest").count())
-
-    def rows_of(chosen: DataFrame) -> DataFrame:
-        return documents.join(chosen, same_document(documents, chosen), "left_semi")
-
-    # Only the few winners that occur in several rows need a second shuffle.
-    repeated = rows_of(winners.where("count > 1")).dropDuplicates(["doc_id", "text"])
-    return rows_of(winners.where("count = 1")).union(repeated)
+    verdicts = near_duplicate_groups(documents, shingle_words, percent)
+    stays = (F.col("kept") & (F.col("text_digest") == F.col("kept_digest"))).alias("stays")
+    affected = materialize(verdicts.groupBy("doc_id", "text_digest", stays).count().where("count > 1 OR NOT stays"))
+    suspect, repeated = may_be_listed(affected), affected.where("stays")
+
+    # Only the rows that may have to go, or to be thinned out, are shuffled.
+    cleared = documents.where(suspect).join(affected, same_document(documents, affected), "left_anti")
+    copies = documents.where(suspect).join(repeated, same_document(documents, repeated), "left_semi")
+    return documents.where(~suspect).union(cleared).union(copies.dropDuplicates(["doc_id", "text"]))

@@ -9,10 +9,12 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rackpulse.llm.arrays import bounds_of, changes, list_array, ranges, sliced
+from rackpulse.llm.bloom import bloom_filter, may_be_listed, may_contain
 from rackpulse.llm.corpus import same_document, text_digest, texts_of
 from rackpulse.llm.words import LOWER_ALPHANUMERIC, Words, gram_hashes, split_words
 from rackpulse.sources.workspace import materialize, materialize_measured
@@ -20,9 +22,6 @@ from rackpulse.sources.workspace import materialize, materialize_measured
 # `before` has the words ahead of the k-gram, nearest first, and `onward` the k-gram and the words behind it.
 _FINGERPRINTS = "array<struct<fingerprint: long, stretch: long, position: long, before: string, onward: string>>"
 
-# The filter of benchmark fingerprints takes at most 128 MiB, however large the benchmark is.
-_MOST_FILTER_CELLS = 1 << 24
-
 
 def _gram_size(stretch: int) -> int:
     return stretch // 2 + 1
@@ -80,24 +79,8 @@ def _item_fingerprints(benchmark: DataFrame, window: int) -> DataFrame:
     return per_item.select("item_id", "needed", F.inline("kept")).drop("position").distinct()
 
 
-def _bloom_filter(items: DataFrame, fingerprints: int) -> np.ndarray:
-    """Cells of 64 bits in which each fingerprint has set two. An overfull filter only lets more into the join."""
-    cells = np.zeros(min(_MOST_FILTER_CELLS, 1 << (8 * fingerprints).bit_length()), np.int64)
-    cell = F.shiftright("fingerprint", 12).bitwiseAND(len(cells) - 1).alias("cell")
-    bits = F.expr("shiftleft(1L, int(fingerprint & 63)) | shiftleft(1L, int(shiftright(fingerprint, 6) & 63))")
-    filled = items.groupBy(cell).agg(F.bit_or(bits).alias("bits")).toArrow()
-    cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
-    return cells
-
-
-def _may_contain(cells: np.ndarray, fingerprints: np.ndarray) -> np.ndarray:
-    bits = cells[fingerprints >> 12 & len(cells) - 1]
-    return bits >> (fingerprints & 63) & bits >> (fingerprints >> 6 & 63) & 1 == 1
-
-
-def _scan(documents: DataFrame, window: int, stretches: Sequence[int], cells: np.ndarray) -> DataFrame:
+def _scan(documents: DataFrame, window: int, stretches: Sequence[int], bloom: Broadcast) -> DataFrame:
     """Every document's `n_words`, and those of its fingerprints that the benchmark may have too."""
-    bloom = documents.sparkSession.sparkContext.broadcast(cells)
 
     def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
@@ -105,7 +88,7 @@ def _scan(documents: DataFrame, window: int, stretches: Sequence[int], cells: np
             hashes = words.hashes()
             for stretch in stretches:
                 positions, grams = winnow(words, hashes, stretch)
-                likely = _may_contain(bloom.value, grams)
+                likely = may_contain(bloom.value, grams)
                 found.append((stretch, positions[likely], grams[likely]))
             counted = batch.drop_columns("text").append_column("n_words", pa.array(words.counts))
             yield counted.append_column("kept", _with_context(words, found, window))
@@ -148,10 +131,10 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
     if window < 1:
         raise ValueError("a window needs at least one word")
     items, found = materialize_measured(
-        _item_fingerprints(benchmark, window), count=F.count("*"), stretches=F.array_join(F.collect_set("stretch"), " ")
+        _item_fingerprints(benchmark, window), stretches=F.array_join(F.collect_set("stretch"), " ")
     )
     stretches = [int(stretch) for stretch in found["stretches"].split()]
-    scan = _scan(documents, window, stretches, _bloom_filter(items, found["count"]))
+    scan = _scan(documents, window, stretches, bloom_filter(items, F.col("fingerprint"), bits_per_key=512))
     scanned = materialize(scan.withColumn("row", F.monotonically_increasing_id()))
 
     hit = F.coalesce("hit", F.array().cast("array<long>"))
@@ -173,4 +156,6 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int =
     """The rows, with all their columns, that `find_contamination` does not call contaminated."""
     verdicts = find_contamination(documents, benchmark, window, percent)
     contaminated = materialize(verdicts.where("contaminated").select("doc_id", "text_digest").distinct())
-    return documents.join(contaminated, same_document(documents, contaminated), "left_anti")
+    suspect = may_be_listed(contaminated)
+    cleared = documents.where(suspect).join(contaminated, same_document(documents, contaminated), "left_anti")
+    return documents.where(~suspect).union(cleared)
