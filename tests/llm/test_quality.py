@@ -43,6 +43,13 @@ def test_exactly_the_weakest_quantile_goes(spark, model, reject, rejected):
     assert {row.doc_id for row in kept.collect()} == {row.doc_id for row in ranked[rejected:]}
 
 
+def test_a_good_text_stays_although_a_poor_one_has_its_id(spark, model):
+    good, poor = littered(4000, 0), littered(4001, 1)
+    rows = [(1, good), (1, poor), (None, good), (None, poor), (2, good), (3, poor), (3, poor)]
+    kept = drop_low_quality(documents_of(spark, rows), model)
+    assert unordered(kept.select("doc_id", "text")) == unordered([(1, good), (None, good), (2, good)])
+
+
 def test_a_crowd_of_copies_changes_no_other_verdict(spark, model):
     rows = [(n, littered(3000 + n, n / 40)) for n in range(40)]
     verdicts = dict(score_quality(documents_of(spark, rows), model)["doc_id", "kept"].collect())
