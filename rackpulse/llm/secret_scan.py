@@ -5,11 +5,12 @@ if the first makes it far likelier than the second. Unlike an entropy limit, thi
 `parseHttpResponseHeaders` alone. Training and scanning use only SQL functions, and the scan has no shuffle.
 """
 
+import codecs
 import json
 import math
 import string
 from collections import Counter
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -29,15 +30,23 @@ class Pattern:
     group: int
     shortest: int
 
+    def found_in(self, text: Column) -> Column:
+        return F.regexp_extract_all(text, F.lit(self.expression), 0)
 
-FIXED_PATTERNS = (
-    Pattern("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
-    Pattern("access", r"AKIA[A-Z0-9]{14,}", 0, 18),
-    Pattern("hex", r"[0-9a-f]{16,}", 0, 16),
+
+ASSIGNMENTS = Pattern(
+    "assign", r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 12
 )
-CANDIDATES = Pattern("random", r"[A-Za-z0-9+/_-]{16,}", 0, 16)
+# Every match of these lies inside a match of `CANDIDATES`.
+KEY_PATTERNS = (Pattern("access", r"AKIA[A-Z0-9]{14,}", 0, 18), Pattern("hex", r"[0-9a-f]{16,}", 0, 16))
+FIXED_PATTERNS = (ASSIGNMENTS, *KEY_PATTERNS)
+# Java looks listed characters up in one table, but tests ranges one after the other.
+CANDIDATES = Pattern("random", f"[{ALPHABET}]{{16,}}", 0, 16)
 KINDS = tuple(pattern.kind for pattern in (*FIXED_PATTERNS, CANDIDATES))
 
+# Every assignment that counts has this in it, which is far cheaper to look for than the names.
+_ASSIGNED_VALUE = f"""[:=] *["']?[.={ALPHABET}]{{{ASSIGNMENTS.shortest}}}"""
+
 # Words that programmers often build names from, so that a corpus of prose alone also teaches such names.
 _CODE_WORDS = """
     abstract access account action adapter address api application array async attribute auth backup base block
@@ -64,6 +73,11 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
+def _table(numbers: Sequence[int]) -> Column:
+    """A constant array that enters the plan as one literal, not as one per number."""
+    return F.from_json(F.lit(json.dumps(numbers)), "array<int>")
+
+
 def _running_totals(numbers: Column) -> Column:
     """Prefix sums by doubling, in n log n steps. Appending to an array one total at a time would take n squared."""
 
@@ -77,7 +91,8 @@ def _running_totals(numbers: Column) -> Column:
 def _transitions(value: Column) -> Column:
     """The number of each step from one character to the next. The first step starts from a state of its own."""
     characters = F.regexp_extract_all(value, F.lit(f"[{ALPHABET}]"), 0)
-    codes = F.transform(characters, lambda character: F.instr(F.lit(ALPHABET), character))
+    places = _table([ALPHABET.find(chr(code)) + 1 for code in range(128)])
+    codes = F.transform(characters, lambda character: F.get(places, F.ascii(character)))
 
     def steps(own: Column) -> Column:
         return F.transform(own, lambda code, at: F.coalesce(F.get(own, at - 1), F.lit(0)) * len(ALPHABET) + code - 1)
@@ -93,7 +108,7 @@ class RandomnessModel:
 
     def bits(self, value: Column) -> Column:
         """The evidence that a string is random. Characters outside `ALPHABET` are skipped."""
-        table = F.from_json(F.lit(json.dumps(self.ratios)), "array<long>")
+        table = _table(self.ratios)
         total = F.aggregate(_transitions(value), F.lit(0).cast("long"), lambda sum_, step: sum_ + F.get(table, step))
         return total / _MILLIBITS
 
@@ -178,8 +193,8 @@ def labelled_samples(documents: DataFrame, sample_documents: int = 2000) -> Data
     return ordinary.select(F.stack(F.lit(2), "name", F.lit(False), random, F.lit(True)).alias("sample", "is_random"))
 
 
-def _matches(text: Column, pattern: Pattern, accept: Callable[[Column], Column] | None = None) -> Column:
-    """The spans of a pattern's secrets. A match ends where the gaps and matches up to it add up to."""
+def _spans(text: Column, pattern: Pattern, matches: Column, accept: Callable[[Column], Column] | None = None) -> Column:
+    """The spans of the secrets among a pattern's matches. A match ends where the gaps and matches so far add up to."""
 
     def secret_of(match: Column) -> Column:
         return F.regexp_extract(match, pattern.expression, pattern.group) if pattern.group else match
@@ -201,7 +216,7 @@ def _matches(text: Column, pattern: Pattern, accept: Callable[[Column], Column]
         spans = F.array_compact(F.zip_with(sizes, ends, span))
         return F.when(F.exists(sizes["secret"], lambda size: size.isNotNull()), spans).otherwise(F.array())
 
-    return _let(F.transform(F.regexp_extract_all(text, F.lit(pattern.expression), 0), measure), place)
+    return _let(F.transform(matches, measure), place)
 
 
 def secret_spans(text: Column, model: RandomnessModel, least_bits: float = 16.0) -> Column:
@@ -212,14 +227,21 @@ def secret_spans(text: Column, model: RandomnessModel, least_bits: float = 16.0)
     adds, as `random`, each candidate with at least `least_bits` of evidence. Kinds are found independently, so one
     secret can be listed under several. Null has no secrets.
     """
-    fixed = (_matches(text, pattern) for pattern in FIXED_PATTERNS)
-    random = _matches(text, CANDIDATES, lambda value: model.bits(value) >= least_bits)
+
+    def fixed(pattern: Pattern, possible: Column) -> Column:
+        return _spans(text, pattern, F.when(possible, pattern.found_in(text)))
+
+    def of_all_kinds(candidates: Column) -> Column:
+        assigned = fixed(ASSIGNMENTS, text.rlike(_ASSIGNED_VALUE))
+        keys = (fixed(pattern, F.array_join(candidates, " ").rlike(pattern.expression)) for pattern in KEY_PATTERNS)
+        random = _spans(text, CANDIDATES, candidates, lambda value: model.bits(value) >= least_bits)
+        return F.concat(assigned, *keys, random)
 
     def named(span: Column) -> Column:
         kind = F.get(F.lit(list(KINDS)), span["rank"])
         return F.struct(kind.alias("kind"), *(span[name].alias(name) for name in ("start", "end", "value_start")))
 
-    return F.transform(F.sort_array(F.concat(*fixed, random)), named)
+    return F.transform(F.sort_array(_let(CANDIDATES.found_in(text), of_all_kinds)), named)
 
 
 def scan_secrets(documents: DataFrame, model: RandomnessModel | None = None, least_bits: float = 16.0) -> DataFrame:
@@ -232,26 +254,34 @@ def scan_secrets(documents: DataFrame, model: RandomnessModel | None = None, lea
     return texts_of(documents).select("doc_id", secret_spans(F.col("text"), model, least_bits).alias("spans"))
 
 
+def _code_points(wide: Column, start: Column, end: Column) -> Column:
+    """A part of a text in UTF-32, found without counting from its beginning as `substring` of a string does."""
+    # The decoder takes off one leading byte order mark, which must not be one of the text's own.
+    return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), F.substring(wide, 4 * start + 1, 4 * (end - start))), "UTF-32")
+
+
 def redact_secrets(
     documents: DataFrame, model: RandomnessModel | None = None, least_bits: float = 16.0, marker: str = "[SECRET]"
 ) -> DataFrame:
-    """The same rows and columns, with `marker` in the `text` for each secret or chain of secrets that touch."""
+    """The same rows and columns, with `marker` in the `text` for each secret or chain of secrets that touch.
+
+    Each row is judged by its own whole text, whatever its id. A null text stays null, and an empty table empty.
+    """
     model = model or fit_randomness(labelled_samples(documents))
     text = F.col("text").cast("string")
 
     def rebuilt(edges: Column) -> Column:
         # With starts and ends sorted apart, text is uncovered exactly from the nth end to the start after the nth.
         def gap(end: Column, place: Column) -> Column:
-            start = F.coalesce(F.get(edges["starts"], place), F.size(edges["characters"]))
+            start = F.coalesce(F.get(edges["starts"], place), F.shiftright(F.length(edges["wide"]), 2))
             outermost = place.isin(0, F.size(edges["starts"]))
-            between = F.array_join(F.slice(edges["characters"], end + 1, start - end), "")
-            return F.when(outermost | (start > end), between)
+            return F.when(outermost | (start > end), _code_points(edges["wide"], end, start))
 
         return F.array_join(F.transform(F.array_prepend(edges["ends"], 0), gap), marker)
 
     def redacted(spans: Column) -> Column:
         starts, ends = F.sort_array(spans["value_start"]).alias("starts"), F.sort_array(spans["end"]).alias("ends")
-        edges = F.struct(starts, ends, F.split(text, "").alias("characters"))
+        edges = F.struct(starts, ends, F.encode(text, "UTF-32").alias("wide"))
         return F.when(F.size(spans) > 0, _let(edges, rebuilt)).otherwise(text)
 
     return documents.withColumn("text", _let(secret_spans(text, model, least_bits), redacted))

@@ -69,6 +69,21 @@ def test_redaction_replaces_exactly_the_secret_characters(spark, model):
     assert unordered(result.select("doc_id", "text")) == unordered(expected)
 
 
+def test_redaction_keeps_byte_order_marks_and_wide_characters(spark, model):
+    key = "0123456789abcdef"
+    texts = [f"\ufeff{key}\ufeff😀{key}\ufffe\0", key, f"{key}\ufeff", f"😀 {key}"]
+    result = redact_secrets(documents_of(spark, enumerate(texts)), model, marker="§").orderBy("doc_id")
+    assert [row.text for row in result.collect()] == [text.replace(key, "§") for text in texts]
+
+
+def test_the_shortest_secret_of_each_kind_counts_and_one_character_less_does_not(spark, model):
+    shortest = {"assign": "Token' :  \"a.b=c/d+e_f-", "access": "AKIA" + "A" * 14, "hex": "a" * 16}
+    texts = [*shortest.values(), *(text[:-1] for text in shortest.values())]
+    found = scan_secrets(documents_of(spark, enumerate(texts)), model).orderBy("doc_id").collect()
+    kinds = [[span.kind for span in row.spans if span.kind in RULES] for row in found]
+    assert kinds == [["assign"], ["access"], ["hex"], [], [], []]
+
+
 def test_model_finds_unseen_keys_and_spares_unseen_identifiers(spark, model):
     chance = random.Random(1)
     base32, base36 = string.ascii_uppercase + "234567", string.ascii_lowercase + string.digits
