@@ -20,6 +20,9 @@ from rackpulse.sources.archive import read_samples, read_table
 # How many shapes one pass over the summaries carries along. Further shapes get further passes.
 SHAPES_PER_PASS = 32
 
+# A summary is copied at most about this often before the copies are merged with those of its neighbours.
+_FAN_OUT = 16
+
 _SHAPE = ["window_sec", "slide_sec"]
 
 
@@ -55,16 +58,32 @@ def summarise_seconds(samples: DataFrame) -> DataFrame:
     return samples.groupBy("server_id", "sec").agg(*sums, *_peaks()).repartition("server_id")
 
 
+def _run_lengths(overlap: int) -> list[int]:
+    """Falling powers of `_FAN_OUT`, from the greatest below `overlap` down to 1."""
+    lengths = [1]
+    while lengths[0] * _FAN_OUT < overlap:
+        lengths.insert(0, lengths[0] * _FAN_OUT)
+    return lengths
+
+
 def summarise_windows(seconds: DataFrame, shapes: Sequence[Row]) -> DataFrame:
-    """The same per server, shape and window. Seconds that share all their windows are merged first."""
+    """The same per server, shape and window.
+
+    A summary belongs to the windows numbered `first` to `last`. That range is cut into ever shorter aligned runs,
+    and summaries with equal ranges are merged, so the work grows only with the logarithm of length over slide.
+    """
     merged = [*(F.sum(name).alias(name) for name in mean_parts(*METRICS)), *_peaks()]
     lengths = (F.lit([shape[name] for shape in shapes]).cast("array<long>").alias(name) for name in _SHAPE)
     shaped = seconds.select("*", F.inline(F.arrays_zip(*lengths)))
     second, size, slide = F.col("sec"), F.col("window_sec"), F.col("slide_sec")
     starts = {"first": first_start(second, size, slide), "last": floor_to(second, slide)}
-    panes = shaped.withColumns(starts).groupBy("server_id", *_SHAPE, *starts).agg(*merged)
-    in_windows = panes.withColumn(START, F.explode(steps(F.col("first"), F.col("last"), slide)))
-    return in_windows.groupBy("server_id", *_SHAPE, START).agg(*merged)
+    numbers = {end: F.call_function("div", start, slide) for end, start in starts.items()}
+    summaries = shaped.withColumns(numbers).groupBy("server_id", *_SHAPE, *numbers).agg(*merged)
+    for length in _run_lengths(max((shape.window_sec // shape.slide_sec for shape in shapes), default=0)):
+        runs = summaries.withColumn("run", F.explode(steps(floor_to(F.col("first"), length), F.col("last"), length)))
+        inside = {"first": F.greatest("first", "run"), "last": F.least("last", F.col("run") + (length - 1))}
+        summaries = runs.withColumns(inside).groupBy("server_id", *_SHAPE, *inside).agg(*merged)
+    return summaries.withColumn(START, F.col("first") * slide).drop(*numbers)
 
 
 def _is_above(side: str) -> Column:

@@ -1,5 +1,6 @@
 """The properties that keep jobs fast on large data: plan shapes, and exactness where work is split up."""
 
+import itertools
 import random
 import re
 
@@ -108,6 +109,21 @@ def test_backtest_gives_the_same_counts_in_several_passes(spark, awkward_archive
     assert_same_table(counts, run_sql(awkward_archive, defining_sql(rule_backtest)))
 
 
+def test_backtest_of_windows_that_overlap_thousands_of_times(spark, archive_of):
+    shapes = [(5000, 1), (3601, 7), (257, 1), (170, 10), (30, 10), (5, 60)]
+    rules = [
+        (number, statistic, size, slide, "cpu_pct", 50.0, "mem_pct", 50.0)
+        for number, (statistic, (size, slide)) in enumerate(itertools.product(("avg", "max"), shapes))
+    ]
+    rng = random.Random(3)
+    times = (f"{second // 3600}:{second // 60 % 60}:{second % 60}" for second in rng.choices(range(9000), k=200))
+    samples = [(time, rng.choice("ab"), *(str(rng.randrange(100)) for _ in range(5))) for time in times]
+    archive = archive_of(alert_rules=rules, server_metrics=samples)
+    counts = rule_backtest(spark, archive)
+    assert_same_table(counts, run_sql(archive, defining_sql(rule_backtest)))
+    assert counts.count() == 2 * len(rules)
+
+
 def test_percentiles_are_exact_among_ties_near_ties_and_extremes(spark):
     rng = random.Random(8)
     groups = {
