@@ -1,5 +1,6 @@
-"""Splitting the keys that have too many rows for one task."""
+"""Splitting the tables and the keys that have too many rows for one task."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -7,10 +8,25 @@ from pyspark.sql import functions as F
 
 ROWS_PER_TASK = 5_000_000
 
+# For tasks that keep their rows in hash tables instead of passing them through.
+HELD_ROWS_PER_TASK = 1_000_000
+
 # Bounds the broadcast. Any further key has less than a ten-thousandth of the rows and stays in one piece.
 _MOST_SALTED_KEYS = 10_000
 
 
+def spread_keys(
+    rows: DataFrame, keys: Sequence[str], held_rows: int, rows_per_task: int = HELD_ROWS_PER_TASK
+) -> DataFrame:
+    """Shuffle by `keys`, so that a task has about `rows_per_task` of the `held_rows` that later steps keep.
+
+    Left to itself, Spark sizes tasks by compressed shuffle bytes and makes no more than a set number of them.
+    Groupings and joins on these keys need no further shuffle, so they stay within the tasks made here.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, math.ceil(held_rows / rows_per_task)), *keys)
+
+
 def with_salts(
     rows: DataFrame, partners: DataFrame, sizes: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK
 ) -> tuple[DataFrame, DataFrame]:

@@ -1,9 +1,11 @@
 """Replaying history against a table of candidate alert rules.
 
 The samples are read and shuffled once, reduced to one summary per server and second. Windows are built
-once per shape, that is per length and slide, and shared by all rules of that shape.
+once per shape, that is per length and slide, and shared by all rules of that shape. A task holds the
+windows of its servers in memory, so the number of tasks follows the number of samples and shapes.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -14,8 +16,9 @@ from rackpulse.functions.readings import clearly_above
 from rackpulse.functions.rules import first_match
 from rackpulse.model import METRICS
 from rackpulse.operators.cleaning import stack, with_parsed
+from rackpulse.operators.skew import HELD_ROWS_PER_TASK, spread_keys
 from rackpulse.operators.windows import START, first_start, mean, mean_parts, steps
-from rackpulse.sources.archive import read_samples, read_table
+from rackpulse.sources.archive import count_rows, read_samples, read_table
 
 # How many shapes one pass over the summaries carries along. Further shapes get further passes.
 SHAPES_PER_PASS = 32
@@ -53,9 +56,14 @@ def _peaks() -> list[Column]:
 
 
 def summarise_seconds(samples: DataFrame) -> DataFrame:
-    """Per server and second: every metric's maximum and the parts of its mean, each server in one partition."""
+    """Per server and second: every metric's maximum and the parts of its mean."""
     sums = (F.sum(part).alias(name) for name, part in mean_parts(*METRICS).items())
-    return samples.groupBy("server_id", "sec").agg(*sums, *_peaks()).repartition("server_id")
+    return samples.groupBy("server_id", "sec").agg(*sums, *_peaks())
+
+
+def _copies(shapes: Sequence[Row]) -> int:
+    """About how many rows one summary turns into on its way to the windows of these shapes."""
+    return sum(min(math.ceil(shape.window_sec / shape.slide_sec), _FAN_OUT) for shape in shapes)
 
 
 def _run_lengths(overlap: int) -> list[int]:
@@ -94,10 +102,22 @@ def _is_above(side: str) -> Column:
     return clearly_above(chosen, F.col(f"limit_{side}"))
 
 
-def backtest(rules: DataFrame, samples: DataFrame, shapes_per_pass: int = SHAPES_PER_PASS) -> DataFrame:
-    """Per rule and server: the windows judged, and in how many both metrics or only one were above."""
-    rules, seconds = valid_rules(rules), summarise_seconds(samples)
-    passes = (summarise_windows(seconds, shapes) for shapes in _shape_pages(rules, shapes_per_pass))
+def backtest(
+    rules: DataFrame,
+    samples: DataFrame,
+    shapes_per_pass: int = SHAPES_PER_PASS,
+    sample_count: int | None = None,
+    rows_per_task: int = HELD_ROWS_PER_TASK,
+) -> DataFrame:
+    """Per rule and server: the windows judged, and in how many both metrics or only one were above.
+
+    `sample_count` only sizes the tasks, so a rough figure will do. Without it the samples are counted.
+    """
+    rules = valid_rules(rules)
+    pages = list(_shape_pages(rules, shapes_per_pass))
+    held_rows = (samples.count() if sample_count is None else sample_count) * max(map(_copies, pages))
+    seconds = spread_keys(summarise_seconds(samples), ["server_id"], held_rows, rows_per_task)
+    passes = (summarise_windows(seconds, shapes) for shapes in pages)
     windows = stack(*passes).join(rules, _SHAPE)
     a, b = F.col("a"), F.col("b")
     return (
@@ -115,4 +135,5 @@ def backtest(rules: DataFrame, samples: DataFrame, shapes_per_pass: int = SHAPES
 
 def rule_backtest(spark: SparkSession, archive: str) -> DataFrame:
     """How often each candidate rule, with its own statistic, window and limits, would have fired per server."""
-    return backtest(read_table(spark, archive, "alert_rules"), read_samples(spark, archive))
+    rules, samples = read_table(spark, archive, "alert_rules"), read_samples(spark, archive)
+    return backtest(rules, samples, sample_count=count_rows(spark, archive, "server_metrics"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rackpulse.functions.names import clean_name
 from rackpulse.model import FEEDS, METRICS, SOURCE_COLUMNS, Feed
-from rackpulse.operators.cleaning import feed_readings, stack_feeds, stamped_readings, typed_samples
+from rackpulse.operators.cleaning import feed_readings, stack, stack_feeds, stamped_readings, typed_samples
 
 _LOG_SCHEMA = "topic string, partition_no bigint, offset_no bigint, logged_at timestamp, payload string"
 
@@ -41,6 +41,11 @@ def read_table(spark: SparkSession, archive: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(table_path(archive, table))
 
 
+def count_rows(spark: SparkSession, archive: str, *tables: str) -> int:
+    """How many rows the tables store together, usable or not. No cell is read for that."""
+    return stack(*(read_table(spark, archive, table).select() for table in tables)).count()
+
+
 def read_samples(spark: SparkSession, archive: str, metrics: Sequence[str] = METRICS) -> DataFrame:
     """The wide source as `server_id`, `sec` and finite readings."""
     return typed_samples(read_table(spark, archive, "server_metrics"), metrics)
