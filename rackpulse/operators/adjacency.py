@@ -11,7 +11,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rackpulse.operators.tasks import portable
@@ -20,6 +20,9 @@ from rackpulse.sources.workspace import materialize, materialize_measured, stagi
 NODES_PER_BLOCK = 1024
 TILES = "src_block long, dst_block long, cells binary"
 
+# How many of the latest PageRank passes are blended into the start of the next one.
+_REMEMBERED_PASSES = 16
+
 
 def _compress(cells: np.ndarray) -> bytes:
     return zlib.compress(np.diff(np.sort(cells), prepend=0).astype("<u4").tobytes(), 1)
@@ -70,7 +73,10 @@ class Adjacency:
 
 
 def _next_scores(scores: DataFrame, graph: Adjacency, pool: float) -> DataFrame:
-    """Send the scores along the edges between blocks, share out the `pool`, and let each block settle."""
+    """Send the scores along the edges between blocks, share out the `pool`, and let each block settle.
+
+    The outcome goes to the front of a node's `results`, and its distance from `score` to the front of its `moves`.
+    """
     size, is_inner = graph.size, F.col("src_block") == F.col("dst_block")
 
     def settle(nodes: pd.DataFrame, own_tile: pd.DataFrame) -> pd.DataFrame:
@@ -80,7 +86,7 @@ def _next_scores(scores: DataFrame, graph: Adjacency, pool: float) -> DataFrame:
         share = nodes["rate"].to_numpy()[src] * nodes["weight"].to_numpy()[dst]
         moving = nodes["inflow"].to_numpy()
         score = moving.copy()
-        while moving.sum() > score.sum() * np.finfo(float).eps:
+        while np.abs(moving).sum() > np.abs(score).sum() * np.finfo(float).eps:
             moving = np.bincount(dst, moving[src] * share, len(nodes))
             score += moving
         return nodes.drop(columns="inflow").assign(previous=nodes["score"], score=score)
@@ -89,7 +95,21 @@ def _next_scores(scores: DataFrame, graph: Adjacency, pool: float) -> DataFrame:
     arriving = replace(graph, tiles=graph.tiles.where(~is_inner)).sums(sent, "inflow")
     inflow = (F.coalesce("inflow", F.lit(0.0)) + pool) * F.col("weight")
     fed = scores.join(arriving, "node", "left").withColumn("inflow", inflow).groupBy("block")
-    return fed.cogroup(graph.tiles.where(is_inner).groupBy("src_block")).applyInPandas(settle, scores.schema)
+    settled = fed.cogroup(graph.tiles.where(is_inner).groupBy("src_block")).applyInPandas(settle, scores.schema)
+    newest = {"results": F.col("score"), "moves": F.col("score") - F.col("previous")}
+    return settled.withColumns(
+        {name: F.slice(F.array_prepend(name, value), 1, _REMEMBERED_PASSES) for name, value in newest.items()}
+    )
+
+
+def _blended_results(products: np.ndarray) -> Column:
+    """The mix of a node's `results` in which the passes' moves, given by their inner products, cancel out best."""
+    scale = np.sqrt(products[0, 0] / products.diagonal())
+    # Moves can be nearly parallel; the small addition to the diagonal keeps the system solvable.
+    cosines = products * np.outer(scale, scale) / products[0, 0] + 1e-12 * np.eye(len(products))
+    shares = scale * np.linalg.solve(cosines, scale)
+    parts = F.zip_with("results", F.lit((shares / shares.sum()).tolist()), lambda result, share: result * share)
+    return F.aggregate(parts, F.lit(0.0), lambda total, part: total + part)
 
 
 def pagerank(nodes: DataFrame, graph: Adjacency, damping: float = 0.85, tolerance: float = 1e-11) -> DataFrame:
@@ -100,6 +120,10 @@ def pagerank(nodes: DataFrame, graph: Adjacency, damping: float = 0.85, toleranc
 
     Blocks settle their inner edges within a task, and passes exchange the flow between blocks until the scores
     move by less than `tolerance`. The more edges connect nearby numbers, the fewer passes it takes.
+
+    Flow that circles between blocks fades only by `damping` per pass, so a pass starts from a blend of the latest
+    results (Anderson acceleration). Blending pauses whenever it falls behind that rate, so the passes always end.
+    What is given to all only scales the scores; it is held fixed, and they are brought to a sum of 1 at the end.
     """
     (total_weight,) = nodes.agg(F.sum("weight")).first()
     if not total_weight:
@@ -113,18 +137,23 @@ def pagerank(nodes: DataFrame, graph: Adjacency, damping: float = 0.85, toleranc
         F.coalesce(damping / F.col("outgoing"), F.lit(0.0)).alias("rate"),
         F.lit(0.0).alias("previous"),
         F.lit(0.0).alias("score"),
+        *(F.array().cast("array<double>").alias(name) for name in ("results", "moves")),
     )
-    given_to_all, pool = F.when(F.col("rate") > 0, 1 - damping).otherwise(1.0), 1.0
+    moves = [F.get("moves", age) for age in range(_REMEMBERED_PASSES)]
+    measures = {
+        "total": F.sum("score"),
+        "change": F.sum(F.abs(moves[0])),
+        "products": F.array(*(F.sum(moves[0] * move) for move in moves)),
+    }
+    products = np.empty((0, 0))
     with staging_folder(nodes.sparkSession) as staging:
         scores = materialize(scores, f"{staging}/start")
         for number in itertools.count():
-            scores, sums = materialize_measured(
-                _next_scores(scores, graph, pool / total_weight),
-                f"{staging}/scores-{number}",
-                total=F.sum("score"),
-                pool=F.sum(F.col("score") * given_to_all),
-                change=F.sum(F.abs(F.col("score") - F.col("previous"))),
-            )
-            pool = sums["pool"]
+            passed = _next_scores(scores, graph, 1 / total_weight)
+            scores, sums = materialize_measured(passed, f"{staging}/scores-{number}", **measures)
             if sums["change"] <= tolerance * sums["total"]:
                 return materialize(scores.select("node", (F.col("score") / sums["total"]).alias("score")))
+            products = np.pad(products, (1, 0))[:_REMEMBERED_PASSES, :_REMEMBERED_PASSES]
+            products[0] = products[:, 0] = sums["products"][: len(products)]
+            if sums["change"] <= damping**number * sums["total"]:
+                scores = scores.withColumn("score", _blended_results(products))

@@ -29,12 +29,14 @@ def compare_in_tiles(
     compare: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame],
     schema: str,
     within: Sequence[str] = (),
+    block: Column | None = None,
 ) -> DataFrame:
     """Let every two rows that agree on `within` meet in exactly one call of `compare`.
 
     Rows are hashed into `blocks` blocks, and each tile of two blocks is one unit of work, so a crowded
     group becomes many equal tasks. `compare` receives the two blocks in `identity` order, or the same
     frame twice for a block that meets itself. It returns only its findings; pairs never become rows.
+    Where it matters which rows share a block, `block` gives each row's own, counted from 0, in place of the hash.
     """
 
     def run_tile(tile: pd.DataFrame) -> pd.DataFrame:
@@ -47,7 +49,7 @@ def compare_in_tiles(
 
     placed = rows.select(
         "*",
-        F.pmod(F.xxhash64(identity), blocks).alias("block"),
+        (F.pmod(F.xxhash64(identity), blocks) if block is None else block).alias("block"),
         F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other_block"),
     )
     tiles = placed.withColumns(

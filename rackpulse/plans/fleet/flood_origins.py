@@ -10,7 +10,6 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rackpulse.functions.clock import DAY, bucket_no
 from rackpulse.model import LIMITS, NET, WINDOW, Limits
 from rackpulse.operators.adjacency import TILES, Adjacency, pack_edges, pagerank
 from rackpulse.operators.tasks import compare_in_tiles, flatten_lists, portable
@@ -33,52 +32,49 @@ class Following:
 FOLLOWING = Following()
 
 
-def _who_follows(followers: pd.DataFrame, leaders: pd.DataFrame, rule: Following, slot_sec: int) -> np.ndarray:
-    """Mark the seconds in each leader's wake, then count how many onsets of each follower fall on them.
+def _who_follows(followers: pd.DataFrame, leaders: pd.DataFrame, rule: Following) -> np.ndarray:
+    """Line up the leaders' onsets in time, and count whose fall in the stretch before each onset of a follower.
 
-    Two patterns can meet in several slots. Only the slot of their first coincidence reports the edge.
+    A pattern's onsets lie further apart than the greatest lag, so no leader occurs twice in one stretch.
     """
     leader, onset = flatten_lists(leaders["times"])
-    seconds = pd.Index(np.unique(np.concatenate(followers["times"].to_list())))
-    in_wake = np.zeros((len(seconds), len(leaders)), dtype=bool)
-    for lag in range(1, rule.max_lag_sec + 1):
-        row = seconds.get_indexer(onset + lag)
-        in_wake[row[row >= 0], leader[row >= 0]] = True
+    order = onset.argsort()
+    leader, onset = leader[order], onset[order]
 
     followed = []
-    for times, slot in zip(followers["times"], followers["slot"]):
-        hits = in_wake[seconds.searchsorted(times)]
-        often = np.flatnonzero(hits.sum(axis=0) >= math.ceil(len(times) * rule.min_share))
-        followed.append(often[times[hits[:, often].argmax(axis=0)] // slot_sec == slot])
+    for times in followers["times"]:
+        ends = onset.searchsorted(times)
+        lengths = ends - onset.searchsorted(times - rule.max_lag_sec)
+        just_before = np.arange(lengths.sum()) + np.repeat(ends - lengths.cumsum(), lengths)
+        hits = np.bincount(leader[just_before])
+        followed.append(np.flatnonzero(hits >= max(1, math.ceil(len(times) * rule.min_share))))
     src, dst = flatten_lists(followed)
     return np.stack([followers["node"].to_numpy()[src], leaders["node"].to_numpy()[dst]])
 
 
 @portable
-def _edges_in_tile(left: pd.DataFrame, right: pd.DataFrame, rule: Following, slot_sec: int, size: int) -> pd.DataFrame:
+def _edges_in_tile(left: pd.DataFrame, right: pd.DataFrame, rule: Following, size: int) -> pd.DataFrame:
     directions = [(left, right)] if left is right else [(left, right), (right, left)]
-    return pack_edges(*np.hstack([_who_follows(*direction, rule, slot_sec) for direction in directions]), size)
+    return pack_edges(*np.hstack([_who_follows(*direction, rule) for direction in directions]), size)
 
 
 def follow_edges(patterns: Patterns, rule: Following, patterns_per_block: int) -> DataFrame:
     """An edge from every pattern to each pattern that it follows, packed by blocks of `patterns_per_block`.
 
-    Patterns meet only in the time slots that their onsets or wakes touch. Slots get shorter as onsets
-    get more, and a crowded slot is split into tiles. Neither coincidences nor edges become rows.
+    Every two blocks of the graph meet once, however long their histories are, and only onsets that are close
+    in time are matched there. Neither coincidences nor edges become rows.
     """
-    slot_sec = max(rule.max_lag_sec, DAY // (patterns.length // patterns_per_block + 1))
-    touched = F.concat("times", F.transform("times", lambda onset: onset + rule.max_lag_sec))
-    slots = F.array_distinct(F.transform(touched, lambda second: bucket_no(second, slot_sec)))
-    meetings = patterns.distinct.select("node", "weight", "times", F.explode(slots).alias("slot"))
-    # At most one row per slot of the clock, about 25,000.
-    crowds = F.broadcast(meetings.groupBy("slot").agg(F.count("*").alias("crowd")))
+    placed = patterns.distinct.select("node", "times", F.floor(F.col("node") / patterns_per_block).alias("node_block"))
+    # Node numbers have gaps, so the blocks in use are counted off. That takes one row per block.
+    in_use = placed.agg(F.sort_array(F.collect_set("node_block")).alias("in_use"))
+    places = in_use.select(F.posexplode("in_use").alias("place", "node_block"), F.size("in_use").alias("places"))
     return compare_in_tiles(
-        meetings.join(crowds, "slot"),
+        placed.join(F.broadcast(places), "node_block"),
         "node",
-        F.ceil(F.col("crowd") / patterns_per_block),
-        partial(_edges_in_tile, rule=rule, slot_sec=slot_sec, size=patterns_per_block),
+        F.col("places"),
+        partial(_edges_in_tile, rule=rule, size=patterns_per_block),
         TILES,
-        within=["slot"],
+        block=F.col("place"),
     )
 
 

@@ -9,19 +9,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rackpulse.sources.workspace import materialize, materialize_measured
+from rackpulse.sources.workspace import materialize
 
 
 @dataclass(frozen=True)
 class Patterns:
-    """`servers` has each server's `times`. `distinct` has each such list once, as a `node` of some `weight`.
-
-    `length` is the number of times in all distinct lists together.
-    """
+    """`servers` has each server's `times`. `distinct` has each such list once, as a `node` of some `weight`."""
 
     servers: DataFrame
     distinct: DataFrame
-    length: int
 
     def spread(self, per_node: DataFrame) -> DataFrame:
         """Give every server the columns that were worked out for its pattern."""
@@ -35,5 +31,4 @@ def group_by_pattern(events: DataFrame, time: Column) -> Patterns:
     # Patterns that begin at similar times get nearby numbers. Another run could give other numbers,
     # so they are written down before anything relies on them.
     numbered = distinct.orderBy(F.col("times")[0]).withColumn("node", F.monotonically_increasing_id())
-    distinct, found = materialize_measured(numbered, length=F.sum(F.size("times")))
-    return Patterns(servers, distinct, found["length"] or 0)
+    return Patterns(servers, materialize(numbered))

@@ -12,6 +12,7 @@ from rackpulse.operators import adjacency
 from rackpulse.operators.adjacency import TILES, Adjacency, pack_edges, pagerank
 from rackpulse.operators.graphs import connected_components
 from rackpulse.plans.fleet import flood_groups, flood_origins, peers
+from rackpulse.plans.fleet.patterns import group_by_pattern
 from rackpulse.sources.archive import read_readings, read_stamped
 from tests.comparing import assert_rows, assert_same_table, run_sql, select_per_server
 from tests.made_up import clock
@@ -54,6 +55,18 @@ def test_flood_origins_in_many_tiles_and_blocks_with_twins_as_one_node(spark, at
     assert_rows(ranked, ranked_origins(attacked_archive))
 
 
+def test_long_flood_histories_are_compared_once_per_pair_of_blocks(spark):
+    rng = random.Random(6)
+    onsets = [
+        (f"node-{number}", 600 * flood + rng.randrange(40))
+        for number in range(32)
+        for flood in rng.sample(range(140), 70)
+    ]
+    events = spark.createDataFrame(onsets, "server_id string, sec int")
+    tiles = flood_origins.follow_edges(group_by_pattern(events, events.sec), flood_origins.FOLLOWING, 16)
+    assert sorted(tiles["src_block", "dst_block"].collect()) == [(0, 0), (0, 1), (1, 0), (1, 1)]
+
+
 def test_flood_groups_in_many_tiles(spark, attacked_archive):
     groups = flood_groups.group_flooded_servers(read_readings(spark, attacked_archive, NET), patterns_per_block=8)
     assert_same_table(groups, run_sql(attacked_archive, defining_sql(flood_groups.co_flooded_server_groups)))
@@ -87,6 +100,16 @@ def test_pagerank_of_a_long_chain_takes_few_passes(spark, monkeypatch):
     assert 1 < passes.call_count < 15
 
 
+def test_pagerank_of_flow_that_circles_between_blocks_takes_few_passes(spark, monkeypatch):
+    passes = Mock(wraps=adjacency._next_scores)
+    monkeypatch.setattr(adjacency, "_next_scores", passes)
+    circles = {0: 10, 10: 0, 1: 11, 11: 21, 21: 1}
+    follows = np.eye(30, dtype=bool)[[circles.get(node, node % 2) for node in range(30)]]
+    scores = pagerank(spark.range(30).selectExpr("id AS node", "1L AS weight"), graph_of(spark, follows, 10))
+    assert_rows(scores, list(enumerate(stationary_scores(follows))), tolerance=1e-10)
+    assert passes.call_count < 15
+
+
 def test_pagerank_across_blocks(spark):
     follows = np.random.default_rng(3).random((60, 60)) < 0.3
     follows[:5] = False
