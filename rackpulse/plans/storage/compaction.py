@@ -10,7 +10,8 @@ from rackpulse.functions.rules import any_of
 from rackpulse.model import FEEDS, METRICS, Feed
 from rackpulse.operators.cleaning import stack
 from rackpulse.operators.messages import ARRIVAL_ORDER, message_samples, of_feeds
-from rackpulse.sources.archive import read_feed, read_messages
+from rackpulse.operators.skew import HELD_ROWS_PER_TASK, spread_keys
+from rackpulse.sources.archive import count_rows, read_feed, read_messages
 from rackpulse.sources.tables import replace_table
 from rackpulse.sources.workspace import result_folder
 
@@ -21,13 +22,22 @@ def _cells(readings: DataFrame, feed: Feed) -> DataFrame:
     return readings.select("server_id", "sec", F.inline(F.array(*cells)))
 
 
-def compact_feeds(tables: Mapping[Feed, DataFrame]) -> DataFrame:
-    """Per server and second of the cleaned feeds: the mean of each metric's distinct readings."""
+def compact_feeds(
+    tables: Mapping[Feed, DataFrame], row_count: int | None = None, rows_per_task: int = HELD_ROWS_PER_TASK
+) -> DataFrame:
+    """Per server and second of the cleaned feeds: the mean of each metric's distinct readings.
+
+    Few rows are repeats, so they are dropped after the one shuffle, where a task's share of the rows is bounded.
+    `row_count` only sizes the tasks, so a rough figure will do. Without it the tables are counted.
+    """
+    if row_count is None:
+        row_count = sum(readings.count() for readings in tables.values())
     cells = stack(*(_cells(readings, feed) for feed, readings in tables.items()))
     of_metric = {name: F.when(F.col("slot") == slot, F.col("reading")) for slot, name in enumerate(METRICS)}
     has_feed = (F.max(F.col("slot") == METRICS.index(feed.metrics[0])).cast("int") for feed in FEEDS)
     return (
-        cells.distinct()
+        spread_keys(cells, ["server_id", "sec"], row_count, rows_per_task)
+        .distinct()
         .groupBy("server_id", "sec")
         .agg(
             *(F.avg(value).alias(name) for name, value in of_metric.items()),
@@ -37,15 +47,16 @@ def compact_feeds(tables: Mapping[Feed, DataFrame]) -> DataFrame:
     )
 
 
-def write_compacted(tables: Mapping[Feed, DataFrame], table_folder: str) -> DataFrame:
+def write_compacted(tables: Mapping[Feed, DataFrame], table_folder: str, row_count: int | None = None) -> DataFrame:
     """Replace the compacted table, split by hour, and return it."""
-    compacted = compact_feeds(tables).select("*", hour_no(F.col("sec")))
+    compacted = compact_feeds(tables, row_count).select("*", hour_no(F.col("sec")))
     return replace_table(compacted, table_folder, by_hour=True).drop("hour_no")
 
 
 def compact_landed_tables(spark: SparkSession, archive: str) -> DataFrame:
     """The four landed tables as one wide table without repeats, flagging seconds whose readings disagree."""
-    return write_compacted({feed: read_feed(spark, archive, feed) for feed in FEEDS}, result_folder(spark))
+    tables = {feed: read_feed(spark, archive, feed) for feed in FEEDS}
+    return write_compacted(tables, result_folder(spark), count_rows(spark, archive, *(feed.table for feed in FEEDS)))
 
 
 def rebuild_samples(messages: DataFrame) -> DataFrame:

@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rackpulse.model import METRICS
+from rackpulse.model import FEEDS, METRICS
+from rackpulse.plans.storage.compaction import compact_feeds
 from rackpulse.plans.tuning.backtest import backtest
 from rackpulse.sources.archive import SCHEMAS
 
@@ -22,3 +23,12 @@ def test_backtest_gives_each_task_few_servers(spark, servers):
     rows, largest = rows_and_largest_task(backtest(F.broadcast(rules), samples, rows_per_task=120))
     assert rows == sorted((1, str(server), 12, 0, 12, 0) for server in range(servers))
     assert largest <= 12
+
+
+@pytest.mark.parametrize("seconds", [500, 2000])
+def test_compaction_gives_each_task_few_seconds_even_of_one_server(spark, seconds):
+    twice = spark.range(2 * seconds).selectExpr("'shared-name' AS server_id", "id div 2 AS sec")
+    tables = {feed: twice.withColumns(dict.fromkeys(feed.metrics, F.lit(5.0))) for feed in FEEDS}
+    rows, largest = rows_and_largest_task(compact_feeds(tables, rows_per_task=400))
+    assert rows == [("shared-name", second, *[5.0] * len(METRICS), 4, False) for second in range(seconds)]
+    assert largest <= 100
