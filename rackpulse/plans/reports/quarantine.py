@@ -11,6 +11,7 @@ from rackpulse.functions.names import none_if_empty
 from rackpulse.functions.rules import first_match
 from rackpulse.model import CPU, FEEDS, MEM, Feed
 from rackpulse.operators.cleaning import stack, stack_feeds, with_parsed
+from rackpulse.operators.skew import HELD_ROWS_PER_TASK, spread_keys
 from rackpulse.session import measuring
 from rackpulse.sources.csv_files import read_csv
 from rackpulse.sources.exports import exported_as_csv
@@ -40,11 +41,12 @@ def _with_own_faults(stacked: DataFrame, dated: bool) -> DataFrame:
     return parsed.withColumn("reason", first_match([(~has_time, "bad_time"), (parsed.server_id.isNull(), "no_server")]))
 
 
-def _without_partner(judged: DataFrame) -> DataFrame:
-    keys, sound = ["server_id", "sampled_at"], judged.where("reason IS NULL AND sampled_at IS NOT NULL")
-    is_cpu = F.col("feed") == CPU.name
+def _without_partner(judged: DataFrame, stamped_rows: int, rows_per_task: int) -> DataFrame:
+    """The sound CPU and memory rows that the other feed lacks. A task holds only keys; the rows stream past them."""
+    keys, is_cpu = ["server_id", "sampled_at"], F.col("feed") == CPU.name
+    sound = spread_keys(judged.where("reason IS NULL AND sampled_at IS NOT NULL"), keys, stamped_rows, rows_per_task)
     one_sided = sound.groupBy(*keys).agg((F.min(is_cpu) == F.max(is_cpu)).alias("alone")).where("alone")
-    return sound.join(one_sided, keys, "left_semi").withColumn("reason", F.lit("no_partner"))
+    return sound.join(one_sided.hint("shuffle_hash"), keys, "left_semi").withColumn("reason", F.lit("no_partner"))
 
 
 def quarantine_report_inputs(
@@ -54,6 +56,7 @@ def quarantine_report_inputs(
     line_breaks_in_cells: bool = False,
     dated: bool = True,
     strict: bool = False,
+    rows_per_task: int = HELD_ROWS_PER_TASK,
 ) -> Accounts:
     """Replace a Parquet table of the skipped rows of the feeds' CSV, with every cell as it was written and a `reason`.
 
@@ -69,7 +72,8 @@ def quarantine_report_inputs(
     with staging_folder(spark) as staging:
         judged = _with_own_faults(stack_feeds(tables), dated)
         judged, totals = materialize_measured(judged, f"{staging}/rows", **per_feed)
-        unused = stack(judged.where("reason IS NOT NULL"), _without_partner(judged))
+        stamped_rows = totals.get(CPU.name, 0) + totals.get(MEM.name, 0)
+        unused = stack(judged.where("reason IS NOT NULL"), _without_partner(judged, stamped_rows, rows_per_task))
         unused, counts = measuring(unused, fatal=fatal, **per_feed)
         rows = replace_table(unused, quarantine_folder)
     if strict and counts.get["fatal"]:

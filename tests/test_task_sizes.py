@@ -1,13 +1,18 @@
 """Jobs that keep rows in memory get more tasks for more rows, so that no task's share grows with the input."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rackpulse.model import FEEDS, METRICS
+from rackpulse.model import CPU, FEEDS, MEM, METRICS
+from rackpulse.plans.reports.quarantine import quarantine_report_inputs
 from rackpulse.plans.storage.compaction import compact_feeds
 from rackpulse.plans.tuning.backtest import backtest
 from rackpulse.sources.archive import SCHEMAS
+from tests.made_up import clock
 
 
 def rows_and_largest_task(result: DataFrame) -> tuple[list[tuple], int]:
@@ -32,3 +37,15 @@ def test_compaction_gives_each_task_few_seconds_even_of_one_server(spark, second
     rows, largest = rows_and_largest_task(compact_feeds(tables, rows_per_task=400))
     assert rows == [("shared-name", second, *[5.0] * len(METRICS), 4, False) for second in range(seconds)]
     assert largest <= 100
+
+
+@pytest.mark.parametrize("seconds", [1000, 4000])
+def test_quarantine_gives_each_task_few_instants_to_pair(spark, tmp_path, seconds):
+    paths = {CPU: f"{tmp_path}/cpu.csv", MEM: f"{tmp_path}/mem.csv"}
+    for path, step in zip(paths.values(), (1, 2)):
+        Path(path).write_text("".join(f"{clock(second)},shared-name,5\n" for second in range(0, seconds, step)))
+    done = quarantine_report_inputs(spark, paths, f"{tmp_path}/skipped", rows_per_task=150)
+    skipped = done.rows.select("feed", "ts", "reason").collect()
+    assert sorted(skipped) == sorted(("cpu", clock(second), "no_partner") for second in range(1, seconds, 2))
+    assert (done.used, done.skipped) == ({"cpu": seconds // 2, "mem": seconds // 2}, {"cpu": seconds // 2, "mem": 0})
+    assert max(pq.read_metadata(part).num_rows for part in tmp_path.glob("skipped/part-*")) <= 100
