publish_metric_messages: write the topics without sorting

Symptom: Publishing to folder topics needed ever more memory as a task's share of the source grew, and spilled to disk on large splits.
Evidence: The write into one folder per topic put a Sort over all of a task's messages, which held 218 MB for a 16 MB split of CSV.
Fix: A task keeps one file open per topic and streams messages into it, in row groups of 16 MB, so all open files buffer less than one could before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1220 -> 1137 s, shuffle 0.00 -> 0.00 GB, spill 1.52 -> 0.00 GB, read 4.25 -> 3.02 GB, longest task 40 -> 36 s, peak JVM execution memory of a task 906 -> 0 MB; at 6 GB of input CPU 6108 -> 6267 s, shuffle 0.00 -> 0.00 GB, spill 8.77 -> 0.00 GB, read 25.85 -> 18.15 GB, longest task 44 -> 49 s, peak JVM execution memory of a task 1409 -> 0 MB; with hot keys, at 1 GB of input CPU 1222 -> 1189 s, shuffle 0.00 -> 0.00 GB, spill 1.50 -> 0.00 GB, read 4.22 -> 2.99 GB, longest task 35 -> 38 s, peak JVM execution memory of a task 906 -> 0 MB.

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -57,6 +57,12 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(key, value)
 
 
+def unsorted_writes(spark: SparkSession, folders: int) -> AbstractContextManager[None]:
+    """Inside the block, a task keeps a file open in each of a few partition folders instead of sorting its rows."""
+    # Spark goes back to sorting as soon as the limit is reached.
+    return overridden(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(folders + 1)})
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` for the actions inside the block. Lineage stays, so a lost executor only costs time."""

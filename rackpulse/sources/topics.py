@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rackpulse.model import FEEDS, Feed, topics_of
+from rackpulse.session import unsorted_writes
 from rackpulse.sources.archive import SCHEMAS
 from rackpulse.sources.tables import next_batch, publish_batch
 
@@ -28,6 +29,10 @@ _KAFKA_SCHEME = "kafka://"
 
 # The column that splits a publication into one folder per topic.
 DESTINATION = "destination"
+_MOST_DESTINATIONS = len(FEEDS) + 1
+
+# A task buffers one row group per destination. Together they stay below Parquet's usual 128 MB for one.
+_FILE_OPTIONS = {"partitionBy": DESTINATION, "parquet.block.size": 16 * 1024**2}
 
 # The low bits of monotonically_increasing_id count the rows of one task.
 _ROW_NUMBER_BITS = 33
@@ -116,8 +121,9 @@ class FolderTopics:
 
     def append(self, logged_messages: DataFrame) -> None:
         """Add messages that already have their place in a log."""
-        number = self.publications(logged_messages.sparkSession)
-        publish_batch(with_destination(logged_messages), self.folder, number, partitionBy=DESTINATION)
+        spark = logged_messages.sparkSession
+        with unsorted_writes(spark, _MOST_DESTINATIONS):
+            publish_batch(with_destination(logged_messages), self.folder, self.publications(spark), **_FILE_OPTIONS)
 
     def subscribe(self, spark: SparkSession, feeds: tuple[Feed, ...] | None = None) -> DataFrame:
         """The feeds' topics, or all topics, from the earliest publication on a first start."""
