@@ -10,7 +10,7 @@ from rackpulse.functions.names import clean_name, none_if_empty
 from rackpulse.functions.payloads import close_object, has_keys, open_object, parse_padded, unpadded
 from rackpulse.functions.readings import any_number, reading, spells_number
 from rackpulse.functions.rules import all_of, first_match
-from rackpulse.model import FEEDS, METRICS, Feed, metrics_of, topics_of
+from rackpulse.model import FEEDS, METRICS, SOURCE_COLUMNS, Feed, metrics_of, topics_of
 from rackpulse.operators.cleaning import with_parsed
 
 POSITION = ("topic", "partition_no", "offset_no")
@@ -22,18 +22,32 @@ def is_sendable() -> Column:
     return all_of(spells_number(F.col(metric)) for metric in METRICS)
 
 
-def encode_messages(source: DataFrame, feeds: tuple[Feed, ...] = FEEDS) -> DataFrame:
-    """One `topic` and JSON `payload` per sendable source row and feed, without a shuffle."""
-    labelled = source.withColumns({name: none_if_empty(F.col(name)) for name in ("ts", "server_id")})
+def _message(topic: str | None, payload: Column) -> Column:
+    return F.struct(F.lit(topic).alias("topic"), payload.alias("payload"))
+
+
+def encode_messages(source: DataFrame, feeds: tuple[Feed, ...] = FEEDS, keep_unsendable: bool = False) -> DataFrame:
+    """One `topic` and JSON `payload` per sendable source row and feed, without a shuffle.
+
+    With `keep_unsendable`, each other row gives one message without a topic, from which `kept_rows` restores it.
+    """
+    labels = {name: none_if_empty(F.col(name)) for name in ("ts", "server_id")}
+    labelled = source.withColumns({"cells": F.struct(*SOURCE_COLUMNS), **labels})
     numbers = {metric: any_number(F.col(metric)) for metric in METRICS}
-    sendable = with_parsed(labelled, opening=open_object("ts", "server_id"), **numbers).where(
-        all_of(F.col(metric).isNotNull() for metric in METRICS)
+    parsed = with_parsed(labelled, opening=open_object("ts", "server_id"), **numbers)
+    messages = F.when(
+        all_of(F.col(metric).isNotNull() for metric in METRICS),
+        F.array(*(_message(feed.topic, close_object(F.col("opening"), feed.metrics)) for feed in feeds)),
     )
-    messages = (
-        F.struct(F.lit(feed.topic).alias("topic"), close_object(F.col("opening"), feed.metrics).alias("payload"))
-        for feed in feeds
-    )
-    return sendable.select(F.inline(F.array(*messages)))
+    if keep_unsendable:
+        messages = messages.otherwise(F.array(_message(None, F.to_json("cells"))))
+    return parsed.select(F.inline(messages))
+
+
+def kept_rows(messages: DataFrame) -> DataFrame:
+    """The source rows inside the messages that `encode_messages` gave no topic, every cell as it was."""
+    schema = ", ".join(f"{name} string" for name in SOURCE_COLUMNS)
+    return messages.select(F.inline(F.array(F.from_json("payload", schema))))
 
 
 def of_feeds(messages: DataFrame, feeds: tuple[Feed, ...]) -> DataFrame:

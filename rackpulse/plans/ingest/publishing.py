@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from rackpulse.functions.readings import finite
 from rackpulse.model import FEEDS, METRICS, SOURCE_COLUMNS, Feed
-from rackpulse.operators.messages import encode_messages, is_sendable
+from rackpulse.operators.messages import encode_messages, is_sendable, kept_rows
 from rackpulse.session import counting
 from rackpulse.sources.csv_files import read_source_csv, write_csv
 from rackpulse.sources.exports import exported_source
+from rackpulse.sources.filesystem import full_path, parent_folder
 from rackpulse.sources.topics import FolderTopics, Topics
 from rackpulse.sources.workspace import result_folder
 
@@ -35,15 +36,30 @@ def publish_source(
     """Publish the source file. It returns once every message is written, and raises otherwise.
 
     Rows with a metric that is no number go to the quarantine folder in the source's own format, so
-    they can be corrected and published later. That happens first: sending is the final step.
+    they can be corrected and published later. That happens before subscribers can see any message.
+    A folder keeps its messages hidden until then, so one pass over the source serves both outputs.
+    A broker does not, and takes a pass for each.
     """
+    if full_path(spark, quarantine_folder) in (full_path(spark, source_path), parent_folder(spark, source_path)):
+        raise FileExistsError(f"{quarantine_folder} holds the source, which the quarantine would replace")
     source = read_source_csv(spark, source_path, line_breaks_in_cells)
     everything, rows_read = counting(source)
-    unsendable, quarantined = counting(everything.where(~is_sendable()))
-    write_csv(unsendable, quarantine_folder, header=True)
-    topics.publish(encode_messages(source, feeds))
-    log.info("read %d source rows and quarantined %d", rows_read(), quarantined())
-    return Publication(rows_read(), quarantined())
+    quarantined = 0
+
+    def quarantine(rows: DataFrame) -> None:
+        nonlocal quarantined
+        unsendable, count = counting(rows.where(~is_sendable()))
+        write_csv(unsendable, quarantine_folder, header=True)
+        quarantined = count()
+
+    if isinstance(topics, FolderTopics):
+        messages = encode_messages(everything, feeds, keep_unsendable=True)
+        topics.publish(messages, set_aside=lambda withheld: quarantine(kept_rows(withheld)))
+    else:
+        quarantine(everything)
+        topics.publish(encode_messages(source, feeds))
+    log.info("read %d source rows and quarantined %d", rows_read(), quarantined)
+    return Publication(rows_read(), quarantined)
 
 
 def decoded_messages(messages: DataFrame) -> DataFrame:

@@ -22,6 +22,11 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.exists(location) and system.getFileStatus(location).isDirectory()
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def parent_folder(spark: SparkSession, path: str) -> str:
     system, location = _locate(spark, path)
     return system.makeQualified(location).getParent().toString()

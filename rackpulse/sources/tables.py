@@ -46,15 +46,25 @@ def write_batch(rows: DataFrame, folder: str, number: int, file_format: str = "p
         writer.save(batch_path(folder, number), file_format, "overwrite", partitionOverwriteMode="static", **options)
 
 
-def publish_batch(rows: DataFrame, folder: str, number: int, file_format: str = "parquet", **options) -> None:
+def publish_batch(
+    rows: DataFrame,
+    folder: str,
+    number: int,
+    file_format: str = "parquet",
+    before_rename: Callable[[str], None] | None = None,
+    **options,
+) -> None:
     """Like `write_batch`, for a folder whose readers take every file that they see, marked as finished or not.
 
     The batch is written where Spark's readers do not look, and then appears whole by one rename.
+    `before_rename` is given the written batch's path; if it fails, nothing appears.
     """
     spark, target = rows.sparkSession, batch_path(folder, number)
     if not filesystem.exists(spark, target):
         with filesystem.temporary_folder(spark, f"{folder}/_unfinished") as hidden:
             write_batch(rows, hidden, number, file_format, **options)
+            if before_rename:
+                before_rename(batch_path(hidden, number))
             filesystem.move_into_place(spark, batch_path(hidden, number), target)
     filesystem.ensure_file(spark, f"{target}/_SUCCESS")
 

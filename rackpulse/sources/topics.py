@@ -5,7 +5,7 @@ Both kinds accept rows of `topic` and `payload`, and hand subscribers a stream o
 """
 
 import json
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from rackpulse.model import FEEDS, Feed, topics_of
 from rackpulse.session import unsorted_writes
 from rackpulse.sources.archive import SCHEMAS
+from rackpulse.sources.filesystem import ensure_folder, move_into_place, parent_folder
 from rackpulse.sources.tables import next_batch, publish_batch
 
 # Delivery settings of the metrics producer.
@@ -29,7 +30,8 @@ _KAFKA_SCHEME = "kafka://"
 
 # The column that splits a publication into one folder per topic.
 DESTINATION = "destination"
-_MOST_DESTINATIONS = len(FEEDS) + 1
+_OTHER, _WITHHELD = "other", "withheld"
+_DESTINATIONS = (*topics_of(FEEDS), _OTHER, _WITHHELD)
 
 # A task buffers one row group per destination. Together they stay below Parquet's usual 128 MB for one.
 _FILE_OPTIONS = {"partitionBy": DESTINATION, "parquet.block.size": 16 * 1024**2}
@@ -78,10 +80,14 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     )
 
 
-def with_destination(messages: DataFrame) -> DataFrame:
-    """Each metric topic has a folder of its own. Other topics, whose names could be anything, share one."""
+def with_destination(messages: DataFrame, withholding: bool = False) -> DataFrame:
+    """Each metric topic has a folder of its own. Other topics, whose names could be anything, share one.
+
+    With `withholding`, messages without a topic also get a folder of their own.
+    """
     topic = F.col("topic")
-    return messages.withColumn(DESTINATION, F.when(topic.isin(topics_of(FEEDS)), topic).otherwise("other"))
+    own = F.when(topic.isin(topics_of(FEEDS)), topic).when(topic.isNull() & F.lit(withholding), _WITHHELD)
+    return messages.withColumn(DESTINATION, own.otherwise(_OTHER))
 
 
 def _stream_files(spark: SparkSession, pattern: str, bytes_per_batch: int | None) -> DataFrame:
@@ -105,8 +111,11 @@ class FolderTopics:
         """How many publications have been completed."""
         return next_batch(spark, self.folder)
 
-    def publish(self, messages: DataFrame) -> None:
-        """Send new messages. Each writing task is a partition, whose offsets rise across publications."""
+    def publish(self, messages: DataFrame, set_aside: Callable[[DataFrame], None] | None = None) -> None:
+        """Send new messages. Each writing task is a partition, whose offsets rise across publications.
+
+        With `set_aside`, messages without a topic are handed to it instead. The others appear once it has returned.
+        """
         first_offset = self.publications(messages.sparkSession) << _ROW_NUMBER_BITS
         row_number = F.monotonically_increasing_id().bitwiseAND((1 << _ROW_NUMBER_BITS) - 1)
         self.append(
@@ -116,14 +125,22 @@ class FolderTopics:
                 (row_number + first_offset).alias("offset_no"),
                 F.current_timestamp().alias("logged_at"),
                 "payload",
-            )
+            ),
+            set_aside,
         )
 
-    def append(self, logged_messages: DataFrame) -> None:
-        """Add messages that already have their place in a log."""
+    def append(self, logged_messages: DataFrame, set_aside: Callable[[DataFrame], None] | None = None) -> None:
+        """Like `publish`, for messages that already have their place in a log."""
         spark = logged_messages.sparkSession
-        with unsorted_writes(spark, _MOST_DESTINATIONS):
-            publish_batch(with_destination(logged_messages), self.folder, self.publications(spark), **_FILE_OPTIONS)
+
+        def withhold(batch: str) -> None:
+            withheld = f"{parent_folder(spark, batch)}/{_WITHHELD}"
+            move_into_place(spark, ensure_folder(spark, f"{batch}/{DESTINATION}={_WITHHELD}"), withheld)
+            set_aside(spark.read.schema(SCHEMAS["topic_messages"]).parquet(withheld))
+
+        placed, number = with_destination(logged_messages, withholding=bool(set_aside)), self.publications(spark)
+        with unsorted_writes(spark, len(_DESTINATIONS)):
+            publish_batch(placed, self.folder, number, before_rename=withhold if set_aside else None, **_FILE_OPTIONS)
 
     def subscribe(self, spark: SparkSession, feeds: tuple[Feed, ...] | None = None) -> DataFrame:
         """The feeds' topics, or all topics, from the earliest publication on a first start."""

@@ -1,15 +1,24 @@
 """What the steps from source file to report read and hold in memory. All rows, sound or damaged, are made up."""
 
+import csv
 import json
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from rackpulse.model import FEEDS, topics_of
-from rackpulse.sources.topics import FolderTopics
+from rackpulse.model import FEEDS, SOURCE_COLUMNS, topics_of
+from rackpulse.plans.ingest.publishing import Publication, publish_source
+from rackpulse.sources.topics import FolderTopics, KafkaTopics
+from tests.comparing import csv_rows
+from tests.made_up import ODD_NAMES, clock
+
+HEADER = list(SOURCE_COLUMNS)
+SOUND = [[clock(second), "web", "1", "2", "3", "4", "5"] for second in range(1000)]
+UNSENDABLE = [[" 9:0:0", name or "", " 1. ", "n/a", "nan", "", "1e3"] for name in 2 * ODD_NAMES] + [[""] * 7]
 
 
 @pytest.fixture
@@ -38,6 +47,16 @@ def recorded_tasks(spark, tmp_path_factory):
     return record
 
 
+def rows_read(tasks: list[dict]) -> int:
+    return sum(task["Input Metrics"]["Records Read"] for task in tasks)
+
+
+def source_file(folder: Path, rows: list[list[str]]) -> str:
+    with (folder / "source.csv").open("w", newline="", encoding="utf-8") as lines:
+        csv.writer(lines, lineterminator="\n").writerows([HEADER, *rows])
+    return f"{folder}/source.csv"
+
+
 def test_a_publishing_task_does_not_gather_its_messages(spark, recorded_tasks, tmp_path):
     names = [*topics_of(FEEDS), "topic-fan", "", None]
     topic = F.get(F.lit(names), (F.col("id") % len(names)).cast("int"))
@@ -60,3 +79,43 @@ def test_open_topic_files_are_flushed_in_small_row_groups(spark, tmp_path):
     FolderTopics(f"{tmp_path}/topics").publish(messages.toDF("topic", "payload"))
     (layout,) = map(pq.read_metadata, tmp_path.glob("topics/*/*/part-*"))
     assert max(layout.row_group(number).total_byte_size for number in range(layout.num_row_groups)) < 20 * 1024**2
+
+
+@pytest.mark.parametrize(("sound", "unsendable"), [(SOUND, UNSENDABLE), (SOUND, []), ([], UNSENDABLE), ([], [])])
+def test_one_pass_over_the_source_fills_topics_and_quarantine(spark, recorded_tasks, tmp_path, sound, unsendable):
+    source, topics = source_file(tmp_path, unsendable + sound), FolderTopics(f"{tmp_path}/topics")
+    with recorded_tasks() as tasks:
+        done = publish_source(spark, source, topics, f"{tmp_path}/unsendable", line_breaks_in_cells=True)
+    assert done == Publication(len(sound + unsendable), len(unsendable))
+    assert csv_rows(tmp_path / "unsendable", HEADER) == unsendable
+    assert sorted(message.topic for message in topics.read(spark).collect()) == sorted(len(sound) * topics_of(FEEDS))
+    assert rows_read(tasks) <= 1 + done.rows_read + done.quarantined
+
+
+def test_nothing_is_published_unless_the_quarantine_is_written(spark, tmp_path):
+    (tmp_path / "taken").mkdir()
+    (tmp_path / "taken" / "notes.txt").touch()
+    topics = FolderTopics(f"{tmp_path}/topics")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        publish_source(spark, source_file(tmp_path, SOUND), topics, f"{tmp_path}/taken")
+    assert topics.publications(spark) == 0 and not list(tmp_path.glob("topics/**/part-*"))
+
+
+def test_the_quarantine_never_replaces_the_source(spark, tmp_path):
+    topics, quarantine = FolderTopics(f"{tmp_path}/topics"), tmp_path / "unsendable"
+    publish_source(spark, source_file(tmp_path, UNSENDABLE[:1]), topics, str(quarantine))
+    files = set(quarantine.iterdir())
+    with pytest.raises(FileExistsError, match="holds the source"):
+        publish_source(spark, f"{quarantine}/", topics, str(quarantine))
+    assert set(quarantine.iterdir()) == files and topics.publications(spark) == 1
+
+
+def test_a_broker_gets_only_sendable_rows_and_only_after_the_quarantine(spark, tmp_path, monkeypatch):
+    def send(_, messages):
+        assert csv_rows(tmp_path / "unsendable", HEADER) == UNSENDABLE[:1]
+        sent.extend(message.topic for message in messages.collect())
+
+    sent, source = [], source_file(tmp_path, UNSENDABLE[:1] + SOUND[:1])
+    monkeypatch.setattr(KafkaTopics, "publish", send)
+    assert publish_source(spark, source, KafkaTopics("one.example:9092"), f"{tmp_path}/unsendable") == Publication(2, 1)
+    assert sent == topics_of(FEEDS)
