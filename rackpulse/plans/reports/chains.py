@@ -23,7 +23,12 @@ _BYTES_PER_LANDING_BATCH = 64 * 1024**3
 
 
 def publish_and_land(
-    spark: SparkSession, source_path: str, work_folder: str, group: ConsumerGroup, line_breaks_in_cells: bool = False
+    spark: SparkSession,
+    source_path: str,
+    work_folder: str,
+    group: ConsumerGroup,
+    line_breaks_in_cells: bool = False,
+    screened: bool = False,
 ) -> list[str]:
     """Take the group's feeds from the source file to landed CSV, and return each feed's folder."""
     topics = FolderTopics(f"{work_folder}/{group.name}/topics", _BYTES_PER_LANDING_BATCH)
@@ -31,7 +36,7 @@ def publish_and_land(
         unsendable = f"{work_folder}/{group.name}/unsendable"
         publish_source(spark, source_path, topics, unsendable, group.feeds, line_breaks_in_cells)
     job = StreamJob(spark, f"{work_folder}/landed", f"{work_folder}/progress")
-    start_landing(topics, job, group).awaitTermination()
+    start_landing(topics, job, group, screened).awaitTermination()
     return [feed_folder(job.output, feed) for feed in group.feeds]
 
 
@@ -59,7 +64,7 @@ def run_net_disk_chain(
     line_breaks_in_cells: bool = False,
 ) -> DataFrame:
     """Produce the uncapped network and disk report from the source file, and return its rows."""
-    landed = publish_and_land(spark, source_path, work_folder, NET_DISK_GROUP, line_breaks_in_cells)
+    landed = publish_and_land(spark, source_path, work_folder, NET_DISK_GROUP, line_breaks_in_cells, screened=True)
     unusable = f"{work_folder}/{NET_DISK_GROUP.name}/unusable"
     return write_net_disk_report(spark, *landed, report_folder, unusable, limits, window, line_breaks_in_cells).rows
 

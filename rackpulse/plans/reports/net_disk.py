@@ -16,6 +16,7 @@ from rackpulse.session import cached, concurrently, counting
 from rackpulse.sources.archive import read_feeds, read_table
 from rackpulse.sources.csv_files import read_csv, read_landed_csv, write_csv, write_first_rows_csv
 from rackpulse.sources.exports import exported_as_csv
+from rackpulse.sources.screening import doubtful_rows
 from rackpulse.sources.workspace import materialize, result_folder
 
 log = logging.getLogger(__name__)
@@ -133,10 +134,10 @@ def write_net_disk_report(
 ) -> FullReport:
     """Turn landed CSV into the report's CSV files and set aside rows without a time or a server.
 
-    Both outputs replace those of an earlier run.
+    Both outputs replace those of an earlier run. Files that were landed as sound are read only for the report.
     """
     net, disk = read_landed_csv(spark, {NET: net_path, DISK: disk_path}, line_breaks_in_cells=line_breaks_in_cells)
-    unusable, quarantined = counting(unusable_rows(net, disk))
+    unusable, quarantined = counting(unusable_rows(doubtful_rows(net), doubtful_rows(disk)))
     outputs = [(net_disk_report(net, disk, limits, window), report_folder), (unusable, quarantine_folder)]
     concurrently(spark, lambda output: write_csv(*output, header=True), outputs)
     log.info("quarantined %d network and disk rows", quarantined())

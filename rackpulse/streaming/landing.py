@@ -12,6 +12,7 @@ from rackpulse.operators.messages import POSITION, route_messages
 from rackpulse.session import cached
 from rackpulse.sources.csv_files import WRITE_OPTIONS, feed_folder, read_csv
 from rackpulse.sources.filesystem import ensure_folder
+from rackpulse.sources.screening import publish_screened
 from rackpulse.sources.tables import AppendTable, publish_batch
 from rackpulse.sources.topics import Topics
 from rackpulse.streaming.job import StreamJob
@@ -23,8 +24,11 @@ def undecodable_table(job: StreamJob, group: ConsumerGroup) -> AppendTable:
     return job.append_table(f"undecodable/{group.name}", schema)
 
 
-def start_landing(topics: Topics, job: StreamJob, group: ConsumerGroup) -> StreamingQuery:
-    """Land the group's topics. A batch's rows are readable as soon as it ends; bad messages never stop it."""
+def start_landing(topics: Topics, job: StreamJob, group: ConsumerGroup, screened: bool = False) -> StreamingQuery:
+    """Land the group's topics. A batch's rows are readable as soon as it ends; bad messages never stop it.
+
+    With `screened`, rows that may lack a time or a server name are landed in files of their own.
+    """
     folders = {feed: ensure_folder(job.spark, feed_folder(job.output, feed)) for feed in group.feeds}
     undecodable = undecodable_table(job, group)
     failed = F.col("reason").isNotNull()
@@ -33,7 +37,10 @@ def start_landing(topics: Topics, job: StreamJob, group: ConsumerGroup) -> Strea
         with cached(routed):
             for feed, folder in folders.items():
                 rows = routed.where(~failed & (F.col("feed") == feed.name)).select(*feed.fields)
-                publish_batch(rows, folder, number, "csv", **WRITE_OPTIONS)
+                if screened:
+                    publish_screened(rows, folder, number)
+                else:
+                    publish_batch(rows, folder, number, "csv", **WRITE_OPTIONS)
             undecodable.append(number, routed.where(failed).select(*POSITION, "reason", "payload"))
 
     routed = route_messages(topics.subscribe(job.spark, group.feeds), group.feeds)

@@ -10,15 +10,20 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from rackpulse.model import FEEDS, SOURCE_COLUMNS, topics_of
+from rackpulse.model import FEEDS, NET_DISK_GROUP, SOURCE_COLUMNS, topics_of
 from rackpulse.plans.ingest.publishing import Publication, publish_source
+from rackpulse.plans.reports.chains import publish_and_land, run_net_disk_chain
+from rackpulse.plans.reports.net_disk import write_net_disk_report
+from rackpulse.sources.csv_files import read_csv
 from rackpulse.sources.topics import FolderTopics, KafkaTopics
-from tests.comparing import csv_rows
+from tests.comparing import assert_same_table, csv_rows
 from tests.made_up import ODD_NAMES, clock
 
 HEADER = list(SOURCE_COLUMNS)
 SOUND = [[clock(second), "web", "1", "2", "3", "4", "5"] for second in range(1000)]
 UNSENDABLE = [[" 9:0:0", name or "", " 1. ", "n/a", "nan", "", "1e3"] for name in 2 * ODD_NAMES] + [[""] * 7]
+ODD_TIMES = ["\ufeff09:00:00", "#09:00:00", "09:00:00\n", " 9:0:0 ", "99:99:99", "noon", ""]
+ODD = [[time, name or "", "1", "2", "9000", "nan", "5"] for time in ODD_TIMES for name in 2 * [*ODD_NAMES, '""', "\0"]]
 
 
 @pytest.fixture
@@ -119,3 +124,33 @@ def test_a_broker_gets_only_sendable_rows_and_only_after_the_quarantine(spark, t
     monkeypatch.setattr(KafkaTopics, "publish", send)
     assert publish_source(spark, source, KafkaTopics("one.example:9092"), f"{tmp_path}/unsendable") == Publication(2, 1)
     assert sent == topics_of(FEEDS)
+
+
+def test_the_chain_searches_only_doubtful_files_for_unusable_rows(spark, recorded_tasks, tmp_path):
+    rows = [*SOUND, ["noon", *SOUND[0][1:]], ["09:00:00", "", *SOUND[0][2:]]]
+    paths = (source_file(tmp_path, rows), f"{tmp_path}/work", f"{tmp_path}/report")
+    run_net_disk_chain(spark, *paths)
+    with recorded_tasks() as report_tasks:
+        run_net_disk_chain(spark, *paths)
+    unusable = spark.read.csv(f"{tmp_path}/work/{NET_DISK_GROUP.name}/unusable", header=True)["feed", "reason"]
+    expected = [(feed, reason) for feed in ("disk", "net") for reason in ("bad_time", "no_server")]
+    assert sorted(unusable.collect()) == expected
+    assert rows_read(report_tasks) <= 2 * len(rows) + len(expected)
+
+
+@pytest.mark.parametrize(("line_breaks", "landed_earlier"), [(True, False), (False, False), (True, True)])
+def test_the_chain_finds_what_a_search_of_all_files_finds(spark, tmp_path, line_breaks, landed_earlier):
+    def quarantined(folder: str) -> list[str]:
+        return sorted(map(str, read_csv(spark, folder, cells, header=True, line_breaks_in_cells=True).collect()))
+
+    cells = ", ".join(f"cell_{number} string" for number in range(7))
+    source, work, group = source_file(tmp_path, SOUND[:50] + ODD), f"{tmp_path}/work", NET_DISK_GROUP
+    landed = publish_and_land(spark, source, work if landed_earlier else f"{tmp_path}/plain", group, True)
+    outputs = (f"{tmp_path}/expected", f"{tmp_path}/unusable")
+    expected = write_net_disk_report(spark, *landed, *outputs, line_breaks_in_cells=line_breaks)
+
+    if not landed_earlier:
+        publish_source(spark, source, FolderTopics(f"{work}/{group.name}/topics"), f"{work}/bad", group.feeds, True)
+    report = run_net_disk_chain(spark, source, work, f"{tmp_path}/report", line_breaks_in_cells=line_breaks)
+    assert_same_table(report, expected.rows.toArrow())
+    assert quarantined(f"{work}/{group.name}/unusable") == quarantined(outputs[1]) != []
